@@ -1,0 +1,6 @@
+"""Quoting for names that come from users or from the feed."""
+
+
+def quoted(*parts: str) -> str:
+    """A Spark SQL identifier whose parts may hold dots, spaces or backticks."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
