@@ -1,7 +1,6 @@
 """Expressions on the columns `latitude` and `longitude`, both in degrees."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +36,3 @@ def space_position() -> dict[str, Column]:
 def chord_metres(great_circle_metres: float) -> float:
     """The straight distance in space between two places that far apart on the surface."""
     return 2 * EARTH_RADIUS_METRES * math.sin(great_circle_metres / (2 * EARTH_RADIUS_METRES))
-
-
-def nearest_centre(centres: Sequence[tuple[float, float]]) -> Column:
-    """The index of the (latitude, longitude) nearest in degrees; the first of equally near ones."""
-    offsets = ((f"(latitude - ({y!r}D))", f"(longitude - ({x!r}D))") for y, x in centres)
-    squares = (f"{north} * {north} + {east} * {east}" for north, east in offsets)
-    distances = F.expr(f"array({', '.join(squares)})").cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

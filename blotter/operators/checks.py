@@ -1,24 +1,19 @@
 """Declared data checks, all evaluated together in one pass over each table."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, DoubleType, FloatType
 
-from blotter.functions.names import quoted
+from blotter.functions.text import exact_text, quoted
 from blotter.operators.bounded import local_frame
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 PASS, WARN, ERROR = "pass", "warn", "error"
 
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True)
 class Check:
@@ -30,6 +25,12 @@ class Check:
     accepted: tuple = ()
     severity: str = ERROR
 
+    def __post_init__(self) -> None:
+        if self.rule not in (NOT_NULL, UNIQUE, ACCEPTED_VALUES):
+            raise ValueError(f"unknown rule {self.rule!r}")
+        if self.severity not in (WARN, ERROR):
+            raise ValueError(f"unknown severity {self.severity!r}")
+
 
 def not_null(table: str, *columns: str, severity: str = ERROR) -> list[Check]:
     """Each null row is a failure."""
@@ -49,16 +50,9 @@ def accepted_values(
     return [Check(table, column, ACCEPTED_VALUES, accepted, severity) for column in columns]
 
 
-def exact_text(value: Column, data_type: DataType) -> Column:
-    """Text that is equal exactly when the values are, so that any columns can share a shuffle."""
-    if isinstance(data_type, (DoubleType, FloatType)):
-        # Adding zero turns -0.0 into 0.0.
-        return (value + 0.0).cast("string")
-    if isinstance(data_type, BinaryType):
-        return F.hex(value)
-    if data_type.typeName() == "timestamp":
-        return F.unix_micros(value).cast("string")
-    return value.cast("string") if isinstance(data_type, AtomicType) else F.to_json(value, _EXACT_JSON)
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values that fail a `unique` check, each with the `count` of its rows."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
 
 
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -67,13 +61,11 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     Each table is read once, and gives only the values that could count against a check. Those of
     all tables are counted in one aggregation, which tasks shrink before they shuffle.
     """
-    numbered = list(enumerate(checks))
+    by_table = defaultdict(dict)
+    for number, check in enumerate(checks):
+        by_table[check.table][number] = check
     suspects = reduce(
-        DataFrame.unionByName,
-        (
-            _suspects(rows, [(number, check) for number, check in numbered if check.table == name])
-            for name, rows in {check.table: tables[check.table] for check in checks}.items()
-        ),
+        DataFrame.union, (_suspects(tables[name], own) for name, own in by_table.items())
     )
     found = (
         suspects.groupBy("check_no", "value")
@@ -87,7 +79,7 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     )
     declared = local_frame(
         suspects.sparkSession,
-        [(number, c.table, c.column, c.rule, c.severity) for number, c in numbered],
+        [(number, c.table, c.column, c.rule, c.severity) for number, c in enumerate(checks)],
         "check_no int, table_name string, column_name string, rule string, severity string",
     )
     by_rule = [F.when(F.col("rule") == r, F.col(r)) for r in (NOT_NULL, UNIQUE, ACCEPTED_VALUES)]
@@ -99,21 +91,19 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     )
 
 
-def _suspects(rows: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
-    """For each check, every null row, every value, or every value that is not accepted."""
+def _suspects(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """For each numbered check, every null row, every value, or every value that is not accepted."""
     entries = []
-    for number, check in checks:
+    for number, check in checks.items():
         value = F.col(quoted(check.column))
-        data_type = rows.select(value).schema[0].dataType
         if check.rule == NOT_NULL:
-            is_suspect, text = value.isNull(), F.lit("")
-        elif check.rule == UNIQUE:
-            is_suspect, text = value.isNotNull(), exact_text(value, data_type)
-        elif check.rule == ACCEPTED_VALUES:
-            is_listed = value.isin(*check.accepted) if check.accepted else F.lit(False)
-            is_suspect, text = value.isNotNull() & ~is_listed, exact_text(value, data_type)
-        else:
-            raise ValueError(f"unknown rule {check.rule!r}")
-        entry = F.struct(F.lit(number).alias("check_no"), text.alias("value"))
-        entries.append(F.when(is_suspect, entry))
-    return rows.select(F.inline(F.array(*entries))).where(F.col("check_no").isNotNull())
+            entries.append(F.when(value.isNull(), ""))
+            continue
+        text = exact_text(value, rows.select(value).schema[0].dataType)
+        entries.append(F.when(~value.isin(*check.accepted), text) if check.accepted else text)
+    numbers = F.lit(list(checks))
+    return (
+        rows.select(F.posexplode(F.array(*entries)).alias("position", "value"))
+        .where(F.col("value").isNotNull())
+        .select(F.get(numbers, "position").alias("check_no"), "value")
+    )

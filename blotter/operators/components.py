@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import find_hot_keys, salted_join
+from blotter.operators.skew import salted_join, shuffle_partitions
 from blotter.storage.scratch import materialize, materialize_counted
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -36,32 +36,37 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
         proper = pending.where(F.col("a") != F.col("b"))
         ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pending, n_edges = materialize_counted(ordered.distinct(), "edges")
-        n_tasks = max(math.ceil(n_edges / edges_per_task), 1)
-        steps.append(materialize(_moves(pending, n_tasks, step_no), "moves"))
-        if n_tasks == 1:
+        if n_edges <= edges_per_task:
             break
-        pending = _follow(_follow(pending, "a", steps[-1], pending), "b", steps[-1], pending)
-
-    labels = steps.pop()
+        n_tasks = max(math.ceil(n_edges / edges_per_task), shuffle_partitions(edges.sparkSession))
+        moves = materialize(_moves(pending.repartitionByRange(n_tasks, "a", "b"), step_no), "moves")
+        steps.append(moves.drop("firsts"))
+        # What the tasks found connects the same nodes as the edges did, and is far less.
+        links = moves.select(F.explode("firsts").alias("a"), F.col("component").alias("b"))
+        pending = _follow(links, "a", steps[-1])
+
+    labels = materialize(_moves(pending.coalesce(1), step_no).drop("firsts"), "components")
     for moves in reversed(steps):
-        labels = materialize(_follow(moves, "component", labels, moves), "components")
+        labels = materialize(_follow(moves, "component", labels), "components")
     return labels
 
 
-def _moves(edges: DataFrame, n_tasks: int, step_no: int) -> DataFrame:
-    """For each `node`, the first node in this step's order that some task connects it to."""
-    shares = edges.repartitionByRange(n_tasks, "a", "b").select(
-        "a", "b", *(F.xxhash64(end, F.lit(step_no)).alias(f"order_{end}") for end in "ab")
-    )
+def _moves(edges: DataFrame, step_no: int) -> DataFrame:
+    """Where each `node` moves: the first in this step's order of its `firsts`, one from a task."""
+    orders = {f"order_{end}": F.xxhash64(end, F.lit(step_no)) for end in "ab"}
     node_type = edges.schema["a"].dataType.simpleString()
-    found = shares.mapInArrow(_first_reachable, f"node {node_type}, first {node_type}, order long")
-    return found.groupBy("node").agg(F.min_by("first", "order").alias("component"))
+    found = edges.withColumns(orders).mapInArrow(
+        _first_reachable, f"node {node_type}, first {node_type}, order long"
+    )
+    return found.groupBy("node").agg(
+        F.min_by("first", "order").alias("component"), F.collect_set("first").alias("firsts")
+    )
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, shaped_like: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by where they move to, if they do."""
     lookup = moves.select(F.col("node").alias(column), F.col("component").alias("_moved"))
-    joined = salted_join(rows, lookup, find_hot_keys(shaped_like, [column]), "left")
+    joined = salted_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
 
 
@@ -78,9 +83,8 @@ def _first_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     a, b = np.split(np.argsort(by_order)[codes], 2)
     first = by_order[_smallest_connected(len(order), a, b)]
     nodes = ends.dictionary
-    yield pa.record_batch(
-        [nodes.take(by_order), nodes.take(first), pa.array(order[first])], ["node", "first", "order"]
-    )
+    columns = [nodes.take(by_order), nodes.take(first), pa.array(order[first])]
+    yield pa.record_batch(columns, ["node", "first", "order"])
 
 
 def _smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

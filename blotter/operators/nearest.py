@@ -1,0 +1,29 @@
+"""Assigning points, given by `latitude` and `longitude`, to the nearest of a few centres."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Position = tuple[float, float]
+
+
+def with_nearest_centre(points: DataFrame, centres: Sequence[Position], name: str) -> DataFrame:
+    """Add the index of the centre nearest in degrees, the first of equally near ones, as `name`.
+
+    The centres pass through a generator and so reach the tasks as data. As plain literals they
+    would become part of the generated code, to be compiled again whenever they move.
+    """
+    if not centres:
+        return points.withColumn(name, F.lit(None).cast("int"))
+    degrees = ", ".join(f"{float(value)!r}D" for centre in centres for value in centre)
+    squares = ", ".join(
+        f"pow(latitude - get(_degrees, {at}), 2) + pow(longitude - get(_degrees, {at + 1}), 2)"
+        for at in range(0, 2 * len(centres), 2)
+    )
+    return (
+        points.withColumn("_degrees", F.expr(f"explode(array(array({degrees})))"))
+        .withColumn("_squares", F.expr(f"array({squares})"))
+        .withColumn(name, (F.array_position("_squares", F.array_min("_squares")) - 1).cast("int"))
+        .drop("_degrees", "_squares")
+    )

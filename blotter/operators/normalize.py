@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.names import quoted
+from blotter.functions.text import quoted
 from blotter.functions.parsing import lenient_flag, lenient_number, lenient_time
 
 # The feed's redundant fields: a second copy of the coordinates, and map-region lookups.
@@ -36,11 +36,8 @@ def parse_text(
     flags: Iterable[str] = (),
 ) -> DataFrame:
     """Parse the named columns, in any letter case, where they are present and still text."""
-    parsers = {
-        name.lower(): parser
-        for names, parser in ((times, lenient_time), (numbers, lenient_number), (flags, lenient_flag))
-        for name in names
-    }
+    kinds = ((times, lenient_time), (numbers, lenient_number), (flags, lenient_flag))
+    parsers = {name.lower(): parser for names, parser in kinds for name in names}
     return records.withColumns(
         {
             name: parsers[name.lower()](F.col(quoted(name)))

@@ -1,11 +1,11 @@
 """Finding the polygon that contains each point, through a grid of the polygons' edges."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell
 from blotter.operators.skew import salted_join
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize_with
 
 _CELL = ["cell_row", "cell_col"]
 _LIMITS = {"latitude": 90.0, "longitude": 180.0}
@@ -24,17 +24,13 @@ def with_containing_polygon(points: DataFrame, polygons: DataFrame, name: str) -
     of degrees and the even-odd rule decides. A ring with under three corners, or with one that is
     not finite, contains nothing.
     """
-    is_finite = F.forall(
-        "ring", lambda corner: F.abs(corner.latitude) / 2 + F.abs(corner.longitude) / 2 < float("inf")
-    )
-    valid = polygons.where((F.size("ring") >= 3) & is_finite)
+    valid = polygons.where((F.size("ring") >= 3) & F.forall("ring", _is_finite))
     cells_per_degree = _cells_per_degree(valid)
 
-    size = Observation()
-    n_edges = F.sum(F.size(F.flatten("candidates.edges"))).alias("edges")
-    grid = materialize(_grid(valid, cells_per_degree).observe(size, n_edges), "polygon-grid")
+    all_edges = F.zeroifnull(F.sum(F.size(F.flatten("candidates.edges"))))
+    grid, n_edges = materialize_with(_grid(valid, cells_per_degree), "polygon-grid", all_edges)
     in_cells = points.select("*", *grid_cell(cells_per_degree))
-    if (size.get["edges"] or 0) <= _MAX_BROADCAST_EDGES:
+    if n_edges <= _MAX_BROADCAST_EDGES:
         offered = in_cells.join(F.broadcast(grid), _CELL, "left")
     else:
         offered = salted_join(in_cells, grid, _CELL, "left")
@@ -43,6 +39,10 @@ def with_containing_polygon(points: DataFrame, polygons: DataFrame, name: str) -
     return offered.select(*points.columns, F.array_min(containing["label"]).alias(name))
 
 
+def _is_finite(corner: Column) -> Column:
+    return (F.abs(corner.latitude) < float("inf")) & (F.abs(corner.longitude) < float("inf"))
+
+
 def _lies_east(edge: Column) -> Column:
     """Whether a ray from the point towards the east crosses the edge."""
     y, x = F.col("latitude"), F.col("longitude")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import chord_metres, space_position
-from blotter.operators.skew import salted_join
-from blotter.storage.scratch import materialize, materialize_counted
+from blotter.operators.skew import HotKeys, salted_join
+from blotter.storage.scratch import materialize, materialize_counted, materialize_with
 
 SITE = ("kind", "day", "latitude", "longitude")
 
@@ -43,37 +43,35 @@ def neighbours(
     edge = reach * _FIRST_EDGE_IN_REACHES
     points = sites.withColumns(space_position())
     visits = _first_visits(points, reach, edge, days_earlier)
-    members = points.withColumn("address", _address(edge, F.floor(F.col("day") / _DAYS_PER_PERIOD)))
+    period = F.floor(F.col("day") / _DAYS_PER_PERIOD)
+    members = points.withColumn("address", _address(edge, period))
+
+    days_apart = F.col("day") - F.col("near_day")
+    is_near = days_apart.between(days_earlier[0], days_earlier[-1]) & (_nearest() <= reach**2)
+    must_open = F.greatest(_farthest(), _diagonal()) > reach**2
 
     found = []
     while True:
+        hot_visits = HotKeys(visits, ["kind", "address"])
         members = members.withColumn("cube", _address(edge, F.col("day")))
-        crowds, n_crowds = materialize_counted(_crowds(members, max_uncrowded), "crowds")
-        crowded = crowds.select("kind", "cube")
-        loners = salted_join(members, crowded, crowded.columns, "left_anti") if n_crowds else members
-        groups = _as_groups(loners).unionByName(crowds)
-
-        days_apart = F.col("day") - F.col("near_day")
-        met = salted_join(visits, groups, ["kind", "address"]).where(
-            days_apart.between(days_earlier[0], days_earlier[-1]) & (_nearest() <= reach**2)
-        )
-        if not n_crowds or edge < _SMALLEST_EDGE:
-            found.append(met)
+        loners, crowded = _by_crowding(members, max_uncrowded)
+        found.append(salted_join(visits, _each_alone(loners), hot_visits).where(is_near))
+        if crowded is None:
             break
 
-        is_whole = F.col("cube").isNull() | (F.greatest(_farthest(), _diagonal()) <= reach**2)
-        met = materialize(met.withColumn("is_whole", is_whole).drop(*_BOX), "neighbours")
-        found.append(met.where("is_whole"))
-        visits = met.where("NOT is_whole").select(*points.columns, F.col("cube").alias("address"))
-        if visits.isEmpty():
+        met = salted_join(visits, _as_crowds(crowded), hot_visits).where(is_near)
+        met = met.withColumn("opens", must_open & F.lit(edge >= _SMALLEST_EDGE)).drop(*_BOX)
+        met, n_opened = materialize_with(met, "crowd-visits", F.count_if("opens"))
+        found.append(met.where("NOT opens"))
+        if not n_opened:
             break
-        opened = visits.select("kind", F.col("address").alias("cube")).distinct()
-        members = salted_join(members, opened, opened.columns, "left_semi")
-        members = materialize(members.withColumn("address", F.col("cube")), "crowd-members")
+
+        visits = met.where("opens").select(*points.columns, F.col("cube").alias("address"))
+        members = crowded.withColumn("address", F.col("cube"))
         edge /= _CUTS_PER_EDGE
 
     columns = (*sites.columns, "near_day", "near_weight", "near_label")
-    return reduce(DataFrame.unionByName, (met.select(*columns) for met in found))
+    return reduce(DataFrame.unionByName, (groups.select(*columns) for groups in found))
 
 
 def _address(edge: float, time: Column) -> Column:
@@ -84,7 +82,8 @@ def _address(edge: float, time: Column) -> Column:
 def _first_visits(points: DataFrame, reach: float, edge: float, days_earlier: range) -> DataFrame:
     """Each point once for every cube and period that could hold one of its neighbours."""
     spans = {axis: (F.col(axis) - reach, F.col(axis) + reach, edge) for axis in _AXES}
-    spans["day"] = (F.col("day") - days_earlier[-1], F.col("day") - days_earlier[0], _DAYS_PER_PERIOD)
+    day = F.col("day")
+    spans["day"] = (day - days_earlier[-1], day - days_earlier[0], _DAYS_PER_PERIOD)
     visits = points
     for name, (low, high, step) in spans.items():
         steps = F.sequence(F.floor(low / step), F.floor(high / step))
@@ -93,27 +92,32 @@ def _first_visits(points: DataFrame, reach: float, edge: float, days_earlier: ra
     return visits.select(*points.columns, address.alias("address"))
 
 
-def _crowds(members: DataFrame, max_uncrowded: int) -> DataFrame:
-    return (
-        members.groupBy("kind", "address", "cube", F.col("day").alias("near_day"))
-        .agg(
-            F.count("*").alias("n_sites"),
-            F.sum("weight").alias("near_weight"),
-            F.min("label").alias("near_label"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
-        )
-        .where(F.col("n_sites") > max_uncrowded)
-        .drop("n_sites")
+def _by_crowding(members: DataFrame, max_uncrowded: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of uncrowded cubes, and those of crowded ones if there are any."""
+    hot = HotKeys(members, ["kind", "cube"])
+    sizes = members.groupBy(*hot.keys).count()
+    crowds, n_crowds = materialize_counted(sizes.where(F.col("count") > max_uncrowded), "crowds")
+    if not n_crowds:
+        return members, None
+    crowded = materialize(salted_join(members, crowds, hot, "left_semi"), "crowd-members")
+    return salted_join(members, crowds, hot, "left_anti"), crowded
+
+
+def _as_crowds(members: DataFrame) -> DataFrame:
+    """The sites of each cube as one group, with their bounding box."""
+    return members.groupBy("kind", "address", "cube", F.col("day").alias("near_day")).agg(
+        F.sum("weight").alias("near_weight"),
+        F.min("label").alias("near_label"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
 
 
-def _as_groups(members: DataFrame) -> DataFrame:
-    """Each site as a group of its own, whose box is a point and which has no cube to open."""
+def _each_alone(members: DataFrame) -> DataFrame:
+    """Each site as a group of its own, whose box is a point."""
     return members.select(
         "kind",
         "address",
-        F.lit(None).cast("long").alias("cube"),
         *(F.col(name).alias(f"near_{name}") for name in ("day", "weight", "label")),
         *(F.col(axis).alias(f"{side}_{axis}") for side in ("low", "high") for axis in _AXES),
     )

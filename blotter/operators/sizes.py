@@ -1,0 +1,20 @@
+"""The sizes that Spark's planner knows without running a job, as `explain("cost")` shows them."""
+
+from pyspark.sql import DataFrame
+
+
+def bytes_read(rows: DataFrame) -> int:
+    """The size of all the files and other inputs that a frame is computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_estimate(inputs.apply(index)) for index in range(inputs.size()))
+
+
+def will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether a frame is within `spark.sql.autoBroadcastJoinThreshold`."""
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return _estimate(plan) <= settings.autoBroadcastJoinThreshold()
+
+
+def _estimate(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

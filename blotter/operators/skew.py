@@ -5,13 +5,13 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so for the commonest join here: rows against an aggregate of the same key.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.storage import files
+from blotter.operators.sizes import bytes_read, will_be_broadcast
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
@@ -21,21 +21,47 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 _BYTES_PER_STORED_ROW = 100
-_FEW_FILES = 32
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of some key columns. They steer partitioning and never change results."""
+    """The heavy values of some key columns. They steer partitioning and never change results.
+
+    They are looked for when first needed, in one pass over those columns.
+    """
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.rows = rows
+        self.keys = list(keys)
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        limit = _hot_key_rows(self.rows.sparkSession)
+        if bytes_read(self.rows) < limit * _BYTES_PER_STORED_ROW:
+            return []
+        heaviest = (
+            thin_sample(self.rows.select(*self.keys))
+            .groupBy(F.xxhash64(*self.keys).alias("key_hash"))
+            .count()
+            .where(F.col("count") >= min(limit, _SAMPLED_ROWS_OF_HOT_KEY))
+            .orderBy(F.desc("count"))
+            .limit(_MAX_HOT_KEYS)
+        )
+        return [row.key_hash for row in heaviest.collect()]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def matches(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(self.hashes)
+
+    def route(self, ordinary: Transform, heavy: Transform) -> DataFrame:
+        """Send only the rows of hot keys the costlier `heavy` way, and unite the results."""
+        if not self:
+            return ordinary(self.rows)
+        is_hot = self.matches()
+        return ordinary(self.rows.where(~is_hot)).unionByName(heavy(self.rows.where(is_hot)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,47 +78,27 @@ def thin_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=min(fraction, 1.0), seed=0)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the hot keys in one pass over the key columns; small inputs are not even read."""
-    limit = _hot_key_rows(rows.sparkSession)
-    if _reads_less_than(rows, limit * _BYTES_PER_STORED_ROW):
-        return HotKeys(tuple(keys))
-    heaviest = (
-        thin_sample(rows.select(*keys))
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= min(limit, _SAMPLED_ROWS_OF_HOT_KEY))
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in heaviest.collect()))
-
-
-def _reads_less_than(rows: DataFrame, n_bytes: int) -> bool:
-    paths = rows.inputFiles()
-    if not 0 < len(paths) <= _FEW_FILES:
-        return False
-    return sum(files.size_in_bytes(rows.sparkSession, files.from_uri(p)) for p in paths) < n_bytes
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str] | HotKeys, how: str = "inner"
 ) -> DataFrame:
     """Equi-join `rows`, which may be skewed, to a `lookup` with few rows for each key.
 
-    `on` names the key columns; pass hot keys that are already known to save finding them again.
-    The rows of a hot key stay as spread out as they arrive, and its lookup rows are copied to
-    meet them. The salt is the input partition, so a repeated task sends its rows the same way,
-    and exact copies of one row are spread too. Spark still broadcasts a lookup that it finds small.
+    `on` names the key columns; pass `HotKeys` to share one search between several joins. A lookup
+    under Spark's broadcast threshold moves no rows, so it needs no salt. With a larger one, the
+    rows of a hot key stay as spread out as they arrive, and its lookup rows are copied to meet
+    them. The salt is the input partition, so a repeated task sends its rows the same way, and
+    exact copies of one row are spread too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    hot = on if isinstance(on, HotKeys) else find_hot_keys(rows, on)
-    if not hot:
-        return rows.join(lookup, list(hot.keys), how)
+    hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
+    if will_be_broadcast(lookup) or not hot:
+        return rows.join(lookup, hot.keys, how)
+
+    # Equal keys of different types would hash differently.
+    key_types = zip(hot.keys, rows.select(*hot.keys).schema)
+    lookup = lookup.withColumns({key: F.col(key).cast(field.dataType) for key, field in key_types})
     n_salts = shuffle_partitions(rows.sparkSession)
-    key_types = dict(zip(hot.keys, rows.select(*hot.keys).schema))
-    lookup = lookup.withColumns({key: F.col(key).cast(f.dataType) for key, f in key_types.items()})
     salt = F.when(hot.matches(), F.spark_partition_id() % n_salts).otherwise(0)
     last_salt = F.when(hot.matches(), n_salts - 1).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

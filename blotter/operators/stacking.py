@@ -1,0 +1,23 @@
+"""Measuring several tables in one job."""
+
+from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blotter.operators.bounded import local_frame
+
+
+def sums_by_table(
+    tables: Mapping[str, DataFrame], summands: Callable[[DataFrame], Mapping[str, Column]]
+) -> DataFrame:
+    """One row per `table_name`, with the sums of its `summands`, which are 0 for an empty one."""
+    parts = []
+    for name, rows in tables.items():
+        values = [value.cast("long").alias(label) for label, value in summands(rows).items()]
+        parts.append(rows.select(F.lit(name).alias("table_name"), *values))
+    names = local_frame(parts[0].sparkSession, [(name,) for name in tables], "table_name string")
+    stacked = reduce(DataFrame.unionByName, parts).unionByName(names, allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(label)).alias(label) for label in stacked.columns[1:])
+    return stacked.groupBy("table_name").agg(*sums)

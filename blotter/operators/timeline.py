@@ -6,85 +6,93 @@ it from a summary with one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import HotKeys, find_hot_keys, shuffle_partitions, thin_sample
+from blotter.operators.skew import HotKeys, Transform, shuffle_partitions, thin_sample
+from blotter.storage.scratch import materialize
 
 
-def scan_timeline(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    *,
-    sum_before: Mapping[str, str] | None = None,
-    last_before: Mapping[str, str] | None = None,
-    next_after: Mapping[str, str] | None = None,
-    shaped_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add columns computed from the other rows of the same key, in the order of `position`.
+@dataclass(frozen=True)
+class Timeline:
+    """Columns computed from the other rows of the same key, in the order of `position`.
 
-    Keys and the numeric position are not null, and no position occurs twice in a key. Each
-    mapping goes from a new column to the one it reads: `sum_before` sums earlier rows (0 if none),
-    `last_before` takes their last non-null value, and `next_after` takes that of the next row.
-
-    Hot keys are looked for in `shaped_like`, if given: a cheaper frame with the same keys and
-    positions, such as the one that `rows` was aggregated from.
+    Keys and the numeric position are not null. Each mapping goes from a new column to the one it
+    reads: `sum_before` sums earlier rows (0 if none), `last_before` takes their last non-null
+    value, and `next_after` takes the value of the next row.
     """
-    sums, lasts, nexts = sum_before or {}, last_before or {}, next_after or {}
 
-    def scanned(frame: DataFrame, order: WindowSpec, source: dict[str, str]) -> DataFrame:
-        before = order.rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns(
-            {name: F.coalesce(F.sum(source[name]).over(before), F.lit(0)) for name in sums}
-            | {name: F.last(source[name], ignorenulls=True).over(before) for name in lasts}
-            | {name: F.lead(source[name]).over(order) for name in nexts}
+    keys: Sequence[str]
+    position: Column
+    sum_before: Mapping[str, str] = field(default_factory=dict)
+    last_before: Mapping[str, str] = field(default_factory=dict)
+    next_after: Mapping[str, str] = field(default_factory=dict)
+
+    def scan(self, rows: DataFrame, condense: Transform) -> DataFrame:
+        """Reduce `rows` to one for each key and position with `condense`, and add the columns.
+
+        For ordinary keys, both steps share one shuffle.
+        """
+
+        def in_one_task(ordinary: DataFrame) -> DataFrame:
+            in_key = Window.partitionBy(*self.keys).orderBy(self.position)
+            return self._over(condense(ordinary.repartition(*self.keys)), in_key, self._sources)
+
+        hot = HotKeys(rows, self.keys)
+        return hot.route(in_one_task, lambda heavy: self.scan_in_slices(condense(heavy)))
+
+    def scan_in_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the columns to the rows of a few huge keys, in which no position occurs twice."""
+        sliced = _with_slice(materialize(rows.withColumn("_position", self.position), "hot-rows"))
+        slice_key = [*self.keys, "_slice"]
+        summaries = sliced.groupBy(*slice_key).agg(
+            *(F.sum(column).alias(name) for name, column in self.sum_before.items()),
+            *(_last_value(column).alias(name) for name, column in self.last_before.items()),
+            *(_first_value(column).alias(name) for name, column in self.next_after.items()),
         )
+        across_slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        beyond = self._over(summaries, across_slices, {name: name for name in self._sources})
+        in_slice = Window.partitionBy(*slice_key).orderBy("_position")
+        within = self._over(sliced, in_slice, self._sources)
 
-    sources = {**sums, **lasts, **nexts}
-    census = rows if shaped_like is None else shaped_like
-    hot = find_hot_keys(census, keys)
-    rows = rows.withColumn("_position", position)
-    if not hot:
-        in_key = Window.partitionBy(*keys).orderBy("_position")
-        return scanned(rows, in_key, sources).drop("_position")
-
-    sliced = _with_slice(rows, census.withColumn("_position", position), hot)
-    summaries = sliced.where(hot.matches()).groupBy(*keys, "_slice").agg(
-        *(F.sum(column).alias(name) for name, column in sums.items()),
-        *(_last_value(column).alias(name) for name, column in lasts.items()),
-        *(F.min_by(column, "_position").alias(name) for name, column in nexts.items()),
-    )
-    across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    beyond = scanned(summaries, across_slices, {name: name for name in sources}).select(
-        *keys, "_slice", F.struct(*sources).alias("_beyond")
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_position")
-    return (
-        scanned(sliced, in_slice, sources)
-        .join(beyond, [*keys, "_slice"], "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(f"_beyond.{name}", F.lit(0)) for name in sums}
-            | {name: F.coalesce(name, f"_beyond.{name}") for name in (*lasts, *nexts)}
+        def combined(name: str) -> Column:
+            own, other = F.col(name), F.col("_beyond")[name]
+            return own + other if name in self.sum_before else F.coalesce(own, other)
+
+        return (
+            within.join(beyond.select(*slice_key, F.struct("*").alias("_beyond")), slice_key)
+            .withColumns({name: combined(name) for name in self._sources})
+            .drop("_position", "_slice", "_beyond")
         )
-        .drop("_position", "_slice", "_beyond")
-    )
+
+    @property
+    def _sources(self) -> dict[str, str]:
+        return {**self.sum_before, **self.last_before, **self.next_after}
+
+    def _over(self, rows: DataFrame, order: WindowSpec, source: Mapping[str, str]) -> DataFrame:
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: F.zeroifnull(F.sum(source[name]).over(before)) for name in self.sum_before}
+            | {name: F.last(source[name], True).over(before) for name in self.last_before}
+            | {name: F.lead(source[name]).over(order) for name in self.next_after}
+        )
+
+
+def _first_value(column: str) -> Column:
+    return F.min_by(column, "_position")
 
 
 def _last_value(column: str) -> Column:
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_position")))
 
 
-def _with_slice(rows: DataFrame, census: DataFrame, hot: HotKeys) -> DataFrame:
-    """Number slices that hold about equally many hot rows; any other key is a single slice."""
+def _with_slice(rows: DataFrame) -> DataFrame:
+    """Number ranges of positions that hold about equally many rows."""
     n_slices = max(shuffle_partitions(rows.sparkSession), 2)
     shares = [step / n_slices for step in range(1, n_slices)]
-    sample = thin_sample(census.where(hot.matches()))
-    cuts = sorted(set(sample.approxQuantile("_position", shares, 0.1 / n_slices))) or [0.0]
-    slicer = Bucketizer(
-        splits=[float("-inf"), *cuts, float("inf")], inputCol="_position", outputCol="_slice"
-    )
-    number = F.when(hot.matches(), F.col("_slice").cast("int")).otherwise(0)
-    return slicer.transform(rows).withColumn("_slice", number)
+    cuts = thin_sample(rows).approxQuantile("_position", shares, 0.1 / n_slices)
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    return Bucketizer(splits=splits, inputCol="_position", outputCol="_slice").transform(rows)

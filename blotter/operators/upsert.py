@@ -12,14 +12,14 @@ overwritten, and are null when one is inserted.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ranking import greatest_row
 from blotter.operators.skew import HotKeys, salted_join
+from blotter.storage.scratch import materialize
 
-ACTION = "_action"
-KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+NEWER, IS_INSERT = "_newer", "_is_insert"
 
 
 @dataclass(frozen=True)
@@ -50,43 +50,70 @@ def require_mergeable(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> N
         raise ValueError(f"the table lacks the columns {sorted(unknown)}")
 
 
-def winners(batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """The best record of each key, among those that could overwrite something."""
-    able = batch.where(F.col(rule.key).isNotNull() & F.col(rule.version).isNotNull())
-    return greatest_row(able, [rule.key], rule.precedence(batch))
+@dataclass(frozen=True)
+class Merged:
+    """The rows of a merge, by what it does with them.
 
+    `removed` holds the overwritten rows as they were. `added` holds them as they are now, and the
+    inserted rows, which `IS_INSERT` tells apart. Those two are all that a table derived from the
+    merged one needs in order to catch up.
+    """
 
-def overwrite(
-    stored: DataFrame, batch: DataFrame, rule: MergeRule, hot: HotKeys | None = None
-) -> DataFrame:
-    """Every stored row as the merge leaves it, with its `ACTION` and its old values `_before`."""
-    carried = [name for name in batch.columns if name not in (rule.key, *rule.arrival)]
-    best = winners(batch, rule).select(rule.key, F.struct(*carried).alias("_new"))
-    is_newer = F.col("_new")[rule.version] > F.col(rule.version)
-    after = {name: F.when(is_newer, F.col("_new")[name]).otherwise(F.col(name)) for name in carried}
-    return salted_join(stored, best, [rule.key] if hot is None else hot, "left").select(
-        *(after.get(name, F.col(name)).alias(name) for name in stored.columns),
-        F.when(is_newer, UPDATED).otherwise(KEPT).alias(ACTION),
-        F.struct(*stored.columns).alias("_before"),
-    )
+    kept: DataFrame
+    removed: DataFrame
+    added: DataFrame
 
+    def rows(self) -> DataFrame:
+        """The whole table after the merge."""
+        return self.kept.unionByName(self.added.drop(IS_INSERT))
 
-def unmatched(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The batch records whose key is null or not among those of `stored`."""
-    return salted_join(batch, stored.select(key).distinct(), [key], "left_anti")
 
+def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule = MergeRule()) -> Merged:
+    """Merge `batch` into `stored`. Both are read more than once, so they should be stored."""
+    require_mergeable(stored, batch, rule)
+    hot = HotKeys(stored, [rule.key])
+    matches = compare_versions(stored, batch, rule, hot).groupBy(rule.key).agg(newer_version())
+    return apply_matches(stored, batch, materialize(matches, "matches"), rule, hot)
 
-def combine(overwritten: DataFrame, inserted: DataFrame, rule: MergeRule) -> DataFrame:
-    """Put the results of `overwrite` and `unmatched` together, with the `ACTION` of each row."""
-    new_rows = inserted.drop(*rule.arrival).withColumn(ACTION, F.lit(INSERTED))
-    return overwritten.drop("_before").unionByName(new_rows, allowMissingColumns=True)
 
+def compare_versions(
+    stored: DataFrame, batch: DataFrame, rule: MergeRule, hot: HotKeys
+) -> DataFrame:
+    """The stored rows whose key is in the batch, with its latest version there if `NEWER`."""
+    latest = batch.groupBy(rule.key).agg(F.max(rule.version).alias(NEWER))
+    if_newer = F.when(F.col(NEWER) > F.col(rule.version), F.col(NEWER))
+    return salted_join(stored, latest, hot).withColumn(NEWER, if_newer)
 
-def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule = MergeRule()) -> DataFrame:
-    """The rows of `stored` after `batch` has been merged into them."""
-    require_mergeable(stored, batch, rule)
-    merged = combine(overwrite(stored, batch, rule), unmatched(batch, stored, rule.key), rule)
-    return merged.drop(ACTION)
+
+def newer_version() -> Column:
+    """The aggregate that reduces `compare_versions` to one match for each key."""
+    return F.max(NEWER).alias(NEWER)
+
+
+def apply_matches(
+    stored: DataFrame, batch: DataFrame, matches: DataFrame, rule: MergeRule, hot: HotKeys
+) -> Merged:
+    """Carry out a merge, given for each key on both sides the `NEWER` version, if there is one.
+
+    The matches are narrow, so they can be broadcast long after the batch has outgrown that, and
+    the rows that stay are then not shuffled. `stored` may leave out rows that are not overwritten.
+    """
+    key, version, newer = rule.key, F.col(rule.version), F.col(NEWER)
+    schema = stored.schema.toNullable()
+    compared = salted_join(stored, matches.where(newer.isNotNull()), hot, "left")
+    is_outdated = (version < newer).eqNullSafe(True)
+    kept, removed = compared.where(~is_outdated).to(schema), compared.where(is_outdated).to(schema)
+
+    hot_in_batch = HotKeys(batch, [key])
+    contenders = salted_join(batch, matches, hot_in_batch).where(version == newer).drop(NEWER)
+    winners = greatest_row(contenders, [key], rule.precedence(batch))
+    uncarried = [name for name in schema.names if name not in batch.columns]
+    updated = salted_join(removed.select(key, *uncarried), winners, hot)
+    inserted = salted_join(batch, matches, hot_in_batch, "left_anti")
+    added = updated.withColumn(IS_INSERT, F.lit(False)).unionByName(
+        inserted.withColumn(IS_INSERT, F.lit(True)), allowMissingColumns=True
+    )
+    return Merged(kept, removed, added.select(*schema.names, IS_INSERT))
 
 
 def outcomes(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:

@@ -39,7 +39,7 @@ def distinct_summaries(incidents: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
-    """Combine `distinct_summaries`, of one or several loads, by district, year, both and neither."""
+    """Combine `distinct_summaries` of any number of loads by district, year, both and neither."""
     return summaries.cube("police_district", "calendar_year").agg(
         F.sum("total_crimes").alias("total_crimes"),
         F.hll_sketch_estimate(F.hll_union_agg("cases")).alias("approx_cases"),
@@ -54,7 +54,8 @@ def update_lags(raw: DataFrame) -> DataFrame:
     levels = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
     quantiles = F.percentile_approx(hours, list(levels.values()), _QUANTILE_ACCURACY)
     return timed.groupBy(F.col("primary_type").alias("crime_type")).agg(
-        F.count("*").alias("n"), *(quantiles[index].alias(name) for index, name in enumerate(levels))
+        F.count("*").alias("n"),
+        *(quantiles[index].alias(name) for index, name in enumerate(levels)),
     )
 
 
@@ -71,14 +72,18 @@ def frequent_combinations(rows: DataFrame, share: float = 0.001) -> DataFrame:
             (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
         )
         .groupBy("merge_group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"),
+        )
     )
     # Grouping by a constant gives no row for no input, on which the merge would fail.
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.sum("n").alias("total_count"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+        F.sum("n").alias("total_count"),
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
     return (
-        merged.select("total_count", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_items})")))
+        merged.selectExpr("total_count", f"inline(approx_top_k_estimate(sketch, {most_items}))")
         .where(F.col("count") >= 0.75 * share * F.col("total_count"))
         .withColumn("row", F.from_json("item", rows.schema))
         .select("row.*", F.col("count").alias("approx_count"), "total_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import epoch_micros
 from blotter.operators.ranking import greatest_row
-from blotter.operators.timeline import scan_timeline
+from blotter.operators.timeline import Timeline
 from blotter.schemas import RECORD_FIELDS
 from blotter.sources.dataset import read_changes
 
@@ -18,15 +18,15 @@ def changed_fields(changes: DataFrame) -> DataFrame:
 
     A revision is a pair of consecutive versions of a case among the typed `changes`.
     """
-    versioned = changes.dropna(subset=list(_VERSION_KEY))
-    versions = greatest_row(versioned, _VERSION_KEY, ["id", "change_id"])
-    revisions = scan_timeline(
-        versions.select(*_VERSION_KEY, F.struct(*_REVISABLE).alias("old")),
-        ["case_number"],
-        epoch_micros(F.col("updated_on")),
-        next_after={"new": "old"},
-        shaped_like=versioned,
-    ).where(F.col("new").isNotNull())
+
+    def versions(records: DataFrame) -> DataFrame:
+        chosen = greatest_row(records, _VERSION_KEY, ["id", "change_id"])
+        return chosen.select(*_VERSION_KEY, F.struct(*_REVISABLE).alias("old"))
+
+    version = epoch_micros(F.col("updated_on"))
+    timeline = Timeline(["case_number"], version, next_after={"new": "old"})
+    in_order = timeline.scan(changes.dropna(subset=_VERSION_KEY), versions)
+    revisions = in_order.where(F.col("new").isNotNull())
 
     def counts_of(field: str) -> Column:
         old, new = F.col("old")[field], F.col("new")[field]

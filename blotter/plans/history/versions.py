@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions.ratios import percent
 from blotter.functions.times import epoch_micros
 from blotter.operators.ranking import greatest_row
-from blotter.operators.timeline import scan_timeline
+from blotter.operators.timeline import Timeline
 from blotter.sources.dataset import delivery_days, read_changes, read_raw, read_table
 from blotter.storage.scratch import fresh_folder
 from blotter.storage.table import Table
@@ -30,16 +30,17 @@ def sightings(raw: DataFrame, changes: DataFrame) -> DataFrame:
 
 def version_history(seen: DataFrame) -> DataFrame:
     """One row per case and `updated_on` of `sightings`, with the period when it was current."""
-    versions = greatest_row(seen, ["case_number", "updated_on"], _PREFERENCE)
-    in_order = scan_timeline(
-        versions.withColumn("one", F.lit(1)),
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, ["case_number", "updated_on"], _PREFERENCE, F.lit(1).alias("one"))
+
+    timeline = Timeline(
         ["case_number"],
         epoch_micros(F.col("updated_on")),
         sum_before={"earlier_versions": "one"},
         next_after={"valid_to": "updated_on"},
-        shaped_like=seen,
     )
-    return in_order.select(
+    return timeline.scan(seen, versions).select(
         "case_number",
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         F.col("updated_on").alias("valid_from"),
@@ -80,7 +81,8 @@ def monthly_totals_on(seen: DataFrame, days: Sequence[date]) -> DataFrame:
     """
     all_days = F.lit(list(days)).cast("array<date>")
     # A version is first seen at the midnight at or after it; all earlier days act as the first.
-    next_midnight = F.date_add((F.col("updated_on") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
+    just_before = F.col("updated_on") - F.expr("INTERVAL 1 MICROSECOND")
+    next_midnight = F.date_add(just_before.cast("date"), 1)
     dated = seen.withColumn("from_day", F.greatest(next_midnight, F.array_min(all_days)))
     daily = greatest_row(
         dated.where(F.col("from_day") <= F.array_max(all_days)),
@@ -89,16 +91,16 @@ def monthly_totals_on(seen: DataFrame, days: Sequence[date]) -> DataFrame:
     )
     # A case has at most one row per day here, however many versions it has.
     to_day = F.lead("from_day").over(Window.partitionBy("case_number").orderBy("from_day"))
+    month_start = F.trunc(F.col("date").cast("date"), "month").alias("month_start")
     spans = (
         daily.withColumn("to_day", to_day)
         .where(F.col("date").isNotNull())
-        .groupBy(F.trunc(F.col("date").cast("date"), "month").alias("month_start"), "from_day", "to_day")
+        .groupBy(month_start, "from_day", "to_day")
         .agg(F.count("*").alias("cases"), F.count_if("arrest").alias("arrests"))
     )
-    as_of = F.col("as_of")
     totals = (
         spans.select("*", F.posexplode(all_days).alias("day_no", "as_of"))
-        .where((F.col("from_day") <= as_of) & (F.col("to_day").isNull() | (as_of < F.col("to_day"))))
+        .where("from_day <= as_of AND (to_day IS NULL OR as_of < to_day)")
         .groupBy("day_no", "as_of", "month_start")
         .agg(F.sum("cases").alias("total_cases"), F.sum("arrests").alias("total_arrests"))
     )

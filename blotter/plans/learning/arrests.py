@@ -17,12 +17,12 @@ from blotter.operators.bounded import local_frame
 from blotter.plans.learning.evaluation import report_scores
 from blotter.plans.models.counting import count_by
 from blotter.plans.models.staging import read_incidents
-from blotter.storage.scratch import fresh_folder, materialize
+from blotter.storage.scratch import fresh_folder, materialize, materialize_with
 
 HELD_OUT_FROM = date(2022, 1, 1)
 
 # Hashing gives the model a fixed size, however many spellings the text fields come in.
-_HASHED_FEATURES = 1 << 15
+_N_FEATURES = 1 << 15
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -42,11 +42,12 @@ def train(incidents: DataFrame) -> PipelineModel:
     features = _features()
     cases = incidents.withColumns(features).groupBy(*features, "is_arrest").count()
     # One incident of each outcome keeps the fit finite when the data has only one, or none.
-    prior = local_frame(cases.sparkSession, [(True, 1), (False, 1)], "is_arrest boolean, count long")
-    cases = materialize(cases.unionByName(prior, allowMissingColumns=True), "training-cases")
-    n_incidents = cases.agg(F.sum("count")).collect()[0][0]
+    outcomes = [(True, 1), (False, 1)]
+    prior = local_frame(cases.sparkSession, outcomes, "is_arrest boolean, count long")
+    cases = cases.unionByName(prior, allowMissingColumns=True)
+    cases, n_incidents = materialize_with(cases, "training-cases", F.sum("count"))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_N_FEATURES)
     # The penalty amounts to a standard normal prior on each effect, which tames rare values.
     regression = LogisticRegression(
         weightCol="count", regParam=1 / n_incidents, standardization=False, maxIter=50, tol=1e-4
@@ -59,7 +60,8 @@ def score(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """Add `arrest_probability`, strictly between 0 and 1. Null and unseen values have no effect."""
     predicted = model.transform(incidents.withColumns(_features()))
     probability = vector_to_array(F.col("probability"))[1]
-    kept_inside = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    low, high = F.lit(_LEAST_PROBABILITY), F.lit(1 - _LEAST_PROBABILITY)
+    kept_inside = F.least(F.greatest(probability, low), high)
     return predicted.select(*incidents.columns, kept_inside.alias("arrest_probability"))
 
 
@@ -87,7 +89,8 @@ def arrest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "arrest-model")
     train(training).save(folder)
 
-    scored = score(PipelineModel.load(folder), incidents.where(F.col("crime_date") >= HELD_OUT_FROM))
+    held_out = incidents.where(F.col("crime_date") >= HELD_OUT_FROM)
+    scored = score(PipelineModel.load(folder), held_out)
     columns = ("crime_id", "occurred_at", "is_arrest", "arrest_probability")
     scored = materialize(scored.select(*columns, "crime_type"), "arrest-scores")
     report_scores(log_losses(scored, training), "arrest-model")

@@ -29,18 +29,25 @@ _MIN_INCIDENTS = 50
 _MAX_TERMS = 20
 _PENALTY_PER_LOG_MONTHS = 3
 
+# A fit ends once a step gains this little deviance. The ridge keeps it finite on empty stretches.
+_SETTLED = 0.1
+_MAX_FIT_STEPS = 12
+_RIDGE = 1e-3
+
 _BREAKS = "array<struct<month int, kind string, change_pct double, evidence double>>"
 
 
 def _fit(design: np.ndarray, counts: np.ndarray, days: np.ndarray):
     """Poisson regression by reweighted least squares: coefficients, fitted counts and deviance."""
     fitted = (counts + counts.mean()) / 2
-    for _ in range(8):
+    ridge = _RIDGE * np.eye(design.shape[1])
+    for _ in range(_MAX_FIT_STEPS):
         target = np.log(fitted / days) + counts / fitted - 1
         weighted = design.T * fitted
-        ridge = 1e-3 * np.eye(design.shape[1])
         coefficients = np.linalg.solve(weighted @ design + ridge, weighted @ target)
-        fitted = days * np.exp(np.clip(design @ coefficients, -30, 30))
+        previous, fitted = fitted, days * np.exp(np.clip(design @ coefficients, -30, 30))
+        if np.sum((fitted - previous) ** 2 / fitted) < _SETTLED:
+            break
     deviance = 2 * np.sum(counts * np.log(np.maximum(counts, 1) / fitted) - counts + fitted)
     return coefficients, fitted, deviance
 
@@ -49,7 +56,7 @@ def _most_promising(design, candidates, counts, fitted) -> int:
     """The candidate column with the highest score statistic, given the fitted design."""
     weighted = design.T * fitted
     overlap = weighted @ candidates
-    explained = np.linalg.solve(weighted @ design + 1e-3 * np.eye(design.shape[1]), overlap)
+    explained = np.linalg.solve(weighted @ design + _RIDGE * np.eye(design.shape[1]), overlap)
     variance = fitted @ candidates**2 - (overlap * explained).sum(axis=0)
     return int(np.argmax(((counts - fitted) @ candidates) ** 2 / (variance + 1)))
 
@@ -81,13 +88,13 @@ class BreakFinder:
         fitted = _fit(self._design(terms), counts, self.days)[1]
         return [*terms, _most_promising(self._design(terms), self.candidates, counts, fitted)]
 
-    def _evidence(self, terms: list[int], counts: np.ndarray) -> np.ndarray:
-        """How much worse the fit is without each term, in units of the series' own noise."""
+    def _evidence(self, terms: list[int], counts: np.ndarray, first: int = 0) -> np.ndarray:
+        """How much worse the fit is without each term from `first` on, in units of its noise."""
         _, fitted, deviance = _fit(self._design(terms), counts, self.days)
         # The median of a chi-squared variable with one degree of freedom is 0.455.
         noise = max(np.median((counts - fitted) ** 2 / fitted) / 0.455, 1)
-        without = [self._deviance(terms[:n] + terms[n + 1 :], counts) for n in range(len(terms))]
-        return (np.array(without) - deviance) / noise
+        others = (terms[:n] + terms[n + 1 :] for n in range(first, len(terms)))
+        return (np.array([self._deviance(rest, counts) for rest in others]) - deviance) / noise
 
     def breaks(self, counts: np.ndarray) -> list[dict]:
         """The `month` (an index), `kind`, `change_pct` and `evidence` of each break."""
@@ -95,7 +102,7 @@ class BreakFinder:
         terms: list[int] = []
         for _ in range(_MAX_TERMS):
             tried = self._extended(terms, counts)
-            if self._evidence(tried, counts)[-1] < penalty:
+            if self._evidence(tried, counts, first=len(terms))[0] < penalty:
                 break
             terms = tried
         # Early terms were placed without knowing the later ones: place each again, then prune.
@@ -148,7 +155,8 @@ def series_breaks(incidents: DataFrame) -> DataFrame:
     @F.pandas_udf(_BREAKS)
     def find_breaks(months: pd.Series, crimes: pd.Series) -> pd.Series:
         finder = BreakFinder(days)
-        return pd.Series([finder.breaks(np.bincount(*pair, len(days))) for pair in zip(months, crimes)])
+        gap_free = (np.bincount(*sparse, len(days)) for sparse in zip(months, crimes))
+        return pd.Series([finder.breaks(counts) for counts in gap_free])
 
     scope = (
         F.when(F.grouping("crime_type") == 1, "district")

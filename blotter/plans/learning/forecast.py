@@ -30,7 +30,7 @@ _MAX_GROWTH = 0.25
 
 
 def monthly_counts(incidents: DataFrame, districts: DataFrame, year: int) -> DataFrame:
-    """`crimes` of each listed district in each `month` of the years up to `year`, empty ones too."""
+    """`crimes` of each listed district in every `month`, even an empty one, up to `year`."""
     years = F.sequence(F.lit(year - _SEASON_YEARS), F.lit(year))
     calendar = (
         districts.select(F.col("district").alias("police_district"))
@@ -63,7 +63,8 @@ def _levels(history: DataFrame, seasons: DataFrame, year: int) -> DataFrame:
     adjusted = F.col("crimes") / F.col("season")
     usual = F.median(adjusted).over(Window.partitionBy("police_district", "year"))
     capped = F.least(adjusted, usual + _SURGE_DEVIATIONS * F.sqrt(usual + 1))
-    districts = recent.withColumn("capped", capped).groupBy("police_district").agg(
+    by_district = recent.withColumn("capped", capped).groupBy("police_district")
+    districts = by_district.agg(
         F.avg("capped").alias("overall"),
         F.avg(F.when(F.col("year") == year - _LEVEL_YEARS, F.col("capped"))).alias("earliest"),
         F.avg(F.when(F.col("year") == year - 1, F.col("capped"))).alias("latest"),

@@ -31,7 +31,8 @@ def inner_products(counts: DataFrame, area_totals: dict[str, int]) -> np.ndarray
     def of_block(block: pd.DataFrame) -> pd.DataFrame:
         table = block.pivot(index="community_area", columns="crime_type", values="count")
         shares = table.reindex(totals.index).fillna(0).to_numpy(float) / totals.to_numpy()[:, None]
-        return pd.DataFrame({"block": block["block"][:1], "products": [(shares @ shares.T).ravel()]})
+        products = (shares @ shares.T).ravel()
+        return pd.DataFrame({"block": block["block"][:1], "products": [products]})
 
     blocks = counts.withColumn("block", F.pmod(F.hash("crime_type"), F.lit(_TYPE_BLOCKS)))
     parts = blocks.groupBy("block").applyInPandas(of_block, "block int, products array<double>")
@@ -72,8 +73,9 @@ def _split_from(first: int, products: np.ndarray, k: int) -> np.ndarray:
 
 def peer_groups(incidents: DataFrame, areas: DataFrame, k: int = 5) -> DataFrame:
     """Split the listed areas that have incidents into `k` clusters, or one per distinct profile."""
-    counts = incidents.where(F.col("crime_type").isNotNull()).groupBy("community_area", "crime_type")
-    counts = materialize(counts.count().join(areas, "community_area", "left_semi"), "area-types")
+    typed = incidents.where(F.col("crime_type").isNotNull())
+    counts = typed.groupBy("community_area", "crime_type").count()
+    counts = materialize(counts.join(areas, "community_area", "left_semi"), "area-types")
     by_area = counts.groupBy("community_area").agg(F.sum("count"))
     totals = dict(sorted(collect_at_most(by_area, MAX_AREAS, "listed areas")))
 
@@ -86,7 +88,8 @@ def peer_groups(incidents: DataFrame, areas: DataFrame, k: int = 5) -> DataFrame
 
         splits = [_split_from(first, products, k) for first in range(min(_STARTS, len(totals)))]
         best = min(splits, key=lambda clusters: own_distances(clusters).sum())
-        rows = list(zip(totals, totals.values(), best.tolist(), np.sqrt(own_distances(best)).tolist()))
+        distances = np.sqrt(own_distances(best))
+        rows = list(zip(totals, totals.values(), best.tolist(), distances.tolist()))
     ddl = "community_area string, total_crimes bigint, cluster_no int, distance double"
     return local_frame(incidents.sparkSession, rows, ddl)
 

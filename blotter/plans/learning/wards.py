@@ -8,89 +8,107 @@ cell is clear, it takes the ward whose mean position is nearest.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import grid_cell, is_located, nearest_centre
+from blotter.functions.geometry import grid_cell, is_located
 from blotter.operators.bounded import collect_at_most
+from blotter.operators.nearest import Position, with_nearest_centre
 from blotter.operators.skew import salted_join
 from blotter.plans.learning.evaluation import report_scores
 from blotter.plans.models.staging import read_incidents
-from blotter.plans.spatial.centres import MAX_CENTRES, mean_position
 from blotter.storage.scratch import materialize
 
 HELD_OUT_FROM = date(2022, 1, 1)
+MAX_WARDS = 10_000
 
-# From cells of about 900 metres to cells of about 30.
-_CELLS_PER_DEGREE = (125, 250, 500, 1000, 4000)
+# The finest cells are about 30 metres wide. Squares of this many cells across reach 900 metres.
+_CELLS_PER_DEGREE = 4000
+_CELLS_ACROSS = (1, 4, 8, 16, 32)
 
 # A vote is clear when the leader has this many more incidents than all other wards together, and
 # this share of them. One mislabelled incident then decides nothing.
 _CLEAR_LEAD = 2
 _CLEAR_SHARE = 0.75
 
-_PLACE = ["latitude", "longitude"]
-_CELL = ["cells_per_degree", "cell_row", "cell_col"]
+_AXES = ("latitude", "longitude")
+_CELL = ["cell_row", "cell_col"]
+_SQUARE = ["across", "square_row", "square_col"]
 
 
 @dataclass(frozen=True)
 class WardModel:
-    """The `ward` of every cell with a clear vote, and each ward's mean position."""
+    """Each ward's mean position, and for every square with a clear vote its `ward_no` in those."""
 
-    cells: DataFrame
-    centres: dict[str, tuple[float, float]]
+    centres: dict[str, Position]
+    squares: DataFrame
 
-    def nearest_ward(self) -> Column:
-        wards = F.lit(list(self.centres)).cast("array<string>")
-        return F.get(wards, nearest_centre(list(self.centres.values())))
 
-
-def _in_cells(places: DataFrame) -> DataFrame:
-    grids = places.withColumn("cells_per_degree", F.explode(F.lit(list(_CELLS_PER_DEGREE))))
-    return grids.select("*", *grid_cell(F.col("cells_per_degree")))
+def _in_squares(cells: DataFrame) -> DataFrame:
+    """Each row once for the square of every size that its cell lies in."""
+    across = F.col("across")
+    return cells.withColumn("across", F.explode(F.lit(list(_CELLS_ACROSS)))).withColumns(
+        {f"square_{axis}": F.floor(F.col(f"cell_{axis}") / across) for axis in ("row", "col")}
+    )
 
 
 def train(incidents: DataFrame) -> WardModel:
-    """Fit the model to located incidents that have a ward."""
-    places = materialize(incidents.groupBy(*_PLACE, "ward").count(), "ward-places")
-    means = collect_at_most(places.groupBy("ward").agg(*mean_position()), MAX_CENTRES, "wards")
-    votes = _in_cells(places).groupBy(*_CELL, "ward").agg(F.sum("count").alias("votes"))
+    """Fit the model to located incidents that have a ward, which are read once."""
+    cells = incidents.groupBy(*grid_cell(_CELLS_PER_DEGREE), "ward").agg(
+        F.count("*").alias("votes"), *(F.sum(axis).alias(axis) for axis in _AXES)
+    )
+    cells = materialize(cells, "ward-cells")
+    means = cells.groupBy("ward").agg(*(F.sum(axis) / F.sum("votes") for axis in _AXES))
+    centres = {ward: (y, x) for ward, y, x in sorted(collect_at_most(means, MAX_WARDS, "wards"))}
+
+    ward_no = F.array_position(F.lit(list(centres)).cast("array<string>"), F.col("ward")) - 1
     leader, cast = F.max("votes"), F.sum("votes")
     is_clear = (2 * leader - cast >= _CLEAR_LEAD) & (leader >= _CLEAR_SHARE * cast)
-    cells = votes.groupBy(*_CELL).agg(F.when(is_clear, F.max_by("ward", "votes")).alias("ward"))
-    centres = {mean.ward: (mean.latitude, mean.longitude) for mean in sorted(means)}
-    return WardModel(cells.where(F.col("ward").isNotNull()), centres)
+    squares = (
+        _in_squares(cells.withColumn("ward_no", ward_no.cast("int")))
+        .groupBy(*_SQUARE, "ward_no")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy(*_SQUARE)
+        .agg(F.when(is_clear, F.max_by("ward_no", "votes")).alias("ward_no"))
+    )
+    return WardModel(centres, squares.dropna())
 
 
 def predict(model: WardModel, incidents: DataFrame) -> DataFrame:
     """Add `predicted_ward`, and the `nearest_ward` of the baseline, from the coordinates alone."""
-    places = _in_cells(incidents.select(*_PLACE).distinct())
-    predictions = (
-        salted_join(places, model.cells, _CELL, "left")
-        .groupBy(*_PLACE)
-        .agg(F.max_by("ward", F.when(F.col("ward").isNotNull(), F.col(_CELL[0]))).alias("voted"))
-        .withColumn("nearest_ward", model.nearest_ward())
-        .select(*_PLACE, F.coalesce("voted", "nearest_ward").alias("predicted_ward"), "nearest_ward")
+    in_cells = incidents.select("*", *grid_cell(_CELLS_PER_DEGREE))
+    # A square has at most 32 by 32 cells, so this join cannot be skewed.
+    voted = (
+        _in_squares(in_cells.select(*_CELL).distinct())
+        .join(model.squares, _SQUARE)
+        .groupBy(*_CELL)
+        .agg(F.min_by("ward_no", "across").alias("voted"))
+    )
+    judged = salted_join(in_cells, voted, _CELL, "left")
+    wards = F.lit(list(model.centres)).cast("array<string>")
+    return with_nearest_centre(judged, list(model.centres.values()), "nearest").select(
+        *incidents.columns,
+        F.get(wards, F.coalesce("voted", "nearest")).alias("predicted_ward"),
+        F.get(wards, "nearest").alias("nearest_ward"),
     )
-    return salted_join(incidents, predictions, _PLACE)
 
 
 def accuracies(predicted: DataFrame) -> DataFrame:
     """The share of right predictions among incidents with a recorded ward, and the baseline's."""
+    recorded = F.col("recorded_ward")
     return predicted.agg(
-        *(
-            F.avg((F.col(column) == F.col("recorded_ward")).cast("double")).alias(name)
-            for column, name in (("predicted_ward", "model_accuracy"), ("nearest_ward", "baseline_accuracy"))
-        )
+        F.avg((F.col("predicted_ward") == recorded).cast("double")).alias("model_accuracy"),
+        F.avg((F.col("nearest_ward") == recorded).cast("double")).alias("baseline_accuracy"),
     )
 
 
 def ward_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the incidents before 2022 that have a ward, and predict it for all others."""
     located = read_incidents(spark, data_dir).where(is_located())
-    is_training = (F.col("ward").isNotNull() & (F.col("crime_date") < HELD_OUT_FROM)).eqNullSafe(True)
-    columns = ("crime_id", *_PLACE, "recorded_ward")
-    others = located.where(~is_training).withColumnRenamed("ward", "recorded_ward").select(*columns)
+    is_training = F.col("ward").isNotNull() & (F.col("crime_date") < HELD_OUT_FROM).eqNullSafe(True)
+    others = located.where(~is_training).select(
+        "crime_id", *_AXES, F.col("ward").alias("recorded_ward")
+    )
     predicted = materialize(predict(train(located.where(is_training)), others), "ward-predictions")
     report_scores(accuracies(predicted), "ward-model")
-    return predicted.select(*columns, "predicted_ward")
+    return predicted.drop("nearest_ward")

@@ -36,12 +36,16 @@ def read_cursor(raw: DataFrame) -> str | None:
 
 
 def is_changed_since(cursor: str | None) -> Column:
-    """Whether a load takes a record. The bound is inclusive, since more can come in that second."""
+    """Whether a load takes a record. The bound is inclusive: more can come in that second."""
     if cursor is None:
         return F.lit(True)
     return F.col("updated_on") >= F.lit(cursor).cast("timestamp_ntz")
 
 
+def changes_since(records: DataFrame, cursor: str | None) -> DataFrame:
+    return records.where(is_changed_since(cursor))
+
+
 def load_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cursor of the raw table and of the archive.
 
@@ -61,5 +65,4 @@ def load_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records that changed at or after the raw table's cursor."""
-    cursor = read_cursor(read_raw(spark, data_dir))
-    return read_changes(spark, data_dir).where(is_changed_since(cursor))
+    return changes_since(read_changes(spark, data_dir), read_cursor(read_raw(spark, data_dir)))

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.text import EXACT_JSON
 from blotter.operators.numbering import number_rows
 from blotter.sources.dataset import read_raw
 from blotter.sources.live import PAGE_ORDER, PAGE_SIZE
 from blotter.storage.scratch import fresh_folder
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def export_pages(records: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write each page as one JSON array to a new `folder`, under `page_no=<n>/`.
@@ -25,7 +24,7 @@ def export_pages(records: DataFrame, folder: str, page_size: int = PAGE_SIZE) ->
     is_last = (offset % page_size == page_size - 1) | (offset == n_rows - 1)
     line = F.concat(
         F.when(offset % page_size == 0, "[").otherwise(","),
-        F.to_json(F.struct(*records.columns), _JSON_OPTIONS),
+        F.to_json(F.struct(*records.columns), EXACT_JSON),
         F.when(is_last, "]").otherwise(""),
     )
     in_order = paged.repartition("page_no").sortWithinPartitions("page_no", "row_offset")

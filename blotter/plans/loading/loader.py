@@ -2,35 +2,41 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+from dataclasses import asdict, astuple, dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.normalize import upper_case_names
+from blotter.operators.bounded import local_frame
+from blotter.operators.normalize import lower_case_names, upper_case_names
 from blotter.operators.upsert import MergeRule
-from blotter.plans.loading.cursor import FULL, INCREMENTAL, is_changed_since, read_cursor
+from blotter.plans.loading.cursor import FULL, INCREMENTAL, changes_since, read_cursor
 from blotter.plans.loading.merging import BY_CHANGE_ID, merge
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.sources import live
 from blotter.sources.dataset import delivery_days, read_table, type_records
-from blotter.sources.pages import decode_incidents, typed_records, unusable_replies
+from blotter.sources.pages import (
+    ANY_RECORD,
+    decode,
+    decode_incidents,
+    typed_records,
+    unusable_replies,
+)
 from blotter.storage.scratch import fresh_folder, materialize
-from blotter.storage.table import Progress, Table, no_rows
+from blotter.storage.table import Progress, Snapshot, Table, no_rows
 
 log = logging.getLogger(__name__)
 
 # Among records of pages with equal version and id, the last one of the last reply wins.
 BY_PLACE_IN_PAGES = MergeRule(arrival=("reply_id", "record_no"))
 
-# Gives typed records: at least those changed since a cursor, or all when the cursor is None.
+# Gives the typed records changed since a cursor, or all records when the cursor is None.
 Extract = Callable[[str | None], DataFrame]
 
-_LOG_SCHEMA = (
-    "batch_date date, load_mode string, cursor_text string, rows_processed bigint, "
-    "rows_inserted bigint, rows_updated bigint, table_rows bigint, table_arrests bigint"
+_RUN_LOG = (
+    "batch_date date, load_mode string, cursor_text string, "
+    "rows_processed bigint, rows_inserted bigint, rows_updated bigint"
 )
 
 
@@ -47,7 +53,7 @@ class LoadReport:
 
 def load(
     table: Table,
-    records: DataFrame | Extract,
+    extract: Extract,
     rule: MergeRule = MergeRule(),
     *,
     full: bool = False,
@@ -58,36 +64,35 @@ def load(
     Only a table that is missing or has no versions is loaded in full. One that cannot be read
     fails the load, and a failed load of either kind leaves the table as it was.
     """
-    cursor = None if full or table.snapshot() is None else read_cursor(stored_records(table))
-    if not isinstance(records, DataFrame):
-        records = records(cursor)
+    base = table.snapshot()
+    cursor = None if full or base is None else read_cursor(lower_case_names(base.read()))
+    records = extract(cursor)
     if cursor is None:
-        n_rows = _replace(table, records.drop(*rule.arrival), progress)
+        n_rows = _replace(table, base, records.drop(*rule.arrival), progress)
         report = LoadReport(FULL, None, n_rows, n_rows, 0)
     else:
-        done = merge(table, records.where(is_changed_since(cursor)), rule, progress=progress)
-        report = LoadReport(
-            INCREMENTAL, cursor, done.rows_processed, done.rows_inserted, done.rows_updated
-        )
+        counts = merge(table, records, rule, progress=progress)
+        report = LoadReport(INCREMENTAL, cursor, **asdict(counts))
     log.info("loaded %s: %s", table.folder, report)
     return report
 
 
-def _replace(table: Table, records: DataFrame, progress: Progress | None) -> int:
+def _replace(
+    table: Table, base: Snapshot | None, records: DataFrame, progress: Progress | None
+) -> int:
     """Replace the table's rows, unless that would empty it: an empty feed is likelier a fault."""
-    base, written = table.snapshot(), Observation()
-    rows = upper_case_names(records)
-    new_files = table.write(rows.observe(written, F.count("*").alias("rows")))
-    if base is None or written.get["rows"]:
-        table.commit(base, rows.schema, new_files, base and base.files, progress)
-    return written.get["rows"]
+    rows, written = upper_case_names(records), Observation()
+    paths = table.write(rows.observe(written, F.count("*").alias("rows")))
+    n_rows = written.get["rows"]
+    if base is None or n_rows:
+        table.commit(base, rows.schema, paths, progress)
+    return n_rows
 
 
-def records_of_replies(replies: DataFrame, rejects: Table) -> DataFrame:
-    """The typed records of all pages. Other replies are added to `rejects` with the reason."""
-    decoded = materialize(decode_incidents(replies), "pages")
-    rejects.append(unusable_replies(decoded))
-    return typed_records(decoded, "reply_id")
+def _page_records(replies: DataFrame, cursor: str | None) -> DataFrame:
+    """The typed records of pages. For a merge they are stored, so that JSON is parsed once."""
+    records = changes_since(typed_records(decode_incidents(replies), "reply_id"), cursor)
+    return records if cursor is None else materialize(records, "changed-records")
 
 
 def load_pages(
@@ -98,9 +103,16 @@ def load_pages(
     full: bool = False,
     progress: Progress | None = None,
 ) -> LoadReport:
-    """`load` from replies that have already landed."""
-    records = records_of_replies(replies, rejects)
-    return load(table, records, BY_PLACE_IN_PAGES, full=full, progress=progress)
+    """`load` from landed replies. Those that are no pages replace `rejects`, with the reason.
+
+    Finding them takes a parse that keeps no values, which is cheaper than storing a full one.
+    """
+    unusable = unusable_replies(decode(replies, ANY_RECORD))
+    rejected = rejects.write(unusable)
+    extract = partial(_page_records, replies)
+    report = load(table, extract, BY_PLACE_IN_PAGES, full=full, progress=progress)
+    rejects.commit(rejects.snapshot(), unusable.schema, rejected)
+    return report
 
 
 def load_live(
@@ -109,8 +121,7 @@ def load_live(
     """`load` straight from the feed, which is sent the cursor and returns only what changed."""
 
     def pull(cursor: str | None) -> DataFrame:
-        replies = live.pull(table.spark, feed, cursor, fresh_folder(table.spark, "landing"))
-        return typed_records(decode_incidents(replies), "reply_id")
+        return _page_records(live.pull(table.spark, feed, cursor), cursor)
 
     return load(table, pull, BY_PLACE_IN_PAGES, full=full, progress=progress)
 
@@ -135,22 +146,17 @@ def load_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start without a table, run the loader on each day's delivery, and return the log of runs."""
     table = Table(spark, fresh_folder(spark, "raw"))
     changes = type_records(read_table(spark, data_dir, "feed_changes"))
-    runs = []
+    runs, states = [], []
     for day in delivery_days(changes):
         delivery = changes.where(F.col("batch_date") == day).drop("batch_date")
-        report = load(table, delivery, BY_CHANGE_ID)
-        runs.append(_log_entry(day, report, stored_records(table)))
-    return reduce(DataFrame.unionByName, runs, no_rows(spark, _LOG_SCHEMA))
-
-
-def _log_entry(day: date, report: LoadReport, table_after: DataFrame) -> DataFrame:
-    return table_after.agg(
-        F.lit(day).alias("batch_date"),
-        F.lit(report.load_mode).alias("load_mode"),
-        F.lit(report.cursor_text).cast("string").alias("cursor_text"),
-        F.lit(report.rows_processed).cast("long").alias("rows_processed"),
-        F.lit(report.rows_inserted).cast("long").alias("rows_inserted"),
-        F.lit(report.rows_updated).cast("long").alias("rows_updated"),
-        F.count("*").alias("table_rows"),
-        F.count_if("arrest").alias("table_arrests"),
+        report = load(table, partial(changes_since, delivery), BY_CHANGE_ID)
+        runs.append((day, *astuple(report)))
+        states.append(stored_records(table).select(F.lit(day).alias("batch_date"), "arrest"))
+
+    # Earlier states of the table stay readable, so one job measures them all.
+    sizes = (
+        reduce(DataFrame.union, states, no_rows(spark, "batch_date date, arrest boolean"))
+        .groupBy("batch_date")
+        .agg(F.count("*").alias("table_rows"), F.count_if("arrest").alias("table_arrests"))
     )
+    return local_frame(spark, runs, _RUN_LOG).join(sizes, "batch_date").orderBy("batch_date")

@@ -2,18 +2,20 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import upsert
 from blotter.operators.normalize import lower_case_names
-from blotter.operators.skew import HotKeys, find_hot_keys, salted_join
-from blotter.operators.upsert import ACTION, INSERTED, UPDATED, MergeRule
+from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
+from blotter.session import side_by_side
 from blotter.sources.dataset import read_changes, read_raw
-from blotter.storage.scratch import materialize, materialize_counted
-from blotter.storage.table import FILE_TAG, Progress, Snapshot, Table
+from blotter.storage.scratch import materialize, materialize_counted, materialize_with
+from blotter.storage.table import FILE_TAG, Progress, Table
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +32,12 @@ class MergeConflict(RuntimeError):
 
 
 @dataclass(frozen=True)
-class MergeResult:
-    """What a merge did. The two frames are computed only if they are used.
-
-    `removed` holds the overwritten rows as they were; `added` holds them as they are now, and the
-    inserted rows. That is all that a table derived from this one needs in order to catch up.
-    """
+class MergeCounts:
+    """What a merge did. `rows_processed` includes the records that it ignored."""
 
     rows_processed: int
     rows_inserted: int
     rows_updated: int
-    removed: DataFrame
-    added: DataFrame
 
 
 def merge(
@@ -51,55 +47,71 @@ def merge(
     *,
     strict: bool = False,
     progress: Progress | None = None,
-) -> MergeResult:
-    """Merge a batch newer-wins and publish the result in one step, together with `progress`.
+) -> MergeCounts:
+    """Merge a stored batch newer-wins, and publish the result in one step with `progress`.
 
     A `strict` merge does not choose between records that are all newer than a stored row: it
     raises `MergeConflict` and leaves the table as it is.
     """
     base = table.current()
-    stored = lower_case_names(base.read())
+    stored = lower_case_names(base.read_tagged())
     upsert.require_mergeable(stored, batch, rule)
-    batch, rows_processed = materialize_counted(batch, "batch")
     if strict:
         conflicts, n_keys = materialize_counted(upsert.conflicts(stored, batch, rule), "conflicts")
         if n_keys:
             raise MergeConflict(conflicts, n_keys)
 
-    hot = find_hot_keys(stored, [rule.key])
-    known_keys, outdated_files = _match_keys(base, batch, rule, hot)
-    rewritten = upsert.overwrite(lower_case_names(base.read(outdated_files)), batch, rule, hot)
-    inserted = upsert.unmatched(batch, known_keys, rule.key)
-
-    actions = Observation()
-    counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
-    rows = upsert.combine(rewritten, inserted, rule).observe(actions, *counts)
-    new_files = table.write(rows.drop(ACTION).toDF(*base.schema.names))
-    table.commit(base, base.schema, new_files, outdated_files, progress)
-
-    done = actions.get
-    log.info("merged %d rows into %s: %s", rows_processed, table.folder, done)
-    updated = rewritten.where(F.col(ACTION) == UPDATED)
-    added = upsert.combine(updated, inserted, rule).drop(ACTION)
-    return MergeResult(
-        rows_processed, done[INSERTED], done[UPDATED], updated.select("_before.*"), added
+    # The only pass over the whole table reads two columns, and finds both the keys and the files.
+    hot = HotKeys(stored, [rule.key])
+    found = (
+        upsert.compare_versions(stored, batch, rule, hot)
+        .groupingSets([[rule.key], [FILE_TAG]], rule.key, FILE_TAG)
+        .agg(upsert.newer_version())
+    )
+    outdated_tags = F.collect_set(F.when(F.col(NEWER).isNotNull(), F.col(FILE_TAG)))
+    matches, tags = materialize_with(found, "matches", outdated_tags)
+    outdated = base.files_tagged(tags)
+    merged = upsert.apply_matches(
+        lower_case_names(base.read(outdated)), batch, matches.drop(FILE_TAG), rule, hot
+    )
+
+    written = Observation()
+    added = merged.added.observe(
+        written, F.count("*").alias("added"), F.count_if(IS_INSERT).alias("inserted")
     )
+    kept_files, added_files, rows_processed = side_by_side(
+        table.spark,
+        lambda: table.write(merged.kept.toDF(*base.schema.names)) if outdated else [],
+        lambda: table.write(added.drop(IS_INSERT).toDF(*base.schema.names)),
+        batch.count,
+    )
+    paths = base.files_except(outdated) + kept_files + added_files
+    table.commit(base, base.schema, paths, progress)
+
+    n_added, n_inserted = written.get["added"], written.get["inserted"]
+    counts = MergeCounts(rows_processed, n_inserted, n_added - n_inserted)
+    log.info("merged into %s: %s", table.folder, counts)
+    return counts
 
 
-def _match_keys(
-    base: Snapshot, batch: DataFrame, rule: MergeRule, hot: HotKeys
-) -> tuple[DataFrame, list[str]]:
-    """The batch's keys that are stored, and the files with a row to overwrite.
+def set_apart(table: Table, keys: DataFrame) -> None:
+    """Move the rows of some keys to files of their own, which changes no row.
 
-    This is the merge's only pass over the whole table, and it reads two columns.
+    Before a series of merges on those keys, this saves rewriting the other rows for each of them.
     """
-    latest = batch.groupBy(rule.key).agg(F.max(rule.version).alias("_latest"))
-    versions = lower_case_names(base.read_tagged()).select(rule.key, rule.version, FILE_TAG)
-    outdated = F.when(F.col(rule.version) < F.col("_latest"), F.col(FILE_TAG)).alias(FILE_TAG)
-    matches = salted_join(versions, latest, hot).select(rule.key, outdated).distinct()
-    seen = Observation()
-    matches = materialize(matches.observe(seen, F.collect_set(FILE_TAG).alias("tags")), "matches")
-    return matches.select(rule.key), base.files_tagged(seen.get["tags"])
+    base, keys = table.current(), materialize(keys.distinct(), "keys")
+    hot = HotKeys(base.read(), keys.columns)
+    shared = base.files_of(salted_join(base.read_tagged(), keys, hot, "left_semi"))
+    if not shared:
+        return
+
+    def write(how: str) -> list[str]:
+        return table.write(salted_join(base.read(shared), keys, hot, how).to(base.schema))
+
+    theirs, others = side_by_side(
+        table.spark, partial(write, "left_semi"), partial(write, "left_anti")
+    )
+    table.commit(base, base.schema, base.files_except(shared) + theirs + others)
 
 
 def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from blotter.operators.bounded import collect_at_most
 from blotter.operators.normalize import is_noise, parse_text
 from blotter.schemas import COORDINATE_FIELDS, TIME_FIELDS
 from blotter.sources.dataset import read_table
-from blotter.sources.pages import OPEN_RECORD, decode
+from blotter.sources.pages import OPEN_RECORD, decode, keys_and_values, last_value
 from blotter.storage.scratch import fresh_folder
 from blotter.storage.table import Table
 
@@ -21,24 +21,15 @@ def open_records(replies: DataFrame) -> DataFrame:
     Keys that differ only in letter case share a column, in which a record's last one counts.
     Times and coordinates are parsed; any other value is kept as text, nested ones as JSON.
     """
-    records = decode(replies, OPEN_RECORD).select(F.explode("records").alias("record"))
-    keys = records.select(F.explode(F.map_keys("record")).alias("key")).distinct()
+    records = keys_and_values(decode(replies, OPEN_RECORD))
+    keys = records.select(F.explode("keys").alias("key")).distinct()
     spellings: dict[str, list[str]] = {}
     for key in sorted(row.key for row in collect_at_most(keys, MAX_FIELDS, "fields in the feed")):
         if not is_noise(key):
             spellings.setdefault(key.upper(), []).append(key)
 
-    # Searching from the end finds the last of repeated keys.
-    backwards = records.select(
-        F.reverse(F.map_keys("record")).alias("keys"),
-        F.reverse(F.map_values("record")).alias("values"),
-    )
-    columns = []
-    for name, variants in sorted(spellings.items()):
-        places = [F.nullifzero(F.array_position("keys", key)) for key in variants]
-        place = F.least(*places, F.lit(None)).cast("int")
-        columns.append(F.element_at("values", place).alias(name))
-    return parse_text(backwards.select(*columns), TIME_FIELDS, COORDINATE_FIELDS)
+    columns = [last_value(*variants).alias(name) for name, variants in sorted(spellings.items())]
+    return parse_text(records.select(*columns), TIME_FIELDS, COORDINATE_FIELDS)
 
 
 def column_fill(rows: DataFrame) -> DataFrame:

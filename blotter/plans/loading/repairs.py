@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import from_epoch_nanos
+from blotter.operators.checks import repeated_keys
 from blotter.operators.normalize import lower_case_names, parse_text
 from blotter.operators.ranking import greatest_row
-from blotter.operators.skew import salted_join
-from blotter.operators.upsert import unmatched
+from blotter.operators.skew import HotKeys, salted_join
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.schemas import FLAG_FIELDS, TIME_FIELDS
+from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, read_table
-from blotter.storage.scratch import fresh_folder
+from blotter.storage.files import read_parquet
+from blotter.storage.scratch import fresh_folder, materialize
 from blotter.storage.table import Table
 
 
@@ -28,29 +30,41 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     """
     before = table.current()
     cases = from_archive(archive).where(F.col("case_number").isNotNull())
-    after = table.append(unmatched(cases, stored_records(table), "case_number"))
-    return lower_case_names(after.read(sorted(set(after.files) - set(before.files))))
+    stored_cases = lower_case_names(before.read()).select("case_number").distinct()
+    after = table.append(salted_join(cases, stored_cases, ["case_number"], "left_anti"))
+    return lower_case_names(after.read(after.files_except(before.files)))
 
 
 def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
     """Store the latest row of each id, with `rows_removed`, and set all other rows aside.
 
+    Repeated ids are found from the id alone, so only their rows are sorted and compared in full.
     Equal rows are set aside once, with their number in `copies`.
     """
-    has_id = F.col("id").isNotNull()
-    rows_removed = (F.count("*") - 1).alias("rows_removed")
-    latest = greatest_row(raw.where(has_id), ["id"], ["updated_on"], rows_removed)
-    kept = repaired.replace(latest).read().where(F.col("rows_removed") > 0).drop("rows_removed")
-
-    affected = salted_join(raw, kept.select("id"), ["id"], "left_semi").unionByName(raw.where(~has_id))
-    set_aside.replace(
-        affected.withColumn("copies", F.lit(1))
-        .unionByName(kept.withColumn("copies", F.lit(-1)))
-        .groupBy(*raw.columns)
-        .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies") > 0)
-        .withColumn("reason", F.when(has_id, "repeated_id").otherwise("null_id"))
-    )
+    has_id, hot = F.col("id").isNotNull(), HotKeys(raw, ["id"])
+    repeated = materialize(repeated_keys(raw, "id"), "repeated-ids")
+    judged = salted_join(raw, repeated, hot, "left")
+    is_sound = has_id & F.col("count").isNull()
+    sound = judged.where(is_sound).select(*raw.columns, F.lit(0).cast("long").alias("rows_removed"))
+
+    def write_repairs() -> list[str]:
+        faulty = materialize(judged.where(~is_sound).to(raw.schema), "faulty-rows")
+        rows_removed = (F.count("*") - 1).alias("rows_removed")
+        latest = greatest_row(faulty.where(has_id), ["id"], ["updated_on"], rows_removed)
+        paths = repaired.write(latest)
+        kept = read_parquet(raw.sparkSession, raw.schema, *paths)
+        set_aside.replace(
+            faulty.withColumn("copies", F.lit(1))
+            .unionByName(kept.withColumn("copies", F.lit(-1)))
+            .groupBy(*raw.columns)
+            .agg(F.sum("copies").alias("copies"))
+            .where(F.col("copies") > 0)
+            .withColumn("reason", F.when(has_id, "repeated_id").otherwise("null_id"))
+        )
+        return paths
+
+    intact, repairs = side_by_side(repaired.spark, lambda: repaired.write(sound), write_repairs)
+    repaired.commit(repaired.snapshot(), sound.schema, intact + repairs)
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Scanning a paged feed in parallel and delivering only the pulls that reached their end."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.schemas import RECORD_FIELDS
 from blotter.sources import pulls
 from blotter.sources.dataset import read_table
 from blotter.sources.fetching import Fetch, Wait, fetch_replies
@@ -24,10 +26,16 @@ class Scan:
     failures: DataFrame
 
 
-def scan(requests: DataFrame, fetch: Fetch, wait: Wait, max_readers: int) -> Scan:
+def scan(
+    requests: DataFrame,
+    fetch: Fetch,
+    wait: Wait,
+    max_readers: int,
+    fields: Sequence[str] = RECORD_FIELDS,
+) -> Scan:
     """Fetch the requested pages of any number of pulls. Pages, not pulls, are dealt to readers."""
     replies = fetch_replies(requests, fetch, max_readers, wait)
-    decoded = materialize(decode_incidents(replies), "pages")
+    decoded = materialize(decode_incidents(replies, fields), "pages")
     ends = materialize(pulls.pull_ends(pulls.page_results(decoded)), "pull-ends")
     failures = ends.where(F.col("outcome") != pulls.COMPLETE).select(
         "pull_id", F.col("end_page").alias("page_no"), F.col("outcome").alias("cause")
@@ -36,24 +44,24 @@ def scan(requests: DataFrame, fetch: Fetch, wait: Wait, max_readers: int) -> Sca
     return Scan(records_as_sent(pages, "pull_id", "page_no"), failures)
 
 
-def replay(recorded: DataFrame, max_readers: int) -> Scan:
+def replay(recorded: DataFrame, max_readers: int, fields: Sequence[str] = RECORD_FIELDS) -> Scan:
     """`scan` a feed that answers each attempt at a page with its next recorded reply, at once."""
     answers = F.sort_array(F.collect_list(F.struct("reply_id", "http_status", "fault", "body")))
-    requests = pulls.first_attempts(recorded).groupBy("pull_id", "page_no")
+    pages = pulls.first_attempts(recorded).groupBy("pull_id", "page_no")
+    requests = pages.agg(answers.alias("answers"))
 
     def next_answer(request: dict, attempt: int) -> dict | None:
         return request["answers"][attempt] if attempt < len(request["answers"]) else None
 
-    return scan(requests.agg(answers.alias("answers")), next_answer, lambda _: None, max_readers)
+    return scan(requests, next_answer, lambda _: None, max_readers, fields)
 
 
 def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the recorded feed and list the records of its complete pulls, as they were sent."""
     recorded = read_table(spark, data_dir, "feed_pages")
-    result = replay(recorded, max_readers=spark.sparkContext.defaultParallelism)
+    max_readers = spark.sparkContext.defaultParallelism
+    result = replay(recorded, max_readers, fields=("id", "case_number", "updated_on"))
     report = Table(spark, fresh_folder(spark, "failed-pulls"))
     report.replace(result.failures)
     log.info("failed pulls are listed with their page and cause in %s", report.folder)
-    return result.records.select(
-        "pull_id", "page_no", "record_no", "id", "case_number", "updated_on"
-    )
+    return result.records

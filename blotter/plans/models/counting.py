@@ -22,7 +22,7 @@ def totals(rows: DataFrame) -> list[Column]:
 
 
 def count_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """The `TOTALS` of each combination of keys that occurs. A null key is a value like any other."""
+    """The `TOTALS` of each combination of keys that occurs. Null is a key like any other."""
     return rows.groupBy(*keys).agg(*totals(rows))
 
 

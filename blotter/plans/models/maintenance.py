@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import collect_at_most
-from blotter.plans.loading.merging import BY_CHANGE_ID, MergeResult, merge
-from blotter.plans.loading.raw_table import copy_of_raw
+from blotter.operators.bounded import collect_at_most, local_frame
+from blotter.operators.upsert import Merged, upsert
+from blotter.plans.loading.merging import BY_CHANGE_ID
 from blotter.plans.models.counting import arrest_rate, count_by
 from blotter.plans.models.fact import fact
 from blotter.plans.models.marts import by_type
 from blotter.plans.models.staging import stage
 from blotter.session import side_by_side
-from blotter.sources.dataset import read_changes
-from blotter.storage.scratch import fresh_folder, materialize
+from blotter.sources.dataset import read_changes, read_raw
+from blotter.storage.scratch import fresh_folder
 from blotter.storage.table import Table, split_of
 
 _TYPE_MART_KEYS = ("crime_year", "crime_type")
@@ -36,44 +36,55 @@ def restate_type_mart(mart: DataFrame, left: DataFrame, entered: DataFrame) -> D
     return totals.where(F.col("total_crimes") > 0).withColumn("total_arrests_pct", arrest_rate())
 
 
-def update_type_mart(mart: Table, merged: MergeResult) -> None:
-    """Publish the by-type mart as it is after a merge, reading only the rows that changed."""
+def update_type_mart(mart: Table, merged: Merged) -> None:
+    """Publish the by-type mart as it is after a merge, counting only the rows that changed."""
     mart.replace(restate_type_mart(mart.read(), stage(merged.removed), stage(merged.added)))
 
 
 def write_fact_by_year(facts: Table, raw: DataFrame) -> None:
-    """Replace the fact table with one whose files each hold a single year."""
-    base, rows = facts.snapshot(), fact(stage(raw))
-    facts.commit(base, rows.schema, facts.write(rows, split_by="crime_year"), base and base.files)
+    """Replace the fact table with one whose files each hold a single year.
+
+    The feed comes in case-number order, which follows time, so no shuffle is needed to keep the
+    number of files down.
+    """
+    facts.replace(fact(stage(raw)), split_by="crime_year")
 
 
-def refresh_fact_years(facts: Table, raw: DataFrame, merged: MergeResult) -> DataFrame:
-    """Rebuild from the merged `raw` the years that lost or gained rows; other files stay as is.
+def refresh_fact_years(facts: Table, merged: Merged) -> DataFrame:
+    """Rebuild the years that lost or gained rows in a merge; the files of other years stay.
 
     Returns those years with `rows_removed` and `rows_added`.
     """
-    removed = stage(merged.removed).select("crime_year", F.lit(False).alias("is_added"))
-    added = stage(merged.added).select("crime_year", F.lit(True).alias("is_added"))
-    moves = removed.unionByName(added).groupBy("crime_year").agg(
-        F.count_if(~F.col("is_added")).alias("rows_removed"),
-        F.count_if("is_added").alias("rows_added"),
+    year = F.col("crime_year")
+    removed = stage(merged.removed).select(year, F.lit(False).alias("is_added"))
+    added = stage(merged.added).select(year, F.lit(True).alias("is_added"))
+    moves = (
+        removed.unionByName(added)
+        .groupBy(year)
+        .agg(
+            F.count_if(~F.col("is_added")).alias("rows_removed"),
+            F.count_if("is_added").alias("rows_added"),
+        )
     )
-    moves = materialize(moves, "changed-years")
-    years = {row.crime_year for row in collect_at_most(moves, MAX_YEARS, "changed years")}
-    if years:
-        year, base = F.col("crime_year"), facts.current()
-        is_changed = year.isin(*years) | (year.isNull() & F.lit(None in years))
-        rebuilt = facts.write(fact(stage(raw)).where(is_changed), split_by="crime_year")
-        splits = {"null" if value is None else str(value) for value in years}
-        facts.commit(base, base.schema, rebuilt, [f for f in base.files if split_of(f) in splits])
-    return moves
+    changed = collect_at_most(moves, MAX_YEARS, "changed years")
+    if years := {row.crime_year for row in changed}:
+        base = facts.current()
+        is_changed = year.isin(years) | (year.isNull() & F.lit(None in years))
+        rebuilt = facts.write(fact(stage(merged.rows())).where(is_changed), split_by="crime_year")
+        untouched = [path for path in base.files if split_of(path) not in years]
+        facts.commit(base, base.schema, untouched + rebuilt)
+    return local_frame(facts.spark, changed, moves.schema.toDDL())
 
 
 def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the by-type mart, merge the changes, and update the mart from the changed rows alone."""
-    raw, mart = copy_of_raw(spark, data_dir), Table(spark, fresh_folder(spark, "mart-by-type"))
-    before = mart.replace(by_type(stage(raw.read()))).read()
-    update_type_mart(mart, merge(raw, read_changes(spark, data_dir), BY_CHANGE_ID))
+    """Store the by-type mart, merge the changes, and update the mart from the changed rows."""
+    raw, mart = read_raw(spark, data_dir), Table(spark, fresh_folder(spark, "mart-by-type"))
+    before, merged = side_by_side(
+        spark,
+        lambda: mart.replace(by_type(stage(raw))).read(),
+        lambda: upsert(raw, read_changes(spark, data_dir), BY_CHANGE_ID),
+    )
+    update_type_mart(mart, merged)
 
     after = mart.read()
     same_group = [after[key].eqNullSafe(before[key]) for key in _TYPE_MART_KEYS]
@@ -83,14 +94,13 @@ def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by year, merge the changes, and report which years had to be rewritten."""
-    raw, facts = copy_of_raw(spark, data_dir), Table(spark, fresh_folder(spark, "fact-by-year"))
-    unmerged = raw.read()
+    raw, facts = read_raw(spark, data_dir), Table(spark, fresh_folder(spark, "fact-by-year"))
     _, merged = side_by_side(
         spark,
-        lambda: write_fact_by_year(facts, unmerged),
-        lambda: merge(raw, read_changes(spark, data_dir), BY_CHANGE_ID),
+        lambda: write_fact_by_year(facts, raw),
+        lambda: upsert(raw, read_changes(spark, data_dir), BY_CHANGE_ID),
     )
-    moves = refresh_fact_years(facts, raw.read(), merged)
+    moves = refresh_fact_years(facts, merged)
 
     stored = count_by(facts.read(), "crime_year").withColumnRenamed("total_crimes", "fact_rows")
     measures = ("rows_removed", "rows_added", "fact_rows", "total_arrests")

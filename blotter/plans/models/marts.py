@@ -24,94 +24,83 @@ def _crimes_and_arrests(incidents: DataFrame, *keys: str) -> DataFrame:
 
 def by_type(incidents: DataFrame) -> DataFrame:
     """Incidents, arrests and arrest rate for each year and offense type."""
-    return (
-        _crimes_and_arrests(incidents, "crime_year", "crime_type")
-        .withColumn("total_arrests_pct", arrest_rate())
-        .orderBy(F.desc_nulls_first("crime_year"), F.desc("total_crimes"))
-    )
+    types = _crimes_and_arrests(incidents, "crime_year", "crime_type")
+    return types.withColumn("total_arrests_pct", arrest_rate())
 
 
 def by_district_area(incidents: DataFrame) -> DataFrame:
     """Incidents, arrests and domestic cases for each police district and community area."""
-    return count_by(incidents, "police_district", "community_area").orderBy(F.desc("total_crimes"))
+    return count_by(incidents, "police_district", "community_area")
 
 
 def by_location_type(incidents: DataFrame) -> DataFrame:
     """Incidents, arrests and domestic cases for each kind of place."""
-    return count_by(incidents, "location_type").orderBy(F.desc("total_crimes"))
+    return count_by(incidents, "location_type")
 
 
 def monthly_trend(incidents: DataFrame) -> DataFrame:
     """Incidents and arrests for each recorded year and month of the incident's date."""
     dated = with_month(incidents).where(F.col("crime_month").isNotNull())
-    return _crimes_and_arrests(dated, "crime_year", "crime_month").orderBy(
-        F.desc_nulls_first("crime_year"), "crime_month"
-    )
+    return _crimes_and_arrests(dated, "crime_year", "crime_month")
 
 
 def top_districts(incidents: DataFrame, k: int = TOP_DISTRICTS) -> DataFrame:
     """Each year's police districts with the most incidents, ties kept, and their arrest rates."""
     districts = _crimes_and_arrests(incidents, "police_district", "crime_year")
     rated = districts.withColumn("arrests_rate_pct", arrest_rate())
-    return top_with_ties(rated, ["crime_year"], "total_crimes", k).orderBy(
-        F.asc_nulls_last("crime_year"), "rank"
-    )
+    return top_with_ties(rated, ["crime_year"], "total_crimes", k)
 
 
 def hotspots(incidents: DataFrame, k: int = TOP_HOTSPOTS) -> DataFrame:
     """Each year's pairs of community area and offense type with the most incidents, ties kept."""
     placed = incidents.where(F.col("community_area").isNotNull())
     pairs = count_by(placed, "community_area", "crime_type", "crime_year")
-    return (
-        top_with_ties(pairs, ["crime_year"], "total_crimes", k, rank="hotspot_rank")
-        .withColumnRenamed("total_domestic_cases", "domestic_crimes")
-        .orderBy(F.desc_nulls_first("crime_year"), "hotspot_rank")
-    )
+    leaders = top_with_ties(pairs, ["crime_year"], "total_crimes", k, rank="hotspot_rank")
+    return leaders.withColumnRenamed("total_domestic_cases", "domestic_crimes")
 
 
 def year_over_year(incidents: DataFrame) -> DataFrame:
     """Yearly totals with the change from the nearest earlier year that has incidents."""
     years = _crimes_and_arrests(incidents.where(F.col("crime_year").isNotNull()), "crime_year")
-    return (
-        period_change(years, "crime_year", "total_crimes")
-        .drop("previous_period")
-        .withColumnsRenamed(
-            {"previous": "prev_year_crimes", "change": "yoy_change", "change_pct": "yoy_change_pct"}
-        )
-        .orderBy("crime_year")
-    )
+    names = {"previous": "prev_year_crimes", "change": "yoy_change", "change_pct": "yoy_change_pct"}
+    compared = period_change(years, "crime_year", "total_crimes")
+    return compared.drop("previous_period").withColumnsRenamed(names)
 
 
 def mart_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which offenses were reported each year, and how often they led to an arrest."""
-    return by_type(read_incidents(spark, data_dir))
+    mart = by_type(read_incidents(spark, data_dir))
+    return mart.orderBy(F.desc_nulls_first("crime_year"), F.desc("total_crimes"))
 
 
 def mart_by_district_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which districts and neighborhoods have had the most incidents, over all years."""
-    return by_district_area(read_incidents(spark, data_dir))
+    return by_district_area(read_incidents(spark, data_dir)).orderBy(F.desc("total_crimes"))
 
 
 def mart_by_location_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which kinds of place incidents happen, over all years."""
-    return by_location_type(read_incidents(spark, data_dir))
+    return by_location_type(read_incidents(spark, data_dir)).orderBy(F.desc("total_crimes"))
 
 
 def mart_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How incidents and arrests are spread over the months of each year."""
-    return monthly_trend(read_incidents(spark, data_dir))
+    mart = monthly_trend(read_incidents(spark, data_dir))
+    return mart.orderBy(F.desc_nulls_first("crime_year"), "crime_month")
 
 
 def mart_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest police districts of each year."""
-    return top_districts(read_incidents(spark, data_dir))
+    mart = top_districts(read_incidents(spark, data_dir))
+    return mart.orderBy(F.asc_nulls_last("crime_year"), "rank")
 
 
 def mart_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty busiest pairs of neighborhood and offense type of each year."""
-    return hotspots(read_incidents(spark, data_dir))
+    mart = hotspots(read_incidents(spark, data_dir))
+    return mart.orderBy(F.desc_nulls_first("crime_year"), "hotspot_rank")
 
 
 def mart_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether incidents rose or fell from each year to the next."""
-    return year_over_year(read_incidents(spark, data_dir))
+    return year_over_year(read_incidents(spark, data_dir)).orderBy("crime_year")

@@ -1,23 +1,19 @@
 """Building all nine models and publishing them under their names in the catalog."""
 
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.names import quoted
-from blotter.plans.loading.raw_table import copy_of_raw
+from blotter.operators.stacking import sums_by_table
 from blotter.plans.models import marts
 from blotter.plans.models.counting import count_by_each
 from blotter.plans.models.fact import fact
 from blotter.plans.models.staging import staging_query
+from blotter.plans.models.warehouse import DESCRIPTIONS, FACT, RAW, STAGING, Warehouse, warehouse_of
 from blotter.session import side_by_side
 from blotter.storage import catalog
-from blotter.storage.scratch import fresh_folder
-from blotter.storage.table import Progress, Table
-
-RAW, STAGING, FACT = "incident_raw", "stage_incidents", "fact_incidents"
+from blotter.storage.table import Progress
 
 _AREA_TYPE_YEAR = ("community_area", "crime_type", "crime_year")
 _AREA_DISTRICT_YEAR = ("community_area", "police_district", "crime_year")
@@ -34,44 +30,6 @@ MARTS = {
     "mart_year_over_year": (marts.year_over_year, _MONTH_YEAR),
 }
 
-DESCRIPTIONS = {
-    RAW: "The current state of every incident record, as loaded from the feed",
-    STAGING: "Incident records that have an id, renamed and typed",
-    FACT: "One row per incident with its time, place and offense",
-    "mart_by_type": "Incidents, arrests and arrest rate by year and offense type",
-    "mart_by_district_area": "Incidents, arrests and domestic cases by district and area",
-    "mart_by_location_type": "Incidents, arrests and domestic cases by kind of place",
-    "mart_monthly_trend": "Incidents and arrests by year and month",
-    "mart_top_districts": "The ten districts with the most incidents in each year",
-    "mart_hotspots": "The twenty pairs of area and offense type with the most incidents each year",
-    "mart_year_over_year": "Yearly totals with the change from the previous year",
-}
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """Where the tables are stored, and the catalog databases that hold the three layers."""
-
-    spark: SparkSession
-    folder: str
-    raw_layer: str = "raw"
-    staging_layer: str = "staging"
-    marts_layer: str = "marts"
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
-
-    def catalog_name(self, name: str) -> str:
-        layer = {RAW: self.raw_layer, STAGING: self.staging_layer}.get(name, self.marts_layer)
-        return quoted(layer, name)
-
-    def published(self) -> dict[str, DataFrame]:
-        """The raw table and the nine models, read by name as any SQL user would."""
-        return {name: self.spark.table(self.catalog_name(name)) for name in DESCRIPTIONS}
-
-    def create_layer(self, layer: str) -> None:
-        catalog.create_layer(self.spark, layer, f"{self.folder}/_layers/{layer}")
-
 
 def all_marts(staged: DataFrame) -> dict[str, DataFrame]:
     """The seven marts, for the price of one pass over the incidents."""
@@ -82,13 +40,13 @@ def all_marts(staged: DataFrame) -> dict[str, DataFrame]:
 def publish_staging(warehouse: Warehouse) -> DataFrame:
     """Name the raw table's current state, publish staging as a view over it, and return that."""
     spark, raw = warehouse.spark, warehouse.table(RAW).current()
-    views = [
-        (warehouse.raw_layer, RAW, catalog.snapshot_query(raw)),
-        (warehouse.staging_layer, STAGING, staging_query(raw.read(), warehouse.catalog_name(RAW))),
-    ]
-    for layer, name, query in views:
-        warehouse.create_layer(layer)
-        catalog.name_view(spark, layer, name, query, DESCRIPTIONS[name])
+    views = {
+        RAW: catalog.snapshot_query(raw),
+        STAGING: staging_query(raw.read(), warehouse.catalog_name(RAW)),
+    }
+    for name, query in views.items():
+        warehouse.create_layer_for(name)
+        catalog.name_view(spark, warehouse.catalog_name(name), query, DESCRIPTIONS[name])
     return spark.table(warehouse.catalog_name(STAGING))
 
 
@@ -99,17 +57,18 @@ def write_tables(warehouse: Warehouse, staged: DataFrame, progress: Progress | N
         warehouse.table(name).replace(rows, progress)
 
     def write_marts() -> None:
-        side_by_side(warehouse.spark, *(partial(write, *mart) for mart in all_marts(staged).items()))
+        writes = (partial(write, name, rows) for name, rows in all_marts(staged).items())
+        side_by_side(warehouse.spark, *writes)
 
-    side_by_side(warehouse.spark, partial(write, FACT, fact(staged)), write_marts)
+    side_by_side(warehouse.spark, write_marts, partial(write, FACT, fact(staged)))
 
 
 def name_tables(warehouse: Warehouse) -> None:
     """Point the catalog names of the fact table and the marts at what was last written."""
-    warehouse.create_layer(warehouse.marts_layer)
+    warehouse.create_layer_for(FACT)
     for name in (FACT, *MARTS):
         snapshot = warehouse.table(name).current()
-        catalog.name_table(snapshot, warehouse.marts_layer, name, DESCRIPTIONS[name])
+        catalog.name_table(snapshot, warehouse.catalog_name(name), DESCRIPTIONS[name])
 
 
 def publish_models(warehouse: Warehouse) -> None:
@@ -121,29 +80,24 @@ def publish_models(warehouse: Warehouse) -> None:
 def model_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, incidents and arrests of each published model, to reconcile them with each other."""
 
-    def measure(name: str, model: DataFrame) -> DataFrame:
-        if name in MARTS:
-            crimes, arrests = F.sum("total_crimes"), F.sum("total_arrests")
-        else:
-            crimes, arrests = F.count("*"), F.count_if("is_arrest")
-        return model.agg(
-            F.lit(name).alias("model_name"),
-            F.lit("staging" if name == STAGING else "marts").alias("layer"),
-            F.lit("view" if name == STAGING else "table").alias("stored_as"),
-            F.count("*").alias("row_count"),
-            F.coalesce(crimes, F.lit(0)).alias("total_crimes"),
-            F.coalesce(arrests, F.lit(0)).alias("total_arrests"),
-        )
-
-    measured = [measure(*model) for model in warehouse.published().items() if model[0] != RAW]
-    return reduce(DataFrame.unionByName, measured)
-
-
-def warehouse_of(spark: SparkSession, data_dir: str, **layers: str) -> Warehouse:
-    """A new warehouse whose raw table is a copy of the dataset's."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"), **layers)
-    copy_of_raw(spark, data_dir, warehouse.table(RAW).folder)
-    return warehouse
+    def summands(model: DataFrame) -> dict[str, Column]:
+        is_mart = "total_crimes" in model.columns
+        return {
+            "row_count": F.lit(1),
+            "total_crimes": F.col("total_crimes") if is_mart else F.lit(1),
+            "total_arrests": F.col("total_arrests" if is_mart else "is_arrest"),
+        }
+
+    models = {name: rows for name, rows in warehouse.published().items() if name != RAW}
+    is_staging = F.col("table_name") == STAGING
+    return sums_by_table(models, summands).select(
+        F.col("table_name").alias("model_name"),
+        F.when(is_staging, "staging").otherwise("marts").alias("layer"),
+        F.when(is_staging, "view").otherwise("table").alias("stored_as"),
+        "row_count",
+        "total_crimes",
+        "total_arrests",
+    )
 
 
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

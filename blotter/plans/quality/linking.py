@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
 from blotter.operators.skew import salted_join
+from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, read_table
 from blotter.storage.scratch import materialize
 
@@ -22,25 +23,30 @@ def link_groups(records: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("anchor"), F.max("id").alias("last_id"))
         .where(F.col("anchor") != F.col("last_id"))
     )
-    anchored = salted_join(pairs, shared_cases, ["case_number"], "left").select(
-        "id", "case_number", F.coalesce("anchor", "id").alias("anchor")
-    )
-    anchored = materialize(anchored.distinct(), "id-cases")
-    components = connected_components(anchored.select("id", "anchor"))
+    shared_cases = materialize(shared_cases.drop("last_id"), "shared-cases")
+    anchored = salted_join(pairs, shared_cases, ["case_number"], "left")
 
     # Counting each case at its anchor alone counts it once in its group.
-    own_cases = F.count_if(F.col("case_number").isNotNull() & (F.col("anchor") == F.col("id")))
-    ids = anchored.groupBy("id").agg(own_cases.alias("n_cases"))
-    ids = ids.join(components.withColumnRenamed("node", "id"), "id", "left")
-    linked = ids.where(F.col("component").isNotNull())
-    groups = linked.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("n_ids"), F.sum("n_cases").alias("n_cases")
+    own_case = F.when(F.coalesce("anchor", "id") == F.col("id"), F.col("case_number"))
+    case_counts = anchored.groupBy("id").agg(F.count_distinct(own_case).alias("n_cases"))
+    ids, components = side_by_side(
+        records.sparkSession,
+        lambda: materialize(case_counts, "ids"),
+        lambda: connected_components(anchored.select("id", "anchor")).toDF("id", "component"),
     )
-    alone = ids.where(F.col("component").isNull()).select(
+    alone = ids.join(components, "id", "left_anti").select(
         "id", F.col("id").alias("group_id"), F.lit(1).cast("long").alias("n_ids"), "n_cases"
     )
-    members = salted_join(components.withColumnRenamed("node", "id"), groups, ["component"])
-    return alone.unionByName(members.drop("component"))
+    groups = (
+        ids.join(components, "id")
+        .groupBy("component")
+        .agg(
+            F.min("id").alias("group_id"),
+            F.count("*").alias("n_ids"),
+            F.sum("n_cases").alias("n_cases"),
+        )
+    )
+    return alone.unionByName(salted_join(components, groups, ["component"]).drop("component"))
 
 
 def record_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.names import quoted
-from blotter.operators.checks import exact_text
+from blotter.functions.text import exact_text, quoted
+from blotter.operators.bounded import local_frame
 from blotter.sources.dataset import read_raw, read_table
-from blotter.sources.pages import OPEN_RECORD, decode
+from blotter.sources.pages import OPEN_RECORD, decode, keys_and_values, last_value
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -27,15 +27,9 @@ def json_types_sent(replies: DataFrame) -> DataFrame:
     # Values are read as text, which would make "7" and 7 alike. So every JSON string, keys
     # included, first gets an "s" in front, and then a value's first character tells its type.
     marked = decode(replies, OPEN_RECORD, F.regexp_replace("body", _JSON_STRING, '"s$1"'))
-    records = marked.select("fetched_at", F.explode("records").alias("record"))
-
-    # Of a repeated key the last counts, which is the first one found from the end.
-    backwards = records.select(
-        "fetched_at",
-        F.reverse(F.map_keys("record")).alias("keys"),
-        F.reverse(F.map_values("record")).alias("values"),
-    ).withColumn("key", F.explode(F.array_distinct("keys")))
-    value = F.element_at("values", F.array_position("keys", F.col("key")).cast("int"))
+    fields = keys_and_values(marked, "fetched_at").withColumn(
+        "key", F.explode(F.array_distinct("keys"))
+    )
     initial = F.col("initial")
     json_type = (
         F.when(initial.isNull(), "null")
@@ -46,7 +40,7 @@ def json_types_sent(replies: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     seen = (
-        backwards.select("fetched_at", "key", F.left(value, F.lit(1)).alias("initial"))
+        fields.withColumn("initial", F.left(last_value(F.col("key")), F.lit(1)))
         .groupBy(F.substr("key", F.lit(2)).alias("field"), json_type.alias("json_type"))
         .agg(
             F.count("*").alias("n_records"),
@@ -66,7 +60,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     fields = rows.schema.fields
     values = F.array(*(exact_text(F.col(quoted(f.name)), f.dataType) for f in fields))
-    counted = rows.select(F.posexplode(values).alias("position", "value")).groupBy("position", "value").count()
+    cells = rows.select(F.posexplode(values).alias("position", "value"))
+    counted = cells.groupBy("position", "value").count()
 
     value, count = F.col("value"), F.col("count")
     text_positions = [n for n, f in enumerate(fields) if f.dataType.typeName() == "string"]
@@ -78,8 +73,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.max(F.when(is_text, F.length(value))).alias("max_length"),
         F.min(F.when(is_text, F.struct(-count, value, count))).alias("top"),
     )
-    names = F.lit([f.name.lower() for f in fields])
-    columns = rows.sparkSession.range(1).select(F.posexplode(names).alias("position", "column_name"))
+    names = [(position, field.name.lower()) for position, field in enumerate(fields)]
+    columns = local_frame(rows.sparkSession, names, "position int, column_name string")
     return columns.join(summary, "position", "left").select(
         "column_name",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_rows", "n_null", "n_distinct")),

@@ -12,7 +12,7 @@ from blotter.storage.table import Table
 
 def faulty_fields() -> Column:
     """The required fields that an untyped record lacks or has in an unusable form, with commas."""
-    usable_values = {
+    usable = {
         "id": F.col("id"),
         "case_number": F.col("case_number"),
         "date": lenient_time(F.col("date")),
@@ -20,7 +20,7 @@ def faulty_fields() -> Column:
         "year": F.when(F.col("year").rlike(r"\A[0-9]{4}\z"), F.col("year")),
         "updated_on": lenient_time(F.col("updated_on")),
     }
-    return F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in usable_values.items()))
+    return F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in usable.items()))
 
 
 def screen(records: DataFrame, accepted: Table, quarantine: Table) -> None:

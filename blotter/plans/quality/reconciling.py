@@ -1,6 +1,6 @@
-"""Finding what a load would silently miss: records behind the cursor, and pulls that ended early."""
+"""What a load would silently miss: records behind the cursor, and pulls that ended early."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
@@ -23,7 +23,8 @@ def missed_records(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return (
         salted_join(behind, cases, ["case_number"], "left")
-        .select("change_id", "case_number", "updated_on", "stored_updated_on", reason.alias("reason"))
+        .withColumn("reason", reason)
+        .select("change_id", "case_number", "updated_on", "stored_updated_on", "reason")
         .where(F.col("reason").isNotNull())
     )
 
@@ -32,15 +33,17 @@ def audit_pulls(replies: DataFrame) -> DataFrame:
     """How each pull ended, and the pages, records and broken transfers on the way there."""
     pages = materialize(pulls.page_results(decode(replies, ANY_RECORD)), "page-results")
     is_reached = F.col("page_no").between(0, F.col("end_page"))
+
+    def on_the_way(name: str) -> Column:
+        return F.sum(F.when(is_reached, F.col(name)).otherwise(0))
+
     return (
         salted_join(pages, pulls.pull_ends(pages), ["pull_id"])
         .groupBy("pull_id", "outcome")
         .agg(
             F.count_if(is_reached & F.col("ending").isNull()).alias("pages_read"),
-            F.sum(F.when(is_reached, F.col("n_records")).otherwise(0)).alias("records_read"),
-            F.sum(F.when(is_reached, F.col("broken_transfers")).otherwise(0)).alias(
-                "broken_transfers"
-            ),
+            on_the_way("n_records").alias("records_read"),
+            on_the_way("broken_transfers").alias("broken_transfers"),
         )
     )
 

@@ -1,13 +1,16 @@
 """Finding the raw records behind a failed check: repeated keys, unknown codes, contradictions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.checks import repeated_keys
 from blotter.operators.skew import salted_join
+from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, read_table
+from blotter.storage.scratch import materialize
 
 
 def repeated_values(raw: DataFrame, key: str) -> DataFrame:
@@ -15,9 +18,8 @@ def repeated_values(raw: DataFrame, key: str) -> DataFrame:
 
     The repeated values are found from the key alone, so only their rows are compared in full.
     """
-    keyed = raw.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    variants = salted_join(keyed, repeated, [key], "left_semi").groupBy(*raw.columns).count()
+    repeated = materialize(repeated_keys(raw, key), "repeated-keys")
+    variants = salted_join(raw, repeated, [key], "left_semi").groupBy(*raw.columns).count()
     return variants.groupBy(F.lit(key).alias("key_column"), F.col(key).alias("key_value")).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_variants"),
@@ -44,10 +46,10 @@ def codes_not_listed(raw: DataFrame, code_lists: Mapping[str, DataFrame]) -> Dat
 
 def contradictions(raw: DataFrame, offense_codes: DataFrame, police_beats: DataFrame) -> DataFrame:
     """One row per record and rule that it breaks. A comparison with a null breaks nothing."""
-    offenses = offense_codes.select("iucr", F.struct("primary_type", "description").alias("offense"))
+    labels = F.struct("primary_type", "description")
+    offenses = offense_codes.select("iucr", labels.alias("offense"))
     beats = police_beats.select("beat", F.col("district").alias("district_of_beat"))
-    # Both lists are a few hundred rows, which Spark sees from their files and broadcasts.
-    described = raw.join(offenses, "iucr", "left").join(beats, "beat", "left")
+    described = salted_join(salted_join(raw, offenses, ["iucr"], "left"), beats, ["beat"], "left")
     year_of_date = F.lpad(F.year(F.col("date").cast("date")).cast("string"), 4, "0")
     is_broken: dict[str, Column] = {
         "year_vs_date": F.col("year") != year_of_date,
@@ -62,12 +64,13 @@ def contradictions(raw: DataFrame, offense_codes: DataFrame, police_beats: DataF
     return findings.where(F.col("rule").isNotNull())
 
 
-def duplicate_keys(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("id", "case_number")
-) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated ids and case numbers of the raw table. One variant means exact repeats only."""
     raw = read_raw(spark, data_dir)
-    return reduce(DataFrame.unionByName, (repeated_values(raw, key) for key in keys))
+    ids, cases = side_by_side(
+        spark, lambda: repeated_values(raw, "id"), lambda: repeated_values(raw, "case_number")
+    )
+    return ids.unionByName(cases)
 
 
 def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:

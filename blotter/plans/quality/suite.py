@@ -8,8 +8,9 @@ from blotter.operators.bounded import collect_at_most
 from blotter.operators.checks import ERROR, PASS, WARN, accepted_values, evaluate, not_null, unique
 from blotter.plans.models.fact import fact
 from blotter.plans.models.marts import TOP_DISTRICTS, TOP_HOTSPOTS
-from blotter.plans.models.publishing import FACT, RAW, STAGING, all_marts
+from blotter.plans.models.publishing import all_marts
 from blotter.plans.models.staging import stage
+from blotter.plans.models.warehouse import FACT, RAW, STAGING
 from blotter.sources.dataset import read_raw
 
 log = logging.getLogger(__name__)

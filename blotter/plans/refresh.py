@@ -2,14 +2,14 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.stacking import sums_by_table
 from blotter.plans.loading.loader import LoadReport, load_live, load_pages
 from blotter.plans.models import publishing
-from blotter.plans.models.publishing import FACT, MARTS, RAW, Warehouse
+from blotter.plans.models.warehouse import FACT, RAW, Warehouse, warehouse_of
 from blotter.plans.quality.suite import ChecksFailed, require_no_errors, run_suite
 from blotter.sources.dataset import read_table
 from blotter.sources.live import Feed
@@ -38,11 +38,8 @@ def load_feed(
 def check_published(warehouse: Warehouse, progress: Progress | None = None) -> DataFrame:
     """Run the suite on what readers see, keep the report with each table's size, and return it."""
     tables = warehouse.published()
-    sizes = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("table_rows"))
-        for name, rows in tables.items()
-    ]
-    report = run_suite(tables).join(reduce(DataFrame.unionByName, sizes), "table_name")
+    sizes = sums_by_table(tables, lambda _: {"table_rows": F.lit(1)})
+    report = run_suite(tables).join(sizes, "table_name")
     return warehouse.table(CHECK_REPORT).replace(report, progress).read()
 
 
@@ -63,7 +60,7 @@ def refresh(warehouse: Warehouse, feed: Feed | DataFrame, run_id: str) -> DataFr
     if not is_done(RAW):
         load_feed(warehouse, feed, progress=progress)
     staged = publishing.publish_staging(warehouse)
-    if not is_done(FACT, *MARTS):
+    if not is_done(FACT, *publishing.MARTS):
         publishing.write_tables(warehouse, staged, progress)
     # Also on a retry, since a new session may start with an empty catalog.
     publishing.name_tables(warehouse)
@@ -73,14 +70,8 @@ def refresh(warehouse: Warehouse, feed: Feed | DataFrame, run_id: str) -> DataFr
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a copy of the raw table from the landed pages, and return the report, errors or not."""
-    warehouse = publishing.warehouse_of(
-        spark,
-        data_dir,
-        raw_layer="daily_raw",
-        staging_layer="daily_staging",
-        marts_layer="daily_marts",
-    )
+    """Refresh a copy of the raw table from the landed pages; return the report, errors or not."""
+    warehouse = warehouse_of(spark, data_dir, prefix="daily_")
     replies = read_table(spark, data_dir, "feed_pages")
     try:
         return refresh(warehouse, replies, run_id=date.today().isoformat())

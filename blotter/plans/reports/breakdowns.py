@@ -51,7 +51,8 @@ def cube(incidents: DataFrame) -> DataFrame:
     # A case has one row here for each cell that it lies in, however many incidents it has.
     in_cells = count_by(incidents, *dimensions, case).drop("total_domestic_cases")
     in_cells = in_cells.withColumn("is_spread", F.count("*").over(Window.partitionBy(case)) > 1)
-    cells = in_cells.groupBy(*dimensions, F.when(F.col("is_spread"), case).alias("spread_case")).agg(
+    spread_case = F.when(F.col("is_spread"), case).alias("spread_case")
+    cells = in_cells.groupBy(*dimensions, spread_case).agg(
         *totals(in_cells), F.count_if(case.isNotNull() & ~F.col("is_spread")).alias("local_cases")
     )
     return (
@@ -96,7 +97,7 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table for dashboards. `summed_over` adds 4 for the year, 2 for type and 1 for district."""
+    """One table for dashboards. `summed_over` adds 4 for year, 2 for type and 1 for district."""
     return cube(read_incidents(spark, data_dir))
 
 

@@ -14,12 +14,13 @@ from blotter.storage.scratch import materialize
 
 def rates_per_resident(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """Incidents per thousand residents of every listed area in every year, ranked in the year."""
-    counts = count_by(incidents, "community_area", "crime_year")
-    years = incidents.agg(F.collect_set("crime_year")).scalar()
+    keys = ["community_area", "crime_year"]
+    counts = materialize(count_by(incidents, *keys).select(*keys, "total_crimes"), "area-years")
+    years = counts.agg(F.collect_set("crime_year")).scalar()
     rated = (
         areas.withColumn("years", years)
         .withColumn("crime_year", F.explode("years"))
-        .join(counts, ["community_area", "crime_year"], "left")
+        .join(counts, keys, "left")
         .fillna({"total_crimes": 0})
         .withColumn("crimes_per_1000", rate(F.col("total_crimes"), F.col("residents"), per=1000))
     )
@@ -41,14 +42,14 @@ def rank_movements(incidents: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("police_district").orderBy("crime_year").rangeBetween(-1, -1)
     ranked = (
         count_by(dated, "police_district", "crime_year")
-        .select("police_district", "crime_year", "total_crimes", F.rank().over(in_year).alias("rank"))
+        .select("police_district", "crime_year", "total_crimes")
+        .withColumn("rank", F.rank().over(in_year))
         .withColumn("prev_rank", F.max("rank").over(year_before))
+        .withColumn("rank_change", F.col("prev_rank") - F.col("rank"))
     )
     is_in, was_in = F.col("rank") <= TOP_DISTRICTS, F.col("prev_rank") <= TOP_DISTRICTS
     movement = F.when(is_in & was_in, "stayed").when(is_in, "entered").when(was_in, "left")
-    return ranked.withColumns(
-        {"rank_change": F.col("prev_rank") - F.col("rank"), "top_ten": movement.otherwise("outside")}
-    )
+    return ranked.withColumn("top_ten", movement.otherwise("outside"))
 
 
 def streaks(yearly_hotspots: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def leading_blocks(incidents: DataFrame, k: int = 10) -> DataFrame:
     """
     keys = ["police_district", "crime_year"]
     known = incidents.select(*keys, F.col("incident_occured_block").alias("block")).dropna()
-    blocks = materialize(known.groupBy(*keys, "block").agg(F.count("*").alias("total_crimes")), "blocks")
+    blocks = known.groupBy(*keys, "block").agg(F.count("*").alias("total_crimes"))
+    blocks = materialize(blocks, "blocks")
 
     whole = Window.partitionBy(*keys)
     down_to_here = whole.orderBy(F.desc("total_crimes"))

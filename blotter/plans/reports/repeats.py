@@ -1,44 +1,64 @@
-"""Repeat victimization: how recently and how often each incident's block was hit before."""
+"""Repeat victimization: how recently and how often each incident's block was hit before.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark adds up a sliding frame afresh for every row, which is quadratic on a busy block. Both ways
+here use running totals, and so cost the same for each incident however busy its block is.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import epoch_micros
-from blotter.operators.skew import salted_join
-from blotter.operators.timeline import scan_timeline
+from blotter.functions.times import MICROS_PER_DAY, epoch_micros, from_epoch_micros
+from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.timeline import Timeline
 from blotter.plans.models.staging import read_incidents
 
 
 def block_intervals(incidents: DataFrame, days: int = 30) -> DataFrame:
-    """For each incident, its block's previous incident and the number in the `days` before.
-
-    An incident enters its block's count when it happens and leaves it `days` later, so the count
-    is a running sum. Unlike a sliding frame, that costs no more for a busy block than a quiet one.
-    """
-    hits = incidents.select(
-        "crime_id", F.col("incident_occured_block").alias("block"), "occurred_at"
-    ).dropna()
-    moment = F.col("occurred_at")
-    steps = F.array(
-        F.struct(moment, F.lit(1).alias("step")),
-        F.struct((moment + F.make_dt_interval(F.lit(days))).alias("occurred_at"), F.lit(-1).alias("step")),
+    """For each incident, its block's previous incident and the number in the `days` before."""
+    hits = incidents.dropna(subset=["incident_occured_block", "occurred_at"]).select(
+        "crime_id",
+        F.col("incident_occured_block").alias("block"),
+        epoch_micros(F.col("occurred_at")).alias("moment"),
+    )
+    span = days * MICROS_PER_DAY
+    hot = HotKeys(hits, ["block"])
+    return hot.route(partial(_on_ordinary_blocks, span), partial(_on_huge_blocks, span)).select(
+        "crime_id",
+        "block",
+        from_epoch_micros(F.col("moment")).alias("occurred_at"),
+        from_epoch_micros(F.col("previous")).alias("previous_at"),
+        F.col("n_prior").alias(f"prior_{days}_days"),
     )
+
+
+def _on_ordinary_blocks(span: int, hits: DataFrame) -> DataFrame:
+    """One task scans a block, and takes the hits from before the span off all earlier ones."""
+
+    def older_than(micros: int, aggregate: Column) -> Column:
+        in_block = Window.partitionBy("block").orderBy("moment")
+        return aggregate.over(in_block.rangeBetween(Window.unboundedPreceding, -micros - 1))
+
+    n_prior = older_than(0, F.count("*")) - older_than(span, F.count("*"))
+    return hits.withColumns({"previous": older_than(0, F.max("moment")), "n_prior": n_prior})
+
+
+def _on_huge_blocks(span: int, hits: DataFrame) -> DataFrame:
+    """A hit enters the count when it happens and leaves it a span later, in whichever task."""
+    moment = F.col("moment")
+    enters = F.struct(moment, F.lit(1).alias("step"))
+    leaves = F.struct((moment + span).alias("moment"), F.lit(-1).alias("step"))
     moments = (
-        hits.select("block", F.inline(steps))
-        .groupBy("block", "occurred_at")
-        .agg(F.sum("step").alias("step"), F.when(F.max("step") > 0, moment).alias("hit_at"))
+        hits.select("block", F.inline(F.array(enters, leaves)))
+        .groupBy("block", "moment")
+        .agg(F.sum("step").alias("step"), F.when(F.max("step") > 0, moment).alias("hit"))
     )
-    history = scan_timeline(
-        moments,
-        ["block"],
-        epoch_micros(moment),
-        sum_before={"n_prior": "step"},
-        last_before={"previous_at": "hit_at"},
-        shaped_like=hits,
-    ).where(F.col("hit_at").isNotNull())
-    return salted_join(hits, history, ["block", "occurred_at"]).select(
-        *hits.columns, "previous_at", F.col("n_prior").alias(f"prior_{days}_days")
+    timeline = Timeline(
+        ["block"], moment, sum_before={"n_prior": "step"}, last_before={"previous": "hit"}
     )
+    history = timeline.scan_in_slices(moments).where(F.col("hit").isNotNull()).drop("step", "hit")
+    return salted_join(hits, history, ["block", "moment"])
 
 
 def repeat_block_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,10 @@ def yearly_change_by_type(incidents: DataFrame) -> DataFrame:
 
 
 def trailing_arrest_rates(incidents: DataFrame) -> DataFrame:
-    """A gap-free monthly series per offense type, with totals and arrest rate over twelve months."""
+    """A gap-free monthly series per offense type, with twelve-month totals and arrest rate."""
     dated = incidents.where(F.col("occurred_at").isNotNull())
-    busy_months = count_by(dated, "crime_type", month_number(F.col("crime_date")).alias("busy_month"))
+    busy_month = month_number(F.col("crime_date")).alias("busy_month")
+    busy_months = count_by(dated, "crime_type", busy_month)
 
     # Each month with incidents also stands in for the empty months up to the next one.
     busy = F.col("busy_month")
@@ -76,8 +77,8 @@ def spikes(
     Empty weeks add nothing to a sum or a sum of squares, so they need no rows, and the test is
     made on those two sums in exact integers.
     """
-    monday = F.trunc("crime_date", "week").alias("week_start")
-    weeks = count_by(incidents.dropna(subset=["crime_date", "police_district"]), "police_district", monday)
+    known = incidents.dropna(subset=["crime_date", "police_district"])
+    weeks = count_by(known, "police_district", F.trunc("crime_date", "week").alias("week_start"))
 
     count, day = F.col("total_crimes").cast("decimal(14,0)"), F.unix_date("week_start")
     so_far = Window.partitionBy("police_district").orderBy(day)

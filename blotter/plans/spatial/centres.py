@@ -1,10 +1,11 @@
 """Moving one patrol centre per police district towards where incidents happen, by k-means."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import is_located, nearest_centre
+from blotter.functions.geometry import is_located
 from blotter.operators.bounded import collect_at_most, local_frame
+from blotter.operators.nearest import with_nearest_centre
 from blotter.plans.models.staging import read_incidents
 from blotter.sources.dataset import read_table
 from blotter.storage.scratch import materialize
@@ -12,15 +13,9 @@ from blotter.storage.scratch import materialize
 MAX_CENTRES = 10_000
 
 
-def mean_position() -> list[Column]:
-    """The aggregates `latitude` and `longitude` over places with a `count` of incidents each."""
-    return [
-        (F.sum(F.col(axis) * F.col("count")) / F.sum("count")).alias(axis)
-        for axis in ("latitude", "longitude")
-    ]
-
-
-def settle_centres(incidents: DataFrame, police_beats: DataFrame, iterations: int = 10) -> DataFrame:
+def settle_centres(
+    incidents: DataFrame, police_beats: DataFrame, iterations: int = 10
+) -> DataFrame:
     """Start a centre at the mean of each listed district's incidents, and run k-means from there.
 
     The incidents are read once, into counts by place. Each iteration is one aggregation of those
@@ -28,15 +23,20 @@ def settle_centres(incidents: DataFrame, police_beats: DataFrame, iterations: in
     """
     located = incidents.where(is_located()).withColumnRenamed("police_district", "district")
     places = materialize(located.groupBy("latitude", "longitude", "district").count(), "places")
-    starts = places.groupBy("district").agg(*mean_position()).join(police_beats, "district", "left_semi")
-    starts = sorted(collect_at_most(starts, MAX_CENTRES, "listed districts"))
+    mean_position = [
+        (F.sum(F.col(axis) * F.col("count")) / F.sum("count")).alias(axis)
+        for axis in ("latitude", "longitude")
+    ]
+    districts = places.groupBy("district").agg(*mean_position)
+    listed = districts.join(police_beats, "district", "left_semi")
+    starts = sorted(collect_at_most(listed, MAX_CENTRES, "listed districts"))
 
     centres = [(start.latitude, start.longitude) for start in starts]
     loads = [0] * len(centres)
     for _ in range(iterations if centres else 0):
-        assigned = places.groupBy(nearest_centre(centres).alias("centre"))
+        assigned = with_nearest_centre(places, centres, "centre").groupBy("centre")
         loads = [0] * len(centres)
-        for moved in assigned.agg(*mean_position(), F.sum("count").alias("load")).collect():
+        for moved in assigned.agg(*mean_position, F.sum("count").alias("load")).collect():
             centres[moved.centre] = (moved.latitude, moved.longitude)
             loads[moved.centre] = moved.load
     return local_frame(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import grid_cell, is_located
 from blotter.plans.models.staging import read_incidents
 from blotter.plans.spatial.grid import CELL, CELLS_PER_DEGREE, spread
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize_with
 
 # Zones are squares that reach this many cells from an occupied cell.
 _RADII = (0, 1, 2)
@@ -41,22 +41,23 @@ def emerging_clusters(
     age = F.datediff(last_day, "crime_date")
     recent = {weeks: f"last_{weeks}_weeks" for weeks in recent_weeks}
     # Copies of one record are not a cluster.
-    events = dated.where(age < 7 * study_weeks).select("crime_id", "crime_date", *grid_cell(CELLS_PER_DEGREE))
-    cells = events.distinct().groupBy(*CELL).agg(
+    studied = dated.where(age < 7 * study_weeks)
+    events = studied.select("crime_id", "crime_date", *grid_cell(CELLS_PER_DEGREE)).distinct()
+    cells = events.groupBy(*CELL).agg(
         F.count("*").alias("in_study"),
         *(F.count_if(age < 7 * weeks).alias(name) for weeks, name in recent.items()),
     )
-    cells = materialize(cells, "cells")
-    sums = [F.sum(name).alias(name) for name in ("in_study", *recent.values())]
-    city = cells.agg(F.count("*").alias("n_cells"), *sums).fillna(0).collect()[0]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("in_study", *recent.values())]
+    cells, city = materialize_with(cells, "cells", F.struct(F.count("*").alias("n_cells"), *sums))
     n_tests = city.n_cells * len(_RADII) * len(recent)
 
     tests = [
         _excess_test(weeks, F.col(name), city[name] / max(city.in_study, 1))
         for weeks, name in recent.items()
     ]
-    strongest = _zones(cells, sums).withColumn("test", F.array_max(F.array(*tests)))
-    watched = strongest.select(*CELL, "radius", "test.*").where(F.col("score") >= -math.log(watch_level))
+    zones = _zones(cells, sums).withColumn("test", F.array_max(F.array(*tests)))
+    strongest = zones.select(*CELL, "radius", "test.*")
+    watched = strongest.where(F.col("score") >= -math.log(watch_level))
     p_value = F.least(F.exp(-F.col("score")) * n_tests, F.lit(1.0))
     return _without_overlaps(watched).select(
         ((F.col("cell_row") + 0.5) / CELLS_PER_DEGREE).alias("latitude"),
@@ -88,7 +89,7 @@ def _zones(cells: DataFrame, sums: list[Column]) -> DataFrame:
 
 
 def _excess_test(weeks: int, observed: Column, city_share: float) -> Column:
-    """A zone's binomial log-likelihood ratio for one period, 0 without an excess, and its counts."""
+    """A zone's counts in a period, and their binomial log-likelihood ratio if in excess."""
     expected, earlier = F.col("in_study") * city_share, F.col("in_study") - observed
     in_period = observed * F.log(F.try_divide(observed, expected))
     before = earlier * F.log(F.try_divide(earlier, F.col("in_study") - expected))

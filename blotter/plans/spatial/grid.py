@@ -8,7 +8,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.skew import salted_join
 from blotter.plans.models.counting import count_by
 from blotter.plans.models.staging import read_incidents
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize_with
 
 # A cell is about 220 metres from south to north.
 CELLS_PER_DEGREE = 500
@@ -26,7 +26,8 @@ def spread(cells: DataFrame, radius: int | Column) -> DataFrame:
 def heat_map(incidents: DataFrame) -> DataFrame:
     """Each occupied cell's totals, those of its three-by-three block, and its leading offense."""
     by_type = count_by(incidents.where(is_located()), *grid_cell(CELLS_PER_DEGREE), "crime_type")
-    standing = F.when(F.col("crime_type").isNotNull(), F.struct(-F.col("total_crimes"), "crime_type"))
+    is_typed = F.col("crime_type").isNotNull()
+    standing = F.when(is_typed, F.struct(-F.col("total_crimes"), "crime_type"))
     cells = by_type.groupBy(*CELL).agg(
         F.sum("total_crimes").alias("total_crimes"),
         F.sum("total_arrests").alias("total_arrests"),
@@ -60,10 +61,11 @@ def dense_zones(incidents: DataFrame) -> DataFrame:
     """The cells with at least 1.5 times the mean count, each with the zone of cells it touches."""
     located = incidents.where(is_located())
     cells = located.groupBy(*grid_cell(CELLS_PER_DEGREE)).agg(F.count("*").alias("total_crimes"))
-    cells = materialize(cells.withColumn("node", _cell_number(*CELL)), "cells")
-    n_cells, n_crimes = cells.agg(F.count("*"), F.sum("total_crimes")).collect()[0]
+    size = F.struct(F.count("*"), F.sum("total_crimes"))
+    cells, (n_cells, n_crimes) = materialize_with(cells, "cells", size)
     least_dense = -(-3 * n_crimes // (2 * n_cells)) if n_cells else 0
     dense = cells.where(F.col("total_crimes") >= least_dense)
+    dense = dense.withColumn("node", _cell_number(*CELL))
 
     around = spread(dense, 1).select("node", _cell_number("to_row", "to_col").alias("other"))
     touching = around.where(F.col("node") < F.col("other")).join(

@@ -22,7 +22,9 @@ def _on_sites(incidents: DataFrame) -> DataFrame:
     return known.withColumns({"kind": F.col("crime_type"), "day": F.unix_date("crime_date")})
 
 
-def precursors(incidents: DataFrame, metres: float = NEAR_METRES, days: int = NEAR_DAYS) -> DataFrame:
+def precursors(
+    incidents: DataFrame, metres: float = NEAR_METRES, days: int = NEAR_DAYS
+) -> DataFrame:
     """For each incident, how many of its type lie within `metres` on the `days` days before."""
     placed = _on_sites(incidents)
     sites = placed.groupBy(*SITE).agg(F.count("*").alias("weight"), F.lit(0).alias("label"))
@@ -53,7 +55,8 @@ def series(incidents: DataFrame, metres: float = NEAR_METRES, days: int = NEAR_D
         F.floor(F.col("day") / (days + 1)),
         "kind",
     )
-    sites = _on_sites(incidents).groupBy(*SITE).agg(
+    placed = _on_sites(incidents)
+    sites = placed.groupBy(*SITE).agg(
         F.count("*").alias("weight"),
         F.count_if("is_arrest").alias("arrests"),
         F.min("crime_id").alias("smallest_id"),
@@ -63,7 +66,8 @@ def series(incidents: DataFrame, metres: float = NEAR_METRES, days: int = NEAR_D
     chains = connected_components(links.select("label", "near_label"))
     return (
         salted_join(sites, chains.withColumnRenamed("node", "label"), ["label"], "left")
-        .groupBy(F.coalesce("component", "label").alias("series"), F.col("kind").alias("crime_type"))
+        .withColumn("series", F.coalesce("component", "label"))
+        .groupBy("series", F.col("kind").alias("crime_type"))
         .agg(
             F.min("smallest_id").alias("smallest_id"),
             F.sum("weight").alias("n_incidents"),

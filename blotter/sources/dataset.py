@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import schemas
 from blotter.operators.bounded import collect_at_most
 from blotter.operators.normalize import drop_noise, parse_text
-from blotter.storage.files import literal_pattern
+from blotter.storage.files import literal_pattern, read_parquet
 
 TABLES = {
     "incident_raw": schemas.RAW,
@@ -23,23 +23,29 @@ TABLES = {
 # More than a century of daily deliveries.
 MAX_DAYS = 50_000
 
+# A backlog is worked off in micro-batches of this size, so that a restart repeats no more.
+BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(literal_pattern(table_path(data_dir, name)))
+    return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 40
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table's files as a stream: those that are there, then those that land later."""
+    reader = spark.readStream.schema(TABLES[name])
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # By default, a file that lands with a time a week before that of another one is passed over.
+    reader = reader.option("maxFileAge", f"{MAX_DAYS}d")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = literal_pattern(table_path(data_dir, name)).removesuffix("t") + "[t]"
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(literal_pattern(table_path(data_dir, name)).removesuffix("t") + "[t]")
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -58,9 +64,11 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_records(read_table(spark, data_dir, "feed_changes")).drop("batch_date")
 
 
-def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_changes(
+    spark: SparkSession, data_dir: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
     """The typed changes as a stream, with `change_id` and the delivery day `batch_date`."""
-    return type_records(stream_table(spark, data_dir, "feed_changes"))
+    return type_records(stream_table(spark, data_dir, "feed_changes", bytes_per_batch))
 
 
 def delivery_days(changes: DataFrame) -> list[date]:

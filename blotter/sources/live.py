@@ -21,7 +21,8 @@ from blotter.schemas import REPLIES
 from blotter.sources import pulls
 from blotter.sources.fetching import Wait, fetch_replies
 from blotter.sources.pages import ANY_RECORD, decode
-from blotter.storage.files import literal_pattern
+from blotter.storage.files import from_uri, read_parquet
+from blotter.storage.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,29 +80,26 @@ class Feed:
             return {"fault": "connection"}
 
 
-def pull(spark: SparkSession, feed: Feed, since: str | None, landing: str) -> DataFrame:
-    """Fetch all records changed since a cursor, land the replies in a new folder and return them.
+def pull(spark: SparkSession, feed: Feed, since: str | None) -> DataFrame:
+    """Fetch all records changed since a cursor, store the replies and return them.
 
     The feed does not tell its length, so pages are fetched in waves until one wave holds the end.
     A lost executor repeats only its part of one wave. Raises `PullFailed` unless the pull is
     complete: loading a part would move the cursor past records that were never fetched.
     """
-    wave_size = feed.max_readers * feed.pages_per_task
-    reader = spark.read.schema(REPLIES)
-    landed = []
+
+    def fetch(request: dict[str, Any], _attempt: int) -> dict[str, Any]:
+        return feed.attempt(request["page_no"], since)
+
+    wave_size, landed = feed.max_readers * feed.pages_per_task, []
     for first_page in itertools.count(0, wave_size):
-        folder = f"{landing}/pages-from-{first_page}"
-        fetch_replies(
-            _wave(spark, feed, first_page),
-            lambda request, _attempt: feed.attempt(request["page_no"], since),
-            feed.max_readers,
-            feed.wait,
-        ).write.parquet(folder)
-        landed.append(literal_pattern(folder))
-        pages = pulls.page_results(decode(reader.parquet(landed[-1]), ANY_RECORD))
-        end = pulls.pull_ends(pages, first_page).first()
+        replies = fetch_replies(_wave(spark, feed, first_page), fetch, feed.max_readers, feed.wait)
+        replies = materialize(replies, "replies")
+        landed += map(from_uri, replies.inputFiles())
+        pages = pulls.page_results(decode(replies, ANY_RECORD))
+        (end,) = pulls.pull_ends(pages, first_page).collect()
         if end.outcome == pulls.COMPLETE:
-            return reader.parquet(*landed).where(F.col("page_no") <= end.end_page)
+            return read_parquet(spark, REPLIES, *landed).where(F.col("page_no") <= end.end_page)
         if end.end_page < first_page + wave_size:
             raise PullFailed(end.end_page, end.outcome)
 

@@ -1,5 +1,7 @@
 """Decoding the feed's replies. A page is a reply with status 200 and a JSON array of objects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -69,17 +71,14 @@ def decode(replies: DataFrame, record_type: DataType, body: Column | None = None
         .otherwise(BAD_BODY)
     )
     is_usable = F.col("reason").isNull()
-    return (
-        parsed.withColumn("reason", reason)
-        .withColumns({"records": F.when(is_usable, records), "body": F.when(~is_usable, F.col("body"))})
-        .drop("_parsed")
-    )
+    outcome = {"records": F.when(is_usable, records), "body": F.when(~is_usable, F.col("body"))}
+    return parsed.withColumn("reason", reason).withColumns(outcome).drop("_parsed")
 
 
-def decode_incidents(replies: DataFrame) -> DataFrame:
+def decode_incidents(replies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """`decode` with the declared record fields, each as the text that was written."""
     numbers_as_text = F.regexp_replace("body", _RESPELLED_NUMBER, ':"$1"')
-    return decode(replies, PAGE_RECORD, numbers_as_text)
+    return decode(replies, StructType([PAGE_RECORD[name] for name in fields]), numbers_as_text)
 
 
 def records_as_sent(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -93,6 +92,23 @@ def typed_records(decoded: DataFrame, *keep: str) -> DataFrame:
     return type_records(records_as_sent(decoded, *keep))
 
 
+def keys_and_values(decoded: DataFrame, *keep: str) -> DataFrame:
+    """One row per `OPEN_RECORD`, with the arrays of its `keys` and `values`, last first."""
+
+    def backwards(record: Column) -> Column:
+        keys, values = F.reverse(F.map_keys(record)), F.reverse(F.map_values(record))
+        return F.struct(keys.alias("keys"), values.alias("values"))
+
+    return decoded.select(*keep, F.inline(F.transform("records", backwards)))
+
+
+def last_value(*keys: str | Column) -> Column:
+    """In a row of `keys_and_values`, the value of whichever of these keys came last."""
+    places = [F.array_position("keys", key) for key in keys]
+    place = F.array_min(F.array_remove(F.array(*places), 0)) if len(keys) > 1 else places[0]
+    return F.get("values", (place - 1).cast("int"))
+
+
 def unusable_replies(decoded: DataFrame) -> DataFrame:
     """The replies that are not pages, as they landed, with the reason."""
     return decoded.where(F.col("reason").isNotNull()).drop("records")

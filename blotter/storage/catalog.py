@@ -4,53 +4,54 @@ from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
-from blotter.functions.names import quoted
-from blotter.storage.files import literal_pattern
+from blotter.functions.text import quoted, sql_string
+from blotter.storage import files
 from blotter.storage.table import Snapshot
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_string(folder)}")
 
 
-def create_layer(spark: SparkSession, layer: str, folder: str) -> None:
-    """Create the database that holds one layer, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {_text(folder)}")
+def name_view(spark: SparkSession, view: str, query: str, comment: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(comment)} AS {query}")
 
 
-def name_view(spark: SparkSession, layer: str, name: str, query: str, comment: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(layer, name)} COMMENT {_text(comment)} AS {query}")
-
-
-def name_table(snapshot: Snapshot, layer: str, name: str, comment: str) -> None:
+def name_table(snapshot: Snapshot, table: str, comment: str) -> None:
     """Point an external table at a snapshot that was written in one piece.
 
     Readers move from the old files to the new in one step, and no data is deleted.
     """
-    spark, table = snapshot.spark, quoted(layer, name)
+    spark = snapshot.spark
     (folder,) = _by_folder(snapshot)
     if not spark.catalog.tableExists(table):
         spark.sql(
-            f"CREATE TABLE {table} ({snapshot.schema.toNullable().toDDL()}) USING parquet "
-            f"LOCATION {_text(folder)} COMMENT {_text(comment)}"
+            f"CREATE TABLE {table} ({snapshot.schema.toDDL()}) USING parquet "
+            f"LOCATION {sql_string(folder)} COMMENT {sql_string(comment)}"
         )
     elif spark.table(table).dtypes == snapshot.read().dtypes:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
     else:
-        raise ValueError(f"{table} exists with other columns; drop it or choose another layer")
+        raise ValueError(f"{table} exists with other columns; drop it or choose another prefix")
 
 
 def snapshot_query(snapshot: Snapshot) -> str:
     """A SELECT of exactly the rows of a snapshot, which may share folders with older ones."""
     columns = ", ".join(map(quoted, snapshot.schema.names))
-    selects = []
-    for folder, names in _by_folder(snapshot).items():
-        path = folder if len(names) > 1 else f"{folder}/{names[0]}"
-        select = f"SELECT {columns} FROM {quoted('parquet', literal_pattern(path))}"
-        if len(names) > 1:
-            select += f" WHERE _metadata.file_name IN ({', '.join(map(_text, names))})"
-        selects.append(select)
-    return " UNION ALL ".join(selects)
+
+    def select_from(path: str) -> str:
+        return f"SELECT {columns} FROM {quoted('parquet', files.literal_pattern(path))}"
+
+    def select_files(folder: str, names: list[str]) -> str:
+        if len(names) == 1:
+            return select_from(f"{folder}/{names[0]}")
+        present = files.names_in(snapshot.spark, folder)
+        if len(names) == sum(not name.startswith(("_", ".")) for name in present):
+            return select_from(folder)
+        listed = ", ".join(map(sql_string, names))
+        return f"{select_from(folder)} WHERE _metadata.file_name IN ({listed})"
+
+    return " UNION ALL ".join(select_files(*entry) for entry in _by_folder(snapshot).items())
 
 
 def _by_folder(snapshot: Snapshot) -> dict[str, list[str]]:

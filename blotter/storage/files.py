@@ -4,7 +4,8 @@ import re
 import uuid
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, path: str):
@@ -18,11 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; a missing folder has none."""
     system, location = locate(spark, folder)
@@ -62,3 +58,8 @@ def from_uri(uri: str) -> str:
 def literal_pattern(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read exactly those files or folders. The declared schema saves a look into them."""
+    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))

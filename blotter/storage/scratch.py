@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.storage import files
@@ -48,14 +49,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
         scope.callback(system.delete, made_here, True)
     else:
         system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(files.literal_pattern(folder))
+    return files.read_parquet(spark, rows.schema, folder)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like `materialize`, also returning the number of rows, counted as they are written."""
+def materialize_with(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, also returning an aggregate of the rows, taken as they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, aggregate.alias("value")), label)
+    return stored, written.get["value"]
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    return materialize_with(rows, label, F.count("*"))
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """A Parquet table whose changes become visible all at once.
 
-Plain Parquet can neither be merged into nor replaced while it is read. So a write goes to a new
-folder under `data/`, and takes effect when a numbered list of the table's files appears under
+Plain Parquet can neither be merged into nor replaced while it is read. So Spark writes to a new
+folder under `data/`, which takes effect when a numbered list of the table's files appears under
 `_snapshots/`. A failed write leaves the previous list in force, files that a change does not
 touch are listed again and not copied, and nothing is ever deleted. One job writes at a time.
 """
@@ -35,17 +35,16 @@ class Snapshot:
     spark: SparkSession
     number: int
     schema: StructType
-    files: tuple[str, ...]
+    files: list[str]
     progress: Progress
 
     def read(self, only: Iterable[str] | None = None) -> DataFrame:
         """The rows of all files of the snapshot, or of `only` those."""
-        paths = self.files if only is None else only
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal_pattern, paths))
+        return files.read_parquet(self.spark, self.schema, *(self.files if only is None else only))
 
     def read_tagged(self) -> DataFrame:
         """All rows, with a tag of their file in `FILE_TAG`: much less to shuffle than its path."""
-        return self.read().withColumn(FILE_TAG, F.crc32("_metadata.file_name"))
+        return self.read().selectExpr("*", f"crc32(_metadata.file_name) AS {FILE_TAG}")
 
     def files_tagged(self, tags: Iterable[int]) -> list[str]:
         """Files that together hold all rows with those tags."""
@@ -53,9 +52,16 @@ class Snapshot:
         tag_of = {path: zlib.crc32(path.rsplit("/", 1)[1].encode()) for path in self.files}
         if not wanted.issubset(tag_of.values()):
             # Spark escapes unusual characters in file names, so this could be any file.
-            return list(self.files)
+            return self.files
         return [path for path, tag in tag_of.items() if tag in wanted]
 
+    def files_of(self, tagged_rows: DataFrame) -> list[str]:
+        """Files that together hold some rows of `read_tagged`."""
+        return self.files_tagged(tagged_rows.agg(F.collect_set(FILE_TAG)).collect()[0][0])
+
+    def files_except(self, retired: Iterable[str]) -> list[str]:
+        return sorted(set(self.files).difference(retired))
+
 
 class Table:
     """The table in a folder, which need not exist before the first write."""
@@ -64,17 +70,15 @@ class Table:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def snapshot(self, number: int | None = None) -> Snapshot | None:
-        """The current state or an earlier one. Only a table never written gives None."""
-        if number is None:
-            names = files.names_in(self.spark, f"{self.folder}/_snapshots")
-            numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-            if not numbers:
-                return None
-            number = max(numbers)
-        stored = json.loads(files.read_text(self.spark, self._snapshot_path(number)))
+    def snapshot(self) -> Snapshot | None:
+        """The current state. Only a table that was never written gives None."""
+        names = files.names_in(self.spark, f"{self.folder}/_snapshots")
+        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
+        if not numbers:
+            return None
+        stored = json.loads(files.read_text(self.spark, self._snapshot_path(max(numbers))))
         schema = StructType.fromJson(stored["schema"])
-        return Snapshot(self.spark, number, schema, tuple(stored["files"]), stored["progress"])
+        return Snapshot(self.spark, max(numbers), schema, stored["files"], stored["progress"])
 
     def current(self) -> Snapshot:
         """The current state of a table that must exist."""
@@ -103,60 +107,59 @@ class Table:
         """
         return self.commit(None, schema, self._files_in(parquet_path, schema))
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
-        base = self.snapshot()
-        return self.commit(base, rows.schema, self.write(rows), base and base.files, progress)
+    def replace(
+        self, rows: DataFrame, progress: Progress | None = None, split_by: str | None = None
+    ) -> Snapshot:
+        return self.commit(self.snapshot(), rows.schema, self.write(rows, split_by), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         base = self.snapshot()
-        rows = rows.to(base.schema) if base else rows
-        return self.commit(base, rows.schema, self.write(rows), progress=progress)
+        if base is None:
+            return self.commit(None, rows.schema, self.write(rows), progress)
+        added = self.write(rows.to(base.schema))
+        return self.commit(base, base.schema, base.files + added, progress)
 
     def write(self, rows: DataFrame, split_by: str | None = None) -> list[str]:
         """Write rows to new files, which no reader sees until `commit` lists them.
 
-        With `split_by`, each file holds one value of that column; see `split_of`.
+        With `split_by`, an integer column, each file holds one of its values; see `split_of`.
         """
         folder = f"{self.folder}/data/{uuid.uuid4().hex}"
         if split_by is None:
             rows.write.parquet(folder)
         else:
-            value = F.coalesce(F.col(split_by).cast("string"), F.lit("null"))
-            balanced = rows.withColumn("split", value).hint("rebalance", "split")
-            balanced.write.partitionBy("split").parquet(folder)
+            rows.withColumn("split", F.col(split_by)).write.partitionBy("split").parquet(folder)
         return self._files_in(folder, rows.schema)
 
     def commit(
         self,
         base: Snapshot | None,
         schema: StructType,
-        added: Iterable[str],
-        retired: Iterable[str] | None = None,
+        paths: list[str],
         progress: Progress | None = None,
     ) -> Snapshot:
-        """Publish the successor of `base`. Raises FileExistsError if it already has one."""
-        schema, dropped = schema.toNullable(), set(retired or ())
-        kept = [path for path in base.files if path not in dropped] if base else []
-        listed = (*kept, *added)
-        notes = {**(base.progress if base else {}), **(progress or {})}
+        """Publish those files as the successor of `base`; FileExistsError if it already has one."""
         number = base.number + 1 if base else 0
-        content = {"schema": schema.jsonValue(), "files": listed, "progress": notes}
+        notes = {**(base.progress if base else {}), **(progress or {})}
+        snapshot = Snapshot(self.spark, number, schema.toNullable(), paths, notes)
+        content = {"schema": snapshot.schema.jsonValue(), "files": paths, "progress": notes}
         files.create_text(self.spark, self._snapshot_path(number), json.dumps(content))
-        return Snapshot(self.spark, number, schema, listed, notes)
+        return snapshot
 
     def _snapshot_path(self, number: int) -> str:
         return f"{self.folder}/_snapshots/{number:010d}.json"
 
     def _files_in(self, path: str, schema: StructType) -> list[str]:
-        found = self.spark.read.schema(schema).parquet(files.literal_pattern(path)).inputFiles()
+        found = files.read_parquet(self.spark, schema, path).inputFiles()
         return sorted(map(files.from_uri, found))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return files.read_parquet(spark, schema).limit(0)
 
 
-def split_of(path: str) -> str:
-    """The value held by a file that was written with `split_by`, as text; "null" for null."""
-    return path.rsplit("/", 2)[1].removeprefix("split=")
+def split_of(path: str) -> int | None:
+    """The value held by a file that was written with `split_by`."""
+    value = re.fullmatch(r"split=(-?\d+)", path.rsplit("/", 2)[1])
+    return int(value[1]) if value else None

@@ -32,14 +32,12 @@ def keep_district_windows(changes: DataFrame, home: StreamHome, days: int = 7) -
         .groupBy("police_district", "window_start")
         .agg(F.date_add("window_start", days).alias("window_end"), F.count("*").alias("n_cases"))
     )
-
-    def store(batch: Batch) -> None:
-        batch.replace_keys(home.table(WINDOWS), batch.rows, ["police_district", "window_start"])
-
-    return home.for_each_batch(counts, store, mode="update")
+    return home.update_in(WINDOWS, counts, ["police_district", "window_start"])
 
 
-def keep_block_episodes(changes: DataFrame, home: StreamHome, gap_hours: int = 48) -> StreamingQuery:
+def keep_block_episodes(
+    changes: DataFrame, home: StreamHome, gap_hours: int = 48
+) -> StreamingQuery:
     """Keep in `EPISODES` each block's runs of reports with no gap of over `gap_hours`.
 
     Time is cut into slots as long as the gap, so all reports of a slot are in one episode. Episodes

@@ -1,14 +1,17 @@
 """Running a stream into stored tables so that each micro-batch takes effect exactly once."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.storage.scratch import materialize, scratch_scope
-from blotter.storage.table import FILE_TAG, Table, no_rows
+from blotter.storage.table import Table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -33,7 +36,38 @@ class StreamHome:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def append_to(self, name: str, stream: DataFrame) -> StreamingQuery:
+        """Start appending the rows of a stream to one of the job's tables."""
+        return self._write_to(self.table(name), stream, Batch.append, "append")
+
+    def update_in(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
+        """Start keeping the current rows of a streaming aggregate in one of the job's tables."""
+        write = partial(Batch.replace_keys, keys=keys)
+        return self._write_to(self.table(name), aggregate, write, "update")
+
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[Batch], None]) -> StreamingQuery:
+        """Start passing each micro-batch to `apply`, stored so that it can be read many times."""
+
+        def run(rows: DataFrame, number: int) -> None:
+            with scratch_scope():
+                apply(Batch(materialize(rows, "micro-batch"), number))
+
+        return self._start(stream.writeStream.foreachBatch(run))
+
+    def _write_to(
+        self, table: Table, stream: DataFrame, write: Callable[..., None], mode: str
+    ) -> StreamingQuery:
+        def run(rows: DataFrame, number: int) -> None:
+            batch = Batch(rows, number)
+            if batch.is_in(table):
+                # Stateful operators commit their state only when their rows are read.
+                rows.write.format("noop").mode("append").save()
+            else:
+                write(batch, table, rows)
+
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(run))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
         # A query copies the session's settings when it starts, so they can be put back at once.
@@ -45,16 +79,6 @@ class StreamHome:
             for key in unset:
                 self.spark.conf.unset(key)
 
-    def for_each_batch(
-        self, stream: DataFrame, apply: Callable[["Batch"], None], mode: str = "append"
-    ) -> StreamingQuery:
-        def run(rows: DataFrame, number: int) -> None:
-            # Stateful operators need their rows read exactly once, even if the batch is a repeat.
-            with scratch_scope():
-                apply(Batch(materialize(rows, "micro-batch"), number))
-
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(run))
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -88,10 +112,11 @@ class Batch:
         """
         if self.is_in(table):
             return
-        base, touched, kept = table.snapshot(), [], no_rows(table.spark, rows.schema)
+        base, paths = table.snapshot(), table.write(rows)
         if base:
-            matched = base.read_tagged().join(rows, list(keys), "left_semi")
-            touched = base.files_tagged(matched.agg(F.collect_set(FILE_TAG)).collect()[0][0])
-            kept = base.read(touched).join(rows, list(keys), "left_anti")
-        new_files = table.write(rows.unionByName(kept))
-        table.commit(base, rows.schema, new_files, touched, {"batch": self.number})
+            written = base.read(paths)
+            touched = base.files_of(base.read_tagged().join(written, list(keys), "left_semi"))
+            if touched:
+                paths += table.write(base.read(touched).join(written, list(keys), "left_anti"))
+            paths += base.files_except(touched)
+        table.commit(base, rows.schema, paths, {"batch": self.number})

@@ -24,11 +24,7 @@ def keep_latest_cases(changes: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep in `CASES` the current record of each case, with the number of its records."""
     records = changes.where(F.col("case_number").isNotNull()).drop("batch_date")
     latest = greatest_row(records, ["case_number"], _RECENCY, F.count("*").alias("n_records"))
-
-    def store(batch: Batch) -> None:
-        batch.replace_keys(home.table(CASES), batch.rows, ["case_number"])
-
-    return home.for_each_batch(latest, store, mode="update")
+    return home.update_in(CASES, latest, ["case_number"])
 
 
 def keep_type_mart(changes: DataFrame, home: StreamHome) -> StreamingQuery:
@@ -59,12 +55,17 @@ def keep_type_mart(changes: DataFrame, home: StreamHome) -> StreamingQuery:
 
 def open_cases(raw: DataFrame) -> DataFrame:
     """The stored cases without an arrest, with their latest version and earliest day."""
-    cases = raw.where(F.col("case_number").isNotNull()).groupBy("case_number").agg(
-        F.count_if("arrest").alias("arrests"),
-        F.max("updated_on").alias("stored_updated_on"),
-        F.min("date").cast("date").alias("first_day"),
+    return (
+        raw.where(F.col("case_number").isNotNull())
+        .groupBy("case_number")
+        .agg(
+            F.count_if("arrest").alias("arrests"),
+            F.max("updated_on").alias("stored_updated_on"),
+            F.min("date").cast("date").alias("first_day"),
+        )
+        .where((F.col("arrests") == 0) & F.col("stored_updated_on").isNotNull())
+        .drop("arrests")
     )
-    return cases.where((F.col("arrests") == 0) & F.col("stored_updated_on").isNotNull()).drop("arrests")
 
 
 def watch_for_arrests(changes: DataFrame, raw: DataFrame, home: StreamHome) -> StreamingQuery:
@@ -90,8 +91,10 @@ def watch_for_arrests(changes: DataFrame, raw: DataFrame, home: StreamHome) -> S
         )
         reported = batch.rows.select("case_number").distinct()
         known = alerts.read_or_empty(reports.schema).join(reported, "case_number", "left_semi")
-        earliest = known.unionByName(reports).groupBy("case_number", "stored_updated_on").agg(
-            F.min("reported_at").alias("reported_at"), F.min("days_to_report").alias("days_to_report")
+        earliest = (
+            known.unionByName(reports)
+            .groupBy("case_number", "stored_updated_on")
+            .agg(*(F.min(name).alias(name) for name in ("reported_at", "days_to_report")))
         )
         batch.replace_keys(alerts, earliest, ["case_number"])
 

@@ -1,13 +1,14 @@
 """Merging the feed chunk by chunk, so that a stopped load resumes where it was."""
 
 import logging
+from datetime import date
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import collect_at_most
-from blotter.plans.loading.merging import BY_CHANGE_ID, merge
+from blotter.plans.loading.merging import BY_CHANGE_ID, merge, set_apart
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.schemas import RECORD_FIELDS
 from blotter.sources.dataset import MAX_DAYS, stream_changes
@@ -38,13 +39,12 @@ def merge_chunks(
 
     def merge_new_chunks(batch: Batch) -> None:
         nonlocal n_merged, is_paused
-        content = F.sum(F.xxhash64(*RECORD_FIELDS).cast("decimal(38,0)")).cast("string")
-        chunks = batch.rows.groupBy("batch_date").agg(content)
-        for day, fingerprint in sorted(collect_at_most(chunks, MAX_DAYS, "delivery days")):
-            name = f"chunk {day} {fingerprint}"
-            if table.progress(name):
-                log.info("the chunk of %s has been merged before", day)
-                continue
+        chunks, done = _chunks(batch.rows), table.current().progress
+        pending = {name: day for name, day in chunks.items() if name not in done}
+        log.info("%d of %d chunks are still to be merged", len(pending), len(chunks))
+        if len(pending) == len(chunks) > 2:
+            set_apart(table, batch.rows.select(BY_CHANGE_ID.key))
+        for name, day in pending.items():
             if n_merged == max_chunks:
                 is_paused = True
                 raise LoadPaused(f"stopping as asked, before the chunk of {day}")
@@ -60,9 +60,18 @@ def merge_chunks(
     return n_merged
 
 
+def _chunks(changes: DataFrame) -> dict[str, date]:
+    """The day of each chunk, oldest first, under a name that stands for its content."""
+    content = F.sum(F.xxhash64(*RECORD_FIELDS).cast("decimal(38,0)"))
+    days = collect_at_most(changes.groupBy("batch_date").agg(content), MAX_DAYS, "delivery days")
+    return {f"chunk {day} {fingerprint}": day for day, fingerprint in sorted(days)}
+
+
 def resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change stream into a copy of the raw table, with a stop after the first chunk."""
     table, home = copy_of_raw(spark, data_dir), StreamHome(spark, fresh_folder(spark, "chunks"))
-    merge_chunks(stream_changes(spark, data_dir), table, home, max_chunks=1)
-    merge_chunks(stream_changes(spark, data_dir), table, home)
+    # All that has landed is one micro-batch, so that a day in several files is still one chunk.
+    changes = stream_changes(spark, data_dir, bytes_per_batch=None)
+    merge_chunks(changes, table, home, max_chunks=1)
+    merge_chunks(changes, table, home)
     return stored_records(table)

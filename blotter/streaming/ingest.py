@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.checks import exact_text
+from blotter.functions.text import exact_text
 from blotter.schemas import RAW
 from blotter.sources.dataset import stream_changes, stream_table
 from blotter.sources.pages import decode_incidents, typed_records, unusable_replies
@@ -37,7 +37,7 @@ def first_arrivals(stream: DataFrame, identity: list[Column], arrival: str) -> D
 
 
 def ingest_pages(replies: DataFrame, home: StreamHome) -> StreamingQuery:
-    """Append the records of each new page to `RECORDS`, and every unusable reply to `QUARANTINE`."""
+    """Append the records of each new page to `RECORDS`, and unusable replies to `QUARANTINE`."""
     decoded = decode_incidents(replies.withColumn("body_digest", F.sha2("body", 256)))
     own_if_unusable = F.when(F.col("reason").isNotNull(), F.col("reply_id"))
     identity = [F.col("pull_id"), F.col("page_no"), F.col("body_digest"), own_if_unusable]
@@ -54,7 +54,7 @@ def drop_replays(changes: DataFrame, home: StreamHome) -> StreamingQuery:
     """Append each distinct typed record to `RECORDS` when it is first seen."""
     identity = [exact_text(F.col(field.name), field.dataType) for field in RAW]
     new = first_arrivals(changes, identity, "change_id").select(*RAW.names)
-    return home.for_each_batch(new, lambda batch: batch.append(home.table(RECORDS), batch.rows))
+    return home.append_to(RECORDS, new)
 
 
 def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

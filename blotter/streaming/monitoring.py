@@ -5,52 +5,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.checks import ERROR, PASS
-from blotter.sources.dataset import stream_changes
+from blotter.sources.dataset import delivery_days, stream_changes
 from blotter.storage.scratch import fresh_folder
 from blotter.streaming.batches import Batch, StreamHome
 
-REPORT, ID_COUNTS = "report", "id_counts"
+REPORT, TALLIES = "report", "tallies"
 
 _NULL_CHECKS = {"null_ids": "id", "null_case_numbers": "case_number", "null_updates": "updated_on"}
-_FAILURES = (*_NULL_CHECKS, "repeated_ids")
+_DAY_AND_ID = ("batch_date", "id")
 
 
 def keep_feed_report(changes: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep in `REPORT` each delivery day's volume, freshness and failures. None stops the stream.
 
-    `ID_COUNTS` holds how often each id came in each batch, to find repeats across batches.
+    `TALLIES` holds each batch's counts by day and id, so that an id repeated in a later batch
+    shows too. Only the days that a batch touches are added up again.
     """
-    report, id_counts = home.table(REPORT), home.table(ID_COUNTS)
-    day_and_id = ["batch_date", "id"]
+    report, tallies = home.table(REPORT), home.table(TALLIES)
 
     def store(batch: Batch) -> None:
-        ids = batch.rows.where(F.col("id").isNotNull()).groupBy(*day_and_id).count()
-        earlier = id_counts.read_or_empty(ids.schema).join(ids, day_and_id, "left_semi")
-        before = F.zeroifnull(F.col("before"))
-        newly_repeated = (
-            ids.join(earlier.groupBy(*day_and_id).agg(F.sum("count").alias("before")), day_and_id, "left")
-            .where((before < 2) & (before + F.col("count") >= 2))
-            .select("batch_date", F.lit(1).alias("repeated_ids"))
-        )
-        arrived = batch.rows.groupBy("batch_date").agg(
+        arrived = batch.rows.groupBy(*_DAY_AND_ID).agg(
             F.count("*").alias("n_records"),
             *(F.count_if(F.isnull(column)).alias(name) for name, column in _NULL_CHECKS.items()),
             F.max("updated_on").alias("latest_update"),
         )
-        new = arrived.unionByName(newly_repeated, allowMissingColumns=True)
-        so_far = report.read_or_empty(new.schema).select(*new.columns)
-        batch.replace(report, _add_up(so_far.unionByName(new)))
-        batch.append(id_counts, ids)
+        batch.append(tallies, arrived)
+        touched = tallies.read().where(F.col("batch_date").isin(delivery_days(batch.rows)))
+        batch.replace_keys(report, _by_day(touched), ["batch_date"])
 
     return home.for_each_batch(changes.select("batch_date", *_NULL_CHECKS.values()), store)
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    days = parts.groupBy("batch_date").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_records", *_FAILURES)),
-        F.max("latest_update").alias("latest_update"),
+def _by_day(tallies: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("n_records", *_NULL_CHECKS)]
+    latest = F.max("latest_update").alias("latest_update")
+    is_repeated = F.col("id").isNotNull() & (F.col("n_records") > 1)
+    is_clean = F.greatest(*_NULL_CHECKS, "repeated_ids") == 0
+    return (
+        tallies.groupBy(*_DAY_AND_ID)
+        .agg(*counts, latest)
+        .groupBy("batch_date")
+        .agg(*counts, F.count_if(is_repeated).alias("repeated_ids"), latest)
+        .withColumn("status", F.when(is_clean, PASS).otherwise(ERROR))
     )
-    return days.withColumn("status", F.when(F.greatest(*_FAILURES) == 0, PASS).otherwise(ERROR))
 
 
 def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:

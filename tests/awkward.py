@@ -36,9 +36,27 @@ _ODD_PLACES = [
     (math.nan, 1.0),
     (1.0, math.inf),
 ]
-_BAD_TIMES = ["", "soon", "2023-02-29", "03/01/2024 10:00", "2024-03-10T02:30:00Z", "2024-03-10T24:00:00"]
+_BAD_TIMES = [
+    "",
+    "soon",
+    "2023-02-29",
+    "03/01/2024 10:00",
+    "2024-03-10T02:30:00Z",
+    "2024-03-10T24:00:00",
+]
 _BAD_NUMBERS = ["", "n/a", "NaN", "Infinity", "1e999", "38,7", "1d", "0x10", "٣"]
-_BAD_BODIES = [None, "", "null", "{}", "[1]", "[null]", '["{}"]', '[{"id":"1"}', "[{}] []", "<html>"]
+_BAD_BODIES = [
+    None,
+    "",
+    "null",
+    "{}",
+    "[1]",
+    "[null]",
+    '["{}"]',
+    '[{"id":"1"}',
+    "[{}] []",
+    "<html>",
+]
 
 # In a clock-change hour, and with a fraction that the cursor drops.
 _LAST_UPDATE = datetime(2024, 3, 10, 2, 30, 0, 750000)
@@ -51,7 +69,8 @@ class _Maker(random.Random):
             return self.choice(_CLOCK_TIMES)
         if kind < 0.35:
             return datetime(2019, 1, 1) + timedelta(hours=self.randrange(5 * 365 * 24))
-        return datetime(2023, 2, 20, 2, 30) + timedelta(days=self.choice([2, 3]) * self.randrange(16))
+        days = self.choice([2, 3]) * self.randrange(16)
+        return datetime(2023, 2, 20, 2, 30) + timedelta(days=days)
 
     def version(self) -> datetime:
         return _LAST_UPDATE.replace(microsecond=0) - timedelta(hours=self.randrange(8) * 13.25)
@@ -69,7 +88,9 @@ class _Maker(random.Random):
             "id": self.choice(["", "7"] + [str(self.randrange(2 * n_cases))] * 18),
             "case_number": self.choice(["PENDING"] + [f"C{self.randrange(n_cases)}"] * 2),
             "date": time,
-            "block": self.choice(["000XX MAIN ST"] * 4 + [""] + [f"{self.randrange(30)}XX ELM"] * 7),
+            "block": self.choice(
+                ["000XX MAIN ST"] * 4 + [""] + [f"{self.randrange(30)}XX ELM"] * 7
+            ),
             "iucr": self.choice(["0110", "110", "0820", "9999"]),
             "primary_type": self.choice(_TYPES),
             "description": self.choice(["SIMPLE", "simple", 'a "note", \\ "id": 1.50\n\U0001f642']),
@@ -94,8 +115,9 @@ class _Maker(random.Random):
             if record[name]:
                 micros = (record[name] - datetime(1970, 1, 1)) // timedelta(microseconds=1)
                 record[name] = 1000 * micros + self.choice([0, -1, 999])
+        flags = ["True", "TRUE", "false", " True", "true\n", "yes", "", None]
         for name in ("arrest", "domestic"):
-            record[name] = self.choice(["True", "TRUE", "false", " True", "true\n", "yes", "", None])
+            record[name] = self.choice(flags)
         return record
 
     def sent(self) -> dict:
@@ -160,7 +182,9 @@ def _ring(*corners: tuple) -> list[dict]:
 
 def _areas() -> list[dict]:
     boundaries = [
-        _ring((38.69, -101.31), (38.71, -101.31), (38.7, -101.3), (38.71, -101.29), (38.69, -101.29)),
+        _ring(
+            (38.69, -101.31), (38.71, -101.31), (38.7, -101.3), (38.71, -101.29), (38.69, -101.29)
+        ),
         _ring((38.695, -101.305), (38.705, -101.295), (38.695, -101.295), (38.705, -101.305)),
         _ring((38.7, -101.32), (38.72, -101.32), (38.72, -101.3), (38.7, -101.3)),
         _ring((-1.0, -1.0), (1.0, -1.0), (0.0, 1.0)),
@@ -180,13 +204,14 @@ def _areas() -> list[dict]:
 
 def _rules(maker: _Maker) -> list[dict]:
     columns = [*RECORD_FIELDS, "location", "batch_date", "location.latitude", "ID", "nothing"]
+    lists = [None, [], [None], ["true", None, "THEFT"], ["True", "1", "2"]]
     return [
         {
             "rule_id": rule_id,
             "table_name": maker.choice(["incident_raw", "feed_changes"] * 4 + ["police_beats"]),
             "column_name": maker.choice(columns),
             "rule_kind": maker.choice(["not_null", "unique", "accepted_values"] * 3 + ["UNIQUE"]),
-            "accepted": maker.choice([None, [], [None], ["true", None, "THEFT"], ["True", "1", "2"]]),
+            "accepted": maker.choice(lists),
             "severity": maker.choice(["warn", "error", "WARN", None]),
         }
         for rule_id in range(80)
@@ -207,7 +232,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for n, record in enumerate(changes)
         ],
         "feed_pages": [
-            {**reply, "reply_id": 2 * n, "fetched_at": maker.time()} for n, reply in enumerate(replies)
+            {**reply, "reply_id": 2 * n, "fetched_at": maker.time()}
+            for n, reply in enumerate(replies)
         ],
         "offense_codes": [
             {"iucr": "0110", "primary_type": "THEFT", "description": "SIMPLE"},
