@@ -1,12 +1,18 @@
 """Expressions on the columns `latitude` and `longitude`, both in degrees."""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000
 
+# A latitude and a longitude.
+Position = tuple[float, float]
+
 
 def is_located() -> Column:
     """Whether the coordinates name a real place. The feed writes (0, 0) for an unknown one."""
@@ -36,3 +42,24 @@ def space_position() -> dict[str, Column]:
 def chord_metres(great_circle_metres: float) -> float:
     """The straight distance in space between two places that far apart on the surface."""
     return 2 * EARTH_RADIUS_METRES * math.sin(great_circle_metres / (2 * EARTH_RADIUS_METRES))
+
+
+def nearest_centre(centres: Sequence[Position]) -> Column:
+    """The index of the centre nearest in degrees, the first of equally near ones; -1 if none.
+
+    With some dozens of centres this is several times faster in NumPy than as a Spark expression,
+    which is either interpreted or too long for the JVM to compile.
+    """
+    centres = list(centres)
+
+    @F.arrow_udf("int")
+    def nearest(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        y, x = (axis.to_numpy(zero_copy_only=False) for axis in (latitudes, longitudes))
+        best, least = np.full(len(y), -1, np.int32), np.full(len(y), np.inf)
+        for index, (latitude, longitude) in enumerate(centres):
+            squares = (y - latitude) ** 2 + (x - longitude) ** 2
+            best[squares < least] = index
+            least = np.minimum(least, squares)
+        return pa.array(best)
+
+    return nearest("latitude", "longitude")

@@ -1,4 +1,4 @@
-"""Measuring several tables in one job."""
+"""Measuring many columns or tables in one job."""
 
 from collections.abc import Callable, Mapping
 from functools import reduce
@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 from blotter.operators.bounded import local_frame
 
 
+def column_fill(rows: DataFrame) -> DataFrame:
+    """For each column, the number of rows and of its non-null values."""
+    by_position = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    counts = by_position.agg(
+        F.count("*").alias("n_rows"),
+        F.array(*map(F.count, by_position.columns)).cast("array<long>").alias("n_filled"),
+        F.lit(rows.columns).cast("array<string>").alias("column_name"),
+    )
+    return counts.select("n_rows", F.inline(F.arrays_zip("column_name", "n_filled"))).select(
+        "column_name", "n_rows", "n_filled"
+    )
+
+
 def sums_by_table(
     tables: Mapping[str, DataFrame], summands: Callable[[DataFrame], Mapping[str, Column]]
 ) -> DataFrame:

@@ -1,35 +1,84 @@
 """Numbering all rows of a table in a given order, without a single-task window."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.skew import shuffle_partitions
 from blotter.storage.scratch import materialize_counted
 
+OFFSET = "row_offset"
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
-    """Add each row's position in `order`, from 0 and without gaps; also return the row count.
+# The lower bits of `monotonically_increasing_id` count the rows of a partition.
+_SERIALS_PER_PARTITION = 1 << 33
 
-    Rows are range-partitioned and numbered within their partition. The input partition breaks
-    ties, so that a long run of equal rows is split too. The sorted rows are stored, because the
-    ranges come from a sample and could differ if they were computed again.
+
+class Numbering:
+    """The positions, from 0 and without gaps, of Parquet rows in ascending order, nulls last.
+
+    Only the `order` columns are sorted for that. A row's place in its file breaks ties, so that a
+    long run of equal rows is split between tasks too.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    in_order = tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
-    numbered, n_rows = materialize_counted(
-        in_order.drop("_origin").withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "numbered",
-    )
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("_size").over(earlier_ranges), F.lit(0))
-    # One row for each shuffle partition, whatever the size of the table.
-    shifts = (
-        numbered.groupBy("_range")
-        .agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
-        .select("_range", (rows_before - F.col("_first")).alias("_shift"))
-    )
-    position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return numbered.join(F.broadcast(shifts), "_range").select(position, *rows.columns), n_rows
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
+        self._order = [*order, "_file", "_index"]
+        self._rows = rows.select(
+            "*",
+            F.xxhash64("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_index"),
+        )
+        keys = self._rows.select(*self._order).repartitionByRange(*self._ascending())
+        ranged = keys.sortWithinPartitions(*self._ascending()).withColumns(
+            {"_range": F.spark_partition_id(), "_serial": _serial()}
+        )
+        # Stored, because the ranges come from a sample and could differ if computed again.
+        self._ranged, self.n_rows = materialize_counted(ranged, "numbered")
+
+    def offsets(self) -> DataFrame:
+        """Each row's `OFFSET` and its `order` columns."""
+        return self._numbered_keys().drop("_file", "_index")
+
+    def in_blocks(self, block_size: int) -> DataFrame:
+        """The whole rows with their `OFFSET`, such that no block of that many spans two partitions.
+
+        Since it is known at which key each partition starts, this takes a single shuffle.
+        """
+        n_blocks = max(math.ceil(self.n_rows / block_size), 1)
+        blocks_per_task = math.ceil(n_blocks / shuffle_partitions(self._rows.sparkSession))
+        n_tasks, share = math.ceil(n_blocks / blocks_per_task), blocks_per_task * block_size
+
+        # A struct compares with nulls first, unless each field is preceded by a flag for them.
+        place = F.struct(*(part for name in self._order for part in (F.isnull(name), name)))
+        first_rows = self._numbered_keys().where(F.col(OFFSET) % share == 0)
+        starts = first_rows.agg(F.sort_array(F.collect_list(place))).scalar()
+
+        # A binary search in `starts`, which has one entry per shuffle partition at most.
+        dealt = self._rows.withColumns({"_place": place, "_task": F.lit(0)})
+        for bit in reversed(range((n_tasks - 1).bit_length())):
+            task, further = F.col("_task"), F.col("_task") + (1 << bit)
+            is_reached = F.get(starts, further) <= F.col("_place")
+            dealt = dealt.withColumn("_task", F.when(is_reached, further).otherwise(task))
+        return (
+            dealt.drop("_place", "_file", "_index")
+            .repartitionById(n_tasks, "_task")
+            .sortWithinPartitions(*self._ascending()[:-2])
+            .withColumn(OFFSET, F.col("_task").cast("long") * share + _serial())
+            .drop("_task")
+        )
+
+    def _ascending(self) -> list[Column]:
+        return [F.asc_nulls_last(name) for name in self._order]
+
+    def _numbered_keys(self) -> DataFrame:
+        earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        rows_before = F.zeroifnull(F.sum("count").over(earlier_ranges))
+        # One row for each shuffle partition, whatever the size of the table.
+        shifts = self._ranged.groupBy("_range").count().withColumn("_shift", rows_before)
+        offset = (F.col("_shift") + F.col("_serial")).alias(OFFSET)
+        return self._ranged.join(F.broadcast(shifts), "_range").select(offset, *self._order)
+
+
+def _serial() -> Column:
+    return F.monotonically_increasing_id() % _SERIALS_PER_PARTITION

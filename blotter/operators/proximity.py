@@ -16,7 +16,8 @@ from blotter.functions.geometry import chord_metres, space_position
 from blotter.operators.skew import HotKeys, salted_join
 from blotter.storage.scratch import materialize, materialize_counted, materialize_with
 
-SITE = ("kind", "day", "latitude", "longitude")
+# Here and in the joins below, the most varied key comes first, which makes Spark's sorts cheap.
+SITE = ("latitude", "longitude", "day", "kind")
 
 _AXES = ("x", "y", "z")
 _BOX = [f"{side}_{axis}" for side in ("low", "high") for axis in _AXES]
@@ -52,7 +53,7 @@ def neighbours(
 
     found = []
     while True:
-        hot_visits = HotKeys(visits, ["kind", "address"])
+        hot_visits = HotKeys(visits, ["address", "kind"])
         members = members.withColumn("cube", _address(edge, F.col("day")))
         loners, crowded = _by_crowding(members, max_uncrowded)
         found.append(salted_join(visits, _each_alone(loners), hot_visits).where(is_near))
@@ -94,7 +95,7 @@ def _first_visits(points: DataFrame, reach: float, edge: float, days_earlier: ra
 
 def _by_crowding(members: DataFrame, max_uncrowded: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of uncrowded cubes, and those of crowded ones if there are any."""
-    hot = HotKeys(members, ["kind", "cube"])
+    hot = HotKeys(members, ["cube", "kind"])
     sizes = members.groupBy(*hot.keys).count()
     crowds, n_crowds = materialize_counted(sizes.where(F.col("count") > max_uncrowded), "crowds")
     if not n_crowds:
@@ -105,7 +106,7 @@ def _by_crowding(members: DataFrame, max_uncrowded: int) -> tuple[DataFrame, Dat
 
 def _as_crowds(members: DataFrame) -> DataFrame:
     """The sites of each cube as one group, with their bounding box."""
-    return members.groupBy("kind", "address", "cube", F.col("day").alias("near_day")).agg(
+    return members.groupBy("cube", "address", "kind", F.col("day").alias("near_day")).agg(
         F.sum("weight").alias("near_weight"),
         F.min("label").alias("near_label"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),

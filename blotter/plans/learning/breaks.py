@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import month_number, month_start
+from blotter.operators.skew import shuffle_partitions
 from blotter.plans.models.staging import read_incidents
 from blotter.storage.scratch import materialize
 
@@ -169,13 +170,14 @@ def series_breaks(incidents: DataFrame) -> DataFrame:
         .groupingSets([[*keys, "month"], *([key, "month"] for key in keys)], *keys, "month")
         .agg(scope.alias("series"), F.sum("crimes").alias("crimes"))
     )
-    # A series has one entry per month, however many incidents it counts.
-    series = months.groupBy("series", *keys).agg(
+    # A series is small, one entry per month, but slow to fit. With a fixed number of partitions,
+    # adaptive execution cannot put them all into one task.
+    spread = months.repartition(shuffle_partitions(incidents.sparkSession), "series", *keys)
+    series = spread.groupBy("series", *keys).agg(
         F.collect_list(F.struct("month", "crimes")).alias("months"), F.sum("crimes").alias("total")
     )
-    busy = series.where(F.col("total") >= _MIN_INCIDENTS)
     return (
-        busy.repartition(incidents.sparkSession.sparkContext.defaultParallelism, "series", *keys)
+        series.where(F.col("total") >= _MIN_INCIDENTS)
         .select("series", *keys, F.inline(find_breaks("months.month", "months.crimes")))
         .select(
             "series",

@@ -11,9 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import grid_cell, is_located
+from blotter.functions.geometry import Position, grid_cell, is_located, nearest_centre
 from blotter.operators.bounded import collect_at_most
-from blotter.operators.nearest import Position, with_nearest_centre
 from blotter.operators.skew import salted_join
 from blotter.plans.learning.evaluation import report_scores
 from blotter.plans.models.staging import read_incidents
@@ -84,9 +83,10 @@ def predict(model: WardModel, incidents: DataFrame) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.min_by("ward_no", "across").alias("voted"))
     )
-    judged = salted_join(in_cells, voted, _CELL, "left")
+    nearest = nearest_centre(list(model.centres.values()))
+    judged = salted_join(in_cells, voted, _CELL, "left").withColumn("nearest", nearest)
     wards = F.lit(list(model.centres)).cast("array<string>")
-    return with_nearest_centre(judged, list(model.centres.values()), "nearest").select(
+    return judged.select(
         *incidents.columns,
         F.get(wards, F.coalesce("voted", "nearest")).alias("predicted_ward"),
         F.get(wards, "nearest").alias("nearest_ward"),

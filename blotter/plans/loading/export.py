@@ -4,36 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import EXACT_JSON
-from blotter.operators.numbering import number_rows
+from blotter.operators.numbering import OFFSET, Numbering
 from blotter.sources.dataset import read_raw
 from blotter.sources.live import PAGE_ORDER, PAGE_SIZE
 from blotter.storage.scratch import fresh_folder
 
 
 def export_pages(records: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write each page as one JSON array to a new `folder`, under `page_no=<n>/`.
+    """Write each page of stored records as one JSON array to a new `folder`, under `page_no=<n>/`.
 
-    Returns the records with their `row_offset` and `page_no`. A page is written a record to a
-    line, each with its bracket or comma, and so is never held in memory as a whole.
+    Returns each record's `row_offset`, `page_no`, case number and id. A page is written a record
+    to a line, each with its bracket or comma, and so is never held in memory as a whole.
     """
-    order = [F.asc_nulls_last(name) for name in PAGE_ORDER]
-    numbered, n_rows = number_rows(records, order, "row_offset")
-    offset = F.col("row_offset")
-    paged = numbered.withColumn("page_no", F.call_function("div", offset, F.lit(page_size)))
+    numbering, offset = Numbering(records, PAGE_ORDER), F.col(OFFSET)
+    page_no = F.call_function("div", offset, F.lit(page_size)).alias("page_no")
 
-    is_last = (offset % page_size == page_size - 1) | (offset == n_rows - 1)
+    is_last = (offset % page_size == page_size - 1) | (offset == numbering.n_rows - 1)
     line = F.concat(
         F.when(offset % page_size == 0, "[").otherwise(","),
         F.to_json(F.struct(*records.columns), EXACT_JSON),
         F.when(is_last, "]").otherwise(""),
     )
-    in_order = paged.repartition("page_no").sortWithinPartitions("page_no", "row_offset")
-    writer = in_order.select("page_no", line).write.option("maxRecordsPerFile", 0)
-    writer.partitionBy("page_no").text(folder)
-    return paged
+    paged = numbering.in_blocks(page_size).select("*", page_no)
+    lines = paged.sortWithinPartitions("page_no", OFFSET).select("page_no", line)
+    lines.write.option("maxRecordsPerFile", 0).partitionBy("page_no").text(folder)
+    return numbering.offsets().select(OFFSET, page_no, *PAGE_ORDER)
 
 
 def export_ordered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw table in pages of 20,000 records, and return where each record went."""
-    paged = export_pages(read_raw(spark, data_dir), fresh_folder(spark, "exported-pages"))
-    return paged.select("row_offset", "page_no", "case_number", "id")
+    return export_pages(read_raw(spark, data_dir), fresh_folder(spark, "exported-pages"))

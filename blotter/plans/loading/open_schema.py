@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import collect_at_most
+from blotter.operators.measuring import column_fill
 from blotter.operators.normalize import is_noise, parse_text
 from blotter.schemas import COORDINATE_FIELDS, TIME_FIELDS
 from blotter.sources.dataset import read_table
@@ -22,27 +23,16 @@ def open_records(replies: DataFrame) -> DataFrame:
     Times and coordinates are parsed; any other value is kept as text, nested ones as JSON.
     """
     records = keys_and_values(decode(replies, OPEN_RECORD))
-    keys = records.select(F.explode("keys").alias("key")).distinct()
-    spellings: dict[str, list[str]] = {}
-    for key in sorted(row.key for row in collect_at_most(keys, MAX_FIELDS, "fields in the feed")):
-        if not is_noise(key):
-            spellings.setdefault(key.upper(), []).append(key)
-
-    columns = [last_value(*variants).alias(name) for name, variants in sorted(spellings.items())]
-    return parse_text(records.select(*columns), TIME_FIELDS, COORDINATE_FIELDS)
-
-
-def column_fill(rows: DataFrame) -> DataFrame:
-    """For each column, the number of rows and of its non-null values."""
-    by_position = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
-    counts = by_position.agg(
-        F.count("*").alias("n_rows"),
-        F.array(*map(F.count, by_position.columns)).cast("array<long>").alias("n_filled"),
-        F.lit(rows.columns).cast("array<string>").alias("column_name"),
-    )
-    return counts.select("n_rows", F.inline(F.arrays_zip("column_name", "n_filled"))).select(
-        "column_name", "n_rows", "n_filled"
-    )
+    keys = records.select(F.explode("keys").alias("key")).select(F.upper("key")).distinct()
+    found = (name for (name,) in collect_at_most(keys, MAX_FIELDS, "fields in the feed"))
+    names = sorted(name for name in found if not is_noise(name))
+
+    # One loop over the names: a lookup spelled out for each would be too much code to compile.
+    in_order = F.transform(F.lit(names).cast("array<string>"), last_value)
+    rows = records.withColumn("keys", F.transform("keys", lambda key: F.upper(key)))
+    rows = rows.select(F.explode(F.array(in_order)).alias("row"))
+    columns = (F.get("row", position).alias(name) for position, name in enumerate(names))
+    return parse_text(rows.select(*columns), TIME_FIELDS, COORDINATE_FIELDS)
 
 
 def load_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:

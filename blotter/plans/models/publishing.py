@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.stacking import sums_by_table
+from blotter.operators.measuring import sums_by_table
 from blotter.plans.models import marts
 from blotter.plans.models.counting import count_by_each
 from blotter.plans.models.fact import fact
-from blotter.plans.models.staging import staging_query
+from blotter.plans.models.staging import stage, staging_query
 from blotter.plans.models.warehouse import DESCRIPTIONS, FACT, RAW, STAGING, Warehouse, warehouse_of
 from blotter.session import side_by_side
 from blotter.storage import catalog
@@ -37,6 +37,12 @@ def all_marts(staged: DataFrame) -> dict[str, DataFrame]:
     return {name: build(counts[grain]) for name, (build, grain) in MARTS.items()}
 
 
+def all_layers(raw: DataFrame) -> dict[str, DataFrame]:
+    """The raw table and the nine models by name, without publishing anything."""
+    staged = stage(raw)
+    return {RAW: raw, STAGING: staged, FACT: fact(staged), **all_marts(staged)}
+
+
 def publish_staging(warehouse: Warehouse) -> DataFrame:
     """Name the raw table's current state, publish staging as a view over it, and return that."""
     spark, raw = warehouse.spark, warehouse.table(RAW).current()

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.bounded import collect_at_most
 from blotter.operators.checks import ERROR, PASS, WARN, accepted_values, evaluate, not_null, unique
-from blotter.plans.models.fact import fact
 from blotter.plans.models.marts import TOP_DISTRICTS, TOP_HOTSPOTS
-from blotter.plans.models.publishing import all_marts
-from blotter.plans.models.staging import stage
+from blotter.plans.models.publishing import all_layers
 from blotter.plans.models.warehouse import FACT, RAW, STAGING
 from blotter.sources.dataset import read_raw
 
@@ -74,6 +72,4 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pass the report to `require_no_errors` to fail on it, as the `check` command does.
     """
-    raw = read_raw(spark, data_dir)
-    staged = stage(raw)
-    return run_suite({RAW: raw, STAGING: staged, FACT: fact(staged), **all_marts(staged)})
+    return run_suite(all_layers(read_raw(spark, data_dir)))

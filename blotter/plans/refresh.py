@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.stacking import sums_by_table
+from blotter.operators.measuring import sums_by_table
 from blotter.plans.loading.loader import LoadReport, load_live, load_pages
 from blotter.plans.models import publishing
 from blotter.plans.models.warehouse import FACT, RAW, Warehouse, warehouse_of

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from blotter.schemas import PAGE_RECORD, RECORD_FIELDS
+from blotter.schemas import COORDINATE_FIELDS, PAGE_RECORD, RECORD_FIELDS
 from blotter.sources.dataset import type_records
+from blotter.storage.files import literal_pattern
 
 # Why a reply is not a page.
 BROKEN_TRANSFER, REFUSED, BAD_BODY = "broken_transfer", "refused", "bad_body"
@@ -24,16 +25,46 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# A record field whose value is a number that the parser would respell, such as 1.50, 1e3 or -0.
-_RESPELLED_NUMBER = (
-    r":(?=\s*+(?:-0|-?\d++[.eE]))"
+# Read as text, a JSON number such as 1.50, 1e3 or -0 comes out respelled. These are what it can
+# look like afterwards, at the start of a line, and such a number as the value of a record field.
+_RESPELLED = r'\n(?:0\n|-?\d++\.\d|"?-?Infinity)'
+_TO_BE_RESPELLED = (
+    r':(?<=["\s]:)(?=\s*+(?:-0|-?\d++[.eE]))'
     rf'(?<="(?:{"|".join(RECORD_FIELDS)})"\s{{0,64}}:)'
     r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
 
 
-def parse_page(body: Column, record_type: DataType) -> Column:
-    """Parse a body inside an envelope that shows whether it is exactly one array.
+def decode(replies: DataFrame, record_type: DataType, body: Column | None = None) -> DataFrame:
+    """Add `records` to each page and a `reason` to any other reply, parsing each body once.
+
+    Only replies with a reason keep their body. `body` is the text to parse, if not the column.
+    """
+    return _judge(replies, F.array(_parse(F.col("body") if body is None else body, record_type)))
+
+
+def decode_incidents(replies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """`decode` with the declared record fields, each as the text that was written.
+
+    Searching a body for numbers costs more than parsing it, so only a page whose values may have
+    been respelled is parsed again, with its numbers in quotes. Coordinates just keep their value.
+    """
+    body, record_type = F.col("body"), StructType([PAGE_RECORD[name] for name in fields])
+
+    def may_be_respelled(record: Column) -> Column:
+        values = [record[name] for name in fields if name not in COORDINATE_FIELDS]
+        return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(_RESPELLED)
+
+    def as_written(parsed: Column) -> Column:
+        again = _parse(F.regexp_replace(body, _TO_BE_RESPELLED, ':"$1"'), record_type)
+        is_in_doubt = F.exists(F.get(parsed["values"], 0), may_be_respelled)
+        return F.when(is_in_doubt, again).otherwise(parsed)
+
+    return _judge(replies, F.transform(F.array(_parse(body, record_type)), as_written))
+
+
+def _parse(body: Column, record_type: DataType) -> Column:
+    """Parse the body of a successful reply in an envelope that shows if it is exactly one array.
 
     On its own, `from_json` takes a lone object for an array, ignores whatever follows the first
     value, and passes over some broken strings.
@@ -45,19 +76,15 @@ def parse_page(body: Column, record_type: DataType) -> Column:
         .add("corrupt", "string")
     )
     wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"reached_the_end":true}'))
-    return F.from_json(wrapped, envelope, _STRICT_JSON)
+    return F.from_json(F.when(F.col("http_status") == 200, wrapped), envelope, _STRICT_JSON)
 
 
-def decode(replies: DataFrame, record_type: DataType, body: Column | None = None) -> DataFrame:
-    """Add `records` to each page and a `reason` to any other reply, parsing each body once.
+def _judge(replies: DataFrame, one_parse: Column) -> DataFrame:
+    """Finish `decode`, given an array that holds each reply's `_parse`.
 
-    Only replies with a reason keep their body. `body` is the text to parse, if not the column.
+    Out of a generator, the parse cannot be copied by the optimizer into later filters.
     """
-    status = F.col("http_status")
-    text = F.when(status == 200, F.col("body") if body is None else body)
-    # Through a generator, so that the optimizer cannot copy the parse into later filters.
-    parsed = replies.withColumn("_parsed", F.explode(F.array(parse_page(text, record_type))))
-    records = F.get("_parsed.values", 0)
+    records, status = F.get("_parsed.values", 0), F.col("http_status")
     is_page = (
         F.col("_parsed.reached_the_end")
         & F.col("_parsed.corrupt").isNull()
@@ -71,14 +98,13 @@ def decode(replies: DataFrame, record_type: DataType, body: Column | None = None
         .otherwise(BAD_BODY)
     )
     is_usable = F.col("reason").isNull()
-    outcome = {"records": F.when(is_usable, records), "body": F.when(~is_usable, F.col("body"))}
-    return parsed.withColumn("reason", reason).withColumns(outcome).drop("_parsed")
-
-
-def decode_incidents(replies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """`decode` with the declared record fields, each as the text that was written."""
-    numbers_as_text = F.regexp_replace("body", _RESPELLED_NUMBER, ':"$1"')
-    return decode(replies, StructType([PAGE_RECORD[name] for name in fields]), numbers_as_text)
+    return (
+        replies.withColumn("_parsed", F.explode(one_parse))
+        .withColumn("reason", reason)
+        .withColumn("records", F.when(is_usable, records))
+        .withColumn("body", F.when(~is_usable, F.col("body")))
+        .drop("_parsed")
+    )
 
 
 def records_as_sent(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -102,11 +128,9 @@ def keys_and_values(decoded: DataFrame, *keep: str) -> DataFrame:
     return decoded.select(*keep, F.inline(F.transform("records", backwards)))
 
 
-def last_value(*keys: str | Column) -> Column:
-    """In a row of `keys_and_values`, the value of whichever of these keys came last."""
-    places = [F.array_position("keys", key) for key in keys]
-    place = F.array_min(F.array_remove(F.array(*places), 0)) if len(keys) > 1 else places[0]
-    return F.get("values", (place - 1).cast("int"))
+def last_value(key: Column) -> Column:
+    """In a row of `keys_and_values`, the value that came last with that key; null without one."""
+    return F.get("values", (F.array_position("keys", key) - 1).cast("int"))
 
 
 def unusable_replies(decoded: DataFrame) -> DataFrame:
@@ -119,7 +143,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The file's path serves as `reply_id`, so among equal records the last path wins a merge.
     """
-    bodies = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    bodies = spark.read.text(literal_pattern(folder), wholetext=True, recursiveFileLookup=True)
     return bodies.select(
         F.col("_metadata.file_path").alias("reply_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),

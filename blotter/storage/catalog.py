@@ -10,7 +10,8 @@ from blotter.storage.table import Snapshot
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_string(folder)}")
+    location = sql_string(files.absolute(spark, folder))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
 
 
 def name_view(spark: SparkSession, view: str, query: str, comment: str) -> None:
