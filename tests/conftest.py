@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from blotter.operators.skew import HOT_KEY_ROWS
 from blotter.session import get_session
+from blotter.storage.scratch import materialize
 from blotter.storage.table import Table
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
@@ -23,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # No test runs long enough to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,6 +57,19 @@ def as_if_large(configure) -> None:
     configure({HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(params=["as_it_is", "as_if_large"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Run the test once on the paths for small inputs and once on those for large ones."""
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stored():
+    """A function that turns a frame into one that is read from Parquet files."""
+    return lambda rows: materialize(rows, "input")
+
+
 @pytest.fixture
 def table(spark: SparkSession, tmp_path: Path) -> Table:
     return Table(spark, str(tmp_path / "table"))

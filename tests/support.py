@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.operators.bounded import local_frame
 from blotter.sources.dataset import TABLES, table_path
 from blotter.sql import statement
 
@@ -29,6 +30,10 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Data
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def rows_of(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    return local_frame(spark, rows, columns)
+
+
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """A dataset with the given rows, in which all other tables are empty."""
     for name, schema in TABLES.items():
