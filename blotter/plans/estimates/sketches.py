@@ -40,10 +40,16 @@ def distinct_summaries(incidents: DataFrame) -> DataFrame:
 
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
     """Combine `distinct_summaries` of any number of loads by district, year, both and neither."""
+
+    def estimate(name: str) -> Column:
+        # A sketch's estimate depends on the order of its input until it is merged with a full one.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     return summaries.cube("police_district", "calendar_year").agg(
         F.sum("total_crimes").alias("total_crimes"),
-        F.hll_sketch_estimate(F.hll_union_agg("cases")).alias("approx_cases"),
-        F.hll_sketch_estimate(F.hll_union_agg("blocks")).alias("approx_blocks"),
+        estimate("cases").alias("approx_cases"),
+        estimate("blocks").alias("approx_blocks"),
     )
 
 

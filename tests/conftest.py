@@ -85,6 +85,11 @@ def typical_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -93,3 +98,8 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["typical_data", "awkward_data", "empty_data"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -15,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.operators.bounded import local_frame
+from blotter.plans.models.staging import incidents_of
+from blotter.schemas import RAW
 from blotter.sources.dataset import TABLES, table_path
 from blotter.sql import statement
 
@@ -34,6 +38,10 @@ def rows_of(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     return local_frame(spark, rows, columns)
 
 
+def incidents_from(spark: SparkSession, raw_rows: Iterable[dict]) -> DataFrame:
+    return incidents_of(frame(spark, raw_rows, RAW))
+
+
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """A dataset with the given rows, in which all other tables are empty."""
     for name, schema in TABLES.items():
@@ -60,6 +68,21 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def table_records(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def having(rows: Iterable[dict], *names: str) -> list[dict]:
+    """The rows in which none of those fields is null."""
+    return [row for row in rows if all(row[name] is not None for name in names)]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "nan" if math.isnan(value) else float(f"{value:.12g}")
