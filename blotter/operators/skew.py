@@ -15,12 +15,14 @@ from blotter.operators.sizes import bytes_read, will_be_broadcast
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Only the heaviest keys are spread. Any other holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
-_BYTES_PER_STORED_ROW = 100
+
+# With fewer input bytes than this for each such row, a search would cost more than any skew.
+_BYTES_WORTH_SEARCHING = 200
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +40,7 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         limit = _hot_key_rows(self.rows.sparkSession)
-        if bytes_read(self.rows) < limit * _BYTES_PER_STORED_ROW:
+        if bytes_read(self.rows) < limit * _BYTES_WORTH_SEARCHING:
             return []
         heaviest = (
             thin_sample(self.rows.select(*self.keys))
