@@ -1,4 +1,4 @@
-"""Declared data checks, all evaluated together in one pass over each table."""
+"""Declared data checks, all evaluated together in one job."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,6 +14,9 @@ from blotter.operators.bounded import local_frame
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 PASS, WARN, ERROR = "pass", "warn", "error"
 
+# With many more, the generated code of a scan gets too long for the JVM to compile.
+_CHECKS_PER_SCAN = 16
+
 
 @dataclass(frozen=True)
 class Check:
@@ -58,15 +61,18 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: its `check_no` in the list, what it checks, `failures` and `status`.
 
-    Each table is read once, and gives only the values that could count against a check. Those of
+    A scan serves many checks, and gives only the values that could count against one. Those of
     all tables are counted in one aggregation, which tasks shrink before they shuffle.
     """
-    by_table = defaultdict(dict)
-    for number, check in enumerate(checks):
-        by_table[check.table][number] = check
-    suspects = reduce(
-        DataFrame.union, (_suspects(tables[name], own) for name, own in by_table.items())
+    by_table = defaultdict(list)
+    for number, check in sorted(enumerate(checks), key=lambda entry: entry[1].column):
+        by_table[check.table].append((number, check))
+    scans = (
+        _suspects(tables[name], dict(own[start : start + _CHECKS_PER_SCAN]))
+        for name, own in by_table.items()
+        for start in range(0, len(own), _CHECKS_PER_SCAN)
     )
+    suspects = reduce(DataFrame.union, scans)
     found = (
         suspects.groupBy("check_no", "value")
         .count()

@@ -82,10 +82,10 @@ def _replace(
 ) -> int:
     """Replace the table's rows, unless that would empty it: an empty feed is likelier a fault."""
     rows, written = upper_case_names(records), Observation()
-    paths = table.write(rows.observe(written, F.count("*").alias("rows")))
+    parts = table.write(rows.observe(written, F.count("*").alias("rows")))
     n_rows = written.get["rows"]
     if base is None or n_rows:
-        table.commit(base, rows.schema, paths, progress)
+        table.commit(base, rows.schema, parts, progress)
     return n_rows
 
 
@@ -103,15 +103,15 @@ def load_pages(
     full: bool = False,
     progress: Progress | None = None,
 ) -> LoadReport:
-    """`load` from landed replies. Those that are no pages replace `rejects`, with the reason.
+    """`load` from landed replies. Those that are no pages are then added to `rejects`.
 
     Finding them takes a parse that keeps no values, which is cheaper than storing a full one.
     """
-    unusable = unusable_replies(decode(replies, ANY_RECORD))
-    rejected = rejects.write(unusable)
+    unusable = materialize(unusable_replies(decode(replies, ANY_RECORD)), "unusable-replies")
     extract = partial(_page_records, replies)
     report = load(table, extract, BY_PLACE_IN_PAGES, full=full, progress=progress)
-    rejects.commit(rejects.snapshot(), unusable.schema, rejected)
+    # Replies are numbered and page files are named, and one table takes both.
+    rejects.append(unusable.withColumn("reply_id", F.col("reply_id").cast("string")))
     return report
 
 

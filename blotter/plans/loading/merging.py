@@ -79,14 +79,14 @@ def merge(
     added = merged.added.observe(
         written, F.count("*").alias("added"), F.count_if(IS_INSERT).alias("inserted")
     )
-    kept_files, added_files, rows_processed = side_by_side(
+    kept_parts, added_parts, rows_processed = side_by_side(
         table.spark,
         lambda: table.write(merged.kept.toDF(*base.schema.names)) if outdated else [],
         lambda: table.write(added.drop(IS_INSERT).toDF(*base.schema.names)),
         batch.count,
     )
-    paths = base.files_except(outdated) + kept_files + added_files
-    table.commit(base, base.schema, paths, progress)
+    parts = base.parts_without(outdated) + kept_parts + added_parts
+    table.commit(base, base.schema, parts, progress)
 
     n_added, n_inserted = written.get["added"], written.get["inserted"]
     counts = MergeCounts(rows_processed, n_inserted, n_added - n_inserted)
@@ -111,7 +111,7 @@ def set_apart(table: Table, keys: DataFrame) -> None:
     theirs, others = side_by_side(
         table.spark, partial(write, "left_semi"), partial(write, "left_anti")
     )
-    table.commit(base, base.schema, base.files_except(shared) + theirs + others)
+    table.commit(base, base.schema, base.parts_without(shared) + theirs + others)
 
 
 def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:

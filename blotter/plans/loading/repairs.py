@@ -32,7 +32,7 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     cases = from_archive(archive).where(F.col("case_number").isNotNull())
     stored_cases = lower_case_names(before.read()).select("case_number").distinct()
     after = table.append(salted_join(cases, stored_cases, ["case_number"], "left_anti"))
-    return lower_case_names(after.read(after.files_except(before.files)))
+    return lower_case_names(after.read(set(after.parts) - set(before.parts)))
 
 
 def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
@@ -51,8 +51,8 @@ def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
         faulty = materialize(judged.where(~is_sound).to(raw.schema), "faulty-rows")
         rows_removed = (F.count("*") - 1).alias("rows_removed")
         latest = greatest_row(faulty.where(has_id), ["id"], ["updated_on"], rows_removed)
-        paths = repaired.write(latest)
-        kept = read_parquet(raw.sparkSession, raw.schema, *paths)
+        parts = repaired.write(latest)
+        kept = read_parquet(raw.sparkSession, raw.schema, *parts)
         set_aside.replace(
             faulty.withColumn("copies", F.lit(1))
             .unionByName(kept.withColumn("copies", F.lit(-1)))
@@ -61,7 +61,7 @@ def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
             .where(F.col("copies") > 0)
             .withColumn("reason", F.when(has_id, "repeated_id").otherwise("null_id"))
         )
-        return paths
+        return parts
 
     intact, repairs = side_by_side(repaired.spark, lambda: repaired.write(sound), write_repairs)
     repaired.commit(repaired.snapshot(), sound.schema, intact + repairs)

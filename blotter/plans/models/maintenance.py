@@ -71,7 +71,7 @@ def refresh_fact_years(facts: Table, merged: Merged) -> DataFrame:
         base = facts.current()
         is_changed = year.isin(years) | (year.isNull() & F.lit(None in years))
         rebuilt = facts.write(fact(stage(merged.rows())).where(is_changed), split_by="crime_year")
-        untouched = [path for path in base.files if split_of(path) not in years]
+        untouched = [part for part in base.parts if split_of(part) not in years]
         facts.commit(base, base.schema, untouched + rebuilt)
     return local_frame(facts.spark, changed, moves.schema.toDDL())
 

@@ -5,7 +5,10 @@ WITH table_rows (table_name, content) AS (
     SELECT 'incident_raw' AS table_name, column_name, column_type FROM (DESCRIBE incident_raw)
     UNION ALL SELECT 'feed_changes', column_name, column_type FROM (DESCRIBE feed_changes)
 ), counted AS (
-    SELECT rule_id, rule_kind, accepted, content ->> column_name AS value, count(content) AS n
+    SELECT rule_id, rule_kind, accepted, count(content) AS n,
+        -- The two zeros are written differently, but are one number.
+        if(column_type = 'DOUBLE' AND (content ->> column_name) = '-0.0', '0.0',
+            content ->> column_name) AS value
     FROM check_rules JOIN known_columns USING (table_name, column_name)
     LEFT JOIN table_rows USING (table_name)
     WHERE rule_kind IN ('not_null', 'unique')

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell, is_located
+from blotter.operators.ranking import greatest_row
 from blotter.plans.models.staging import read_incidents
 from blotter.plans.spatial.grid import CELL, CELLS_PER_DEGREE, spread
 from blotter.storage.scratch import materialize_with
@@ -51,13 +52,17 @@ def emerging_clusters(
     cells, city = materialize_with(cells, "cells", F.struct(F.count("*").alias("n_cells"), *sums))
     n_tests = city.n_cells * len(_RADII) * len(recent)
 
-    tests = [
-        _excess_test(weeks, F.col(name), city[name] / max(city.in_study, 1))
+    periods = [
+        F.struct(
+            F.lit(weeks).alias("weeks"),
+            F.col(name).alias("observed_crimes"),
+            (F.col("in_study") * (city[name] / max(city.in_study, 1))).alias("expected_crimes"),
+        )
         for weeks, name in recent.items()
     ]
-    zones = _zones(cells, sums).withColumn("test", F.array_max(F.array(*tests)))
-    strongest = zones.select(*CELL, "radius", "test.*")
-    watched = strongest.where(F.col("score") >= -math.log(watch_level))
+    tests = _zones(cells, sums).select(*CELL, "radius", "in_study", F.inline(F.array(*periods)))
+    striking = tests.withColumn("score", _excess()).where(F.col("score") >= -math.log(watch_level))
+    watched = greatest_row(striking, [*CELL, "radius"], ["score"])
     p_value = F.least(F.exp(-F.col("score")) * n_tests, F.lit(1.0))
     return _without_overlaps(watched).select(
         ((F.col("cell_row") + 0.5) / CELLS_PER_DEGREE).alias("latitude"),
@@ -88,18 +93,13 @@ def _zones(cells: DataFrame, sums: list[Column]) -> DataFrame:
     )
 
 
-def _excess_test(weeks: int, observed: Column, city_share: float) -> Column:
-    """A zone's counts in a period, and their binomial log-likelihood ratio if in excess."""
-    expected, earlier = F.col("in_study") * city_share, F.col("in_study") - observed
+def _excess() -> Column:
+    """The binomial log-likelihood ratio of a zone's incidents in a period; 0 without an excess."""
+    observed, expected = F.col("observed_crimes"), F.col("expected_crimes")
+    earlier = F.col("in_study") - observed
     in_period = observed * F.log(F.try_divide(observed, expected))
     before = earlier * F.log(F.try_divide(earlier, F.col("in_study") - expected))
-    score = F.when(observed > expected, in_period + F.coalesce(before, F.lit(0.0))).otherwise(0.0)
-    return F.struct(
-        score.alias("score"),
-        F.lit(weeks).alias("weeks"),
-        observed.alias("observed_crimes"),
-        expected.alias("expected_crimes"),
-    )
+    return F.when(observed > expected, in_period + F.zeroifnull(before)).otherwise(0.0)
 
 
 def _without_overlaps(zones: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def read_pages(
         reply = {}
         for reply in attempts_at(request, fetch, wait):
             yield reply
-        if reply.get("http_status") != 200 or "{" not in (reply.get("body") or ""):
+        has_records = reply.get("http_status") == 200 and "{" in (reply.get("body") or "")
+        if not has_records and request["page_no"] >= 0:
             ended_pull, ended_page = request["pull_id"], request["page_no"]
 
 

@@ -21,8 +21,8 @@ from blotter.schemas import REPLIES
 from blotter.sources import pulls
 from blotter.sources.fetching import Wait, fetch_replies
 from blotter.sources.pages import ANY_RECORD, decode
-from blotter.storage.files import from_uri, read_parquet
-from blotter.storage.scratch import materialize
+from blotter.storage.files import read_parquet
+from blotter.storage.scratch import scratch_folder
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,12 +91,13 @@ def pull(spark: SparkSession, feed: Feed, since: str | None) -> DataFrame:
     def fetch(request: dict[str, Any], _attempt: int) -> dict[str, Any]:
         return feed.attempt(request["page_no"], since)
 
-    wave_size, landed = feed.max_readers * feed.pages_per_task, []
+    wave_size = feed.max_readers * feed.pages_per_task
+    landing, landed = scratch_folder(spark, "replies"), []
     for first_page in itertools.count(0, wave_size):
         replies = fetch_replies(_wave(spark, feed, first_page), fetch, feed.max_readers, feed.wait)
-        replies = materialize(replies, "replies")
-        landed += map(from_uri, replies.inputFiles())
-        pages = pulls.page_results(decode(replies, ANY_RECORD))
+        landed.append(f"{landing}/from-page-{first_page}")
+        replies.write.parquet(landed[-1])
+        pages = pulls.page_results(decode(read_parquet(spark, REPLIES, landed[-1]), ANY_RECORD))
         (end,) = pulls.pull_ends(pages, first_page).collect()
         if end.outcome == pulls.COMPLETE:
             return read_parquet(spark, REPLIES, *landed).where(F.col("page_no") <= end.end_page)

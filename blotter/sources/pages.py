@@ -146,7 +146,10 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     bodies = spark.read.text(literal_pattern(folder), wholetext=True, recursiveFileLookup=True)
     return bodies.select(
         F.col("_metadata.file_path").alias("reply_id"),
+        F.lit(None).cast("long").alias("pull_id"),
+        F.lit(None).cast("int").alias("page_no"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"),
+        F.lit(None).cast("string").alias("fault"),
         F.col("value").alias("body"),
     )

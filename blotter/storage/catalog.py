@@ -24,7 +24,7 @@ def name_table(snapshot: Snapshot, table: str, comment: str) -> None:
     Readers move from the old files to the new in one step, and no data is deleted.
     """
     spark = snapshot.spark
-    (folder,) = _by_folder(snapshot)
+    (folder,) = snapshot.parts
     if not spark.catalog.tableExists(table):
         spark.sql(
             f"CREATE TABLE {table} ({snapshot.schema.toDDL()}) USING parquet "
@@ -39,25 +39,17 @@ def name_table(snapshot: Snapshot, table: str, comment: str) -> None:
 def snapshot_query(snapshot: Snapshot) -> str:
     """A SELECT of exactly the rows of a snapshot, which may share folders with older ones."""
     columns = ", ".join(map(quoted, snapshot.schema.names))
+    chosen = defaultdict(list)
+    for folder, name in map(files.split, snapshot.parts):
+        chosen[folder].append(name)
 
     def select_from(path: str) -> str:
         return f"SELECT {columns} FROM {quoted('parquet', files.literal_pattern(path))}"
 
-    def select_files(folder: str, names: list[str]) -> str:
+    def select(folder: str, names: list[str]) -> str:
         if len(names) == 1:
-            return select_from(f"{folder}/{names[0]}")
-        present = files.names_in(snapshot.spark, folder)
-        if len(names) == sum(not name.startswith(("_", ".")) for name in present):
-            return select_from(folder)
+            return select_from(folder + names[0])
         listed = ", ".join(map(sql_string, names))
         return f"{select_from(folder)} WHERE _metadata.file_name IN ({listed})"
 
-    return " UNION ALL ".join(select_files(*entry) for entry in _by_folder(snapshot).items())
-
-
-def _by_folder(snapshot: Snapshot) -> dict[str, list[str]]:
-    names = defaultdict(list)
-    for path in snapshot.files:
-        folder, name = path.rsplit("/", 1)
-        names[folder].append(name)
-    return names
+    return " UNION ALL ".join(select(folder, names) for folder, names in chosen.items())

@@ -16,7 +16,18 @@ def locate(spark: SparkSession, path: str):
 
 def absolute(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
+    return from_uri(system.makeQualified(location).toUri().toString())
+
+
+def split(path: str) -> tuple[str, str]:
+    """The folder of a path, up to its last slash, and the name after that."""
+    folder, slash, name = path.rpartition("/")
+    return folder + slash, name
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

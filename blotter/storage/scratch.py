@@ -34,22 +34,27 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/blotter-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a new shared folder, and read them from there.
-
-    This cuts lineage, outlives any executor, and tells the planner the true size of the result,
-    which decides whether a later join may broadcast it. The folder is removed when the
-    application ends, or else the enclosing `scratch_scope`.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a `fresh_folder` that ends with the enclosing `scratch_scope` or the application."""
     folder = fresh_folder(spark, label)
-    rows.write.parquet(folder)
     system, made_here = files.locate(spark, folder)
+    system.mkdirs(made_here)
     if scope := _scope.get():
         scope.callback(system.delete, made_here, True)
     else:
         system.deleteOnExit(made_here)
-    return files.read_parquet(spark, rows.schema, folder)
+    return folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a `scratch_folder`, and read them from there.
+
+    This cuts lineage, outlives any executor, and tells the planner the true size of the result,
+    which decides whether a later join may broadcast it.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, mode="append")
+    return files.read_parquet(rows.sparkSession, rows.schema, folder)
 
 
 def materialize_with(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:

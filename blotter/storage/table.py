@@ -1,9 +1,10 @@
 """A Parquet table whose changes become visible all at once.
 
 Plain Parquet can neither be merged into nor replaced while it is read. So Spark writes to a new
-folder under `data/`, which takes effect when a numbered list of the table's files appears under
-`_snapshots/`. A failed write leaves the previous list in force, files that a change does not
-touch are listed again and not copied, and nothing is ever deleted. One job writes at a time.
+folder under `data/`, which takes effect when a numbered list of the table's parts appears under
+`_snapshots/`. A part is a whole folder, or a file left over from one that a merge partly rewrote.
+A failed write leaves the previous list in force, and nothing is ever deleted. One job writes at a
+time.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,26 +32,33 @@ Progress = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table. It stays readable whatever is committed later."""
+    """One state of a table. It stays readable whatever is committed later.
+
+    Among its `parts`, the paths of folders end with a slash.
+    """
 
     spark: SparkSession
     number: int
     schema: StructType
-    files: list[str]
+    parts: list[str]
     progress: Progress
 
     def read(self, only: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all files of the snapshot, or of `only` those."""
-        return files.read_parquet(self.spark, self.schema, *(self.files if only is None else only))
+        """All rows of the snapshot, or those of `only` some folders or files."""
+        return files.read_parquet(self.spark, self.schema, *(self.parts if only is None else only))
 
     def read_tagged(self) -> DataFrame:
         """All rows, with a tag of their file in `FILE_TAG`: much less to shuffle than its path."""
         return self.read().selectExpr("*", f"crc32(_metadata.file_name) AS {FILE_TAG}")
 
+    @cached_property
+    def files(self) -> list[str]:
+        return sorted(map(files.from_uri, self.read().inputFiles()))
+
     def files_tagged(self, tags: Iterable[int]) -> list[str]:
         """Files that together hold all rows with those tags."""
         wanted = set(tags)
-        tag_of = {path: zlib.crc32(path.rsplit("/", 1)[1].encode()) for path in self.files}
+        tag_of = {path: zlib.crc32(files.split(path)[1].encode()) for path in self.files}
         if not wanted.issubset(tag_of.values()):
             # Spark escapes unusual characters in file names, so this could be any file.
             return self.files
@@ -59,8 +68,11 @@ class Snapshot:
         """Files that together hold some rows of `read_tagged`."""
         return self.files_tagged(tagged_rows.agg(F.collect_set(FILE_TAG)).collect()[0][0])
 
-    def files_except(self, retired: Iterable[str]) -> list[str]:
-        return sorted(set(self.files).difference(retired))
+    def parts_without(self, retired_files: list[str]) -> list[str]:
+        """The parts that hold all other files. Only a folder that loses a file is broken up."""
+        whole = set(self.parts).difference(files.split(path)[0] for path in retired_files)
+        remaining = map(files.split, set(self.files).difference(retired_files))
+        return sorted({folder if folder in whole else folder + name for folder, name in remaining})
 
 
 class Table:
@@ -68,7 +80,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = files.absolute(spark, folder)
 
     def snapshot(self) -> Snapshot | None:
         """The current state. Only a table that was never written gives None."""
@@ -78,7 +90,7 @@ class Table:
             return None
         stored = json.loads(files.read_text(self.spark, self._snapshot_path(max(numbers))))
         schema = StructType.fromJson(stored["schema"])
-        return Snapshot(self.spark, max(numbers), schema, stored["files"], stored["progress"])
+        return Snapshot(self.spark, max(numbers), schema, stored["parts"], stored["progress"])
 
     def current(self) -> Snapshot:
         """The current state of a table that must exist."""
@@ -103,9 +115,11 @@ class Table:
     def start_from(self, parquet_path: str, schema: StructType) -> Snapshot:
         """Create the table as a copy of unpartitioned Parquet data, sharing its files.
 
-        The copy costs nothing and the original never changes, but it must stay in place.
+        The copy costs nothing and never changes the original, which must stay as it is.
         """
-        return self.commit(None, schema, self._files_in(parquet_path, schema))
+        path = files.absolute(self.spark, parquet_path)
+        part = f"{path}/" if files.is_folder(self.spark, path) else path
+        return self.commit(None, schema, [part])
 
     def replace(
         self, rows: DataFrame, progress: Progress | None = None, split_by: str | None = None
@@ -117,49 +131,46 @@ class Table:
         if base is None:
             return self.commit(None, rows.schema, self.write(rows), progress)
         added = self.write(rows.to(base.schema))
-        return self.commit(base, base.schema, base.files + added, progress)
+        return self.commit(base, base.schema, base.parts + added, progress)
 
     def write(self, rows: DataFrame, split_by: str | None = None) -> list[str]:
-        """Write rows to new files, which no reader sees until `commit` lists them.
+        """Write rows as new parts, which no reader sees until `commit` lists them.
 
-        With `split_by`, an integer column, each file holds one of its values; see `split_of`.
+        With `split_by`, an integer column, there is a part for each of its values; see `split_of`.
         """
-        folder = f"{self.folder}/data/{uuid.uuid4().hex}"
+        folder = f"{self.folder}/data/{uuid.uuid4().hex}/"
         if split_by is None:
             rows.write.parquet(folder)
-        else:
-            rows.withColumn("split", F.col(split_by)).write.partitionBy("split").parquet(folder)
-        return self._files_in(folder, rows.schema)
+            return [folder]
+        rows.withColumn("split", F.col(split_by)).write.partitionBy("split").parquet(folder)
+        names = files.names_in(self.spark, folder)
+        return [f"{folder}{name}/" for name in names if name.startswith("split=")]
 
     def commit(
         self,
         base: Snapshot | None,
         schema: StructType,
-        paths: list[str],
+        parts: list[str],
         progress: Progress | None = None,
     ) -> Snapshot:
-        """Publish those files as the successor of `base`; FileExistsError if it already has one."""
+        """Publish those parts as the successor of `base`; FileExistsError if it already has one."""
         number = base.number + 1 if base else 0
         notes = {**(base.progress if base else {}), **(progress or {})}
-        snapshot = Snapshot(self.spark, number, schema.toNullable(), paths, notes)
-        content = {"schema": snapshot.schema.jsonValue(), "files": paths, "progress": notes}
+        snapshot = Snapshot(self.spark, number, schema.toNullable(), parts, notes)
+        content = {"schema": snapshot.schema.jsonValue(), "parts": parts, "progress": notes}
         files.create_text(self.spark, self._snapshot_path(number), json.dumps(content))
         return snapshot
 
     def _snapshot_path(self, number: int) -> str:
         return f"{self.folder}/_snapshots/{number:010d}.json"
 
-    def _files_in(self, path: str, schema: StructType) -> list[str]:
-        found = files.read_parquet(self.spark, schema, path).inputFiles()
-        return sorted(map(files.from_uri, found))
-
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return files.read_parquet(spark, schema).limit(0)
 
 
-def split_of(path: str) -> int | None:
-    """The value held by a file that was written with `split_by`."""
-    value = re.fullmatch(r"split=(-?\d+)", path.rsplit("/", 2)[1])
+def split_of(part: str) -> int | None:
+    """The value held by a part that was written with `split_by`."""
+    value = re.search(r"/split=(-?\d+)/$", part)
     return int(value[1]) if value else None

@@ -112,11 +112,11 @@ class Batch:
         """
         if self.is_in(table):
             return
-        base, paths = table.snapshot(), table.write(rows)
+        base, parts = table.snapshot(), table.write(rows)
         if base:
-            written = base.read(paths)
+            written = base.read(parts)
             touched = base.files_of(base.read_tagged().join(written, list(keys), "left_semi"))
             if touched:
-                paths += table.write(base.read(touched).join(written, list(keys), "left_anti"))
-            paths += base.files_except(touched)
-        table.commit(base, rows.schema, paths, {"batch": self.number})
+                parts += table.write(base.read(touched).join(written, list(keys), "left_anti"))
+            parts += base.parts_without(touched)
+        table.commit(base, rows.schema, parts, {"batch": self.number})

@@ -48,7 +48,8 @@ def test_the_suite_has_45_distinct_checks_of_which_three_only_warn():
 
 def test_errors_fail_a_run_and_warnings_do_not(spark):
     columns = "table_name string, column_name string, rule string, failures long, status string"
-    warned = rows_of(spark, columns, ("t", "a", "unique", 0, "pass"), ("t", "b", "unique", 1, "warn"))
+    results = [("t", "a", "unique", 0, "pass"), ("t", "b", "unique", 1, "warn")]
+    warned = rows_of(spark, columns, *results)
     assert suite.require_no_errors(warned) is warned
 
     failed = warned.union(rows_of(spark, columns, ("t", "c", "not_null", 2, "error")))

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from blotter.plans.loading.loader import LoadReport, load_live
 from blotter.plans.loading.scanning import replay
 from blotter.schemas import REPLIES
-from blotter.sources.fetching import attempts_at, fetch_replies
+from blotter.sources.fetching import attempts_at, fetch_replies, read_pages
 from blotter.sources.live import Feed, PullFailed
 from tests.support import assert_same_rows, frame
 
@@ -91,6 +91,16 @@ def test_only_broken_transfers_are_retried_and_after_growing_waits(trouble, outc
     assert waited == waits
 
 
+def test_a_reader_stops_at_the_end_of_a_pull_but_not_at_a_page_before_its_start():
+    bodies = {-1: "[]", 0: "[{}]", 1: "[]", 2: "[{}]"}
+    requests = [{"pull_id": pull, "page_no": page} for pull in (7, 8) for page in bodies]
+
+    def fetch(request: dict, _attempt: int) -> dict:
+        return {"http_status": 200, "body": bodies[request["page_no"]]}
+
+    assert [reply["page_no"] for reply in read_pages(requests, fetch, print)] == [-1, 0, 1] * 2
+
+
 def test_no_more_tasks_fetch_than_there_may_be_readers(spark):
     requests = spark.range(64, numPartitions=16).selectExpr("id AS pull_id", "0 AS page_no")
     replies = fetch_replies(requests, lambda *_: {"http_status": 200}, max_readers=3)

@@ -187,7 +187,9 @@ def test_planted_breaks_are_found_and_season_trend_and_surges_are_not(spark):
     ]
     stray = ("steady", date(1969, 12, 31), 1)
     incidents = rows_of(spark, "crime_type string, day date, n int", *counts, stray).selectExpr(
-        "crime_type", "last_day(day) AS crime_date", "explode(array_repeat('007', n)) police_district"
+        "crime_type",
+        "last_day(day) AS crime_date",
+        "explode(array_repeat('007', n)) AS police_district",
     )
     found = breaks.series_breaks(incidents).where("series = 'type'").orderBy("crime_type")
     bend, step = found.collect()

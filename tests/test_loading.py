@@ -132,7 +132,8 @@ def test_exported_pages_are_full_and_in_order(spark, awkward_data, tmp_path, sto
     assert len(list(tmp_path.glob("pages/*/part-*"))) == len(starts)
     for page_no, start in enumerate(starts):
         (file,) = tmp_path.glob(f"pages/page_no={page_no}/part-*")
-        served = [(page_no, r.get("case_number"), r.get("id")) for r in json.loads(file.read_bytes())]
+        page = json.loads(file.read_bytes())
+        served = [(page_no, record.get("case_number"), record.get("id")) for record in page]
         listed = index[start : start + page_size]
         assert served == [(row["page_no"], row["case_number"], row["id"]) for row in listed]
 

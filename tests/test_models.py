@@ -109,9 +109,9 @@ def moved_case(spark):
 def test_only_the_years_that_a_row_moved_between_are_rewritten(table, moved_case):
     raw, merged = moved_case
     maintenance.write_fact_by_year(table, raw)
-    before = table.current().files
+    before = table.current().parts
     assert_same_rows(maintenance.refresh_fact_years(table, merged), [(2020, 1, 0), (2021, 0, 1)])
-    assert {split_of(path) for path in table.current().files if path in before} == {2019, None}
+    assert {split_of(part) for part in table.current().parts if part in before} == {2019, None}
     assert_same_rows(table.read(), fact(stage(merged.rows())))
 
 

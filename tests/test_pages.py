@@ -9,9 +9,10 @@ from tests.support import assert_same_rows, at, frame, records, replies_with, ro
 
 PAGES = ["[]", " [ ]\n", "[{}]", '[{"id": "a]b\\"}"}, {"id": {"x": [null]}}]', '[{"corrupt": "x"}]']
 NOT_PAGES = [
-    *(None, "", " ", "null", "7", '"[]"', "{}", "<html>", "[1]", "[null]", "[[]]", '["{}"]', '[""]'),
+    *(None, "", " ", "null", "7", '"[]"', "{}", "<html>", "[1]", "[null]", "[[]]", '["{}"]'),
     *("[{}", "[{}]]", "[{},]", "[{}] x", "[{}],[{}]", "[{'id': '1'}]", "[{id: 1}]", '[{"id": 01}]'),
     *('[{"id": NaN}]', '[{"id": "\\x"}]', '[{"other": "\\x"}]', '[{"id": "a\nb"}]', "[{} {}]"),
+    *('[""]', "[true]", '[{"id": "1",}]', '[{"id" "1"}]', "[{}] // note"),
     *('[{"block": "\\x"}]', '[{"block": "a\tb"}]', '[{"id": 1.50}, 2]', '[{"id": "1"}, {"id": "'),
 ]
 

@@ -102,7 +102,7 @@ def test_patrol_centres_are_those_of_plain_k_means(spark, request, data):
         nearest = np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
         loads = [points[nearest == index] for index in range(len(centres))]
         centres = [own.mean(axis=0) if len(own) else old for own, old in zip(loads, centres)]
-    expected = [(d, *centre.tolist(), len(own)) for d, centre, own in zip(districts, centres, loads)]
+    expected = [(d, *mean.tolist(), len(own)) for d, mean, own in zip(districts, centres, loads)]
     assert_same_rows(patrol_centres(spark, data_dir), expected)
 
 

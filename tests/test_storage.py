@@ -46,12 +46,12 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, table):
     assert table.read().count() == 2
 
 
-def test_split_files_hold_one_value_each(spark, table):
+def test_split_parts_hold_one_value_each(spark, table):
     rows = rows_of(spark, "year int", (2020,), (-1,), (None,), (2020,))
     snapshot = table.replace(rows, split_by="year")
     assert_same_rows(snapshot.read(), rows)
-    for path in snapshot.files:
-        assert {row.year for row in snapshot.read([path]).collect()} == {split_of(path)}
+    for part in snapshot.parts:
+        assert {row.year for row in snapshot.read([part]).collect()} == {split_of(part)}
 
 
 def test_a_folder_name_is_neither_a_pattern_nor_a_uri(spark, tmp_path):
@@ -59,12 +59,21 @@ def test_a_folder_name_is_neither_a_pattern_nor_a_uri(spark, tmp_path):
     table.replace(spark.range(4))
     snapshot = table.append(spark.range(2))
     assert snapshot.read().count() == spark.sql(catalog.snapshot_query(snapshot)).count() == 6
+    assert snapshot.parts_without([]) == sorted(snapshot.parts)
+
+
+def test_a_copy_shares_the_files_of_the_original_and_never_changes_them(spark, table, tmp_path):
+    original = str(tmp_path / "original.parquet")
+    spark.range(4).write.parquet(original)
+    assert table.start_from(original, spark.range(4).schema).parts == [f"file://{original}/"]
+    table.append(spark.range(1))
+    assert (table.read().count(), spark.read.parquet(original).count()) == (5, 4)
 
 
 def test_a_view_of_a_snapshot_passes_over_retired_files(spark, table):
     base = table.replace(spark.range(8, numPartitions=4))
     retired = base.files_of(base.read_tagged().where("id = 7"))
-    snapshot = table.commit(base, base.schema, base.files_except(retired))
+    snapshot = table.commit(base, base.schema, base.parts_without(retired))
     assert_same_rows(spark.sql(catalog.snapshot_query(snapshot)), spark.range(6))
 
 

@@ -109,12 +109,12 @@ def test_a_merge_that_fails_while_writing_changes_nothing(table, keyed, stored):
 
 
 def test_only_files_with_an_overwritten_row_are_rewritten(table, keyed):
-    untouched = table.replace(keyed(("stale", 5, "x"), ("absent", 1, "x")).coalesce(1)).files
-    touched = table.append(keyed(("a", 1, "x"), ("b", 1, "x")).coalesce(1)).files_except(untouched)
+    (untouched,) = table.replace(keyed(("stale", 5, "x"), ("absent", 1, "x")).coalesce(1)).parts
+    _, touched = table.append(keyed(("a", 1, "x"), ("b", 1, "x")).coalesce(1)).parts
     merge(table, keyed(("a", 2, "y"), ("stale", 4, "y")), RULE)
 
     after = table.current()
-    assert set(untouched) <= set(after.files) and set(touched).isdisjoint(after.files)
+    assert untouched in after.parts and not any(path.startswith(touched) for path in after.files)
     expected = [("stale", 5, "x"), ("absent", 1, "x"), ("a", 2, "y"), ("b", 1, "x")]
     assert_same_rows(after.read(), expected)
 
@@ -127,4 +127,5 @@ def test_after_setting_keys_apart_their_merges_leave_the_other_rows_alone(table,
     assert_same_rows(apart.read(), STORED)
 
     merge(table, batch, RULE)
-    assert_same_rows(apart.read(apart.files_except(table.current().files)), [("newer", 1, "old")])
+    rewritten = set(apart.files) - set(table.current().files)
+    assert_same_rows(apart.read(rewritten), [("newer", 1, "old")])
