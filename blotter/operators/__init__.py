@@ -1 +1 @@
-"""General DataFrame operators. They take column names and know nothing of incidents."""
+"""DataFrame transforms that several jobs share."""

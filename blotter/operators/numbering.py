@@ -11,6 +11,8 @@ from blotter.storage.scratch import materialize_counted
 
 OFFSET = "row_offset"
 
+_PLACE_IN_FILES = ("_file", "_index")
+
 # The lower bits of `monotonically_increasing_id` count the rows of a partition.
 _SERIALS_PER_PARTITION = 1 << 33
 
@@ -23,14 +25,14 @@ class Numbering:
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
-        self._order = [*order, "_file", "_index"]
+        self._order, self._key = list(order), [*order, *_PLACE_IN_FILES]
         self._rows = rows.select(
             "*",
             F.xxhash64("_metadata.file_path").alias("_file"),
             F.col("_metadata.row_index").alias("_index"),
         )
-        keys = self._rows.select(*self._order).repartitionByRange(*self._ascending())
-        ranged = keys.sortWithinPartitions(*self._ascending()).withColumns(
+        keys = self._rows.select(*self._key).repartitionByRange(*_ascending(self._key))
+        ranged = keys.sortWithinPartitions(*_ascending(self._key)).withColumns(
             {"_range": F.spark_partition_id(), "_serial": _serial()}
         )
         # Stored, because the ranges come from a sample and could differ if computed again.
@@ -38,7 +40,7 @@ class Numbering:
 
     def offsets(self) -> DataFrame:
         """Each row's `OFFSET` and its `order` columns."""
-        return self._numbered_keys().drop("_file", "_index")
+        return self._numbered_keys().drop(*_PLACE_IN_FILES)
 
     def in_blocks(self, block_size: int) -> DataFrame:
         """The whole rows with their `OFFSET`, such that no block of that many spans two partitions.
@@ -50,7 +52,7 @@ class Numbering:
         n_tasks, share = math.ceil(n_blocks / blocks_per_task), blocks_per_task * block_size
 
         # A struct compares with nulls first, unless each field is preceded by a flag for them.
-        place = F.struct(*(part for name in self._order for part in (F.isnull(name), name)))
+        place = F.struct(*(part for name in self._key for part in (F.isnull(name), name)))
         first_rows = self._numbered_keys().where(F.col(OFFSET) % share == 0)
         starts = first_rows.agg(F.sort_array(F.collect_list(place))).scalar()
 
@@ -61,23 +63,24 @@ class Numbering:
             is_reached = F.get(starts, further) <= F.col("_place")
             dealt = dealt.withColumn("_task", F.when(is_reached, further).otherwise(task))
         return (
-            dealt.drop("_place", "_file", "_index")
+            dealt.drop("_place", *_PLACE_IN_FILES)
             .repartitionById(n_tasks, "_task")
-            .sortWithinPartitions(*self._ascending()[:-2])
+            .sortWithinPartitions(*_ascending(self._order))
             .withColumn(OFFSET, F.col("_task").cast("long") * share + _serial())
             .drop("_task")
         )
 
-    def _ascending(self) -> list[Column]:
-        return [F.asc_nulls_last(name) for name in self._order]
-
     def _numbered_keys(self) -> DataFrame:
         earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         rows_before = F.zeroifnull(F.sum("count").over(earlier_ranges))
         # One row for each shuffle partition, whatever the size of the table.
         shifts = self._ranged.groupBy("_range").count().withColumn("_shift", rows_before)
         offset = (F.col("_shift") + F.col("_serial")).alias(OFFSET)
-        return self._ranged.join(F.broadcast(shifts), "_range").select(offset, *self._order)
+        return self._ranged.join(F.broadcast(shifts), "_range").select(offset, *self._key)
+
+
+def _ascending(names: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in names]
 
 
 def _serial() -> Column:

@@ -60,7 +60,8 @@ def neighbours(
         if crowded is None:
             break
 
-        met = salted_join(visits, _as_crowds(crowded), hot_visits).where(is_near)
+        crowds = materialize(_as_crowds(crowded), "crowd-boxes")
+        met = salted_join(visits, crowds, hot_visits).where(is_near)
         met = met.withColumn("opens", must_open & F.lit(edge >= _SMALLEST_EDGE)).drop(*_BOX)
         met, n_opened = materialize_with(met, "crowd-visits", F.count_if("opens"))
         found.append(met.where("NOT opens"))

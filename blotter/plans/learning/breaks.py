@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import month_number, month_start
 from blotter.operators.skew import shuffle_partitions
+from blotter.plans.models.coverage import reporting_period
 from blotter.plans.models.staging import read_incidents
-from blotter.storage.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -122,19 +122,13 @@ class BreakFinder:
         ]
 
 
-def _covered_months(counts: DataFrame) -> tuple[int, np.ndarray]:
-    """The first month of regular reporting, and the days observed in it and each later one.
-
-    Months at either end with under a tenth of the usual count hold only misdated records.
-    """
-    city = counts.groupBy("month").agg(F.sum("crimes").alias("crimes"), F.max("day").alias("day"))
-    usual = city.agg(F.percentile("crimes", 0.5, F.col("crimes"))).scalar()
-    regular = city.where(F.col("crimes") * 10 >= usual)
-    first, last, last_day = regular.agg(F.min("month"), F.max("month"), F.max("day")).collect()[0]
-    if first is None:
+def _covered_months(incidents: DataFrame) -> tuple[int, np.ndarray]:
+    """The first month of regular reporting, and the days observed in it and in each later one."""
+    first, last = (np.datetime64(day, "D") for day in reporting_period(incidents))
+    if np.isnat(first):
         return 0, np.zeros(0)
-    starts = np.arange(first, last + 1).astype("datetime64[M]").astype("datetime64[D]")
-    return first, np.diff(starts, append=np.datetime64(last_day) + 1).astype(float)
+    months = np.arange(first, last + 1).astype("datetime64[M]").astype(int)
+    return int(months[0]), np.bincount(months - months[0]).astype(float)
 
 
 def series_breaks(incidents: DataFrame) -> DataFrame:
@@ -145,13 +139,13 @@ def series_breaks(incidents: DataFrame) -> DataFrame:
     `evidence` is the deviance that the break explains, and about 17 is needed in twenty years.
     """
     keys = ("police_district", "crime_type")
+    first_month, days = _covered_months(incidents)
+    month = month_number(F.col("crime_date")) - first_month
     counts = (
-        incidents.where(F.col("crime_date").isNotNull())
-        .groupBy(*keys, month_number(F.col("crime_date")).alias("month"))
-        .agg(F.count("*").alias("crimes"), F.max("crime_date").alias("day"))
+        incidents.where(month.between(0, len(days) - 1) & F.lit(len(days) >= 2 * _MARGIN_MONTHS))
+        .groupBy(*keys, month.alias("month"))
+        .agg(F.count("*").alias("crimes"))
     )
-    counts = materialize(counts, "monthly-counts")
-    first_month, days = _covered_months(counts)
 
     @F.pandas_udf(_BREAKS)
     def find_breaks(months: pd.Series, crimes: pd.Series) -> pd.Series:
@@ -164,11 +158,9 @@ def series_breaks(incidents: DataFrame) -> DataFrame:
         .when(F.grouping("police_district") == 1, "type")
         .otherwise("district_and_type")
     )
-    months = (
-        counts.withColumn("month", F.col("month") - first_month)
-        .where(F.col("month").between(0, len(days) - 1) & F.lit(len(days) >= 2 * _MARGIN_MONTHS))
-        .groupingSets([[*keys, "month"], *([key, "month"] for key in keys)], *keys, "month")
-        .agg(scope.alias("series"), F.sum("crimes").alias("crimes"))
+    grains = [[*keys, "month"], *([key, "month"] for key in keys)]
+    months = counts.groupingSets(grains, *keys, "month").agg(
+        scope.alias("series"), F.sum("crimes").alias("crimes")
     )
     # A series is small, one entry per month, but slow to fit. With a fixed number of partitions,
     # adaptive execution cannot put them all into one task.

@@ -22,14 +22,16 @@ def open_records(replies: DataFrame) -> DataFrame:
     Keys that differ only in letter case share a column, in which a record's last one counts.
     Times and coordinates are parsed; any other value is kept as text, nested ones as JSON.
     """
-    records = keys_and_values(decode(replies, OPEN_RECORD))
-    keys = records.select(F.explode("keys").alias("key")).select(F.upper("key")).distinct()
+    pages = decode(replies, OPEN_RECORD)
+    sent = pages.select(F.explode("records").alias("record"))
+    keys = sent.select(F.explode(F.map_keys("record")).alias("key")).distinct()
+    keys = keys.select(F.upper("key")).distinct()
     found = (name for (name,) in collect_at_most(keys, MAX_FIELDS, "fields in the feed"))
     names = sorted(name for name in found if not is_noise(name))
 
     # One loop over the names: a lookup spelled out for each would be too much code to compile.
     in_order = F.transform(F.lit(names).cast("array<string>"), last_value)
-    rows = records.withColumn("keys", F.transform("keys", lambda key: F.upper(key)))
+    rows = keys_and_values(pages).withColumn("keys", F.transform("keys", lambda key: F.upper(key)))
     rows = rows.select(F.explode(F.array(in_order)).alias("row"))
     columns = (F.get("row", position).alias(name) for position, name in enumerate(names))
     return parse_text(rows.select(*columns), TIME_FIELDS, COORDINATE_FIELDS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell, is_located
 from blotter.operators.ranking import greatest_row
+from blotter.plans.models.coverage import reporting_period
 from blotter.plans.models.staging import read_incidents
 from blotter.plans.spatial.grid import CELL, CELLS_PER_DEGREE, spread
 from blotter.storage.scratch import materialize_with
@@ -33,16 +34,16 @@ def emerging_clusters(
 ) -> DataFrame:
     """The zones with a recent excess of incidents, none overlapping a stronger one.
 
-    All periods end on the day of the latest incident. A zone is listed, with its most striking
+    All periods end on the last day of regular reporting. A zone is listed, with its most striking
     period, when that test alone passes `watch_level`. It `is_significant` when its `p_value`,
     which allows for all the tests made, passes `alarm_level`.
     """
     dated = incidents.where(is_located() & F.col("crime_date").isNotNull())
-    last_day = F.lit(dated.agg(F.max("crime_date")).collect()[0][0]).cast("date")
+    last_day = F.lit(reporting_period(dated)[1]).cast("date")
     age = F.datediff(last_day, "crime_date")
     recent = {weeks: f"last_{weeks}_weeks" for weeks in recent_weeks}
     # Copies of one record are not a cluster.
-    studied = dated.where(age < 7 * study_weeks)
+    studied = dated.where(age.between(0, 7 * study_weeks - 1))
     events = studied.select("crime_id", "crime_date", *grid_cell(CELLS_PER_DEGREE)).distinct()
     cells = events.groupBy(*CELL).agg(
         F.count("*").alias("in_study"),

@@ -1,16 +1,16 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from blotter.operators.skew import HOT_KEY_ROWS
 from blotter.session import get_session
 from blotter.storage.scratch import materialize
 from blotter.storage.table import Table
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.support import AS_IF_LARGE, configured, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -36,25 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """A function that changes session settings for the rest of the test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small inputs take the paths of large ones: hot keys are spread, nothing is broadcast."""
-    configure({HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["as_it_is", "as_if_large"])

@@ -1,11 +1,10 @@
 """Building small inputs and comparing results."""
 
-import io
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.operators.bounded import local_frame
+from blotter.operators.skew import HOT_KEY_ROWS
 from blotter.plans.models.staging import incidents_of
 from blotter.schemas import RAW
 from blotter.sources.dataset import TABLES, table_path
@@ -24,6 +24,24 @@ from blotter.sql import statement
 
 at = datetime.fromisoformat
 
+# Makes small inputs take the paths of large ones: hot keys are spread, and nothing is broadcast.
+AS_IF_LARGE = {HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
@@ -78,9 +96,9 @@ def having(rows: Iterable[dict], *names: str) -> list[dict]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints, without the shared output stream."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _comparable(value):

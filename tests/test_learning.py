@@ -181,15 +181,15 @@ def test_planted_breaks_are_found_and_season_trend_and_surges_are_not(spark):
     }
     chance = np.random.default_rng(0)
     counts = [
-        (kind, date(2010 + n // 12, n % 12 + 1, 28), int(count))
+        (kind, date(2010 + n // 12, n % 12 + 1, 1), int(count))
         for kind, rate in rates.items()
         for n, count in enumerate(chance.poisson(rate * _days_in(month) / 30))
     ]
     stray = ("steady", date(1969, 12, 31), 1)
-    incidents = rows_of(spark, "crime_type string, day date, n int", *counts, stray).selectExpr(
-        "crime_type",
-        "last_day(day) AS crime_date",
-        "explode(array_repeat('007', n)) AS police_district",
+    incidents = (
+        rows_of(spark, "crime_type string, start date, n int", *counts, stray)
+        .selectExpr("*", "posexplode(array_repeat('007', n)) AS (number, police_district)")
+        .selectExpr("*", "start + number % day(last_day(start)) AS crime_date")
     )
     found = breaks.series_breaks(incidents).where("series = 'type'").orderBy("crime_type")
     bend, step = found.collect()

@@ -131,7 +131,9 @@ def test_a_planted_outbreak_is_found_once_with_its_place_and_period(spark):
     place = {"latitude": 38.041, "longitude": -100.959}
     outbreak = [{"id": f"x{n}", "date": LAST_DAY - timedelta(n % 14), **place} for n in range(42)]
     rows = _town(random.Random(0)) + outbreak
-    (found,) = records(emerging_clusters(incidents_from(spark, rows)).where("is_significant"))
+    misdated = {"id": "stray", "date": at("2052-06-30"), **place}
+    clusters = emerging_clusters(incidents_from(spark, [*rows, misdated]))
+    (found,) = records(clusters.where("is_significant"))
     assert {axis: found[axis] for axis in place} == pytest.approx(place)
     assert (found["period_start"], found["cells_across"]) == (date(2025, 6, 17), 1)
 
