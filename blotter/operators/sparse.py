@@ -1,0 +1,56 @@
+"""Joining a large, wide table to a lookup that concerns only a small part of its rows.
+
+Once such a lookup is too large to broadcast, a plain join shuffles the whole table. Here a Bloom
+filter of the lookup's keys is broadcast instead, and only the rows that pass it are shuffled. The
+others also keep their order, so files that held one period before a rewrite still do after it.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blotter.operators.sizes import will_be_broadcast
+from blotter.operators.skew import HotKeys, salted_join
+
+# The filter is a table of 64-bit words. With this many it takes about 130 MB on an executor.
+_MAX_WORDS = 1 << 22
+
+# At 4 keys to a word, about 1% of other keys pass the filter. At 24, a third of them do.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """`salted_join` for a stored `lookup` in which most rows have no partner.
+
+    The key columns have the same types on both sides.
+    """
+    if will_be_broadcast(lookup) or (n_keys := lookup.count()) > _MAX_WORDS * _MOST_KEYS_PER_WORD:
+        return salted_join(rows, lookup, hot, how)
+
+    n_words = min(math.ceil((n_keys + 1) / _KEYS_PER_WORD), _MAX_WORDS)
+    word, bits = _place_in_filter(hot.keys, n_words)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+
+    joined = salted_join(probed.where(passes).drop(*words.columns), lookup, hot, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    without_partner = probed.where(~passes).drop(*words.columns)
+    return joined.unionByName(without_partner, allowMissingColumns=True)
+
+
+def _place_in_filter(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
+    """The word that a key falls into, and the three bits that it sets there."""
+    digest = F.xxhash64(*keys)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(digest, start))
+        for start in (46, 52, 58)
+    )
+    return F.pmod(digest, F.lit(n_words)), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _six_bits(digest: Column, start: int) -> Column:
+    return F.shiftright(digest, start).bitwiseAND(63).cast("int")

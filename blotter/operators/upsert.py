@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.ranking import greatest_row
 from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.sparse import sparse_join
 from blotter.storage.scratch import materialize
 
 NEWER, IS_INSERT = "_newer", "_is_insert"
@@ -95,21 +96,21 @@ def apply_matches(
 ) -> Merged:
     """Carry out a merge, given for each key on both sides the `NEWER` version, if there is one.
 
-    The matches are narrow, so they can be broadcast long after the batch has outgrown that, and
-    the rows that stay are then not shuffled. `stored` may leave out rows that are not overwritten.
+    The narrow matches alone decide which rows stay, so that those need not be shuffled to meet the
+    batch. `stored` may leave out rows that are not overwritten.
     """
     key, version, newer = rule.key, F.col(rule.version), F.col(NEWER)
     schema = stored.schema.toNullable()
-    compared = salted_join(stored, matches.where(newer.isNotNull()), hot, "left")
+    compared = sparse_join(stored, matches.where(newer.isNotNull()), hot, "left")
     is_outdated = (version < newer).eqNullSafe(True)
     kept, removed = compared.where(~is_outdated).to(schema), compared.where(is_outdated).to(schema)
 
     hot_in_batch = HotKeys(batch, [key])
-    contenders = salted_join(batch, matches, hot_in_batch).where(version == newer).drop(NEWER)
+    contenders = sparse_join(batch, matches, hot_in_batch).where(version == newer).drop(NEWER)
     winners = greatest_row(contenders, [key], rule.precedence(batch))
     uncarried = [name for name in schema.names if name not in batch.columns]
     updated = salted_join(removed.select(key, *uncarried), winners, hot)
-    inserted = salted_join(batch, matches, hot_in_batch, "left_anti")
+    inserted = sparse_join(batch, matches, hot_in_batch, "left_anti")
     added = updated.withColumn(IS_INSERT, F.lit(False)).unionByName(
         inserted.withColumn(IS_INSERT, F.lit(True)), allowMissingColumns=True
     )

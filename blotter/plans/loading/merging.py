@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators import upsert
 from blotter.operators.normalize import lower_case_names
 from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.sparse import sparse_join
 from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.session import side_by_side
@@ -106,7 +107,7 @@ def set_apart(table: Table, keys: DataFrame) -> None:
         return
 
     def write(how: str) -> list[str]:
-        return table.write(salted_join(base.read(shared), keys, hot, how).to(base.schema))
+        return table.write(sparse_join(base.read(shared), keys, hot, how).to(base.schema))
 
     theirs, others = side_by_side(
         table.spark, partial(write, "left_semi"), partial(write, "left_anti")

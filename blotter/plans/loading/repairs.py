@@ -8,6 +8,7 @@ from blotter.operators.checks import repeated_keys
 from blotter.operators.normalize import lower_case_names, parse_text
 from blotter.operators.ranking import greatest_row
 from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.sparse import sparse_join
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.schemas import FLAG_FIELDS, TIME_FIELDS
 from blotter.session import side_by_side
@@ -43,7 +44,7 @@ def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
     """
     has_id, hot = F.col("id").isNotNull(), HotKeys(raw, ["id"])
     repeated = materialize(repeated_keys(raw, "id"), "repeated-ids")
-    judged = salted_join(raw, repeated, hot, "left")
+    judged = sparse_join(raw, repeated, hot, "left")
     is_sound = has_id & F.col("count").isNull()
     sound = judged.where(is_sound).select(*raw.columns, F.lit(0).cast("long").alias("rows_removed"))
 

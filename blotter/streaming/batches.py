@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.operators.skew import HotKeys
+from blotter.operators.sparse import sparse_join
 from blotter.storage.scratch import materialize, scratch_scope
 from blotter.storage.table import Table
 
@@ -113,9 +115,9 @@ class Batch:
             return
         base, parts = table.snapshot(), table.write(rows)
         if base:
-            written = base.read(parts)
-            touched = base.files_of(base.read_tagged().join(written, list(keys), "left_semi"))
+            new_keys, hot = base.read(parts).select(*keys), HotKeys(base.read(), keys)
+            touched = base.files_of(sparse_join(base.read_tagged(), new_keys, hot, "left_semi"))
             if touched:
-                parts += table.write(base.read(touched).join(written, list(keys), "left_anti"))
+                parts += table.write(sparse_join(base.read(touched), new_keys, hot, "left_anti"))
             parts += base.parts_without(touched)
         table.commit(base, rows.schema, parts, {"batch": self.number})
