@@ -4,6 +4,8 @@ Incident times are clock readings. `date_trunc`, `date_format` and `unix_micros`
 session's time zone and move readings that fall in a clock-change hour, so nothing here uses them.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def cursor_text(time: Column) -> Column:
     return F.concat(F.replace(whole_seconds, F.lit(" "), F.lit("T")), F.lit(".000"))
 
 
+def day_literal(day: date | None) -> Column:
+    """A day taken from the data. `lit` fails before the year 1000, and leaves None untyped."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def weekday(day: Column) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(day) - 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.ratios import percent
-from blotter.functions.times import epoch_micros
+from blotter.functions.times import day_literal, epoch_micros
 from blotter.operators.ranking import greatest_row
 from blotter.operators.timeline import Timeline
 from blotter.sources.dataset import delivery_days, read_changes, read_raw, read_table
@@ -79,7 +79,7 @@ def monthly_totals_on(seen: DataFrame, days: Sequence[date]) -> DataFrame:
     Versions are counted by the span of days in which they were current, and only those counts are
     spread over the days, so asking for more days does not multiply the cases.
     """
-    all_days = F.lit(list(days)).cast("array<date>")
+    all_days = F.array(*map(day_literal, days)).cast("array<date>")
     # A version is first seen at the midnight at or after it; all earlier days act as the first.
     just_before = F.col("updated_on") - F.expr("INTERVAL 1 MICROSECOND")
     next_midnight = F.date_add(just_before.cast("date"), 1)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import month_number, month_start
-from blotter.operators.skew import shuffle_partitions
 from blotter.plans.models.coverage import reporting_period
 from blotter.plans.models.staging import read_incidents
 
@@ -27,6 +26,9 @@ LEVEL, SLOPE, _SURGE = "level", "slope", "surge"
 _MARGIN_MONTHS = 12
 _MIN_INCIDENTS = 50
 
+# A series reaches back a century at most, which bounds the memory of a fit.
+_STUDY_DAYS = 36_524
+
 _MAX_TERMS = 20
 _PENALTY_PER_LOG_MONTHS = 3
 
@@ -127,7 +129,7 @@ def _covered_months(incidents: DataFrame) -> tuple[int, np.ndarray]:
     first, last = (np.datetime64(day, "D") for day in reporting_period(incidents))
     if np.isnat(first):
         return 0, np.zeros(0)
-    months = np.arange(first, last + 1).astype("datetime64[M]").astype(int)
+    months = np.arange(max(first, last - _STUDY_DAYS), last + 1).astype("datetime64[M]").astype(int)
     return int(months[0]), np.bincount(months - months[0]).astype(float)
 
 
@@ -164,7 +166,8 @@ def series_breaks(incidents: DataFrame) -> DataFrame:
     )
     # A series is small, one entry per month, but slow to fit. With a fixed number of partitions,
     # adaptive execution cannot put them all into one task.
-    spread = months.repartition(shuffle_partitions(incidents.sparkSession), "series", *keys)
+    n_cores = incidents.sparkSession.sparkContext.defaultParallelism
+    spread = months.repartition(n_cores, "series", *keys)
     series = spread.groupBy("series", *keys).agg(
         F.collect_list(F.struct("month", "crimes")).alias("months"), F.sum("crimes").alias("total")
     )

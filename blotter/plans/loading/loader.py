@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.times import day_literal
 from blotter.operators.bounded import local_frame
 from blotter.operators.normalize import lower_case_names, upper_case_names
 from blotter.operators.upsert import MergeRule
@@ -148,10 +149,10 @@ def load_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = type_records(read_table(spark, data_dir, "feed_changes"))
     runs, states = [], []
     for day in delivery_days(changes):
-        delivery = changes.where(F.col("batch_date") == day).drop("batch_date")
+        delivery = changes.where(F.col("batch_date") == day_literal(day)).drop("batch_date")
         report = load(table, partial(changes_since, delivery), BY_CHANGE_ID)
         runs.append((day, *astuple(report)))
-        states.append(stored_records(table).select(F.lit(day).alias("batch_date"), "arrest"))
+        states.append(stored_records(table).select(day_literal(day), "arrest"))
 
     # Earlier states of the table stay readable, so one job measures them all.
     sizes = (

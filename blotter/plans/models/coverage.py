@@ -1,6 +1,6 @@
 """The period that the incidents really cover, leaving out strays with a mistyped year."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,11 +11,14 @@ from blotter.operators.bounded import collect_at_most
 # All months of the years 1 to 9999.
 _MAX_MONTHS = 12 * 9999
 
+_LONGEST_GAP = timedelta(days=366)
+
 
 def reporting_period(incidents: DataFrame) -> tuple[date, date] | tuple[None, None]:
     """The first and the last day of regular reporting, or None twice without dated incidents.
 
-    Months at either end with under a tenth of the usual count hold only misdated records.
+    That is the busiest stretch in which each month with at least a tenth of the usual count
+    follows the one before within a year.
     """
     day = F.col("crime_date")
     by_month = incidents.where(day.isNotNull()).groupBy(F.trunc(day, "month"))
@@ -29,5 +32,13 @@ def reporting_period(incidents: DataFrame) -> tuple[date, date] | tuple[None, No
     # The median over incidents and not over months, of which the strays can have the most.
     sizes = np.sort([month.crimes for month in months])
     usual = sizes[np.searchsorted(sizes.cumsum(), sizes.sum() / 2)]
-    regular = [month for month in months if month.crimes * 10 >= usual]
-    return min(month.first for month in regular), max(month.last for month in regular)
+    regular = sorted((m.first, m.last, m.crimes) for m in months if m.crimes * 10 >= usual)
+
+    stretches = [regular[0]]
+    for first, last, crimes in regular[1:]:
+        start, end, so_far = stretches[-1]
+        if first - end <= _LONGEST_GAP:
+            stretches[-1] = (start, last, so_far + crimes)
+        else:
+            stretches.append((first, last, crimes))
+    return max(stretches, key=lambda stretch: stretch[2])[:2]

@@ -1,5 +1,5 @@
 WITH marked AS (
-    SELECT *, lag(crime_year) OVER w IS DISTINCT FROM crime_year - 1 AS is_first
+    SELECT *, lag(crime_year) OVER w IS DISTINCT FROM crime_year::BIGINT - 1 AS is_first
     FROM {mart_hotspots} WHERE crime_year IS NOT NULL
     WINDOW w AS (PARTITION BY community_area, crime_type ORDER BY crime_year)
 )

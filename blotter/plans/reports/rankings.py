@@ -39,7 +39,8 @@ def rank_movements(incidents: DataFrame) -> DataFrame:
     """Each district's yearly rank against its rank in exactly the year before."""
     dated = incidents.where(F.col("crime_year").isNotNull())
     in_year = Window.partitionBy("crime_year").orderBy(F.desc("total_crimes"))
-    year_before = Window.partitionBy("police_district").orderBy("crime_year").rangeBetween(-1, -1)
+    year = F.col("crime_year").cast("long")
+    year_before = Window.partitionBy("police_district").orderBy(year).rangeBetween(-1, -1)
     ranked = (
         count_by(dated, "police_district", "crime_year")
         .select("police_district", "crime_year", "total_crimes")
@@ -54,9 +55,9 @@ def rank_movements(incidents: DataFrame) -> DataFrame:
 
 def streaks(yearly_hotspots: DataFrame) -> DataFrame:
     """The runs of consecutive years in which an area and offense type is in the hotspot mart."""
-    pair = ("community_area", "crime_type")
+    pair, year = ("community_area", "crime_type"), F.col("crime_year").cast("long")
     # Along a run, year and row number rise together, so their difference names the run.
-    run = F.col("crime_year") - F.row_number().over(Window.partitionBy(*pair).orderBy("crime_year"))
+    run = year - F.row_number().over(Window.partitionBy(*pair).orderBy(year))
     return (
         yearly_hotspots.where(F.col("crime_year").isNotNull())
         .withColumn("run", run)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.ratios import percent
-from blotter.functions.times import month_number, month_start
+from blotter.functions.times import day_literal, month_number, month_start
 from blotter.operators.ranking import period_change
 from blotter.plans.models.counting import count_by
 from blotter.plans.models.staging import read_incidents
@@ -53,7 +53,7 @@ def trailing_arrest_rates(incidents: DataFrame) -> DataFrame:
 def against_last_year(incidents: DataFrame) -> DataFrame:
     """The year of the latest incident so far, against the same stretch of the year before."""
     day = F.col("crime_date")
-    as_of = F.lit(incidents.agg(F.max(day)).collect()[0][0]).cast("date")
+    as_of = day_literal(incidents.agg(F.max(day)).collect()[0][0])
     is_current = F.year(day) == F.year(as_of)
     is_prior = (F.year(day) == F.year(as_of) - 1) & (day <= F.add_months(as_of, -12))
     current, prior = F.count_if(is_current), F.count_if(is_prior)

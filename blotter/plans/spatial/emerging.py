@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell, is_located
+from blotter.functions.times import day_literal
 from blotter.operators.ranking import greatest_row
 from blotter.plans.models.coverage import reporting_period
 from blotter.plans.models.staging import read_incidents
@@ -39,7 +40,7 @@ def emerging_clusters(
     which allows for all the tests made, passes `alarm_level`.
     """
     dated = incidents.where(is_located() & F.col("crime_date").isNotNull())
-    last_day = F.lit(reporting_period(dated)[1]).cast("date")
+    last_day = day_literal(reporting_period(dated)[1])
     age = F.datediff(last_day, "crime_date")
     recent = {weeks: f"last_{weeks}_weeks" for weeks in recent_weeks}
     # Copies of one record are not a cluster.

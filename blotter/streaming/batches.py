@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.operators.skew import HotKeys
 from blotter.operators.sparse import sparse_join
+from blotter.session import is_local
 from blotter.storage.scratch import materialize, scratch_scope
 from blotter.storage.table import Table
 
@@ -70,11 +71,15 @@ class StreamHome:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Nothing coalesces state stores, and on one machine 200 of them outweigh the work.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        unset = [key for key in settings if self.spark.conf.get(key, None) is None]
         # A query copies the session's settings when it starts, so they can be put back at once.
         try:
             for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
+                self.spark.conf.set(key, settings[key])
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for key in unset:

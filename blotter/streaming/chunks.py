@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.times import day_literal
 from blotter.operators.bounded import collect_at_most
 from blotter.plans.loading.merging import BY_CHANGE_ID, merge, set_apart
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
@@ -48,7 +49,7 @@ def merge_chunks(
             if n_merged == max_chunks:
                 is_paused = True
                 raise LoadPaused(f"stopping as asked, before the chunk of {day}")
-            chunk = batch.rows.where(F.col("batch_date") == day).drop("batch_date")
+            chunk = batch.rows.where(F.col("batch_date") == day_literal(day)).drop("batch_date")
             merge(table, chunk, BY_CHANGE_ID, progress={name: True})
             n_merged += 1
 

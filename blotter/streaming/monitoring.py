@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.times import day_literal
 from blotter.operators.checks import ERROR, PASS
 from blotter.sources.dataset import delivery_days, stream_changes
 from blotter.storage.scratch import fresh_folder
@@ -30,7 +31,8 @@ def keep_feed_report(changes: DataFrame, home: StreamHome) -> StreamingQuery:
             F.max("updated_on").alias("latest_update"),
         )
         batch.append(tallies, arrived)
-        touched = tallies.read().where(F.col("batch_date").isin(delivery_days(batch.rows)))
+        days = map(day_literal, delivery_days(batch.rows))
+        touched = tallies.read().where(F.col("batch_date").isin(list(days)))
         batch.replace_keys(report, _by_day(touched), ["batch_date"])
 
     return home.for_each_batch(changes.select("batch_date", *_NULL_CHECKS.values()), store)

@@ -105,6 +105,11 @@ def test_weeks_run_from_sunday_and_months_count_through_1970(apply):
     assert apply(times.month_start, [648, -1], "n int") == [date(2024, 1, 1), date(1969, 12, 1)]
 
 
+@pytest.mark.parametrize("day", [date(1, 1, 1), date(1582, 10, 10), None])
+def test_any_day_can_be_a_literal(apply, day):
+    assert apply(lambda _: times.day_literal(day), [0], "n int") == [day]
+
+
 def test_only_real_coordinates_are_located(apply):
     places = {(0.0, 1.0): True, (90.0, -180.0): True, (0.0, 0.0): False, (90.1, 0.0): False}
     places |= {(math.nan, 1.0): False, (None, 1.0): None}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans.learning import arrests, breaks, forecast, peers, wards
+from blotter.plans.models.coverage import reporting_period
 from tests.support import (
     assert_same_rows,
     at,
@@ -170,6 +171,12 @@ def test_areas_with_the_same_mix_are_never_split(spark):
     assert sorted(row[1] for row in clusters.agg(members).collect()) == ["12", "345", "6"]
 
 
+def test_even_in_a_thin_table_strays_lie_outside_the_reporting_period(spark):
+    days = ["0001-01-01", "1969-12-31", "2020-03-05", "2020-11-01", "2021-09-30", "9999-12-31"]
+    incidents = incidents_from(spark, [{"id": "", "date": at(day)} for day in days])
+    assert reporting_period(incidents) == (date(2020, 3, 5), date(2021, 9, 30))
+
+
 def test_planted_breaks_are_found_and_season_trend_and_surges_are_not(spark):
     month = np.arange(180)
     usual = 300 * (1 + 0.3 * np.sin(np.pi * month / 6)) * 0.98 ** (month / 12)
