@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import chord_metres, space_position
-from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.skew import HotKeys, salted_join, shuffle_partitions
 from blotter.storage.scratch import materialize, materialize_counted, materialize_with
 
 # Here and in the joins below, the most varied key comes first, which makes Spark's sorts cheap.
@@ -28,6 +28,12 @@ _DAYS_PER_PERIOD = 16
 # Sites in a cube this small, in metres, are at the same place for every purpose.
 _SMALLEST_EDGE = 1e-7
 
+# Distances from a visiting site, or within a group, along the axis `{0}`.
+_TO_THE_SITE = "near_{0} - {0}"
+_TO_THE_BOX = "greatest(low_{0} - {0}, {0} - high_{0}, 0D)"
+_TO_THE_FAR_CORNER = "greatest({0} - low_{0}, high_{0} - {0})"
+_ACROSS_THE_BOX = "high_{0} - low_{0}"
+
 
 def neighbours(
     sites: DataFrame, metres: float, days_earlier: range, max_uncrowded: int = 16
@@ -47,28 +53,34 @@ def neighbours(
     period = F.floor(F.col("day") / _DAYS_PER_PERIOD)
     members = points.withColumn("address", _address(edge, period))
 
-    days_apart = F.col("day") - F.col("near_day")
-    is_near = days_apart.between(days_earlier[0], days_earlier[-1]) & (_nearest() <= reach**2)
-    must_open = F.greatest(_farthest(), _diagonal()) > reach**2
+    is_in_time = (F.col("day") - F.col("near_day")).between(days_earlier[0], days_earlier[-1])
+
+    def within_reach(side: str) -> Column:
+        squares = " + ".join(f"({side}) * ({side})".format(axis) for axis in _AXES)
+        return F.expr(squares) <= reach**2
 
     found = []
     while True:
         hot_visits = HotKeys(visits, ["address", "kind"])
         members = members.withColumn("cube", _address(edge, F.col("day")))
         loners, crowded = _by_crowding(members, max_uncrowded)
-        found.append(salted_join(visits, _each_alone(loners), hot_visits).where(is_near))
+        met = salted_join(visits, _each_alone(loners), hot_visits)
+        found.append(met.where(is_in_time & within_reach(_TO_THE_SITE)))
         if crowded is None:
             break
 
         crowds = materialize(_as_crowds(crowded), "crowd-boxes")
-        met = salted_join(visits, crowds, hot_visits).where(is_near)
-        met = met.withColumn("opens", must_open & F.lit(edge >= _SMALLEST_EDGE)).drop(*_BOX)
+        met = salted_join(visits, crowds, hot_visits).where(is_in_time & within_reach(_TO_THE_BOX))
+        is_whole = within_reach(_TO_THE_FAR_CORNER) & within_reach(_ACROSS_THE_BOX)
+        met = met.withColumn("opens", ~is_whole & F.lit(edge >= _SMALLEST_EDGE)).drop(*_BOX)
         met, n_opened = materialize_with(met, "crowd-visits", F.count_if("opens"))
         found.append(met.where("NOT opens"))
         if not n_opened:
             break
 
-        visits = met.where("opens").select(*points.columns, F.col("cube").alias("address"))
+        # These visits take few bytes but each meets many groups, so they are spread over all tasks.
+        opening = met.where("opens").repartition(shuffle_partitions(sites.sparkSession), *SITE)
+        visits = opening.select(*points.columns, F.col("cube").alias("address"))
         members = crowded.withColumn("address", F.col("cube"))
         edge /= _CUTS_PER_EDGE
 
@@ -116,29 +128,6 @@ def _as_crowds(members: DataFrame) -> DataFrame:
 
 
 def _each_alone(members: DataFrame) -> DataFrame:
-    """Each site as a group of its own, whose box is a point."""
-    return members.select(
-        "kind",
-        "address",
-        *(F.col(name).alias(f"near_{name}") for name in ("day", "weight", "label")),
-        *(F.col(axis).alias(f"{side}_{axis}") for side in ("low", "high") for axis in _AXES),
-    )
-
-
-def _squared_length(sides: list[Column]) -> Column:
-    return sum(side * side for side in sides)
-
-
-def _nearest() -> Column:
-    """The squared distance from the visiting point to the nearest point of the group's box."""
-    return _squared_length([F.expr(f"greatest(low_{a} - {a}, {a} - high_{a}, 0D)") for a in _AXES])
-
-
-def _farthest() -> Column:
-    """The squared distance from the visiting point to the farthest corner of the group's box."""
-    return _squared_length([F.expr(f"greatest({a} - low_{a}, high_{a} - {a})") for a in _AXES])
-
-
-def _diagonal() -> Column:
-    """The squared distance between opposite corners of the group's box."""
-    return _squared_length([F.expr(f"high_{a} - low_{a}") for a in _AXES])
+    """Each site as a group of its own."""
+    own = (F.col(name).alias(f"near_{name}") for name in ("day", "weight", "label", *_AXES))
+    return members.select("address", "kind", *own)
