@@ -21,8 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
-# With fewer input bytes than this for each such row, a search would cost more than any skew.
-_BYTES_WORTH_SEARCHING = 200
+# An input that is too small to hold a hot key, at this many bytes a row, is not searched.
+_BYTES_PER_ROW = 40
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -40,7 +40,7 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         limit = _hot_key_rows(self.rows.sparkSession)
-        if bytes_read(self.rows) < limit * _BYTES_WORTH_SEARCHING:
+        if bytes_read(self.rows) < limit * _BYTES_PER_ROW:
             return []
         heaviest = (
             thin_sample(self.rows.select(*self.keys))

@@ -1,4 +1,4 @@
-"""Joining a large, wide table to a lookup that concerns only a small part of its rows.
+"""Joining a large table to a lookup that concerns only a small part of its rows.
 
 Once such a lookup is too large to broadcast, a plain join shuffles the whole table. Here a Bloom
 filter of the lookup's keys is broadcast instead, and only the rows that pass it are shuffled. The
@@ -21,11 +21,14 @@ _MAX_WORDS = 1 << 22
 _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
 
 
-def sparse_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """`salted_join` for a stored `lookup` in which most rows have no partner.
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | HotKeys, how: str = "inner"
+) -> DataFrame:
+    """`salted_join` for a much smaller `lookup`, in which most rows have no partner.
 
-    The key columns have the same types on both sides.
+    The lookup may be read three times. The key columns have the same types on both sides.
     """
+    hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
     if will_be_broadcast(lookup) or (n_keys := lookup.count()) > _MAX_WORDS * _MOST_KEYS_PER_WORD:
         return salted_join(rows, lookup, hot, how)
 
@@ -42,6 +45,11 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return joined.unionByName(without_partner, allowMissingColumns=True)
 
 
+def sharing_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a much smaller one. Both may be skewed."""
+    return sparse_join(rows, few.select(*keys).distinct(), keys, "left_semi")
+
+
 def _place_in_filter(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
     """The word that a key falls into, and the three bits that it sets there."""
     digest = F.xxhash64(*keys)

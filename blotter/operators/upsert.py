@@ -83,7 +83,7 @@ def compare_versions(
     """The stored rows whose key is in the batch, with its latest version there if `NEWER`."""
     latest = batch.groupBy(rule.key).agg(F.max(rule.version).alias(NEWER))
     if_newer = F.when(F.col(NEWER) > F.col(rule.version), F.col(NEWER))
-    return salted_join(stored, latest, hot).withColumn(NEWER, if_newer)
+    return sparse_join(stored, latest, hot).withColumn(NEWER, if_newer)
 
 
 def newer_version() -> Column:
@@ -126,7 +126,7 @@ def outcomes(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     records = batch.select(key, *precedence)
     best = records.groupBy(key).agg(F.max(F.struct(*precedence)).alias("_best"))
     cases = (
-        salted_join(stored.select(key, rule.version), best, [key])
+        sparse_join(stored.select(key, rule.version), best, [key])
         .groupBy(key, "_best")
         .agg(
             F.count("*").alias("_stored"),
@@ -167,7 +167,7 @@ def conflicts(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame
         .select(key, version.alias("_runner_up"))
     )
     contested = (
-        salted_join(stored.select(key, rule.version), runner_up, [key])
+        sparse_join(stored.select(key, rule.version), runner_up, [key])
         .where(version < F.col("_runner_up"))
         .groupBy(key)
         .agg(F.count("*").alias("conflicted_rows"), F.min(version).alias("_earliest"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import upsert
 from blotter.operators.normalize import lower_case_names
-from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.skew import HotKeys
 from blotter.operators.sparse import sparse_join
 from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
@@ -102,7 +102,7 @@ def set_apart(table: Table, keys: DataFrame) -> None:
     """
     base, keys = table.current(), materialize(keys.distinct(), "keys")
     hot = HotKeys(base.read(), keys.columns)
-    shared = base.files_of(salted_join(base.read_tagged(), keys, hot, "left_semi"))
+    shared = base.files_of(sparse_join(base.read_tagged(), keys, hot, "left_semi"))
     if not shared:
         return
 

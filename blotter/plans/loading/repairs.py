@@ -7,8 +7,7 @@ from blotter.functions.times import from_epoch_nanos
 from blotter.operators.checks import repeated_keys
 from blotter.operators.normalize import lower_case_names, parse_text
 from blotter.operators.ranking import greatest_row
-from blotter.operators.skew import HotKeys, salted_join
-from blotter.operators.sparse import sparse_join
+from blotter.operators.sparse import sharing_keys, sparse_join
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.schemas import FLAG_FIELDS, TIME_FIELDS
 from blotter.session import side_by_side
@@ -31,8 +30,9 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     """
     before = table.current()
     cases = from_archive(archive).where(F.col("case_number").isNotNull())
-    stored_cases = lower_case_names(before.read()).select("case_number").distinct()
-    after = table.append(salted_join(cases, stored_cases, ["case_number"], "left_anti"))
+    shared = sharing_keys(lower_case_names(before.read()), cases, ["case_number"])
+    known = materialize(shared.select("case_number").distinct(), "known-cases")
+    after = table.append(sparse_join(cases, known, ["case_number"], "left_anti"))
     return lower_case_names(after.read(set(after.parts) - set(before.parts)))
 
 
@@ -42,9 +42,9 @@ def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
     Repeated ids are found from the id alone, so only their rows are sorted and compared in full.
     Equal rows are set aside once, with their number in `copies`.
     """
-    has_id, hot = F.col("id").isNotNull(), HotKeys(raw, ["id"])
+    has_id = F.col("id").isNotNull()
     repeated = materialize(repeated_keys(raw, "id"), "repeated-ids")
-    judged = sparse_join(raw, repeated, hot, "left")
+    judged = sparse_join(raw, repeated, ["id"], "left")
     is_sound = has_id & F.col("count").isNull()
     sound = judged.where(is_sound).select(*raw.columns, F.lit(0).cast("long").alias("rows_removed"))
 

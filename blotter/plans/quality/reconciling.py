@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
+from blotter.operators.sparse import sharing_keys
 from blotter.plans.loading.cursor import is_changed_since, read_cursor
 from blotter.sources import pulls
 from blotter.sources.dataset import read_changes, read_raw, read_table
@@ -15,7 +16,8 @@ def missed_records(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that the cursor filters out although the table lacks them, with the reason."""
     is_taken = F.coalesce(is_changed_since(read_cursor(raw)), F.lit(False))
     behind = changes.where(F.col("case_number").isNotNull() & ~is_taken)
-    cases = raw.groupBy("case_number").agg(
+    concerned = sharing_keys(raw, behind, ["case_number"])
+    cases = concerned.groupBy("case_number").agg(
         F.min("updated_on").alias("stored_updated_on"), F.lit(True).alias("is_stored")
     )
     reason = F.when(F.col("is_stored").isNull(), "never_loaded").when(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.checks import repeated_keys
-from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.skew import salted_join
 from blotter.operators.sparse import sparse_join
 from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, read_table
@@ -20,8 +20,7 @@ def repeated_values(raw: DataFrame, key: str) -> DataFrame:
     The repeated values are found from the key alone, so only their rows are compared in full.
     """
     repeated = materialize(repeated_keys(raw, key), "repeated-keys")
-    affected = sparse_join(raw, repeated, HotKeys(raw, [key]), "left_semi")
-    variants = affected.groupBy(*raw.columns).count()
+    variants = sparse_join(raw, repeated, [key], "left_semi").groupBy(*raw.columns).count()
     return variants.groupBy(F.lit(key).alias("key_column"), F.col(key).alias("key_value")).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_variants"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import MICROS_PER_HOUR, epoch_micros, floor_div
-from blotter.operators.skew import salted_join
+from blotter.operators.sparse import sharing_keys, sparse_join
 from blotter.sources.dataset import stream_changes
 from blotter.storage.scratch import fresh_folder, materialize
 from blotter.streaming.batches import Batch, StreamHome
@@ -57,14 +57,14 @@ def keep_block_episodes(
         new = slotted.groupBy("block", "slot").agg(
             F.min("date").alias("first_at"), F.max("date").alias("last_at")
         )
-        old = episodes.read_or_empty(_EPISODE).join(new, "block", "left_semi")
+        old = sharing_keys(episodes.read_or_empty(_EPISODE), batch.rows, ["block"])
         spans = old.unionByName(new, allowMissingColumns=True)
         joined = materialize(_join_spans(spans, gap), "episodes")
         touched = joined.where(F.col("n_cases").isNull()).withColumn(
             "slot", F.explode(F.sequence(slot("first_at"), slot("last_at")))
         )
         recounted = (
-            salted_join(reports.read(), touched, ["block", "slot"])
+            sparse_join(reports.read(), touched, ["block", "slot"])
             .groupBy("block", "first_at", "last_at")
             .agg(F.count_distinct("case_number").alias("n_cases"))
         )

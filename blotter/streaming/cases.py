@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.ranking import greatest_row
 from blotter.operators.skew import salted_join
+from blotter.operators.sparse import sharing_keys
 from blotter.plans.models.maintenance import restate_type_mart
 from blotter.plans.models.staging import YEAR
 from blotter.sources.dataset import read_raw, stream_changes
@@ -40,8 +41,7 @@ def keep_type_mart(changes: DataFrame, home: StreamHome) -> StreamingQuery:
         )
 
     def store(batch: Batch) -> None:
-        revised = batch.rows.select("case_number").distinct()
-        before = cases.read_or_empty(batch.rows.schema).join(revised, "case_number", "left_semi")
+        before = sharing_keys(cases.read_or_empty(batch.rows.schema), batch.rows, ["case_number"])
         after = greatest_row(before.unionByName(batch.rows), ["case_number"], _RECENCY)
         totals = restate_type_mart(mart.read_or_empty(_TOTALS), counted(before), counted(after))
         batch.replace(mart, totals)
@@ -79,8 +79,9 @@ def watch_for_arrests(changes: DataFrame, raw: DataFrame, home: StreamHome) -> S
 
     def store(batch: Batch) -> None:
         reported_at = F.col("updated_on")
+        concerned = sharing_keys(watched.read(), batch.rows, ["case_number"])
         reports = (
-            salted_join(batch.rows, watched.read(), ["case_number"])
+            salted_join(batch.rows, concerned, ["case_number"])
             .where(reported_at > F.col("stored_updated_on"))
             .select(
                 "case_number",
@@ -89,8 +90,7 @@ def watch_for_arrests(changes: DataFrame, raw: DataFrame, home: StreamHome) -> S
                 F.datediff(reported_at.cast("date"), "first_day").alias("days_to_report"),
             )
         )
-        reported = batch.rows.select("case_number").distinct()
-        known = alerts.read_or_empty(reports.schema).join(reported, "case_number", "left_semi")
+        known = sharing_keys(alerts.read_or_empty(reports.schema), batch.rows, ["case_number"])
         earliest = (
             known.unionByName(reports)
             .groupBy("case_number", "stored_updated_on")

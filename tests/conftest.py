@@ -15,9 +15,12 @@ from tests.support import AS_IF_LARGE, configured, write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with clock changes, so that any reliance on the zone shows."""
+    """A session that tries a failed task again, as on a cluster.
+
+    Its time zone has clock changes, so that any reliance on the zone shows.
+    """
     session = get_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Denver",

@@ -1,14 +1,15 @@
-"""Declared checks, the suite, and the quarantine."""
+"""Declared checks, the suite, the quarantine and stray spellings."""
 
+import unicodedata
 from collections import Counter
 
 import pytest
 
 from blotter.operators import checks
-from blotter.plans.quality import quarantine, suite
+from blotter.plans.quality import quarantine, spellings, suite
 from blotter.sources.dataset import read_table, type_records
 from blotter.storage.table import Table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_records
 
 MONTH_CHECKS = [
     *checks.not_null("months", "month"),
@@ -67,3 +68,19 @@ def test_each_record_is_stored_typed_or_in_quarantine_as_sent(spark, awkward_dat
     assert not faulty.isEmpty()
     assert_same_rows(faulty, sent.join(faulty, "change_id", "left_semi"))
     assert_same_rows(accepted.read(), type_records(sent.join(faulty, "change_id", "left_anti")))
+
+
+def test_stray_spellings_are_listed_with_the_usual_one(spark, any_data):
+    def loosely(text: str) -> str:
+        text = unicodedata.normalize("NFC", text.strip(" ")).lower()
+        return str(int(text)) if text.isdecimal() else text
+
+    raw, expected = table_records(any_data, "incident_raw"), []
+    for column in spellings.GROUPED_COLUMNS:
+        counts, usual = Counter(row[column] for row in raw if row[column] is not None), {}
+        for value in sorted(counts, key=lambda value: (-counts[value], value)):
+            first = usual.setdefault(loosely(value), value)
+            if first != value:
+                expected.append((column, value, counts[value], first, counts[first]))
+    assert bool(expected) == bool(raw)
+    assert_same_rows(spellings.spelling_variants(spark, any_data), expected)

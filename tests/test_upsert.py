@@ -1,6 +1,7 @@
 """The rules of the newer-wins merge, on frames and on stored tables."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -108,6 +109,18 @@ def test_a_merge_that_fails_while_writing_changes_nothing(table, keyed, stored):
     assert_same_rows(table.read(), STORED)
 
 
+def test_tasks_that_run_twice_change_neither_rows_nor_counts(table, keyed, stored, any_size):
+    def die_after_the_last_row_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    table.replace(keyed(*STORED))
+    batch = stored(keyed(*BATCH).coalesce(2)).mapInArrow(die_after_the_last_row_once, COLUMNS)
+    assert merge(table, batch, RULE) == MergeCounts(len(BATCH), rows_inserted=4, rows_updated=6)
+    assert_same_rows(table.read(), EXPECTED)
+
+
 def test_only_files_with_an_overwritten_row_are_rewritten(table, keyed):
     (untouched,) = table.replace(keyed(("stale", 5, "x"), ("absent", 1, "x")).coalesce(1)).parts
     _, touched = table.append(keyed(("a", 1, "x"), ("b", 1, "x")).coalesce(1)).parts
