@@ -9,7 +9,7 @@ def bytes_read(rows: DataFrame) -> int:
     return sum(_estimate(inputs.apply(index)) for index in range(inputs.size()))
 
 
-def will_be_broadcast(lookup: DataFrame) -> bool:
+def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a frame is within `spark.sql.autoBroadcastJoinThreshold`."""
     plan = lookup._jdf.queryExecution().optimizedPlan()
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()

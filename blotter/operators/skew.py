@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.sizes import bytes_read, will_be_broadcast
+from blotter.operators.sizes import bytes_read, fits_broadcast
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
@@ -94,7 +94,10 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
-    if will_be_broadcast(lookup) or not hot:
+    if fits_broadcast(lookup):
+        # Without the hint Spark may broadcast `rows` instead, whose few columns it takes for small.
+        return rows.join(F.broadcast(lookup), hot.keys, how)
+    if not hot:
         return rows.join(lookup, hot.keys, how)
 
     # Equal keys of different types would hash differently.
@@ -104,4 +107,6 @@ def salted_join(
     salt = F.when(hot.matches(), F.spark_partition_id() % n_salts).otherwise(0)
     last_salt = F.when(hot.matches(), n_salts - 1).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [*hot.keys, "_salt"], how).drop("_salt")
+    # Alike rows compress so well that adaptive execution would put them back into one task.
+    spread = rows.withColumn("_salt", salt).repartition(n_salts, *hot.keys, "_salt")
+    return spread.join(copies, [*hot.keys, "_salt"], how).drop("_salt")

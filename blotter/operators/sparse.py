@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.sizes import will_be_broadcast
+from blotter.operators.sizes import fits_broadcast
 from blotter.operators.skew import HotKeys, salted_join
 
 # The filter is a table of 64-bit words. With this many it takes about 130 MB on an executor.
@@ -29,7 +29,7 @@ def sparse_join(
     The lookup may be read three times. The key columns have the same types on both sides.
     """
     hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
-    if will_be_broadcast(lookup) or (n_keys := lookup.count()) > _MAX_WORDS * _MOST_KEYS_PER_WORD:
+    if fits_broadcast(lookup) or (n_keys := lookup.count()) > _MAX_WORDS * _MOST_KEYS_PER_WORD:
         return salted_join(rows, lookup, hot, how)
 
     n_words = min(math.ceil((n_keys + 1) / _KEYS_PER_WORD), _MAX_WORDS)

@@ -58,7 +58,7 @@ def _on_huge_blocks(span: int, hits: DataFrame) -> DataFrame:
         ["block"], moment, sum_before={"n_prior": "step"}, last_before={"previous": "hit"}
     )
     history = timeline.scan_in_slices(moments).where(F.col("hit").isNotNull()).drop("step", "hit")
-    return salted_join(hits, history, ["block", "moment"])
+    return salted_join(hits, history, ["block", "moment"], "left")
 
 
 def repeat_block_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,8 +118,11 @@ class Table:
         The copy costs nothing and never changes the original, which must stay as it is.
         """
         path = files.absolute(self.spark, parquet_path)
-        part = f"{path}/" if files.is_folder(self.spark, path) else path
-        return self.commit(None, schema, [part])
+        if not files.is_folder(self.spark, path):
+            return self.commit(None, schema, [path])
+        if any("=" in name for name in files.names_in(self.spark, path)):
+            raise ValueError(f"{path} is partitioned, so its files lack a column; use `replace`")
+        return self.commit(None, schema, [f"{path}/"])
 
     def replace(
         self, rows: DataFrame, progress: Progress | None = None, split_by: str | None = None

@@ -44,6 +44,7 @@ def merge_chunks(
         pending = {name: day for name, day in chunks.items() if name not in done}
         log.info("%d of %d chunks are still to be merged", len(pending), len(chunks))
         if len(pending) == len(chunks) > 2:
+            # Once for a backlog: one rewrite of the other cases then serves all of its chunks.
             set_apart(table, batch.rows.select(BY_CHANGE_ID.key))
         for name, day in pending.items():
             if n_merged == max_chunks:

@@ -70,6 +70,13 @@ def test_a_copy_shares_the_files_of_the_original_and_never_changes_them(spark, t
     assert (table.read().count(), spark.read.parquet(original).count()) == (5, 4)
 
 
+def test_files_that_lack_their_partition_column_cannot_be_shared(spark, table, tmp_path):
+    rows, original = spark.range(2).withColumn("year", F.lit(2020)), str(tmp_path / "original")
+    rows.write.partitionBy("year").parquet(original)
+    with pytest.raises(ValueError, match="partitioned"):
+        table.start_from(original, rows.schema)
+
+
 def test_a_view_of_a_snapshot_passes_over_retired_files(spark, table):
     base = table.replace(spark.range(8, numPartitions=4))
     retired = base.files_of(base.read_tagged().where("id = 7"))
