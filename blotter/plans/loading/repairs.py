@@ -12,7 +12,6 @@ from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.schemas import FLAG_FIELDS, TIME_FIELDS
 from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, read_table
-from blotter.storage.files import read_parquet
 from blotter.storage.scratch import fresh_folder, materialize
 from blotter.storage.table import Table
 
@@ -47,25 +46,24 @@ def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
     judged = sparse_join(raw, repeated, ["id"], "left")
     is_sound = has_id & F.col("count").isNull()
     sound = judged.where(is_sound).select(*raw.columns, F.lit(0).cast("long").alias("rows_removed"))
-
-    def write_repairs() -> list[str]:
-        faulty = materialize(judged.where(~is_sound).to(raw.schema), "faulty-rows")
-        rows_removed = (F.count("*") - 1).alias("rows_removed")
-        latest = greatest_row(faulty.where(has_id), ["id"], ["updated_on"], rows_removed)
-        parts = repaired.write(latest)
-        kept = read_parquet(raw.sparkSession, raw.schema, *parts)
-        set_aside.replace(
-            faulty.withColumn("copies", F.lit(1))
-            .unionByName(kept.withColumn("copies", F.lit(-1)))
-            .groupBy(*raw.columns)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") > 0)
-            .withColumn("reason", F.when(has_id, "repeated_id").otherwise("null_id"))
-        )
-        return parts
-
-    intact, repairs = side_by_side(repaired.spark, lambda: repaired.write(sound), write_repairs)
-    repaired.commit(repaired.snapshot(), sound.schema, intact + repairs)
+    faulty = materialize(judged.where(~is_sound).select(*raw.columns), "faulty-rows")
+
+    rows_removed = (F.count("*") - 1).alias("rows_removed")
+    latest = greatest_row(faulty.where(has_id), ["id"], ["updated_on"], rows_removed)
+    # `exceptAll` would write out all copies of a row in one task.
+    others = (
+        faulty.withColumn("copies", F.lit(1))
+        .unionByName(latest.drop("rows_removed").withColumn("copies", F.lit(-1)))
+        .groupBy(*raw.columns)
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+        .withColumn("reason", F.when(has_id, "repeated_id").otherwise("null_id"))
+    )
+    side_by_side(
+        raw.sparkSession,
+        lambda: repaired.replace(sound.unionByName(latest)),
+        lambda: set_aside.replace(others),
+    )
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
