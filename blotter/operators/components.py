@@ -81,13 +81,13 @@ def _first_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     by_order = np.argsort(order)
     a, b = np.split(np.argsort(by_order)[codes], 2)
-    first = by_order[_smallest_connected(len(order), a, b)]
+    first = by_order[smallest_connected(len(order), a, b)]
     nodes = ends.dictionary
     columns = [nodes.take(by_order), nodes.take(first), pa.array(order[first])]
     yield pa.record_batch(columns, ["node", "first", "order"])
 
 
-def _smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to n - 1, the smallest node that the edges (a, b) connect it to."""
     parent = np.arange(n_nodes)
     while len(a):
