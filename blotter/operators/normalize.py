@@ -1,8 +1,9 @@
 """Cleaning decoded feed records: noise columns, letter case of names, and types."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import lenient_flag, lenient_number, lenient_time
@@ -17,6 +18,11 @@ def is_noise(name: str) -> bool:
     return name.upper() == NOISE_FIELD or name.upper().startswith(NOISE_PREFIX)
 
 
+def names_noise(key: Column) -> Column:
+    """`is_noise` for a column of field names."""
+    return (F.upper(key) == NOISE_FIELD) | F.upper(key).startswith(NOISE_PREFIX)
+
+
 def drop_noise(records: DataFrame) -> DataFrame:
     return records.drop(*filter(is_noise, records.columns))
 
@@ -29,6 +35,19 @@ def lower_case_names(records: DataFrame) -> DataFrame:
     return records.toDF(*(name.lower() for name in records.columns))
 
 
+def plain_names(records: DataFrame, own: Collection[str], reserved: Collection[str]) -> DataFrame:
+    """Lower-case all names but a job's `own`, and spell out in hex those that could be mistaken.
+
+    The feed may call a field anything, even what the job calls one of its `reserved` columns.
+    """
+
+    def plain(name: str) -> str:
+        is_safe = re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) and name.lower() not in reserved
+        return name.lower() if is_safe else f"_x{name.upper().encode().hex()}"
+
+    return records.toDF(*(name if name in own else plain(name) for name in records.columns))
+
+
 def parse_text(
     records: DataFrame,
     times: Iterable[str] = (),

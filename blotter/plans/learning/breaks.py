@@ -6,6 +6,7 @@ length of the series. Surges are fitted only so that they are not mistaken for b
 """
 
 import sys
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -13,23 +14,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.times import month_number, month_start
-from blotter.plans.models.coverage import reporting_period
+from blotter.functions.times import day_literal, month_number, month_start
+from blotter.plans.models.coverage import coverage
 from blotter.plans.models.staging import read_incidents
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEVEL, SLOPE, _SURGE = "level", "slope", "surge"
+LEVEL, SLOPE, _SURGE, TOO_SHORT = "level", "slope", "surge", "too_short"
 
-# A break needs this many months on both sides, and a series this many incidents to show one.
+# A break needs this many months on both sides.
 _MARGIN_MONTHS = 12
-_MIN_INCIDENTS = 50
 
-# A series reaches back a century at most, which bounds the memory of a fit.
-_STUDY_DAYS = 36_524
-
-_MAX_TERMS = 20
 _PENALTY_PER_LOG_MONTHS = 3
 
 # A fit ends once a step gains this little deviance. The ridge keeps it finite on empty stretches.
@@ -39,6 +35,8 @@ _RIDGE = 1e-3
 
 _BREAKS = "array<struct<month int, kind string, change_pct double, evidence double>>"
 
+Term = tuple[str, int]
+
 
 def _fit(design: np.ndarray, counts: np.ndarray, days: np.ndarray):
     """Poisson regression by reweighted least squares: coefficients, fitted counts and deviance."""
@@ -55,55 +53,71 @@ def _fit(design: np.ndarray, counts: np.ndarray, days: np.ndarray):
     return coefficients, fitted, deviance
 
 
-def _most_promising(design, candidates, counts, fitted) -> int:
-    """The candidate column with the highest score statistic, given the fitted design."""
-    weighted = design.T * fitted
-    overlap = weighted @ candidates
-    explained = np.linalg.solve(weighted @ design + _RIDGE * np.eye(design.shape[1]), overlap)
-    variance = fitted @ candidates**2 - (overlap * explained).sum(axis=0)
-    return int(np.argmax(((counts - fitted) @ candidates) ** 2 / (variance + 1)))
+class BreakFinder:
+    """Finds the breaks of series that share their `months`, of each of which `days` were observed.
 
+    A term of a fit is a kind and the index of the month from which, or in which, it acts.
+    """
 
-class BreakFinder:
-    """Finds the breaks of series that share their months; `days` were observed of each month."""
-
-    def __init__(self, days: np.ndarray) -> None:
-        self.days = days
-        t = np.arange(len(days))
-        inner = t[_MARGIN_MONTHS : len(t) - _MARGIN_MONTHS + 1]
-        waves = [wave(np.pi * cycles * t / 6) for cycles in (1, 2, 3) for wave in (np.sin, np.cos)]
-        self.base = np.column_stack([np.ones(len(t)), t / 12, *waves])
-        since = t[:, None] - inner
-        self.candidates = np.hstack([since >= 0, np.maximum(since, 0) / 12, np.eye(len(t))])
-        self.meanings = [
-            (kind, int(month))
-            for kind, months in ((LEVEL, inner), (SLOPE, inner), (_SURGE, t))
-            for month in months
-        ]
+    def __init__(self, months: np.ndarray, days: np.ndarray) -> None:
+        self.months, self.days = months, days
+        self.years = (months - months[:1]) / 12
+        turns = 2 * np.pi * self.years
+        waves = [wave(cycles * turns) for cycles in (1, 2, 3) for wave in (np.sin, np.cos)]
+        self.base = np.column_stack([np.ones(len(months)), self.years, *waves])
 
-    def _design(self, terms: list[int]) -> np.ndarray:
-        return np.hstack([self.base, self.candidates[:, terms]])
+    def _column(self, kind: str, at: int) -> np.ndarray:
+        since = self.years - self.years[at]
+        if kind == SLOPE:
+            return np.maximum(since, 0)
+        return since >= 0 if kind == LEVEL else since == 0
 
-    def _deviance(self, terms: list[int], counts: np.ndarray) -> float:
+    def _design(self, terms: list[Term]) -> np.ndarray:
+        return np.column_stack([self.base, *(self._column(*term) for term in terms)])
+
+    def _deviance(self, terms: list[Term], counts: np.ndarray) -> float:
         return _fit(self._design(terms), counts, self.days)[2]
 
-    def _extended(self, terms: list[int], counts: np.ndarray) -> list[int]:
-        fitted = _fit(self._design(terms), counts, self.days)[1]
-        return [*terms, _most_promising(self._design(terms), self.candidates, counts, fitted)]
+    def _extended(self, terms: list[Term], counts: np.ndarray) -> list[Term]:
+        """Add the term with the highest score statistic. Running sums give those of all months."""
+        design, years = self._design(terms), self.years
+        fitted = _fit(design, counts, self.days)[1]
+
+        def onwards(values: np.ndarray) -> np.ndarray:
+            return values[..., ::-1].cumsum(axis=-1)[..., ::-1]
+
+        def times_each_term(values: np.ndarray) -> np.ndarray:
+            bends = onwards(values * years) - years * onwards(values)
+            return np.concatenate([onwards(values), bends, values], axis=-1)
 
-    def _evidence(self, terms: list[int], counts: np.ndarray, first: int = 0) -> np.ndarray:
+        weighted = design.T * fitted
+        overlap = times_each_term(weighted)
+        explained = np.linalg.inv(weighted @ design + _RIDGE * np.eye(len(weighted))) @ overlap
+        plain, linear, square = (onwards(fitted * years**power) for power in range(3))
+        own = np.concatenate([plain, square - 2 * years * linear + years**2 * plain, fitted])
+        variance = np.maximum(own - (overlap * explained).sum(axis=0), 0)
+        scores = (times_each_term(counts - fitted) ** 2 / (variance + 1)).reshape(3, -1)
+        scores[:2, :_MARGIN_MONTHS] = scores[:2, 1 - _MARGIN_MONTHS :] = -1
+        kind, at = np.unravel_index(scores.argmax(), scores.shape)
+        return [*terms, ((LEVEL, SLOPE, _SURGE)[kind], int(at))]
+
+    def _evidence(self, terms: list[Term], counts: np.ndarray, first: int = 0) -> np.ndarray:
         """How much worse the fit is without each term from `first` on, in units of its noise."""
         _, fitted, deviance = _fit(self._design(terms), counts, self.days)
+        # Taken from month to month, the noise is not inflated by terms that are yet to be found.
         # The median of a chi-squared variable with one degree of freedom is 0.455.
-        noise = max(np.median((counts - fitted) ** 2 / fitted) / 0.455, 1)
+        jitter = np.diff((counts - fitted) / np.sqrt(fitted)) ** 2 / 2
+        noise = max(np.median(jitter) / 0.455, 1)
         others = (terms[:n] + terms[n + 1 :] for n in range(first, len(terms)))
         return (np.array([self._deviance(rest, counts) for rest in others]) - deviance) / noise
 
     def breaks(self, counts: np.ndarray) -> list[dict]:
-        """The `month` (an index), `kind`, `change_pct` and `evidence` of each break."""
+        """The `month`, `kind`, `change_pct` and `evidence` of each break."""
+        if len(counts) < 2 * _MARGIN_MONTHS:
+            return [{"month": None, "kind": TOO_SHORT, "change_pct": None, "evidence": None}]
         penalty = _PENALTY_PER_LOG_MONTHS * np.log(len(counts))
-        terms: list[int] = []
-        for _ in range(_MAX_TERMS):
+        terms: list[Term] = []
+        while True:
             tried = self._extended(terms, counts)
             if self._evidence(tried, counts, first=len(terms))[0] < penalty:
                 break
@@ -116,43 +130,46 @@ class BreakFinder:
             del terms[evidence.argmin()]
 
         effects = _fit(self._design(terms), counts, self.days)[0][self.base.shape[1] :]
-        found = zip((self.meanings[term] for term in terms), 100 * np.expm1(effects), evidence)
+        found = zip(terms, 100 * np.expm1(effects), evidence)
         return [
-            {"month": month, "kind": kind, "change_pct": change, "evidence": strength}
-            for (kind, month), change, strength in found
+            {"month": self.months[at], "kind": kind, "change_pct": change, "evidence": strength}
+            for (kind, at), change, strength in found
             if kind != _SURGE
         ]
 
 
-def _covered_months(incidents: DataFrame) -> tuple[int, np.ndarray]:
-    """The first month of regular reporting, and the days observed in it and in each later one."""
-    first, last = (np.datetime64(day, "D") for day in reporting_period(incidents))
-    if np.isnat(first):
-        return 0, np.zeros(0)
-    months = np.arange(max(first, last - _STUDY_DAYS), last + 1).astype("datetime64[M]").astype(int)
-    return int(months[0]), np.bincount(months - months[0]).astype(float)
+def _observed_months(stretches: list[tuple[date, date]]) -> tuple[np.ndarray, np.ndarray]:
+    """The `month_number` of each month that the stretches touch, and their days in it."""
+    days = [np.arange(np.datetime64(first), np.datetime64(last) + 1) for first, last in stretches]
+    months = np.concatenate(days or [[]]).astype("datetime64[M]").astype(int)
+    return np.unique(months, return_counts=True)
 
 
-def series_breaks(incidents: DataFrame) -> DataFrame:
+def series_breaks(incidents: DataFrame, as_of: date | None = None) -> DataFrame:
     """The breaks of each district, each offense type, and each pair of the two.
 
     `series` says which of the three a row is about. For a change of level, `change_pct` is the
     step from `break_month` on; for one of slope, it is the change in the yearly growth.
     `evidence` is the deviance that the break explains, and about 17 is needed in twenty years.
+
+    All series span the whole `coverage` up to `as_of`. If that is under two years, no break could
+    be told from the season, and each series has one row of the kind `TOO_SHORT`.
     """
-    keys = ("police_district", "crime_type")
-    first_month, days = _covered_months(incidents)
-    month = month_number(F.col("crime_date")) - first_month
+    keys, day = ("police_district", "crime_type"), F.col("crime_date")
+    covered = coverage(incidents, as_of)
+    calendar, days = _observed_months(covered.stretches)
+    is_stray = day.isin(*map(day_literal, covered.strays))
     counts = (
-        incidents.where(month.between(0, len(days) - 1) & F.lit(len(days) >= 2 * _MARGIN_MONTHS))
-        .groupBy(*keys, month.alias("month"))
+        incidents.where((day <= day_literal(covered.last_day)) & ~is_stray)
+        .groupBy(*keys, month_number(day).alias("month"))
         .agg(F.count("*").alias("crimes"))
     )
 
     @F.pandas_udf(_BREAKS)
     def find_breaks(months: pd.Series, crimes: pd.Series) -> pd.Series:
-        finder = BreakFinder(days)
-        gap_free = (np.bincount(*sparse, len(days)) for sparse in zip(months, crimes))
+        finder = BreakFinder(calendar, days)
+        places = (np.searchsorted(calendar, own) for own in months)
+        gap_free = (np.bincount(*sparse, len(days)) for sparse in zip(places, crimes))
         return pd.Series([finder.breaks(counts) for counts in gap_free])
 
     scope = (
@@ -169,20 +186,11 @@ def series_breaks(incidents: DataFrame) -> DataFrame:
     n_cores = incidents.sparkSession.sparkContext.defaultParallelism
     spread = months.repartition(n_cores, "series", *keys)
     series = spread.groupBy("series", *keys).agg(
-        F.collect_list(F.struct("month", "crimes")).alias("months"), F.sum("crimes").alias("total")
-    )
-    return (
-        series.where(F.col("total") >= _MIN_INCIDENTS)
-        .select("series", *keys, F.inline(find_breaks("months.month", "months.crimes")))
-        .select(
-            "series",
-            *keys,
-            month_start(F.col("month") + first_month).alias("break_month"),
-            "kind",
-            "change_pct",
-            "evidence",
-        )
+        F.collect_list(F.struct("month", "crimes")).alias("months")
     )
+    found = series.select("series", *keys, F.inline(find_breaks("months.month", "months.crimes")))
+    break_month = month_start(F.col("month")).alias("break_month")
+    return found.select("series", *keys, break_month, "kind", "change_pct", "evidence")
 
 
 def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

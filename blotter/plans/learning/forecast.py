@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from blotter.plans.learning.evaluation import report_scores
 from blotter.plans.models.staging import read_incidents
 from blotter.sources.dataset import read_table
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize, materialize_with
 
 HELD_OUT_YEAR = 2024
 
-_SEASON_YEARS = 15
 _LEVEL_YEARS = 3
 
 # A month counts up to this many Poisson deviations above its year's median.
@@ -31,16 +30,17 @@ _MAX_GROWTH = 0.25
 
 def monthly_counts(incidents: DataFrame, districts: DataFrame, year: int) -> DataFrame:
     """`crimes` of each listed district in every `month`, even an empty one, up to `year`."""
-    years = F.sequence(F.lit(year - _SEASON_YEARS), F.lit(year))
+    counts = incidents.groupBy(
+        "police_district", F.year("crime_date").alias("year"), F.month("crime_date").alias("month")
+    ).agg(F.count("*").alias("crimes"))
+    earliest = F.least(F.min("year"), F.lit(year - _LEVEL_YEARS))
+    counts, first_year = materialize_with(counts, "counted-months", earliest)
     calendar = (
         districts.select(F.col("district").alias("police_district"))
         .distinct()
-        .withColumn("year", F.explode(years))
+        .withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(year))))
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     )
-    counts = incidents.groupBy(
-        "police_district", F.year("crime_date").alias("year"), F.month("crime_date").alias("month")
-    ).agg(F.count("*").alias("crimes"))
     return calendar.join(counts, calendar.columns, "left").fillna({"crimes": 0})
 
 

@@ -1,97 +1,87 @@
 """Grouping neighborhoods with a similar mix of offense types, so that each has its peers.
 
-An area's profile has a dimension for every spelling of an offense type, and those have no limit.
-K-means needs only the profiles' inner products, though. Spark reduces the incidents to that one
-matrix, whose size is fixed by the list of areas, and the split is searched for in it.
+This is k-means on sparse profiles. In each step the tasks assign their areas to the nearest centre
+and sum up their profiles, and only the k new centres come back.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import collect_at_most, local_frame
 from blotter.plans.models.staging import read_incidents
 from blotter.sources.dataset import read_table
 from blotter.storage.scratch import materialize
 
-MAX_AREAS = 1_000
-
-_TYPE_BLOCKS = 16
-_STARTS = 10
+# The share of each offense type.
+Profile = dict[str, float]
 
 # Squared distances below this are rounding error.
-_NEGLIGIBLE = 1e-15
-
-
-def inner_products(counts: DataFrame, area_totals: dict[str, int]) -> np.ndarray:
-    """The inner products of the areas' profiles, summed from those of blocks of offense types."""
-    totals = pd.Series(area_totals, dtype=float)
-
-    def of_block(block: pd.DataFrame) -> pd.DataFrame:
-        table = block.pivot(index="community_area", columns="crime_type", values="count")
-        shares = table.reindex(totals.index).fillna(0).to_numpy(float) / totals.to_numpy()[:, None]
-        products = (shares @ shares.T).ravel()
-        return pd.DataFrame({"block": block["block"][:1], "products": [products]})
-
-    blocks = counts.withColumn("block", F.pmod(F.hash("crime_type"), F.lit(_TYPE_BLOCKS)))
-    parts = blocks.groupBy("block").applyInPandas(of_block, "block int, products array<double>")
-    # Summed in a fixed order, so that the same input gives the same split.
-    in_order = (np.array(part.products) for part in sorted(parts.collect()))
-    return sum(in_order, np.zeros(len(totals) ** 2)).reshape(len(totals), len(totals))
-
-
-def _squared_distances(products: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-    """From each area to the mean of each cluster."""
-    weights = np.eye(clusters.max() + 1)[clusters] / np.bincount(clusters)
-    with_centres = products @ weights
-    of_centres = (weights * with_centres).sum(axis=0)
-    return np.maximum(np.diag(products)[:, None] - 2 * with_centres + of_centres, 0)
-
-
-def _split_from(first: int, products: np.ndarray, k: int) -> np.ndarray:
-    """Seed clusters with areas far from each other, then move areas while that tightens them.
-
-    These are Hartigan's moves. They empty no cluster, and end with each area nearest to its own.
-    """
-    apart = _squared_distances(products, np.arange(len(products)))
-    seeds = [first]
-    while len(seeds) < k and (gaps := apart[seeds].min(axis=0)).max() > _NEGLIGIBLE:
-        seeds.append(int(gaps.argmax()))
-    clusters, areas = apart[seeds].argmin(axis=0), np.arange(len(products))
-    while True:
-        distances, sizes = _squared_distances(products, clusters), np.bincount(clusters)
-        own_size = sizes[clusters]
-        saved = distances[areas, clusters] * own_size / np.maximum(own_size - 1, 1) * (own_size > 1)
-        gains = saved[:, None] - distances * sizes / (sizes + 1)
-        gains[areas, clusters] = 0
-        area, cluster = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[area, cluster] <= 1000 * _NEGLIGIBLE:
-            return clusters
-        clusters[area] = cluster
+_NEGLIGIBLE = 1e-20
 
 
 def peer_groups(incidents: DataFrame, areas: DataFrame, k: int = 5) -> DataFrame:
     """Split the listed areas that have incidents into `k` clusters, or one per distinct profile."""
-    typed = incidents.where(F.col("crime_type").isNotNull())
-    counts = typed.groupBy("community_area", "crime_type").count()
-    counts = materialize(counts.join(areas, "community_area", "left_semi"), "area-types")
-    by_area = counts.groupBy("community_area").agg(F.sum("count"))
-    totals = dict(sorted(collect_at_most(by_area, MAX_AREAS, "listed areas")))
-
-    rows = []
-    if totals:
-        products = inner_products(counts, totals)
-
-        def own_distances(clusters: np.ndarray) -> np.ndarray:
-            return _squared_distances(products, clusters)[np.arange(len(totals)), clusters]
-
-        splits = [_split_from(first, products, k) for first in range(min(_STARTS, len(totals)))]
-        best = min(splits, key=lambda clusters: own_distances(clusters).sum())
-        distances = np.sqrt(own_distances(best))
-        rows = list(zip(totals, totals.values(), best.tolist(), distances.tolist()))
-    ddl = "community_area string, total_crimes bigint, cluster_no int, distance double"
-    return local_frame(incidents.sparkSession, rows, ddl)
+    profiles = materialize(_profiles(incidents, areas), "area-profiles")
+    centres: list[Profile] = [{}]
+    # Every step that moves a centre tightens the clusters, so this ends.
+    while (moved := _step(profiles, centres, k)) != centres:
+        centres = moved
+    return _assigned(profiles, centres).select(
+        "community_area", "total_crimes", "cluster_no", F.sqrt("square").alias("distance")
+    )
+
+
+def _profiles(incidents: DataFrame, areas: DataFrame) -> DataFrame:
+    counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("crime_type", "count"))))
+    shares = F.transform_values("profile", lambda _, count: count / F.col("total_crimes"))
+    return (
+        incidents.where(F.col("crime_type").isNotNull())
+        .groupBy("community_area", "crime_type")
+        .count()
+        .join(areas, "community_area", "left_semi")
+        .groupBy("community_area")
+        .agg(F.sum("count").alias("total_crimes"), counts.alias("profile"))
+        .withColumn("profile", shares)
+    )
+
+
+def _assigned(profiles: DataFrame, centres: list[Profile]) -> DataFrame:
+    """Add the `cluster_no` of the nearest centre, and the `square` of the distance to it."""
+
+    def gap(_type: Column, own: Column, other: Column) -> Column:
+        return (F.coalesce(own, F.lit(0.0)) - F.coalesce(other, F.lit(0.0))) ** 2
+
+    def measured(centre: Column, number: Column) -> Column:
+        gaps = F.map_values(F.map_zip_with("profile", centre, gap))
+        square = F.aggregate(gaps, F.lit(0.0), lambda total, part: total + part)
+        return F.struct(square.alias("square"), number.alias("cluster_no"))
+
+    given = F.from_json(F.lit(json.dumps(centres, sort_keys=True)), "array<map<string, double>>")
+    return profiles.select("*", F.inline(F.array(F.array_min(F.transform(given, measured)))))
+
+
+def _step(profiles: DataFrame, centres: list[Profile], k: int) -> list[Profile]:
+    """The means of the clusters. While they are too few, the farthest area founds another."""
+    assigned = _assigned(profiles, centres)
+    # Decimals sum to the same in any order, and so the same input gives the same split.
+    sums = (
+        assigned.select("cluster_no", F.explode("profile"))
+        .groupBy("cluster_no", "key")
+        .agg(F.sum(F.col("value").cast("decimal(20,18)")))
+    )
+    clusters = defaultdict(dict)
+    for number, kind, share in sorted(sums.collect()):
+        clusters[number][kind] = share
+    moved = []
+    for shares in clusters.values():
+        n_areas = round(sum(shares.values()))
+        moved.append({kind: float(share / n_areas) for kind, share in shares.items()})
+    if len(moved) < k:
+        apart = assigned.where(F.col("square") > _NEGLIGIBLE)
+        moved += [row.profile for row in apart.orderBy(F.desc("square"), "community_area").take(1)]
+    return moved
 
 
 def area_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

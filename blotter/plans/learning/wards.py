@@ -5,21 +5,20 @@ around it whose vote is clear, which follows borders closely where incidents are
 cell is clear, it takes the ward whose mean position is nearest.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import Position, grid_cell, is_located, nearest_centre
-from blotter.operators.bounded import collect_at_most
-from blotter.operators.skew import salted_join
+from blotter.functions.geometry import grid_cell, is_located
+from blotter.operators.skew import HotKeys, salted_join
 from blotter.plans.learning.evaluation import report_scores
 from blotter.plans.models.staging import read_incidents
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize, materialize_with
 
 HELD_OUT_FROM = date(2022, 1, 1)
-MAX_WARDS = 10_000
 
 # The finest cells are about 30 metres wide. Squares of this many cells across reach 900 metres.
 _CELLS_PER_DEGREE = 4000
@@ -30,6 +29,8 @@ _CELLS_ACROSS = (1, 4, 8, 16, 32)
 _CLEAR_LEAD = 2
 _CLEAR_SHARE = 0.75
 
+_WARDS_PER_BLOCK = 1000
+
 _AXES = ("latitude", "longitude")
 _CELL = ["cell_row", "cell_col"]
 _SQUARE = ["across", "square_row", "square_col"]
@@ -37,9 +38,10 @@ _SQUARE = ["across", "square_row", "square_col"]
 
 @dataclass(frozen=True)
 class WardModel:
-    """Each ward's mean position, and for every square with a clear vote its `ward_no` in those."""
+    """The wards' mean positions, in numbered blocks of `centres`, and each clear square's ward."""
 
-    centres: dict[str, Position]
+    blocks: DataFrame
+    n_blocks: int
     squares: DataFrame
 
 
@@ -56,21 +58,25 @@ def train(incidents: DataFrame) -> WardModel:
     cells = incidents.groupBy(*grid_cell(_CELLS_PER_DEGREE), "ward").agg(
         F.count("*").alias("votes"), *(F.sum(axis).alias(axis) for axis in _AXES)
     )
-    cells = materialize(cells, "ward-cells")
-    means = cells.groupBy("ward").agg(*(F.sum(axis) / F.sum("votes") for axis in _AXES))
-    centres = {ward: (y, x) for ward, y, x in sorted(collect_at_most(means, MAX_WARDS, "wards"))}
+    cells, n_wards = materialize_with(cells, "ward-cells", F.approx_count_distinct("ward"))
+    n_blocks = max(math.ceil(n_wards / _WARDS_PER_BLOCK), 1)
+    blocks = (
+        cells.groupBy("ward")
+        .agg(*((F.sum(axis) / F.sum("votes")).alias(axis) for axis in _AXES))
+        .groupBy(F.pmod(F.hash("ward"), n_blocks).alias("block"))
+        .agg(F.collect_list(F.struct("ward", *_AXES)).alias("centres"))
+    )
 
-    ward_no = F.array_position(F.lit(list(centres)).cast("array<string>"), F.col("ward")) - 1
     leader, cast = F.max("votes"), F.sum("votes")
     is_clear = (2 * leader - cast >= _CLEAR_LEAD) & (leader >= _CLEAR_SHARE * cast)
     squares = (
-        _in_squares(cells.withColumn("ward_no", ward_no.cast("int")))
-        .groupBy(*_SQUARE, "ward_no")
+        _in_squares(cells)
+        .groupBy(*_SQUARE, "ward")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*_SQUARE)
-        .agg(F.when(is_clear, F.max_by("ward_no", "votes")).alias("ward_no"))
+        .agg(F.when(is_clear, F.max_by("ward", "votes")).alias("ward"))
     )
-    return WardModel(centres, squares.dropna())
+    return WardModel(materialize(blocks, "ward-centres"), n_blocks, squares.dropna())
 
 
 def predict(model: WardModel, incidents: DataFrame) -> DataFrame:
@@ -81,16 +87,27 @@ def predict(model: WardModel, incidents: DataFrame) -> DataFrame:
         _in_squares(in_cells.select(*_CELL).distinct())
         .join(model.squares, _SQUARE)
         .groupBy(*_CELL)
-        .agg(F.min_by("ward_no", "across").alias("voted"))
+        .agg(F.min_by("ward", "across").alias("voted"))
     )
-    nearest = nearest_centre(list(model.centres.values()))
-    judged = salted_join(in_cells, voted, _CELL, "left").withColumn("nearest", nearest)
-    wards = F.lit(list(model.centres)).cast("array<string>")
-    return judged.select(
-        *incidents.columns,
-        F.get(wards, F.coalesce("voted", "nearest")).alias("predicted_ward"),
-        F.get(wards, "nearest").alias("nearest_ward"),
+    nearest = _nearest_wards(model, incidents.select(*_AXES).distinct())
+    judged = salted_join(in_cells, voted, _CELL, "left")
+    judged = salted_join(judged, nearest, HotKeys(incidents, _AXES), "left")
+    predicted = F.coalesce("voted", "nearest_ward").alias("predicted_ward")
+    return judged.select(*incidents.columns, predicted, "nearest_ward")
+
+
+def _nearest_wards(model: WardModel, places: DataFrame) -> DataFrame:
+    def measured(centre: Column) -> Column:
+        north, east = (F.col(axis) - centre[axis] for axis in _AXES)
+        return F.struct((north * north + east * east).alias("square"), centre.ward.alias("ward"))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(model.n_blocks - 1)))
+    nearest = (
+        salted_join(places.withColumn("block", every_block), model.blocks, ["block"])
+        .groupBy(*_AXES)
+        .agg(F.min(F.array_min(F.transform("centres", measured))).ward.alias("nearest_ward"))
     )
+    return materialize(nearest, "nearest-wards")
 
 
 def accuracies(predicted: DataFrame) -> DataFrame:

@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import collect_at_most
 from blotter.operators.measuring import column_fill
-from blotter.operators.normalize import is_noise, parse_text
+from blotter.operators.normalize import names_noise, parse_text
 from blotter.schemas import COORDINATE_FIELDS, TIME_FIELDS
 from blotter.sources.dataset import read_table
 from blotter.sources.pages import OPEN_RECORD, decode, keys_and_values, last_value
 from blotter.storage.scratch import fresh_folder
 from blotter.storage.table import Table
 
-# A feed with more keys than this uses them as data, and no table can have a column for each.
-MAX_FIELDS = 10_000
-
 
 def open_records(replies: DataFrame) -> DataFrame:
     """One row per record, with an upper-case column for every key of any page except the noise.
@@ -25,12 +21,11 @@ def open_records(replies: DataFrame) -> DataFrame:
     pages = decode(replies, OPEN_RECORD)
     sent = pages.select(F.explode("records").alias("record"))
     keys = sent.select(F.explode(F.map_keys("record")).alias("key")).distinct()
-    keys = keys.select(F.upper("key")).distinct()
-    found = (name for (name,) in collect_at_most(keys, MAX_FIELDS, "fields in the feed"))
-    names = sorted(name for name in found if not is_noise(name))
+    kept = keys.where(~names_noise(F.col("key"))).select(F.upper("key")).distinct()
+    names = sorted(name for (name,) in kept.collect())
 
     # One loop over the names: a lookup spelled out for each would be too much code to compile.
-    in_order = F.transform(F.lit(names).cast("array<string>"), last_value)
+    in_order = F.transform(F.lit(names).cast("array<string>"), lambda key: last_value(key))
     rows = keys_and_values(pages).withColumn("keys", F.transform("keys", lambda key: F.upper(key)))
     rows = rows.select(F.explode(F.array(in_order)).alias("row"))
     columns = (F.get("row", position).alias(name) for position, name in enumerate(names))

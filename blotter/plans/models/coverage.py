@@ -1,44 +1,59 @@
-"""The period that the incidents really cover, leaving out strays with a mistyped year."""
+"""The days that the incidents cover, and the strays with a mistyped year far outside them."""
 
+import logging
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import collect_at_most
+from blotter.functions.times import day_literal
+from blotter.operators.bounded import local_frame
+from blotter.storage.scratch import fresh_folder
+from blotter.storage.table import Table
 
-# All months of the years 1 to 9999.
-_MAX_MONTHS = 12 * 9999
+log = logging.getLogger(__name__)
 
 _LONGEST_GAP = timedelta(days=366)
 
 
-def reporting_period(incidents: DataFrame) -> tuple[date, date] | tuple[None, None]:
-    """The first and the last day of regular reporting, or None twice without dated incidents.
+@dataclass(frozen=True)
+class Coverage:
+    """The first and last day of each stretch of reporting, and the incidents of each stray day."""
 
-    That is the busiest stretch in which each month with at least a tenth of the usual count
-    follows the one before within a year.
+    stretches: list[tuple[date, date]]
+    strays: dict[date, int]
+
+    @property
+    def last_day(self) -> date | None:
+        return self.stretches[-1][1] if self.stretches else None
+
+
+def coverage(incidents: DataFrame, as_of: date | None = None) -> Coverage:
+    """Split the calendar, up to `as_of` if given, wherever over a year passes without an incident.
+
+    How many incidents a period has plays no part. A stray is a single day with such a gap on both
+    sides, provided that there is a longer stretch. Strays are counted in a table and in the log.
     """
     day = F.col("crime_date")
-    by_month = incidents.where(day.isNotNull()).groupBy(F.trunc(day, "month"))
-    counted = by_month.agg(
-        F.count("*").alias("crimes"), F.min(day).alias("first"), F.max(day).alias("last")
+    dated = incidents.where(day <= day_literal(as_of) if as_of else day.isNotNull())
+    # One row for each month of the calendar at most, however large the table is.
+    months = dated.groupBy(F.trunc(day, "month")).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("crimes")
     )
-    months = collect_at_most(counted, _MAX_MONTHS, "months")
-    if not months:
-        return None, None
-
-    # The median over incidents and not over months, of which the strays can have the most.
-    sizes = np.sort([month.crimes for month in months])
-    usual = sizes[np.searchsorted(sizes.cumsum(), sizes.sum() / 2)]
-    regular = sorted((m.first, m.last, m.crimes) for m in months if m.crimes * 10 >= usual)
-
-    stretches = [regular[0]]
-    for first, last, crimes in regular[1:]:
-        start, end, so_far = stretches[-1]
-        if first - end <= _LONGEST_GAP:
-            stretches[-1] = (start, last, so_far + crimes)
-        else:
-            stretches.append((first, last, crimes))
-    return max(stretches, key=lambda stretch: stretch[2])[:2]
+    marks = sorted(months.collect()) + [Row(first=as_of, last=as_of, crimes=0)] * bool(as_of)
+
+    runs: list[list[Row]] = []
+    for month in marks:
+        if not runs or month.first - runs[-1][-1].last > _LONGEST_GAP:
+            runs.append([])
+        runs[-1].append(month)
+    lone = [run for run in runs if as_of != run[0].first == run[-1].last]
+    strays = {run[0].first: run[0].crimes for run in lone} if len(lone) < len(runs) else {}
+    if strays:
+        spark = incidents.sparkSession
+        listed = Table(spark, fresh_folder(spark, "stray-days"))
+        listed.replace(local_frame(spark, list(strays.items()), "crime_date date, crimes bigint"))
+        log.warning("%d incidents have a stray date; see %s", sum(strays.values()), listed.folder)
+    stretches = [(run[0].first, run[-1].last) for run in runs if run[0].first not in strays]
+    return Coverage(stretches, strays)

@@ -10,6 +10,7 @@ side of raising no alarm.
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import grid_cell, is_located
 from blotter.functions.times import day_literal
 from blotter.operators.ranking import greatest_row
-from blotter.plans.models.coverage import reporting_period
+from blotter.plans.models.coverage import coverage
 from blotter.plans.models.staging import read_incidents
 from blotter.plans.spatial.grid import CELL, CELLS_PER_DEGREE, spread
 from blotter.storage.scratch import materialize_with
@@ -28,23 +29,24 @@ _RADII = (0, 1, 2)
 
 def emerging_clusters(
     incidents: DataFrame,
+    as_of: date | None = None,
     recent_weeks: Sequence[int] = (1, 2, 4, 8, 13, 26, 52),
-    study_weeks: int = 260,
     watch_level: float = 0.001,
     alarm_level: float = 0.05,
 ) -> DataFrame:
     """The zones with a recent excess of incidents, none overlapping a stronger one.
 
-    All periods end on the last day of regular reporting. A zone is listed, with its most striking
-    period, when that test alone passes `watch_level`. It `is_significant` when its `p_value`,
-    which allows for all the tests made, passes `alarm_level`.
+    All periods end on `as_of`, by default the last day with an incident that is no stray, and are
+    compared with the whole history. A zone is listed, with its most striking period, when that test
+    alone passes `watch_level`. It `is_significant` when its `p_value`, which allows for all the
+    tests made, passes `alarm_level`.
     """
     dated = incidents.where(is_located() & F.col("crime_date").isNotNull())
-    last_day = day_literal(reporting_period(dated)[1])
+    last_day = day_literal(as_of or coverage(dated).last_day)
     age = F.datediff(last_day, "crime_date")
     recent = {weeks: f"last_{weeks}_weeks" for weeks in recent_weeks}
     # Copies of one record are not a cluster.
-    studied = dated.where(age.between(0, 7 * study_weeks - 1))
+    studied = dated.where(age >= 0)
     events = studied.select("crime_id", "crime_date", *grid_cell(CELLS_PER_DEGREE)).distinct()
     cells = events.groupBy(*CELL).agg(
         F.count("*").alias("in_study"),

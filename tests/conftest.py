@@ -66,19 +66,25 @@ def table(spark: SparkSession, tmp_path: Path) -> Table:
     return Table(spark, str(tmp_path / "table"))
 
 
+def _given_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def typical_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans.learning import arrests, breaks, forecast, peers, wards
-from blotter.plans.models.coverage import reporting_period
+from blotter.plans.models.coverage import coverage
 from tests.support import (
     assert_same_rows,
     at,
@@ -106,6 +106,21 @@ def test_forecasts_ignore_the_year_that_they_forecast(spark, awkward_data, tmp_p
     )
 
 
+def test_the_forecast_learns_from_every_year(spark):
+    days = ["1990-05-01", "2008-12-31", "2023-01-01"]
+    incidents = incidents_from(spark, [{"id": "", "district": "7", "date": at(d)} for d in days])
+    counts = forecast.monthly_counts(incidents, rows_of(spark, "district string", "7"), 2024)
+    assert_same_rows(counts.where("crimes > 0").select("year"), [(1990,), (2008,), (2023,)])
+
+
+def test_wards_may_be_any_number(spark, tmp_path):
+    known = {"id": "", "date": at("2020-01-01"), "longitude": 1.0}
+    rows = [known | {"ward": str(n), "latitude": n / 1000} for n in range(10_001)]
+    unknown = {"id": "?", "latitude": 7.7772, "longitude": 1.0}
+    predicted = wards.ward_imputation(spark, write_dataset(tmp_path, incident_raw=[*rows, unknown]))
+    assert_same_rows(predicted.select("crime_id", "predicted_ward"), [("?", "7777")])
+
+
 def test_wards_are_predicted_at_least_as_well_as_by_their_means(spark, typical_data, caplog):
     caplog.set_level("INFO", "blotter")
     places = defaultdict(list)
@@ -171,10 +186,53 @@ def test_areas_with_the_same_mix_are_never_split(spark):
     assert sorted(row[1] for row in clusters.agg(members).collect()) == ["12", "345", "6"]
 
 
-def test_even_in_a_thin_table_strays_lie_outside_the_reporting_period(spark):
+def test_areas_may_be_any_number(spark):
+    rows = [{"id": "", "community_area": str(n), "primary_type": str(n % 5)} for n in range(1001)]
+    areas = rows_of(spark, "community_area string", *zip(map(str, range(1001))))
+    found = peers.peer_groups(incidents_from(spark, rows), areas).collect()
+    assert len(found) == 1001 and {row.cluster_no for row in found} == set(range(5))
+    assert len({(int(row.community_area) % 5, row.cluster_no) for row in found}) == 5
+
+
+def test_even_in_a_thin_table_strays_are_counted_apart(spark):
     days = ["0001-01-01", "1969-12-31", "2020-03-05", "2020-11-01", "2021-09-30", "9999-12-31"]
     incidents = incidents_from(spark, [{"id": "", "date": at(day)} for day in days])
-    assert reporting_period(incidents) == (date(2020, 3, 5), date(2021, 9, 30))
+    covered = coverage(incidents)
+    assert covered.stretches == [(date(2020, 3, 5), date(2021, 9, 30))]
+    assert covered.strays == {date(1, 1, 1): 1, date(1969, 12, 31): 1, date(9999, 12, 31): 1}
+    assert coverage(incidents, date(2021, 1, 9)).stretches == [(date(2020, 3, 5), date(2021, 1, 9))]
+
+
+def monthly_incidents(spark, counts: list[int]):
+    """That many incidents in each month from January 2010 on, spread over its days."""
+    months = [(date(2010 + n // 12, n % 12 + 1, 1), count) for n, count in enumerate(counts)]
+    return (
+        rows_of(spark, "start date, n int", *months)
+        .selectExpr("*", "posexplode(array_repeat('007', n)) AS (number, police_district)")
+        .selectExpr("*", "start + number % day(last_day(start)) AS crime_date", "'x' AS crime_type")
+    )
+
+
+@pytest.mark.parametrize(
+    ("counts", "expected"),
+    [
+        ([300] * 120 + [20] * 60, [("level", date(2020, 1, 1))]),
+        ([300] * 96 + [0] * 24 + [40] * 36, [("level", date(2020, 1, 1))]),
+        ([300] * 23, [("too_short", None)]),
+    ],
+    ids=["deep fall", "smaller after a gap", "too short"],
+)
+def test_no_period_is_passed_over_for_its_volume(spark, counts, expected):
+    found = breaks.series_breaks(monthly_incidents(spark, counts)).where("series = 'type'")
+    assert_same_rows(found.select("kind", "break_month"), expected)
+
+
+def test_neither_many_surges_nor_few_incidents_hide_a_break():
+    month = np.arange(240)
+    finder = breaks.BreakFinder(month, np.full(240, 30))
+    surging = np.where(month >= 120, 1100, 1000) * np.where(month % 7 == 3, 4, 1)
+    for counts, start in ((surging, 120), (np.where(month >= 220, 2, 0), 220)):
+        assert [(b["kind"], b["month"]) for b in finder.breaks(counts)] == [("level", start)]
 
 
 def test_planted_breaks_are_found_and_season_trend_and_surges_are_not(spark):
@@ -217,3 +275,7 @@ def test_breaks_are_reported_once_and_with_finite_figures(spark, any_data):
     found = breaks.trend_breaks(spark, any_data).collect()
     assert len({row[:5] for row in found}) == len(found)
     assert all(math.isfinite(row.change_pct) and row.evidence > 0 for row in found)
+
+
+def test_the_large_dataset_has_breaks(spark, large_data):
+    assert not breaks.trend_breaks(spark, large_data).where("evidence > 0").isEmpty()

@@ -143,6 +143,21 @@ def test_a_planted_outbreak_is_found_once_with_its_place_and_period(spark):
     assert found["expected_crimes"] == pytest.approx(is_there.sum() * is_recent.mean())
 
 
+def test_an_outbreak_on_the_first_of_a_month_is_held_against_all_earlier_years(spark):
+    place, day = {"latitude": 38.041, "longitude": -100.959}, at("2025-07-01")
+    rows = _town(random.Random(0)) + [{"id": f"x{n}", "date": day, **place} for n in range(40)]
+    long_ago = [{"id": "y", "date": at("2005-01-01") + timedelta(n), **place} for n in range(99)]
+
+    def alarms(incidents: list[dict], as_of: date | None = None) -> list[dict]:
+        found = emerging_clusters(incidents_from(spark, incidents), as_of)
+        return records(found.where("is_significant"))
+
+    (found,), (with_history,) = alarms(rows), alarms(rows + long_ago)
+    assert found["period_end"] == day.date() and found["observed_crimes"] >= 40
+    assert with_history["expected_crimes"] > found["expected_crimes"]
+    assert alarms(rows, as_of=date(2025, 6, 30)) == []
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_the_scan_finds_nothing_in_noise(spark, request, data):
     clusters = records(emerging_cluster_scan(spark, request.getfixturevalue(data)))
