@@ -1,13 +1,16 @@
 """Decoding the feed's replies. A page is a reply with status 200 and a JSON array of objects."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from blotter.operators.normalize import names_noise
 from blotter.schemas import COORDINATE_FIELDS, PAGE_RECORD, RECORD_FIELDS
 from blotter.sources.dataset import type_records
+from blotter.sources.verbatim import with_values_quoted
 from blotter.storage.files import literal_pattern
 
 # Why a reply is not a page.
@@ -25,14 +28,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Read as text, a JSON number such as 1.50, 1e3 or -0 comes out respelled. These are what it can
-# look like afterwards, at the start of a line, and such a number as the value of a record field.
-_RESPELLED = r'\n(?:0\n|-?\d++\.\d|"?-?Infinity)'
-_TO_BE_RESPELLED = (
-    r':(?<=["\s]:)(?=\s*+(?:-0|-?\d++[.eE]))'
-    rf'(?<="(?:{"|".join(RECORD_FIELDS)})"\s{{0,64}}:)'
-    r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-)
+# In a record of `decode_with_unlisted`, the other fields: their upper-case `keys` and `values`.
+UNLISTED = "unlisted"
+
+# Read as text, a nested value and a number such as 1.50, 1e3 or -0 come out respelled. These are
+# what they can look like afterwards, at the start of a line.
+_RESPELLED = r'\n(?:[\[{]|0\n|-?\d++\.\d|"?-?Infinity)'
+
+# No body can know this, and so none can pass off a part of itself as the end of the envelope.
+_SEAL = uuid.uuid4().hex
 
 
 def decode(replies: DataFrame, record_type: DataType, body: Column | None = None) -> DataFrame:
@@ -40,71 +44,101 @@ def decode(replies: DataFrame, record_type: DataType, body: Column | None = None
 
     Only replies with a reason keep their body. `body` is the text to parse, if not the column.
     """
-    return _judge(replies, F.array(_parse(F.col("body") if body is None else body, record_type)))
+    text = F.col("body") if body is None else body
+    return _judge(_with_records(replies, _parse(text, record_type)))
 
 
 def decode_incidents(replies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """`decode` with the declared record fields, each as the text that was written.
 
-    Searching a body for numbers costs more than parsing it, so only a page whose values may have
-    been respelled is parsed again, with its numbers in quotes. Coordinates just keep their value.
+    Coordinates just keep their value.
     """
-    body, record_type = F.col("body"), StructType([PAGE_RECORD[name] for name in fields])
 
-    def may_be_respelled(record: Column) -> Column:
-        values = [record[name] for name in fields if name not in COORDINATE_FIELDS]
-        return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(_RESPELLED)
+    def texts(record: Column) -> Column:
+        return F.array(*(record[name] for name in fields if name not in COORDINATE_FIELDS))
+
+    return _decode_as_written(replies, StructType([PAGE_RECORD[name] for name in fields]), texts)
+
+
+def decode_with_unlisted(replies: DataFrame) -> DataFrame:
+    """`decode_incidents`, with each record's other fields, except the noise, in `UNLISTED`."""
 
-    def as_written(parsed: Column) -> Column:
-        again = _parse(F.regexp_replace(body, _TO_BE_RESPELLED, ':"$1"'), record_type)
-        is_in_doubt = F.exists(F.get(parsed["values"], 0), may_be_respelled)
-        return F.when(is_in_doubt, again).otherwise(parsed)
+    def texts(record: Column) -> Column:
+        def is_text(key: Column, _value: Column) -> Column:
+            return ~names_noise(key) & ~key.isin(*COORDINATE_FIELDS)
 
-    return _judge(replies, F.transform(F.array(_parse(body, record_type)), as_written))
+        return F.map_values(F.map_filter(record, is_text))
+
+    def sort_out(entries: Column) -> Column:
+        def is_unlisted(entry: Column) -> Column:
+            is_listed = F.upper(entry.key).isin(*map(str.upper, RECORD_FIELDS))
+            return ~is_listed & ~names_noise(entry.key)
+
+        others = F.filter(entries, is_unlisted)
+        names = F.transform(others.key, lambda key: F.upper(key))
+        unlisted = F.struct(names.alias("keys"), others.value.alias("values"))
+        listed = (last_value(key, entries.key, entries.value).alias(key) for key in RECORD_FIELDS)
+        return F.struct(*listed, unlisted.alias(UNLISTED))
+
+    last_first = F.transform("records", lambda record: F.reverse(F.map_entries(record)))
+    decoded = _decode_as_written(replies, OPEN_RECORD, texts)
+    return decoded.withColumn("records", F.transform(last_first, sort_out))
+
+
+def _decode_as_written(
+    replies: DataFrame, record_type: DataType, texts: Callable[[Column], Column]
+) -> DataFrame:
+    """Only a page in which some of a record's `texts` may have been respelled is parsed again."""
+
+    def may_be_respelled(record: Column) -> Column:
+        return F.concat_ws("\n", F.lit(""), texts(record), F.lit("")).rlike(_RESPELLED)
+
+    doubtful_body = F.when(F.exists("records", may_be_respelled), F.col("body"))
+    parsed = _with_records(replies, _parse(F.col("body"), record_type))
+    quoted = parsed.withColumn("_quoted", with_values_quoted(doubtful_body))
+    records = F.coalesce(_parse(F.col("_quoted"), record_type), "records")
+    return _judge(_with_records(quoted, records).drop("_quoted"))
 
 
 def _parse(body: Column, record_type: DataType) -> Column:
-    """Parse the body of a successful reply in an envelope that shows if it is exactly one array.
+    """The records of a successful reply whose body is exactly one array of objects, else null.
 
     On its own, `from_json` takes a lone object for an array, ignores whatever follows the first
-    value, and passes over some broken strings.
+    value, and passes over some broken strings. So the body is parsed between two sealed pages.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(ArrayType(record_type)))
-        .add("reached_the_end", "boolean")
-        .add("corrupt", "string")
-    )
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"reached_the_end":true}'))
-    return F.from_json(F.when(F.col("http_status") == 200, wrapped), envelope, _STRICT_JSON)
+    field = record_type.names[0] if isinstance(record_type, StructType) else "seal"
+    sealed = f'[{{"{field}":"{_SEAL}"}}]'
+    wrapped = F.concat(F.lit(f'{{"pages":[{sealed},'), body, F.lit(f",{sealed}]}}"))
+    envelope = StructType().add("pages", ArrayType(ArrayType(record_type))).add("corrupt", "string")
 
+    def records_in(parsed: Column) -> Column:
+        first, records, last = (F.get(parsed.pages, number) for number in range(3))
+        is_page = (
+            parsed.corrupt.isNull()
+            & (F.get(first, 0)[field] == _SEAL)
+            & (F.get(last, 0)[field] == _SEAL)
+            & F.forall(records, lambda record: record.isNotNull())
+        )
+        return F.when(is_page, records)
 
-def _judge(replies: DataFrame, one_parse: Column) -> DataFrame:
-    """Finish `decode`, given an array that holds each reply's `_parse`.
+    parsed = F.from_json(F.when(F.col("http_status") == 200, wrapped), envelope, _STRICT_JSON)
+    return F.get(F.transform(F.array(parsed), records_in), 0)
 
-    Out of a generator, the parse cannot be copied by the optimizer into later filters.
-    """
-    records, status = F.get("_parsed.values", 0), F.col("http_status")
-    is_page = (
-        F.col("_parsed.reached_the_end")
-        & F.col("_parsed.corrupt").isNull()
-        & (F.size("_parsed.values") == 1)
-        & F.forall(records, lambda record: record.isNotNull())
-    )
+
+def _with_records(replies: DataFrame, records: Column) -> DataFrame:
+    """Out of a generator, a parse cannot be copied by the optimizer into later filters."""
+    return replies.withColumn("records", F.explode(F.array(records)))
+
+
+def _judge(parsed: DataFrame) -> DataFrame:
+    is_page, status = F.col("records").isNotNull(), F.col("http_status")
     reason = (
         F.when(is_page, None)
         .when(status.isNull(), BROKEN_TRANSFER)
         .when(status != 200, REFUSED)
         .otherwise(BAD_BODY)
     )
-    is_usable = F.col("reason").isNull()
-    return (
-        replies.withColumn("_parsed", F.explode(one_parse))
-        .withColumn("reason", reason)
-        .withColumn("records", F.when(is_usable, records))
-        .withColumn("body", F.when(~is_usable, F.col("body")))
-        .drop("_parsed")
-    )
+    return parsed.withColumns({"reason": reason, "body": F.when(~is_page, F.col("body"))})
 
 
 def records_as_sent(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -128,9 +162,11 @@ def keys_and_values(decoded: DataFrame, *keep: str) -> DataFrame:
     return decoded.select(*keep, F.inline(F.transform("records", backwards)))
 
 
-def last_value(key: Column) -> Column:
-    """In a row of `keys_and_values`, the value that came last with that key; null without one."""
-    return F.get("values", (F.array_position("keys", key) - 1).cast("int"))
+def last_value(
+    key: Column | str, keys: Column | str = "keys", values: Column | str = "values"
+) -> Column:
+    """Of a record's keys and values, last first, the value that came last with `key`, or null."""
+    return F.get(values, (F.array_position(keys, key) - 1).cast("int"))
 
 
 def unusable_replies(decoded: DataFrame) -> DataFrame:

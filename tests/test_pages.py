@@ -14,6 +14,7 @@ NOT_PAGES = [
     *('[{"id": NaN}]', '[{"id": "\\x"}]', '[{"other": "\\x"}]', '[{"id": "a\nb"}]', "[{} {}]"),
     *('[""]', "[true]", '[{"id": "1",}]', '[{"id" "1"}]', "[{}] // note"),
     *('[{"block": "\\x"}]', '[{"block": "a\tb"}]', '[{"id": 1.50}, 2]', '[{"id": "1"}, {"id": "'),
+    *('[{"id":"1"}]],"x":[[]', '[{}]],"pages":[[{}],[{}]', "[{}],[{}]]}", '[{}]],"corrupt":[null'),
 ]
 
 
@@ -46,6 +47,22 @@ def test_values_that_are_not_strings_read_as_written(spark):
     assert_same_rows(pages.typed_records(decoded).select("ward", "block"), expected)
 
 
+def test_nested_values_and_oddly_written_keys_keep_their_text(spark):
+    nested = ["[1.50, 1e3]", '{ "a" :[12345678901234567890.10, "]\\"\\u00e9"] }', "[]"]
+    sent = {f'"ward": {value}': value for value in nested}
+    sent |= {'"w\\u0061rd": 1.50': "1.50", f'"ward"{" " * 65}: 1.50': "1.50"}
+    bodies = [f'[{{{member}, "arrest": true, "latitude": 1.50}}]' for member in sent]
+    for decode in (pages.decode_incidents, pages.decode_with_unlisted):
+        typed = pages.typed_records(decode(frame(spark, replies_with(*bodies), REPLIES)))
+        expected = [(value, True, 1.5) for value in sent.values()]
+        assert_same_rows(typed.select("ward", "arrest", "latitude"), expected)
+
+
+def test_noise_keys_may_be_any_number(spark):
+    record = {f":@computed_region_{number}": "1" for number in range(10_001)} | {"ward": "2"}
+    assert records(open_records(frame(spark, replies_with([record]), REPLIES))) == [{"WARD": "2"}]
+
+
 def test_fields_are_taken_by_exact_name_and_typed_leniently(spark):
     body = """[
         {"id": "1", "id": "2", "Ward": "3", "arrest": "TRUE", "domestic": false,
