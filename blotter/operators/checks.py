@@ -61,21 +61,21 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: its `check_no` in the list, what it checks, `failures` and `status`.
 
-    A scan serves many checks, and gives only the values that could count against one. Those of
-    all tables are counted in one aggregation, which tasks shrink before they shuffle.
+    A scan serves many checks. Nulls are just counted; the other rules take only the values that
+    could count against them, and those of all tables meet in one aggregation.
     """
     by_table = defaultdict(list)
     for number, check in sorted(enumerate(checks), key=lambda entry: entry[1].column):
-        by_table[check.table].append((number, check))
+        by_table[check.table, _nulls if check.rule == NOT_NULL else _suspects].append(number)
     scans = (
-        _suspects(tables[name], dict(own[start : start + _CHECKS_PER_SCAN]))
-        for name, own in by_table.items()
-        for start in range(0, len(own), _CHECKS_PER_SCAN)
+        scan(tables[name], {number: checks[number] for number in own[at : at + _CHECKS_PER_SCAN]})
+        for (name, scan), own in by_table.items()
+        for at in range(0, len(own), _CHECKS_PER_SCAN)
     )
     suspects = reduce(DataFrame.union, scans)
     found = (
         suspects.groupBy("check_no", "value")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("check_no")
         .agg(
             F.sum("count").alias(NOT_NULL),
@@ -97,19 +97,24 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     )
 
 
+def _nulls(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """For each numbered check, the `count` of null rows."""
+    counts = [F.count_if(F.col(quoted(check.column)).isNull()) for check in checks.values()]
+    by_number = F.map_from_arrays(F.lit(list(checks)), F.array(*counts))
+    counted = rows.agg(by_number.alias("counts")).select(F.explode("counts"))
+    return counted.toDF("check_no", "count").select("check_no", F.lit("").alias("value"), "count")
+
+
 def _suspects(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """For each numbered check, every null row, every value, or every value that is not accepted."""
+    """For each numbered check, every value or every one that is not accepted."""
     entries = []
-    for number, check in checks.items():
+    for check in checks.values():
         value = F.col(quoted(check.column))
-        if check.rule == NOT_NULL:
-            entries.append(F.when(value.isNull(), ""))
-            continue
         text = exact_text(value, rows.select(value).schema[0].dataType)
         entries.append(F.when(~value.isin(*check.accepted), text) if check.accepted else text)
     numbers = F.lit(list(checks))
     return (
         rows.select(F.posexplode(F.array(*entries)).alias("position", "value"))
         .where(F.col("value").isNotNull())
-        .select(F.get(numbers, "position").alias("check_no"), "value")
+        .select(F.get(numbers, "position").alias("check_no"), "value", F.lit(1).alias("count"))
     )

@@ -8,6 +8,7 @@ from blotter.functions.times import weekday
 from blotter.plans.models.counting import TOTALS, arrest_rate, count_by, totals
 from blotter.plans.models.staging import read_incidents
 from blotter.sources.dataset import read_table
+from blotter.storage.scratch import materialize
 
 
 def week_profile(incidents: DataFrame) -> DataFrame:
@@ -77,6 +78,7 @@ def concentrations(incidents: DataFrame) -> DataFrame:
     """The share of each offense type in each area, over its share in the whole city."""
     known = incidents.select("community_area", "crime_type").dropna()
     pairs = known.groupBy(*known.columns).agg(F.count("*").alias("total_crimes"))
+    pairs = materialize(pairs, "area-types")
     in_area = F.sum("total_crimes").over(Window.partitionBy("community_area"))
     of_type = F.sum("total_crimes").over(Window.partitionBy("crime_type"))
     in_city = pairs.agg(F.sum("total_crimes")).scalar()

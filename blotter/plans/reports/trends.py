@@ -57,8 +57,10 @@ def against_last_year(incidents: DataFrame) -> DataFrame:
     is_current = F.year(day) == F.year(as_of)
     is_prior = (F.year(day) == F.year(as_of) - 1) & (day <= F.add_months(as_of, -12))
     current, prior = F.count_if(is_current), F.count_if(is_prior)
+    # A plain bound on the stored column lets the scan pass over the files of earlier years.
+    since = F.trunc(F.add_months(as_of, -12), "year").cast("timestamp_ntz")
     return (
-        incidents.where(is_current | is_prior)
+        incidents.where((F.col("occurred_at") >= since) & (is_current | is_prior))
         .groupBy("police_district", "crime_type")
         .agg(
             as_of.alias("as_of"),
