@@ -6,7 +6,6 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ def jobs() -> dict[str, Job]:
 def _load(options: argparse.Namespace) -> None:
     """Bring the raw table up to date from the feed."""
     warehouse = _warehouse(options)
-    print(load_feed(warehouse, _feed(options), full=options.full))
+    print(load_feed(warehouse, _feed(options), full=options.full, keep_unlisted=options.unlisted))
     publishing.publish_staging(warehouse)
 
 
@@ -67,8 +66,9 @@ def _check(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Load, build and check. A retry with the same run id resumes at the step that failed."""
-    _show_checks(refresh(_warehouse(options), _feed(options), options.run_id))
+    """Load, build and check. A retry resumes at the step that failed."""
+    warehouse, feed = _warehouse(options), _feed(options)
+    _show_checks(refresh(warehouse, feed, options.run_id, keep_unlisted=options.unlisted))
 
 
 def _describe(options: argparse.Namespace) -> None:
@@ -76,6 +76,13 @@ def _describe(options: argparse.Namespace) -> None:
     _show(describe(_named_warehouse(options).published()).orderBy("table_name", "column_no"))
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders and files that only earlier states of the tables read."""
+    for table in _warehouse(options).tables():
+        for path in table.unused_paths(options.keep):
+            print(path)
+
+
 def _jobs(_options: argparse.Namespace) -> None:
     """List the jobs that run on a dataset folder."""
     for name, job in jobs().items():
@@ -130,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--replies", help="a Parquet table of landed replies")
     source.add_argument("--page-files", help="a folder with one JSON array in each file")
     fed.add_argument("--max-readers", type=int, default=Feed.max_readers, help="parallel requests")
+    fed.add_argument("--unlisted", action="store_true", help="also store undeclared fields")
 
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -139,14 +147,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    today = datetime.now(timezone.utc).date().isoformat()
     load = command("load", _load, stored, fed)
     load.add_argument("--full", action="store_true", help="replace the table despite its cursor")
     command("build", _build, stored)
     command("check", _check, stored)
     daily = command("refresh", _refresh, stored, fed)
-    daily.add_argument("--run-id", default=today, help="by default today's date in UTC")
+    daily.add_argument("--run-id", help="by default that of an unfinished run, or else a new one")
     command("describe", _describe, stored)
+    unused = command("unused", _unused, stored)
+    unused.add_argument("--keep", type=int, default=2, help="the number of states to keep")
     command("jobs", _jobs)
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job", help="see the jobs command")

@@ -11,8 +11,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.sizes import bytes_read, fits_broadcast
-
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -21,9 +19,6 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
-# An input that is too small to hold a hot key, at this many bytes a row, is not searched.
-_BYTES_PER_ROW = 40
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -40,8 +35,6 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         limit = _hot_key_rows(self.rows.sparkSession)
-        if bytes_read(self.rows) < limit * _BYTES_PER_ROW:
-            return []
         heaviest = (
             thin_sample(self.rows.select(*self.keys))
             .groupBy(F.xxhash64(*self.keys).alias("key_hash"))
@@ -85,18 +78,15 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join `rows`, which may be skewed, to a `lookup` with few rows for each key.
 
-    `on` names the key columns; pass `HotKeys` to share one search between several joins. A lookup
-    under Spark's broadcast threshold moves no rows, so it needs no salt. With a larger one, the
-    rows of a hot key stay as spread out as they arrive, and its lookup rows are copied to meet
-    them. The salt is the input partition, so a repeated task sends its rows the same way, and
-    exact copies of one row are spread too.
+    `on` names the key columns; pass `HotKeys` to share one search between several joins. Spark
+    decides as always whether to broadcast the lookup or to filter the rows by its keys. If it
+    shuffles, the rows of a hot key stay as spread out as they arrive, and its lookup rows are
+    copied to meet them. The salt is the input partition, so a repeated task sends its rows the same
+    way, and exact copies of one row are spread too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     hot = on if isinstance(on, HotKeys) else HotKeys(rows, on)
-    if fits_broadcast(lookup):
-        # Without the hint Spark may broadcast `rows` instead, whose few columns it takes for small.
-        return rows.join(F.broadcast(lookup), hot.keys, how)
     if not hot:
         return rows.join(lookup, hot.keys, how)
 
@@ -107,6 +97,14 @@ def salted_join(
     salt = F.when(hot.matches(), F.spark_partition_id() % n_salts).otherwise(0)
     last_salt = F.when(hot.matches(), n_salts - 1).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    # Alike rows compress so well that adaptive execution would put them back into one task.
-    spread = rows.withColumn("_salt", salt).repartition(n_salts, *hot.keys, "_salt")
+    spread = rows.withColumn("_salt", salt)
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        # The shuffle is certain, so fix its width: alike rows compress so well that adaptive
+        # execution would put very many of them into one task.
+        spread = spread.repartition(n_salts, *hot.keys, "_salt")
     return spread.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
+
+
+def sharing_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a much smaller one. Both may be skewed."""
+    return salted_join(rows, few.select(*keys).distinct(), keys, "left_semi")

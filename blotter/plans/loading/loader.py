@@ -3,29 +3,30 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.times import day_literal
 from blotter.operators.bounded import local_frame
-from blotter.operators.normalize import lower_case_names, upper_case_names
+from blotter.operators.normalize import lower_case_names, plain_names
 from blotter.operators.upsert import MergeRule
 from blotter.plans.loading.cursor import FULL, INCREMENTAL, changes_since, read_cursor
+from blotter.plans.loading.formats import in_format_of, spread_unlisted
 from blotter.plans.loading.merging import BY_CHANGE_ID, merge
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
+from blotter.schemas import ARCHIVE, RECORD_FIELDS
 from blotter.sources import live
-from blotter.sources.dataset import delivery_days, read_table, type_records
+from blotter.sources.dataset import read_table, table_path, type_records
 from blotter.sources.pages import (
-    ANY_RECORD,
-    decode,
+    UNLISTED,
     decode_incidents,
+    decode_with_unlisted,
     typed_records,
     unusable_replies,
 )
-from blotter.storage.scratch import fresh_folder, materialize
-from blotter.storage.table import Progress, Snapshot, Table, no_rows
+from blotter.storage.scratch import fresh_folder, materialize, scratch_scope
+from blotter.storage.table import Progress, Snapshot, Table, split_of
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,11 @@ BY_PLACE_IN_PAGES = MergeRule(arrival=("reply_id", "record_no"))
 # Gives the typed records changed since a cursor, or all records when the cursor is None.
 Extract = Callable[[str | None], DataFrame]
 
+LANDING_SUFFIX = "_pull"
+
 _RUN_LOG = (
-    "batch_date date, load_mode string, cursor_text string, "
-    "rows_processed bigint, rows_inserted bigint, rows_updated bigint"
+    "batch_date int, load_mode string, cursor_text string, rows_processed bigint, "
+    "rows_inserted bigint, rows_updated bigint, table_rows bigint, table_arrests bigint"
 )
 
 
@@ -58,42 +61,66 @@ def load(
     rule: MergeRule = MergeRule(),
     *,
     full: bool = False,
+    keep_unlisted: bool = False,
     progress: Progress | None = None,
 ) -> LoadReport:
     """Bring the raw table up to date, choosing the mode from the table unless `full` is forced.
 
     Only a table that is missing or has no versions is loaded in full. One that cannot be read
     fails the load, and a failed load of either kind leaves the table as it was.
+
+    A table in the old format keeps it. With `keep_unlisted`, it gains the columns that it lacks.
     """
     base = table.snapshot()
     cursor = None if full or base is None else read_cursor(lower_case_names(base.read()))
-    records = extract(cursor)
-    if cursor is None:
-        n_rows = _replace(table, base, records.drop(*rule.arrival), progress)
-        report = LoadReport(FULL, None, n_rows, n_rows, 0)
-    else:
-        counts = merge(table, records, rule, progress=progress)
-        report = LoadReport(INCREMENTAL, cursor, **asdict(counts))
+    with scratch_scope():
+        records = extract(cursor)
+        if base:
+            records = in_format_of(base.read([]), records)
+        if cursor is None:
+            n_rows = _replace(table, base, records, rule, progress)
+            report = LoadReport(FULL, None, n_rows, n_rows, 0)
+        else:
+            stored = set(map(str.upper, base.schema.names))
+            unknown = [name for name in _fields(records, rule) if name not in stored]
+            counts = merge(
+                table,
+                records.where(F.col(rule.version).isNotNull()),
+                rule,
+                new_columns=unknown if keep_unlisted else (),
+                progress=progress,
+            )
+            report = LoadReport(INCREMENTAL, cursor, **asdict(counts))
     log.info("loaded %s: %s", table.folder, report)
     return report
 
 
+def _fields(records: DataFrame, rule: MergeRule) -> list[str]:
+    return [name.upper() for name in records.columns if name not in rule.arrival]
+
+
 def _replace(
-    table: Table, base: Snapshot | None, records: DataFrame, progress: Progress | None
+    table: Table,
+    base: Snapshot | None,
+    records: DataFrame,
+    rule: MergeRule,
+    progress: Progress | None,
 ) -> int:
     """Replace the table's rows, unless that would empty it: an empty feed is likelier a fault."""
-    rows, written = upper_case_names(records), Observation()
-    parts = table.write(rows.observe(written, F.count("*").alias("rows")))
-    n_rows = written.get["rows"]
+    fields = plain_names(records, rule.arrival, rule.arrival).drop(*rule.arrival)
+    rows = fields.toDF(*_fields(records, rule))
+    parts, n_rows = table.write_counted(rows)
     if base is None or n_rows:
         table.commit(base, rows.schema, parts, progress)
     return n_rows
 
 
-def _page_records(replies: DataFrame, cursor: str | None) -> DataFrame:
-    """The typed records of pages. For a merge they are stored, so that JSON is parsed once."""
-    records = changes_since(typed_records(decode_incidents(replies), "reply_id"), cursor)
-    return records if cursor is None else materialize(records, "changed-records")
+def _page_records(decoded: DataFrame, cursor: str | None) -> DataFrame:
+    """The typed records of stored pages. For a merge they are stored too, and so typed once."""
+    records = changes_since(typed_records(decoded, "reply_id"), cursor)
+    if cursor is not None:
+        records = materialize(records, "changed-records")
+    return spread_unlisted(records) if UNLISTED in records.columns else records
 
 
 def load_pages(
@@ -102,62 +129,111 @@ def load_pages(
     rejects: Table,
     *,
     full: bool = False,
+    keep_unlisted: bool = False,
     progress: Progress | None = None,
 ) -> LoadReport:
-    """`load` from landed replies. Those that are no pages are then added to `rejects`.
+    """`load` from landed replies, each of which is parsed once.
 
-    Finding them takes a parse that keeps no values, which is cheaper than storing a full one.
+    Those that are no pages are added to `rejects` before the table changes, so a crash cannot lose
+    them. A retry with the same `progress` does not add them again.
     """
-    unusable = materialize(unusable_replies(decode(replies, ANY_RECORD)), "unusable-replies")
-    extract = partial(_page_records, replies)
-    report = load(table, extract, BY_PLACE_IN_PAGES, full=full, progress=progress)
-    # Replies are numbered and page files are named, and one table takes both.
-    rejects.append(unusable.withColumn("reply_id", F.col("reply_id").cast("string")))
-    return report
+
+    def extract(cursor: str | None) -> DataFrame:
+        decode = decode_with_unlisted if keep_unlisted else decode_incidents
+        decoded = materialize(decode(replies), "pages")
+        if not progress or any(rejects.progress(name) != progress[name] for name in progress):
+            # Replies are numbered and page files are named, and one table takes both.
+            named = decoded.withColumn("reply_id", F.col("reply_id").cast("string"))
+            rejects.append(unusable_replies(named), progress)
+        return _page_records(decoded, cursor)
+
+    options = {"full": full, "keep_unlisted": keep_unlisted, "progress": progress}
+    return load(table, extract, BY_PLACE_IN_PAGES, **options)
 
 
 def load_live(
-    table: Table, feed: live.Feed, *, full: bool = False, progress: Progress | None = None
+    table: Table,
+    feed: live.Feed,
+    *,
+    full: bool = False,
+    keep_unlisted: bool = False,
+    progress: Progress | None = None,
 ) -> LoadReport:
-    """`load` straight from the feed, which is sent the cursor and returns only what changed."""
+    """`load` straight from the feed, which is sent the cursor and returns only what changed.
+
+    Until they are loaded, the pages wait in a table beside this one, from which a retry resumes.
+    """
+    landing = Table(table.spark, table.folder + LANDING_SUFFIX)
 
-    def pull(cursor: str | None) -> DataFrame:
-        return _page_records(live.pull(table.spark, feed, cursor), cursor)
+    def extract(cursor: str | None) -> DataFrame:
+        decode = decode_with_unlisted if keep_unlisted else decode_incidents
+        return _page_records(live.pull(feed, cursor, landing, decode), cursor)
 
-    return load(table, pull, BY_PLACE_IN_PAGES, full=full, progress=progress)
+    options = {"full": full, "keep_unlisted": keep_unlisted, "progress": progress}
+    report = load(table, extract, BY_PLACE_IN_PAGES, **options)
+    live.forget_pull(landing)
+    return report
 
 
-def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every record of the landed pages into a typed raw table and return it."""
-    table = Table(spark, fresh_folder(spark, "raw"))
+def _load_dataset_pages(table: Table, data_dir: str, **options: bool) -> DataFrame:
+    spark = table.spark
     rejects = Table(spark, fresh_folder(spark, "rejected-replies"))
-    load_pages(table, read_table(spark, data_dir, "feed_pages"), rejects, full=True)
+    load_pages(table, read_table(spark, data_dir, "feed_pages"), rejects, **options)
     return stored_records(table)
 
 
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every record of the landed pages into a typed raw table and return it."""
+    return _load_dataset_pages(Table(spark, fresh_folder(spark, "raw")), data_dir, full=True)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the raw table up to date from the landed pages and return it."""
+    return _load_dataset_pages(copy_of_raw(spark, data_dir), data_dir)
+
+
+def load_epoch_nanos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the old-format archive up to date from the landed pages and return it."""
+    table = Table(spark, fresh_folder(spark, "archive"))
+    table.start_from(table_path(data_dir, "incident_archive"), ARCHIVE)
+    return _load_dataset_pages(table, data_dir)
+
+
+def load_unlisted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a copy of the raw table with all fields of the pages, and list the added values."""
     table = copy_of_raw(spark, data_dir)
-    rejects = Table(spark, fresh_folder(spark, "rejected-replies"))
-    load_pages(table, read_table(spark, data_dir, "feed_pages"), rejects)
-    return stored_records(table)
+    _load_dataset_pages(table, data_dir, keep_unlisted=True)
+    stored = table.read()
+    rows, n_listed = plain_names(stored, [], []), len(RECORD_FIELDS)
+    added = F.arrays_zip(
+        F.lit(stored.columns[n_listed:]).cast("array<string>").alias("column_name"),
+        F.array(*rows.columns[n_listed:]).cast("array<string>").alias("column_value"),
+    )
+    filled = F.filter(added, lambda entry: entry.column_value.isNotNull())
+    return rows.select("id", "case_number", "updated_on", F.inline_outer(filled))
 
 
 def load_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start without a table, run the loader on each day's delivery, and return the log of runs."""
-    table = Table(spark, fresh_folder(spark, "raw"))
+    table, by_day = (Table(spark, fresh_folder(spark, name)) for name in ("raw", "deliveries"))
     changes = type_records(read_table(spark, data_dir, "feed_changes"))
-    runs, states = [], []
-    for day in delivery_days(changes):
-        delivery = changes.where(F.col("batch_date") == day_literal(day)).drop("batch_date")
+    deliveries = by_day.replace(changes, split_by=F.unix_date("batch_date"))
+    runs, n_rows, n_arrests = [], 0, 0
+    for part in sorted(deliveries.parts, key=split_of):
+        before, delivery = table.snapshot(), deliveries.read([part]).drop("batch_date")
         report = load(table, partial(changes_since, delivery), BY_CHANGE_ID)
-        runs.append((day, *astuple(report)))
-        states.append(stored_records(table).select(day_literal(day), "arrest"))
-
-    # Earlier states of the table stay readable, so one job measures them all.
-    sizes = (
-        reduce(DataFrame.union, states, no_rows(spark, "batch_date date, arrest boolean"))
-        .groupBy("batch_date")
-        .agg(F.count("*").alias("table_rows"), F.count_if("arrest").alias("table_arrests"))
+        n_rows = report.rows_inserted + (n_rows if report.load_mode == INCREMENTAL else 0)
+        n_arrests += _arrests_gained(before, table.current())
+        runs.append((split_of(part), *astuple(report), n_rows, n_arrests))
+    logged = local_frame(spark, runs, _RUN_LOG)
+    return logged.withColumn("batch_date", F.date_from_unix_date("batch_date"))
+
+
+def _arrests_gained(before: Snapshot | None, after: Snapshot) -> int:
+    """Counted in only the files that came or went between two states."""
+    old, new = set(before.files if before else ()), set(after.files)
+    came, went = (
+        after.read(paths).where("arrest").select(F.lit(sign).alias("sign"))
+        for paths, sign in ((new - old, 1), (old - new, -1))
     )
-    return local_frame(spark, runs, _RUN_LOG).join(sizes, "batch_date").orderBy("batch_date")
+    return came.union(went).agg(F.zeroifnull(F.sum("sign"))).collect()[0][0]

@@ -1,20 +1,22 @@
 """Merging a batch into a stored table, rewriting only the files that hold overwritten rows."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators import upsert
-from blotter.operators.normalize import lower_case_names
-from blotter.operators.skew import HotKeys
-from blotter.operators.sparse import sparse_join
+from blotter.operators.normalize import plain_names
+from blotter.operators.skew import HotKeys, salted_join
 from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.session import side_by_side
 from blotter.sources.dataset import read_changes, read_raw
+from blotter.storage.catalog import WIDENED
 from blotter.storage.scratch import materialize, materialize_counted, materialize_with
 from blotter.storage.table import FILE_TAG, Progress, Table
 
@@ -47,15 +49,22 @@ def merge(
     rule: MergeRule = MergeRule(),
     *,
     strict: bool = False,
+    new_columns: Sequence[str] = (),
     progress: Progress | None = None,
 ) -> MergeCounts:
     """Merge a stored batch newer-wins, and publish the result in one step with `progress`.
 
     A `strict` merge does not choose between records that are all newer than a stored row: it
-    raises `MergeConflict` and leaves the table as it is.
+    raises `MergeConflict` and leaves the table as it is. The table gains the `new_columns` as text,
+    and any other column that it lacks is an error.
     """
     base = table.current()
-    stored = lower_case_names(base.read_tagged())
+    if new_columns:
+        gained = [StructField(name, StringType()) for name in new_columns]
+        base = replace(base, schema=StructType([*base.schema, *gained]))
+        progress = {**(progress or {}), WIDENED: True}
+    stored = plain_names(base.read_tagged(), [FILE_TAG], rule.arrival)
+    batch = plain_names(batch, rule.arrival, rule.arrival)
     upsert.require_mergeable(stored, batch, rule)
     if strict:
         conflicts, n_keys = materialize_counted(upsert.conflicts(stored, batch, rule), "conflicts")
@@ -72,9 +81,8 @@ def merge(
     outdated_tags = F.collect_set(F.when(F.col(NEWER).isNotNull(), F.col(FILE_TAG)))
     matches, tags = materialize_with(found, "matches", outdated_tags)
     outdated = base.files_tagged(tags)
-    merged = upsert.apply_matches(
-        lower_case_names(base.read(outdated)), batch, matches.drop(FILE_TAG), rule, hot
-    )
+    touched = plain_names(base.read(outdated), [], rule.arrival)
+    merged = upsert.apply_matches(touched, batch, matches.drop(FILE_TAG), rule, hot)
 
     written = Observation()
     added = merged.added.observe(
@@ -95,30 +103,30 @@ def merge(
     return counts
 
 
-def set_apart(table: Table, keys: DataFrame) -> None:
+def set_apart(table: Table, keys: DataFrame, progress: Progress | None = None) -> None:
     """Move the rows of some keys to files of their own, which changes no row.
 
     Before a series of merges on those keys, this saves rewriting the other rows for each of them.
     """
     base, keys = table.current(), materialize(keys.distinct(), "keys")
     hot = HotKeys(base.read(), keys.columns)
-    shared = base.files_of(sparse_join(base.read_tagged(), keys, hot, "left_semi"))
+    shared = base.files_of(salted_join(base.read_tagged(), keys, hot, "left_semi"))
     if not shared:
         return
 
     def write(how: str) -> list[str]:
-        return table.write(sparse_join(base.read(shared), keys, hot, how).to(base.schema))
+        return table.write(salted_join(base.read(shared), keys, hot, how).to(base.schema))
 
     theirs, others = side_by_side(
         table.spark, partial(write, "left_semi"), partial(write, "left_anti")
     )
-    table.commit(base, base.schema, base.parts_without(shared) + theirs + others)
+    table.commit(base, base.schema, base.parts_without(shared) + theirs + others, progress)
 
 
 def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered changes, as one batch, into a copy of the raw table and return it."""
     table = copy_of_raw(spark, data_dir)
-    merge(table, read_changes(spark, data_dir), BY_CHANGE_ID)
+    merge(table, materialize(read_changes(spark, data_dir), "batch"), BY_CHANGE_ID)
     return stored_records(table)
 
 
@@ -128,7 +136,7 @@ def upsert_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = read_changes(spark, data_dir).select(
         "change_id", "case_number", "updated_on", "arrest", "domestic"
     )
-    merge(table, flags, BY_CHANGE_ID)
+    merge(table, materialize(flags, "batch"), BY_CHANGE_ID)
     return stored_records(table)
 
 

@@ -3,25 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.times import from_epoch_nanos
 from blotter.operators.checks import repeated_keys
-from blotter.operators.normalize import lower_case_names, parse_text
+from blotter.operators.normalize import lower_case_names
 from blotter.operators.ranking import greatest_row
-from blotter.operators.sparse import sharing_keys, sparse_join
+from blotter.operators.skew import salted_join, sharing_keys
+from blotter.plans.loading.formats import from_archive
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
-from blotter.schemas import FLAG_FIELDS, TIME_FIELDS
 from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, read_table
 from blotter.storage.scratch import fresh_folder, materialize
 from blotter.storage.table import Table
 
 
-def from_archive(archive: DataFrame) -> DataFrame:
-    """Give old-format rows, with nanosecond times and text flags, the types of the raw table."""
-    timed = archive.withColumns({name: from_epoch_nanos(F.col(name)) for name in TIME_FIELDS})
-    return parse_text(timed, flags=FLAG_FIELDS)
-
-
 def backfill(table: Table, archive: DataFrame) -> DataFrame:
     """Append the archived cases that the table lacks, and return the appended rows.
 
@@ -31,7 +24,7 @@ def backfill(table: Table, archive: DataFrame) -> DataFrame:
     cases = from_archive(archive).where(F.col("case_number").isNotNull())
     shared = sharing_keys(lower_case_names(before.read()), cases, ["case_number"])
     known = materialize(shared.select("case_number").distinct(), "known-cases")
-    after = table.append(sparse_join(cases, known, ["case_number"], "left_anti"))
+    after = table.append(salted_join(cases, known, ["case_number"], "left_anti"))
     return lower_case_names(after.read(set(after.parts) - set(before.parts)))
 
 
@@ -43,7 +36,7 @@ def keep_latest(raw: DataFrame, repaired: Table, set_aside: Table) -> None:
     """
     has_id = F.col("id").isNotNull()
     repeated = materialize(repeated_keys(raw, "id"), "repeated-ids")
-    judged = sparse_join(raw, repeated, ["id"], "left")
+    judged = salted_join(raw, repeated, ["id"], "left")
     is_sound = has_id & F.col("count").isNull()
     sound = judged.where(is_sound).select(*raw.columns, F.lit(0).cast("long").alias("rows_removed"))
     faulty = materialize(judged.where(~is_sound).select(*raw.columns), "faulty-rows")

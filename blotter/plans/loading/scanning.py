@@ -34,7 +34,9 @@ def scan(
     fields: Sequence[str] = RECORD_FIELDS,
 ) -> Scan:
     """Fetch the requested pages of any number of pulls. Pages, not pulls, are dealt to readers."""
-    replies = fetch_replies(requests, fetch, max_readers, wait)
+    # Stored on both sides of the fetch, so that the cap on readers holds for nothing else.
+    fetched = fetch_replies(materialize(requests, "requests"), fetch, max_readers, wait)
+    replies = materialize(fetched, "replies")
     decoded = materialize(decode_incidents(replies, fields), "pages")
     ends = materialize(pulls.pull_ends(pulls.page_results(decoded)), "pull-ends")
     failures = ends.where(F.col("outcome") != pulls.COMPLETE).select(

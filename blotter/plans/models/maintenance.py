@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import collect_at_most, local_frame
+from blotter.operators.bounded import local_frame
+from blotter.operators.skew import HotKeys, salted_join
 from blotter.operators.upsert import Merged, upsert
 from blotter.plans.loading.merging import BY_CHANGE_ID
 from blotter.plans.models.counting import arrest_rate, count_by
@@ -12,14 +13,11 @@ from blotter.plans.models.marts import by_type
 from blotter.plans.models.staging import stage
 from blotter.session import side_by_side
 from blotter.sources.dataset import read_changes, read_raw
-from blotter.storage.scratch import fresh_folder
+from blotter.storage.scratch import fresh_folder, materialize
 from blotter.storage.table import Table, split_of
 
 _TYPE_MART_KEYS = ("crime_year", "crime_type")
 
-# Each year is a set of files of its own.
-MAX_YEARS = 10_000
-
 
 def restate_type_mart(mart: DataFrame, left: DataFrame, entered: DataFrame) -> DataFrame:
     """The by-type mart after some staged incidents `left` their groups and others `entered`."""
@@ -51,31 +49,38 @@ def write_fact_by_year(facts: Table, raw: DataFrame) -> None:
 
 
 def refresh_fact_years(facts: Table, merged: Merged) -> DataFrame:
-    """Rebuild the years that lost or gained rows in a merge; the files of other years stay.
+    """Apply a merge to the years that lost or gained rows; no other year is read or written.
 
     Returns those years with `rows_removed` and `rows_added`.
     """
-    year = F.col("crime_year")
-    removed = stage(merged.removed).select(year, F.lit(False).alias("is_added"))
-    added = stage(merged.added).select(year, F.lit(True).alias("is_added"))
-    moves = (
-        removed.unionByName(added)
-        .groupBy(year)
-        .agg(
-            F.count_if(~F.col("is_added")).alias("rows_removed"),
-            F.count_if("is_added").alias("rows_added"),
-        )
+    is_added = F.col("is_added")
+    removed = fact(stage(merged.removed)).withColumn("is_added", F.lit(False))
+    added = fact(stage(merged.added)).withColumn("is_added", F.lit(True))
+    moved = materialize(removed.unionByName(added), "moved-facts")
+    moves = moved.groupBy("crime_year").agg(
+        F.count_if(~is_added).alias("rows_removed"), F.count_if(is_added).alias("rows_added")
     )
-    changed = collect_at_most(moves, MAX_YEARS, "changed years")
+    changed = moves.collect()
     if years := {row.crime_year for row in changed}:
         base = facts.current()
-        is_changed = year.isin(years) | (year.isNull() & F.lit(None in years))
-        rebuilt = facts.write(fact(stage(merged.rows())).where(is_changed), split_by="crime_year")
+        stored = base.read(part for part in base.parts if split_of(part) in years)
+        leaving, entering = (moved.where(side).drop("is_added") for side in (~is_added, is_added))
+        rewritten = facts.write(_without(stored, leaving).union(entering), split_by="crime_year")
         untouched = [part for part in base.parts if split_of(part) not in years]
-        facts.commit(base, base.schema, untouched + rebuilt)
+        facts.commit(base, base.schema, untouched + rewritten)
     return local_frame(facts.spark, changed, moves.schema.toDDL())
 
 
+def _without(facts: DataFrame, leaving: DataFrame) -> DataFrame:
+    """`exceptAll`, which compares whole rows, for only the cases that lose some."""
+    cases, hot = leaving.select("case_number").distinct(), HotKeys(facts, ["case_number"])
+    theirs, others = (
+        salted_join(facts, cases, hot, how).select(*facts.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return others.union(theirs.exceptAll(leaving))
+
+
 def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the by-type mart, merge the changes, and update the mart from the changed rows."""
     raw, mart = read_raw(spark, data_dir), Table(spark, fresh_folder(spark, "mart-by-type"))

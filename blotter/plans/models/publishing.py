@@ -9,7 +9,8 @@ from blotter.operators.measuring import sums_by_table
 from blotter.plans.models import marts
 from blotter.plans.models.counting import count_by_each
 from blotter.plans.models.fact import fact
-from blotter.plans.models.staging import stage, staging_query
+from blotter.plans.models.meanings import meanings_of
+from blotter.plans.models.staging import stage
 from blotter.plans.models.warehouse import DESCRIPTIONS, FACT, RAW, STAGING, Warehouse, warehouse_of
 from blotter.session import side_by_side
 from blotter.storage import catalog
@@ -45,36 +46,32 @@ def all_layers(raw: DataFrame) -> dict[str, DataFrame]:
 
 def publish_staging(warehouse: Warehouse) -> DataFrame:
     """Name the raw table's current state, publish staging as a view over it, and return that."""
-    spark, raw = warehouse.spark, warehouse.table(RAW).current()
-    views = {
-        RAW: catalog.snapshot_query(raw),
-        STAGING: staging_query(raw.read(), warehouse.catalog_name(RAW)),
-    }
-    for name, query in views.items():
-        warehouse.create_layer_for(name)
-        catalog.name_view(spark, warehouse.catalog_name(name), query, DESCRIPTIONS[name])
-    return spark.table(warehouse.catalog_name(STAGING))
+    warehouse.name_views(warehouse.table(RAW).current())
+    return warehouse.spark.table(warehouse.catalog_name(STAGING))
 
 
 def write_tables(warehouse: Warehouse, staged: DataFrame, progress: Progress | None = None) -> None:
-    """Replace the fact table and the seven marts in full."""
+    """Replace the fact table, which is split by year, and the seven marts in full."""
 
-    def write(name: str, rows: DataFrame) -> None:
-        warehouse.table(name).replace(rows, progress)
+    def write(name: str, rows: DataFrame, split_by: str | None = None) -> None:
+        warehouse.table(name).replace(rows, progress, split_by)
 
     def write_marts() -> None:
         writes = (partial(write, name, rows) for name, rows in all_marts(staged).items())
         side_by_side(warehouse.spark, *writes)
 
-    side_by_side(warehouse.spark, write_marts, partial(write, FACT, fact(staged)))
+    side_by_side(warehouse.spark, write_marts, partial(write, FACT, fact(staged), "crime_year"))
 
 
 def name_tables(warehouse: Warehouse) -> None:
     """Point the catalog names of the fact table and the marts at what was last written."""
-    warehouse.create_layer_for(FACT)
-    for name in (FACT, *MARTS):
-        snapshot = warehouse.table(name).current()
-        catalog.name_table(snapshot, warehouse.catalog_name(name), DESCRIPTIONS[name])
+    facts = warehouse.table(FACT).current()
+    # A partitioned table of the catalog could not be moved to all its new folders in one step.
+    warehouse.name_view(FACT, catalog.split_query(facts, "crime_year"), facts.schema.names)
+    for name in MARTS:
+        mart = warehouse.table(name).current()
+        meanings = meanings_of(mart.schema.names)
+        catalog.name_table(mart, warehouse.catalog_name(name), DESCRIPTIONS[name], meanings)
 
 
 def publish_models(warehouse: Warehouse) -> None:

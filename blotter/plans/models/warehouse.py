@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.text import quoted
 from blotter.plans.loading.raw_table import copy_of_raw
-from blotter.storage import catalog
+from blotter.plans.models.meanings import meanings_of
+from blotter.plans.models.staging import stage, staging_query
+from blotter.storage import catalog, files
 from blotter.storage.scratch import fresh_folder
-from blotter.storage.table import Table
+from blotter.storage.table import Snapshot, Table
 
 RAW, STAGING, FACT = "incident_raw", "stage_incidents", "fact_incidents"
 
+# Jobs on a dataset publish under this prefix, where each run takes over the names of the last.
+TRIAL_PREFIX = "trial_"
+
 # Everything that is published, with the comment that it gets in the catalog.
 DESCRIPTIONS = {
     RAW: "The current state of every incident record, as loaded from the feed",
@@ -40,21 +45,64 @@ class Warehouse:
     prefix: str = ""
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return _RawTable(self) if name == RAW else Table(self.spark, f"{self.folder}/{name}")
+
+    def tables(self) -> list[Table]:
+        """All stored tables, whether they have a name in the catalog or not."""
+        names = sorted(files.names_in(self.spark, self.folder))
+        return [self.table(name) for name in names if self.table(name).snapshot()]
 
     def catalog_name(self, name: str) -> str:
         return quoted(self.prefix + layer_of(name), name)
 
-    def create_layer_for(self, name: str) -> None:
-        layer = layer_of(name)
-        catalog.create_database(self.spark, self.prefix + layer, f"{self.folder}/_layers/{layer}")
+    def owns_layer_of(self, name: str) -> bool:
+        database = self.prefix + layer_of(name)
+        return catalog.database_folder(self.spark, database) == self._layer_folder(name)
+
+    def claim_layer_of(self, name: str) -> None:
+        """Create the layer's database. One that exists and lies elsewhere is left alone."""
+        database = self.prefix + layer_of(name)
+        catalog.create_database(self.spark, database, self._layer_folder(name))
+        if self.owns_layer_of(name):
+            return
+        if not self.prefix.startswith(TRIAL_PREFIX):
+            raise ValueError(f"{database} belongs to another warehouse; choose another prefix")
+        catalog.move_database(self.spark, database, self._layer_folder(name))
+
+    def name_views(self, raw: Snapshot) -> None:
+        """Give that state of the raw table its name, and define staging as a view over it."""
+        rows = raw.read([])
+        self.name_view(RAW, catalog.snapshot_query(raw), rows.columns)
+        self.name_view(STAGING, staging_query(rows, self.catalog_name(RAW)), stage(rows).columns)
+
+    def name_view(self, name: str, query: str, columns: list[str]) -> None:
+        self.claim_layer_of(name)
+        view = self.catalog_name(name)
+        catalog.name_view(self.spark, view, query, DESCRIPTIONS[name], meanings_of(columns))
 
     def published(self) -> dict[str, DataFrame]:
         """The raw table and the nine models, read by name as any SQL user would."""
         return {name: self.spark.table(self.catalog_name(name)) for name in DESCRIPTIONS}
 
+    def _layer_folder(self, name: str) -> str:
+        return files.absolute(self.spark, f"{self.folder}/_layers/{layer_of(name)}")
+
+
+class _RawTable(Table):
+    """Once the warehouse has published its views, each commit renews them."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, f"{warehouse.folder}/{RAW}")
+        self._warehouse = warehouse
+
+    def commit(self, *arguments, **options) -> Snapshot:
+        snapshot = super().commit(*arguments, **options)
+        if self._warehouse.owns_layer_of(RAW):
+            self._warehouse.name_views(snapshot)
+        return snapshot
+
 
-def warehouse_of(spark: SparkSession, data_dir: str, prefix: str = "") -> Warehouse:
+def warehouse_of(spark: SparkSession, data_dir: str, prefix: str = TRIAL_PREFIX) -> Warehouse:
     """A new warehouse whose raw table is a copy of the dataset's."""
     warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"), prefix)
     copy_of_raw(spark, data_dir, warehouse.table(RAW).folder)

@@ -10,67 +10,41 @@ from pyspark.sql import functions as F
 from blotter.operators.bounded import local_frame
 from blotter.operators.measuring import column_fill
 from blotter.operators.normalize import lower_case_names
+from blotter.plans.models.meanings import meanings_of
 from blotter.plans.models.publishing import all_layers
 from blotter.plans.models.warehouse import layer_of
 from blotter.plans.quality.suite import SUITE
 from blotter.sources.dataset import read_raw
 
-# The names that a column has in the layers, and its meaning in all of them.
-_MEANINGS = {
-    ("id", "crime_id"): "Identifies the record at the source",
-    ("case_number",): "The police case that the record belongs to; loads match on it",
-    ("date", "crime_date"): "When the incident happened, by the local clock",
-    ("block", "incident_occured_block"): "The street block, with the house number masked",
-    ("iucr",): "The code of the offense",
-    ("primary_type", "crime_type"): "The type of the offense",
-    ("description", "crime_description"): "The subtype of the offense",
-    ("location_description", "location_type"): "The kind of place",
-    ("arrest", "is_arrest"): "Whether someone was arrested; the models read unknown as no",
-    ("domestic", "is_domestic"): "Whether the case is domestic; the models read unknown as no",
-    ("beat",): "The patrol beat, the smallest police area",
-    ("district", "police_district"): "The police district",
-    ("ward",): "The electoral ward",
-    ("community_area",): "The code of the neighborhood",
-    ("fbi_code",): "The wider class of the offense",
-    ("year", "crime_year"): "The year that the source gives, which can differ from the date's",
-    ("updated_on",): "When the source last changed the record; its version",
-    ("latitude",): "Degrees north",
-    ("longitude",): "Degrees east",
-    ("loaded_at",): "When the view was read",
-    ("crime_month",): "The month of the incident's date, 1 to 12",
-    ("crime_day_of_week",): "0 for Sunday to 6 for Saturday",
-    ("total_crimes",): "The number of incidents",
-    ("total_arrests",): "The number of incidents with an arrest",
-    ("total_domestic_cases", "domestic_crimes"): "The number of domestic incidents",
-    ("total_arrests_pct", "arrests_rate_pct"): "The percentage of incidents with an arrest",
-    ("rank", "hotspot_rank"): "1 plus the number of the year's groups with more incidents",
-    ("prev_year_crimes",): "The incidents of the nearest earlier year that has any",
-    ("yoy_change",): "The change in incidents since that year",
-    ("yoy_change_pct",): "That change as a percentage of the earlier year's incidents",
-}
-MEANINGS = {name: meaning for names, meaning in _MEANINGS.items() for name in names}
-
 _ENTRY = (
     "layer string, table_name string, column_no int, column_name string, data_type string, "
     "meaning string, checks string"
 )
 
 
-def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of the tables, with its rules in the suite and its non-null values."""
+def declare(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the tables, with its meaning and its rules in the suite."""
     rules = defaultdict(list)
     for check in SUITE:
         rules[check.table, check.column].append(check.rule)
 
-    entries, fills = [], []
+    entries = []
     for table, rows in tables.items():
         rows = lower_case_names(rows)
-        fills.append(column_fill(rows).withColumn("table_name", F.lit(table)))
+        meanings = meanings_of(rows.columns)
         for number, (name, kind) in enumerate(rows.dtypes, start=1):
             checks = ",".join(rules[table, name])
-            entries.append((layer_of(table), table, number, name, kind, MEANINGS.get(name), checks))
+            entries.append((layer_of(table), table, number, name, kind, meanings[name], checks))
+    return local_frame(rows.sparkSession, entries, _ENTRY)
 
-    declared = local_frame(fills[0].sparkSession, entries, _ENTRY)
+
+def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`declare`, with each column's numbers of rows and of non-null values."""
+    declared = declare(tables)
+    fills = (
+        column_fill(lower_case_names(rows)).withColumn("table_name", F.lit(table))
+        for table, rows in tables.items()
+    )
     measured = declared.join(reduce(DataFrame.union, fills), ["table_name", "column_name"])
     return measured.select(*declared.columns, "n_rows", "n_filled")
 

@@ -1,11 +1,12 @@
-"""What a load would silently miss: records behind the cursor, and pulls that ended early."""
+"""What goes missing unnoticed: records behind the cursor, the end of a pull, rows of a copy."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import salted_join
-from blotter.operators.sparse import sharing_keys
+from blotter.functions.text import exact_text
+from blotter.operators.skew import salted_join, sharing_keys
 from blotter.plans.loading.cursor import is_changed_since, read_cursor
+from blotter.plans.loading.formats import from_archive
 from blotter.sources import pulls
 from blotter.sources.dataset import read_changes, read_raw, read_table
 from blotter.sources.pages import ANY_RECORD, decode
@@ -31,6 +32,52 @@ def missed_records(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def compare_copies(raw: DataFrame, archive: DataFrame) -> DataFrame:
+    """For each case of two tables with the same columns: its rows in each, and how they differ.
+
+    Cases are counted from their numbers alone, and only those in both tables are compared in full.
+    Rows and values are grouped together with the case, so that a very large one is spread out.
+    """
+    fields = [field for field in raw.schema if field.name != "case_number"]
+    side = F.col("side")
+    rows = raw.withColumn("side", F.lit(1)).unionByName(archive.withColumn("side", F.lit(-1)))
+    # With this as its key, the case without a number joins like any other.
+    rows = rows.withColumn("case", F.coalesce(F.concat(F.lit("#"), "case_number"), F.lit("")))
+    counted = rows.groupBy("case", "case_number").agg(
+        F.count_if(side > 0).alias("raw_rows"), F.count_if(side < 0).alias("archive_rows")
+    )
+    cases, in_both = materialize(counted, "cases"), F.least("raw_rows", "archive_rows") > 0
+
+    sides = F.min("low").alias("low"), F.max("high").alias("high")
+    values = F.array(*(exact_text(F.col(field.name), field.dataType) for field in fields))
+    differing = F.sort_array(F.collect_set(F.when(F.col("low") == F.col("high"), F.col("pos"))))
+    compared = (
+        salted_join(rows, cases.where(in_both).select("case"), ["case"], "left_semi")
+        .withColumns({"low": side, "high": side})
+        .groupBy("case", *(field.name for field in fields))
+        .agg((F.sum(side) != 0).alias("uneven"), *sides)
+        .select("case", "uneven", "low", "high", F.posexplode(values))
+        .groupBy("case", "pos", "col")
+        .agg(F.bool_or("uneven").alias("uneven"), *sides)
+        .groupBy("case")
+        .agg(F.bool_or("uneven").alias("uneven"), differing.alias("differing"))
+    )
+    status = (
+        F.when(F.col("archive_rows") == 0, "only_raw")
+        .when(F.col("raw_rows") == 0, "only_archive")
+        .when(F.col("uneven"), "different")
+        .otherwise("same")
+    )
+    names = F.transform("differing", lambda at: F.get(F.lit([field.name for field in fields]), at))
+    return cases.join(compared, "case", "left").select(
+        "case_number",
+        "raw_rows",
+        "archive_rows",
+        status.alias("status"),
+        F.array_join(names, ",").alias("differing_fields"),
+    )
+
+
 def audit_pulls(replies: DataFrame) -> DataFrame:
     """How each pull ended, and the pages, records and broken transfers on the way there."""
     pages = materialize(pulls.page_results(decode(replies, ANY_RECORD)), "page-results")
@@ -58,3 +105,9 @@ def cursor_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the landed pulls were complete and which ended early."""
     return audit_pulls(read_table(spark, data_dir, "feed_pages"))
+
+
+def reconcile_raw_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify a migration: which cases the raw table and the archive lack, or hold differently."""
+    archive = from_archive(read_table(spark, data_dir, "incident_archive"))
+    return compare_copies(read_raw(spark, data_dir), archive)

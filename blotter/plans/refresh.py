@@ -1,7 +1,9 @@
-"""The daily run: load the feed, rebuild the models, check every layer."""
+"""The daily run: load the feed, rebuild the models, check and document every layer."""
 
+import hashlib
 import logging
-from datetime import date
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from blotter.operators.measuring import sums_by_table
 from blotter.plans.loading.loader import LoadReport, load_live, load_pages
 from blotter.plans.models import publishing
-from blotter.plans.models.warehouse import FACT, RAW, Warehouse, warehouse_of
+from blotter.plans.models.warehouse import FACT, RAW, TRIAL_PREFIX, Warehouse, warehouse_of
+from blotter.plans.quality.dictionary import declare
 from blotter.plans.quality.suite import ChecksFailed, require_no_errors, run_suite
 from blotter.sources.dataset import read_table
 from blotter.sources.live import Feed
@@ -17,8 +20,8 @@ from blotter.storage.table import Progress
 
 log = logging.getLogger(__name__)
 
-REJECTED_REPLIES, CHECK_REPORT = "rejected_replies", "check_report"
-_RUN = "refresh_run"
+REJECTED_REPLIES, CHECK_REPORT, DICTIONARY = "rejected_replies", "check_report", "dictionary"
+_RUN, _FEED = "refresh_run", "refresh_feed"
 
 
 def load_feed(
@@ -26,13 +29,15 @@ def load_feed(
     feed: Feed | DataFrame,
     *,
     full: bool = False,
+    keep_unlisted: bool = False,
     progress: Progress | None = None,
 ) -> LoadReport:
     """Load the warehouse's raw table from the live feed or from a frame of landed replies."""
     raw = warehouse.table(RAW)
+    options = {"full": full, "keep_unlisted": keep_unlisted, "progress": progress}
     if isinstance(feed, Feed):
-        return load_live(raw, feed, full=full, progress=progress)
-    return load_pages(raw, feed, warehouse.table(REJECTED_REPLIES), full=full, progress=progress)
+        return load_live(raw, feed, **options)
+    return load_pages(raw, feed, warehouse.table(REJECTED_REPLIES), **options)
 
 
 def check_published(warehouse: Warehouse, progress: Progress | None = None) -> DataFrame:
@@ -43,38 +48,68 @@ def check_published(warehouse: Warehouse, progress: Progress | None = None) -> D
     return warehouse.table(CHECK_REPORT).replace(report, progress).read()
 
 
-def refresh(warehouse: Warehouse, feed: Feed | DataFrame, run_id: str) -> DataFrame:
-    """Load, build and check, and return the check report.
+def refresh(
+    warehouse: Warehouse,
+    feed: Feed | DataFrame,
+    run_id: str | None = None,
+    *,
+    keep_unlisted: bool = False,
+) -> DataFrame:
+    """Load, build, store the dictionary and check, and return the check report.
 
     A step that fails stops the later ones. Each step commits `run_id` together with its tables,
     so a retry under the same id resumes at the step that failed and never merges the feed twice.
+    Without an id, an unfinished run on the same feed is resumed, and any other call is a new run.
 
     Checks come after publishing and undo nothing. If one ends in an error, `ChecksFailed` is
     raised and carries the report; warnings raise nothing.
     """
-    progress = {_RUN: run_id}
+    source = _source_of(feed)
+    run_id = run_id or _unfinished_run(warehouse, source) or uuid.uuid4().hex
+    progress = {_RUN: run_id, _FEED: source}
 
     def is_done(*names: str) -> bool:
         return all(warehouse.table(name).progress(_RUN) == run_id for name in names)
 
     if not is_done(RAW):
-        load_feed(warehouse, feed, progress=progress)
+        load_feed(warehouse, feed, keep_unlisted=keep_unlisted, progress=progress)
     staged = publishing.publish_staging(warehouse)
     if not is_done(FACT, *publishing.MARTS):
         publishing.write_tables(warehouse, staged, progress)
     # Also on a retry, since a new session may start with an empty catalog.
     publishing.name_tables(warehouse)
+    if not is_done(DICTIONARY):
+        warehouse.table(DICTIONARY).replace(declare(warehouse.published()).coalesce(1), progress)
     if not is_done(CHECK_REPORT):
         check_published(warehouse, progress)
     return require_no_errors(warehouse.table(CHECK_REPORT).read())
 
 
+def _source_of(feed: Feed | DataFrame) -> str:
+    """Stands for a delivery: the live feed on this day, or the files that replies landed in."""
+    if isinstance(feed, Feed):
+        names = [feed.url, datetime.now(timezone.utc).date().isoformat()]
+    else:
+        names = sorted(feed.inputFiles()) or [str(feed.semanticHash())]
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
+def _unfinished_run(warehouse: Warehouse, source: str) -> str | None:
+    """The latest run, if it has committed something of that delivery but no check report."""
+    finished = warehouse.table(CHECK_REPORT).progress(_RUN)
+    for table in map(warehouse.table, (REJECTED_REPLIES, RAW)):
+        if table.progress(_FEED) == source and (run_id := table.progress(_RUN)) != finished:
+            log.warning("resuming the unfinished run %s", run_id)
+            return run_id
+    return None
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the raw table from the landed pages; return the report, errors or not."""
-    warehouse = warehouse_of(spark, data_dir, prefix="daily_")
+    warehouse = warehouse_of(spark, data_dir, prefix=f"{TRIAL_PREFIX}daily_")
     replies = read_table(spark, data_dir, "feed_pages")
     try:
-        return refresh(warehouse, replies, run_id=date.today().isoformat())
+        return refresh(warehouse, replies)
     except ChecksFailed as failure:
         log.warning("%s", failure)
         return failure.report

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas
-from blotter.operators.bounded import collect_at_most
 from blotter.operators.normalize import drop_noise, parse_text
 from blotter.storage.files import literal_pattern, read_parquet
 
@@ -20,9 +19,6 @@ TABLES = {
     "check_rules": schemas.CHECK_RULES,
 }
 
-# More than a century of daily deliveries.
-MAX_DAYS = 50_000
-
 # A backlog is worked off in micro-batches of this size, so that a restart repeats no more.
 BYTES_PER_BATCH = 256 << 30
 
@@ -43,7 +39,7 @@ def stream_table(
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # By default, a file that lands with a time a week before that of another one is passed over.
-    reader = reader.option("maxFileAge", f"{MAX_DAYS}d")
+    reader = reader.option("maxFileAge", "50000d")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(literal_pattern(table_path(data_dir, name)).removesuffix("t") + "[t]")
 
@@ -73,5 +69,5 @@ def stream_changes(
 
 def delivery_days(changes: DataFrame) -> list[date]:
     """The days on which changes were delivered, oldest first."""
-    days = collect_at_most(changes.select("batch_date").distinct(), MAX_DAYS, "delivery days")
+    days = changes.select("batch_date").distinct().collect()
     return sorted(row.batch_date for row in days)

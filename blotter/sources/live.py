@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import sys
 import time
 from collections.abc import Callable
@@ -17,12 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.schemas import REPLIES
 from blotter.sources import pulls
 from blotter.sources.fetching import Wait, fetch_replies
-from blotter.sources.pages import ANY_RECORD, decode
 from blotter.storage.files import read_parquet
-from blotter.storage.scratch import scratch_folder
+from blotter.storage.scratch import materialize, scratch_scope
+from blotter.storage.table import Table
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,6 +48,8 @@ class Feed:
     timeout_seconds: float = 180
     max_readers: int = 8
     pages_per_task: int = 10
+    # Offsets shift when the feed is republished, so only a pull begun this recently is resumed.
+    resume_hours: float = 6
     open_url: Callable[..., Any] = urlopen
     wait: Wait = time.sleep
 
@@ -69,7 +69,9 @@ class Feed:
         """Ask for a page once, and tell what came back."""
         try:
             with self.open_url(self.request(page_no, since), timeout=self.timeout_seconds) as reply:
-                return {"http_status": reply.status, "body": reply.read().decode(errors="replace")}
+                return {"http_status": reply.status, "body": reply.read().decode()}
+        except UnicodeDecodeError:
+            return {"http_status": reply.status, "fault": "not_utf8"}
         except HTTPError as refusal:
             return {"http_status": refusal.code, "body": str(refusal.reason)}
         except TimeoutError:
@@ -80,29 +82,47 @@ class Feed:
             return {"fault": "connection"}
 
 
-def pull(spark: SparkSession, feed: Feed, since: str | None) -> DataFrame:
-    """Fetch all records changed since a cursor, store the replies and return them.
+def pull(
+    feed: Feed, since: str | None, landing: Table, decode: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fetch all records changed since a cursor, store the decoded replies and return them.
 
     The feed does not tell its length, so pages are fetched in waves until one wave holds the end.
-    A lost executor repeats only its part of one wave. Raises `PullFailed` unless the pull is
-    complete: loading a part would move the cursor past records that were never fetched.
+    Each finished wave is committed to `landing`, and a retry of the same pull goes on after it.
+    Raises `PullFailed` unless the pull is complete: loading a part would move the cursor past
+    records that were never fetched.
     """
 
     def fetch(request: dict[str, Any], _attempt: int) -> dict[str, Any]:
         return feed.attempt(request["page_no"], since)
 
-    wave_size = feed.max_readers * feed.pages_per_task
-    landing, landed = scratch_folder(spark, "replies"), []
-    for first_page in itertools.count(0, wave_size):
+    spark, wave_size = landing.spark, feed.max_readers * feed.pages_per_task
+    asked, now = [feed.url, feed.page_size, since, decode.__name__], time.time()
+    state = landing.progress("pull")
+    if not state or state["asked"] != asked or now - state["begun"] > 3600 * feed.resume_hours:
+        state = {"asked": asked, "begun": now, "next_page": 0, "is_complete": False}
+    while not state["is_complete"]:
+        first_page = state["next_page"]
         replies = fetch_replies(_wave(spark, feed, first_page), fetch, feed.max_readers, feed.wait)
-        landed.append(f"{landing}/from-page-{first_page}")
-        replies.write.parquet(landed[-1])
-        pages = pulls.page_results(decode(read_parquet(spark, REPLIES, landed[-1]), ANY_RECORD))
+        with scratch_scope():
+            # Landed first, so that the cap on readers does not also cap the parsing.
+            decoded = decode(materialize(replies, "replies"))
+            parts = landing.write(decoded)
+        pages = pulls.page_results(read_parquet(spark, decoded.schema, *parts))
         (end,) = pulls.pull_ends(pages, first_page).collect()
-        if end.outcome == pulls.COMPLETE:
-            return read_parquet(spark, REPLIES, *landed).where(F.col("page_no") <= end.end_page)
-        if end.end_page < first_page + wave_size:
+        state |= {"next_page": end.end_page, "is_complete": end.outcome == pulls.COMPLETE}
+        if not state["is_complete"] and end.end_page < first_page + wave_size:
             raise PullFailed(end.end_page, end.outcome)
+        base = landing.snapshot()
+        earlier = base.parts if first_page else []
+        landing.commit(base, decoded.schema, earlier + parts, {"pull": state})
+    return landing.read().where(F.col("page_no") <= state["next_page"])
+
+
+def forget_pull(landing: Table) -> None:
+    """Give up the pages of a pull that has been loaded, so that the next one starts afresh."""
+    base = landing.current()
+    landing.commit(base, base.schema, [], {"pull": None})
 
 
 def _wave(spark: SparkSession, feed: Feed, first_page: int) -> DataFrame:

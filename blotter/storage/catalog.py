@@ -1,12 +1,19 @@
 """Giving published tables and views a name in the session's catalog, for SQL users."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from blotter.functions.text import quoted, sql_string
 from blotter.storage import files
-from blotter.storage.table import Snapshot
+from blotter.storage.table import SPLIT, Snapshot
+
+# The note of a table that has gained columns, which its older files therefore lack.
+WIDENED = "widened"
+
+# The comment of each column of a table or view, in order.
+Comments = Mapping[str, str]
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
@@ -14,11 +21,26 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
 
 
-def name_view(spark: SparkSession, view: str, query: str, comment: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(comment)} AS {query}")
+def database_folder(spark: SparkSession, name: str) -> str | None:
+    """Where a database lies, or None if there is none of that name."""
+    if not spark.catalog.databaseExists(quoted(name)):
+        return None
+    return files.from_uri(spark.catalog.getDatabase(quoted(name)).locationUri)
+
+
+def move_database(spark: SparkSession, name: str, folder: str) -> None:
+    location = sql_string(files.absolute(spark, folder))
+    spark.sql(f"ALTER DATABASE {quoted(name)} SET LOCATION {location}")
+
+
+def name_view(spark: SparkSession, view: str, query: str, comment: str, columns: Comments) -> None:
+    listed = ", ".join(f"{quoted(name)} COMMENT {sql_string(columns[name])}" for name in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} ({listed}) COMMENT {sql_string(comment)} AS {query}")
 
 
-def name_table(snapshot: Snapshot, table: str, comment: str) -> None:
+def name_table(
+    snapshot: Snapshot, table: str, comment: str, columns: Comments | None = None
+) -> None:
     """Point an external table at a snapshot that was written in one piece.
 
     Readers move from the old files to the new in one step, and no data is deleted.
@@ -26,8 +48,12 @@ def name_table(snapshot: Snapshot, table: str, comment: str) -> None:
     spark = snapshot.spark
     (folder,) = snapshot.parts
     if not spark.catalog.tableExists(table):
+        declared = ", ".join(
+            f"{quoted(name)} {kind} COMMENT {sql_string((columns or {}).get(name, ''))}"
+            for name, kind in snapshot.read().dtypes
+        )
         spark.sql(
-            f"CREATE TABLE {table} ({snapshot.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {table} ({declared}) USING parquet "
             f"LOCATION {sql_string(folder)} COMMENT {sql_string(comment)}"
         )
     elif spark.table(table).dtypes == snapshot.read().dtypes:
@@ -38,13 +64,16 @@ def name_table(snapshot: Snapshot, table: str, comment: str) -> None:
 
 def snapshot_query(snapshot: Snapshot) -> str:
     """A SELECT of exactly the rows of a snapshot, which may share folders with older ones."""
-    columns = ", ".join(map(quoted, snapshot.schema.names))
     chosen = defaultdict(list)
     for folder, name in map(files.split, snapshot.parts):
         chosen[folder].append(name)
 
     def select_from(path: str) -> str:
-        return f"SELECT {columns} FROM {quoted('parquet', files.literal_pattern(path))}"
+        pattern, present = files.literal_pattern(path), snapshot.schema.names
+        if snapshot.progress.get(WIDENED):
+            present = snapshot.spark.read.parquet(pattern).columns
+        sources = {name.upper(): quoted(name) for name in present}
+        return f"{_select(snapshot, sources)} FROM {quoted('parquet', pattern)}"
 
     def select(folder: str, names: list[str]) -> str:
         if len(names) == 1:
@@ -53,3 +82,26 @@ def snapshot_query(snapshot: Snapshot) -> str:
         return f"{select_from(folder)} WHERE _metadata.file_name IN ({listed})"
 
     return " UNION ALL ".join(select(folder, names) for folder, names in chosen.items())
+
+
+def split_query(snapshot: Snapshot, column: str) -> str:
+    """A SELECT of a snapshot that was written in one piece and split by `column`.
+
+    That column comes from the folders' names, so a filter on it passes over the other folders.
+    """
+    if not snapshot.parts:
+        return f"{_select(snapshot, {})} WHERE false"
+    (folder,) = {part.rsplit("/", 2)[0] for part in snapshot.parts}
+    sources = {name.upper(): quoted(name) for name in snapshot.schema.names}
+    sources[column.upper()] = SPLIT
+    return f"{_select(snapshot, sources)} FROM {quoted('parquet', files.literal_pattern(folder))}"
+
+
+def _select(snapshot: Snapshot, sources: Mapping[str, str]) -> str:
+    """All columns of a snapshot, taken from `sources` by their upper-case names, or else null."""
+    columns = (
+        f"CAST({sources.get(field.name.upper(), 'NULL')} AS {field.dataType.simpleString()}) "
+        f"AS {quoted(field.name)}"
+        for field in snapshot.schema
+    )
+    return f"SELECT {', '.join(columns)}"

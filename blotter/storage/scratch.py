@@ -1,8 +1,10 @@
 """Working space in the folder that the cluster shares, named by `spark.checkpoint.dir`."""
 
+import gc
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -68,6 +70,23 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return materialize_with(rows, label, F.count("*"))
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` one large step of a job, and then free the disks of all that led to its result.
+
+    Spark drops a shuffle only when a garbage collection finds it unused, which left alone can take
+    half an hour. Its listeners hold on to a finished query for a moment, hence the second try.
+    """
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        rows = step()
+        rows.write.parquet(folder, mode="append")
+    for pause in (0, 0.2):
+        time.sleep(pause)
+        gc.collect()
+        spark._jvm.System.gc()
+    return files.read_parquet(spark, rows.schema, folder)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Give up what is materialized within the block at its end, as a long-running job must."""

@@ -3,8 +3,8 @@
 Plain Parquet can neither be merged into nor replaced while it is read. So Spark writes to a new
 folder under `data/`, which takes effect when a numbered list of the table's parts appears under
 `_snapshots/`. A part is a whole folder, or a file left over from one that a merge partly rewrote.
-A failed write leaves the previous list in force, and nothing is ever deleted. One job writes at a
-time.
+A failed write leaves the previous list in force, and nothing is ever deleted; `unused_paths` tells
+what could be. One job writes at a time.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.storage import files
 
-FILE_TAG = "_file_tag"
+FILE_TAG, SPLIT = "_file_tag", "split"
+
+Split = Column | str | None
 
 # Notes that a job commits together with its rows, to know after a crash what it has done.
 Progress = Mapping[str, Any]
@@ -84,13 +86,8 @@ class Table:
 
     def snapshot(self) -> Snapshot | None:
         """The current state. Only a table that was never written gives None."""
-        names = files.names_in(self.spark, f"{self.folder}/_snapshots")
-        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-        if not numbers:
-            return None
-        stored = json.loads(files.read_text(self.spark, self._snapshot_path(max(numbers))))
-        schema = StructType.fromJson(stored["schema"])
-        return Snapshot(self.spark, max(numbers), schema, stored["parts"], stored["progress"])
+        numbers = self._snapshot_numbers()
+        return self._load(numbers[-1]) if numbers else None
 
     def current(self) -> Snapshot:
         """The current state of a table that must exist."""
@@ -125,18 +122,20 @@ class Table:
         return self.commit(None, schema, [f"{path}/"])
 
     def replace(
-        self, rows: DataFrame, progress: Progress | None = None, split_by: str | None = None
+        self, rows: DataFrame, progress: Progress | None = None, split_by: Split = None
     ) -> Snapshot:
         return self.commit(self.snapshot(), rows.schema, self.write(rows, split_by), progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, split_by: Split = None
+    ) -> Snapshot:
         base = self.snapshot()
         if base is None:
-            return self.commit(None, rows.schema, self.write(rows), progress)
-        added = self.write(rows.to(base.schema))
+            return self.commit(None, rows.schema, self.write(rows, split_by), progress)
+        added = self.write(rows.to(base.schema), split_by)
         return self.commit(base, base.schema, base.parts + added, progress)
 
-    def write(self, rows: DataFrame, split_by: str | None = None) -> list[str]:
+    def write(self, rows: DataFrame, split_by: Split = None) -> list[str]:
         """Write rows as new parts, which no reader sees until `commit` lists them.
 
         With `split_by`, an integer column, there is a part for each of its values; see `split_of`.
@@ -145,9 +144,14 @@ class Table:
         if split_by is None:
             rows.write.parquet(folder)
             return [folder]
-        rows.withColumn("split", F.col(split_by)).write.partitionBy("split").parquet(folder)
+        value = F.col(split_by) if isinstance(split_by, str) else split_by
+        rows.withColumn(SPLIT, value).write.partitionBy(SPLIT).parquet(folder)
         names = files.names_in(self.spark, folder)
-        return [f"{folder}{name}/" for name in names if name.startswith("split=")]
+        return [f"{folder}{name}/" for name in names if name.startswith(f"{SPLIT}=")]
+
+    def write_counted(self, rows: DataFrame) -> tuple[list[str], int]:
+        written = Observation()
+        return self.write(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
     def commit(
         self,
@@ -164,6 +168,32 @@ class Table:
         files.create_text(self.spark, self._snapshot_path(number), json.dumps(content))
         return snapshot
 
+    def unused_paths(self, n_kept: int = 1) -> list[str]:
+        """The folders and files under `data/` that none of the last `n_kept` states reads.
+
+        They can be removed at a time when no job writes to the table or reads an older state.
+        """
+        kept = self._snapshot_numbers()[-max(n_kept, 1) :]
+        used = {part.rstrip("/") for number in kept for part in self._load(number).parts}
+        partly_used = {part.rsplit("/", depth)[0] for part in used for depth in (1, 2)}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in files.names_in(self.spark, folder):
+                if (path := f"{folder}/{name}") in used or name.startswith("_"):
+                    continue
+                yield from unused_in(path) if path in partly_used else [path]
+
+        return sorted(unused_in(f"{self.folder}/data"))
+
+    def _snapshot_numbers(self) -> list[int]:
+        names = files.names_in(self.spark, f"{self.folder}/_snapshots")
+        return sorted(int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name))
+
+    def _load(self, number: int) -> Snapshot:
+        stored = json.loads(files.read_text(self.spark, self._snapshot_path(number)))
+        schema = StructType.fromJson(stored["schema"])
+        return Snapshot(self.spark, number, schema, stored["parts"], stored["progress"])
+
     def _snapshot_path(self, number: int) -> str:
         return f"{self.folder}/_snapshots/{number:010d}.json"
 

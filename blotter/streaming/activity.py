@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import MICROS_PER_HOUR, epoch_micros, floor_div
-from blotter.operators.sparse import sharing_keys, sparse_join
+from blotter.operators.skew import salted_join
 from blotter.sources.dataset import stream_changes
-from blotter.storage.scratch import fresh_folder, materialize
+from blotter.storage.keyed import current_rows_for
+from blotter.storage.scratch import fresh_folder, materialize_with
+from blotter.storage.table import split_of
 from blotter.streaming.batches import Batch, StreamHome
 from blotter.streaming.ingest import arrival_salt
 
@@ -15,6 +17,9 @@ WINDOWS, REPORTS, EPISODES = "windows", "reports", "episodes"
 
 _EPISODE = "block string, first_at timestamp_ntz, last_at timestamp_ntz, n_cases bigint"
 
+# Reports are stored by periods of this many slots, so a recount reads only those that it spans.
+_SLOTS_PER_PERIOD = 365
+
 
 def keep_district_windows(changes: DataFrame, home: StreamHome, days: int = 7) -> StreamingQuery:
     """Keep in `WINDOWS` each district's distinct cases in the period that starts on each day."""
@@ -42,7 +47,8 @@ def keep_block_episodes(
 
     Time is cut into slots as long as the gap, so all reports of a slot are in one episode. Episodes
     are then put together from slots, of which even the busiest block has only one per gap. Only
-    episodes that a batch touches have their cases counted again, from `REPORTS`.
+    episodes that a batch touches are written, with their cases counted again from `REPORTS`. One
+    that has become part of an earlier one is left with no cases.
     """
     reports, episodes = home.table(REPORTS), home.table(EPISODES)
     gap = gap_hours * MICROS_PER_HOUR
@@ -52,29 +58,39 @@ def keep_block_episodes(
 
     def store(batch: Batch) -> None:
         slotted = batch.rows.withColumn("slot", slot("date"))
-        batch.append(reports, slotted.distinct())
+        period = floor_div(F.col("slot"), _SLOTS_PER_PERIOD)
+        by_period = slotted.distinct().withColumn("period", period).hint("rebalance", "period")
+        batch.append(reports, by_period, split_by="period")
 
         new = slotted.groupBy("block", "slot").agg(
             F.min("date").alias("first_at"), F.max("date").alias("last_at")
         )
-        old = sharing_keys(episodes.read_or_empty(_EPISODE), batch.rows, ["block"])
-        spans = old.unionByName(new, allowMissingColumns=True)
-        joined = materialize(_join_spans(spans, gap), "episodes")
-        touched = joined.where(F.col("n_cases").isNull()).withColumn(
+        old = current_rows_for(episodes, batch.rows.select("block"), _EPISODE)
+        spanned = _grown_episodes(old.unionByName(new, allowMissingColumns=True), gap).withColumn(
             "slot", F.explode(F.sequence(slot("first_at"), slot("last_at")))
         )
+        touched, periods = materialize_with(spanned, "episodes", F.collect_set(period))
+        stored = reports.current()
+        nearby = stored.read(part for part in stored.parts if split_of(part) in periods)
         recounted = (
-            sparse_join(reports.read(), touched, ["block", "slot"])
+            salted_join(nearby, touched, ["block", "slot"])
             .groupBy("block", "first_at", "last_at")
             .agg(F.count_distinct("case_number").alias("n_cases"))
         )
-        batch.replace_keys(episodes, joined.dropna().unionByName(recounted), ["block"])
+        new_starts = touched.select("block", "slot", F.col("first_at").alias("new_start"))
+        absorbed = (
+            old.withColumn("slot", slot("first_at"))
+            .join(new_starts, ["block", "slot"])
+            .where(F.col("new_start") < F.col("first_at"))
+            .select("block", "first_at", "last_at", F.lit(0).alias("n_cases"))
+        )
+        batch.replace_keys(episodes, recounted.unionByName(absorbed), ["block", "first_at"])
 
     return home.for_each_batch(changes.select("block", "date", "case_number").dropna(), store)
 
 
-def _join_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Join each block's spans that lie within `gap`. Only one left alone keeps its `n_cases`."""
+def _grown_episodes(spans: DataFrame, gap: int) -> DataFrame:
+    """Join each block's spans that lie within `gap`, and keep those with an uncounted one."""
     in_order = Window.partitionBy("block").orderBy("first_at", "last_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = epoch_micros(F.col("first_at")) - epoch_micros(reached) > gap
@@ -85,22 +101,23 @@ def _join_spans(spans: DataFrame, gap: int) -> DataFrame:
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.when(F.count("*") == 1, F.max("n_cases")).alias("n_cases"),
+            F.bool_or(F.isnull("n_cases")).alias("has_grown"),
         )
-        .drop("episode")
+        .where("has_grown")
+        .drop("episode", "has_grown")
     )
 
 
 def shared_episodes(home: StreamHome) -> DataFrame:
     """The stored episodes with two or more cases. The others are kept since they may yet grow."""
-    return home.table(EPISODES).read().where(F.col("n_cases") >= 2)
+    return home.read(EPISODES).where(F.col("n_cases") >= 2)
 
 
 def stream_district_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day case counts per district from the change stream."""
     home = StreamHome(spark, fresh_folder(spark, "district-windows"))
     keep_district_windows(stream_changes(spark, data_dir), home).awaitTermination()
-    return home.table(WINDOWS).read()
+    return home.read(WINDOWS)
 
 
 def stream_block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

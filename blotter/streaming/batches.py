@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blotter.operators.skew import HotKeys
-from blotter.operators.sparse import sparse_join
 from blotter.session import is_local
+from blotter.storage.keyed import current_rows, put_rows
 from blotter.storage.scratch import materialize, scratch_scope
-from blotter.storage.table import Table
+from blotter.storage.table import Split, Table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -38,6 +37,10 @@ class StreamHome:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of one of the job's tables."""
+        return current_rows(self.table(name))
+
     def append_to(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Start appending the rows of a stream to one of the job's tables."""
         return self._write_to(self.table(name), stream, Batch.append, "append")
@@ -47,12 +50,14 @@ class StreamHome:
         write = partial(Batch.replace_keys, keys=keys)
         return self._write_to(self.table(name), aggregate, write, "update")
 
-    def for_each_batch(self, stream: DataFrame, apply: Callable[[Batch], None]) -> StreamingQuery:
-        """Start passing each micro-batch to `apply`, stored so that it can be read many times."""
+    def for_each_batch(
+        self, stream: DataFrame, apply: Callable[[Batch], None], stored: bool = True
+    ) -> StreamingQuery:
+        """Start passing each micro-batch to `apply`, `stored` so that it can be read many times."""
 
         def run(rows: DataFrame, number: int) -> None:
             with scratch_scope():
-                apply(Batch(materialize(rows, "micro-batch"), number))
+                apply(Batch(materialize(rows, "micro-batch") if stored else rows, number))
 
         return self._start(stream.writeStream.foreachBatch(run))
 
@@ -103,26 +108,15 @@ class Batch:
             raise RuntimeError(f"{table.folder} is ahead of the checkpoint; was that replaced?")
         return last == self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, split_by: Split = None) -> None:
         if not self.is_in(table):
-            table.append(rows, {"batch": self.number})
+            table.append(rows, {"batch": self.number}, split_by)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         if not self.is_in(table):
             table.replace(rows, {"batch": self.number})
 
     def replace_keys(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows of their keys, rewriting only the files of those.
-
-        Keys are not null and have few rows each.
-        """
-        if self.is_in(table):
-            return
-        base, parts = table.snapshot(), table.write(rows)
-        if base:
-            new_keys, hot = base.read(parts).select(*keys), HotKeys(base.read(), keys)
-            touched = base.files_of(sparse_join(base.read_tagged(), new_keys, hot, "left_semi"))
-            if touched:
-                parts += table.write(sparse_join(base.read(touched), new_keys, hot, "left_anti"))
-            parts += base.parts_without(touched)
-        table.commit(base, rows.schema, parts, {"batch": self.number})
+        """Make each of `rows` the current one of its key, as `StreamHome.read` gives them."""
+        if not self.is_in(table):
+            put_rows(table, rows, keys, {"batch": self.number})

@@ -1,19 +1,22 @@
 """Following each case through the change stream: its current record, its totals, its arrest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.ranking import greatest_row
-from blotter.operators.skew import salted_join
-from blotter.operators.sparse import sharing_keys
+from blotter.operators.skew import salted_join, sharing_keys
 from blotter.plans.models.maintenance import restate_type_mart
-from blotter.plans.models.staging import YEAR
+from blotter.session import side_by_side
 from blotter.sources.dataset import read_raw, stream_changes
-from blotter.storage.scratch import fresh_folder
+from blotter.storage.keyed import current_rows_for
+from blotter.storage.scratch import fresh_folder, materialize
 from blotter.streaming.batches import Batch, StreamHome
 
 CASES, TYPE_MART, OPEN_CASES, ALERTS = "cases", "type_mart", "open_cases", "alerts"
+BAD_YEARS = "bad_years"
 
 # The greatest record by these columns is a case's current one, in whatever order they arrive.
 _RECENCY = ("updated_on", "id", "change_id")
@@ -31,20 +34,33 @@ def keep_latest_cases(changes: DataFrame, home: StreamHome) -> StreamingQuery:
 def keep_type_mart(changes: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep in `TYPE_MART` the totals by year and offense type of each case's current record.
 
-    `CASES` remembers what each case contributes, so that a revision can take it back.
+    `CASES` remembers what each case contributes, so that a revision can take it back. A case whose
+    year is no integer is counted in `BAD_YEARS` instead, since its correction may still be to come.
     """
-    cases, mart = home.table(CASES), home.table(TYPE_MART)
-
-    def counted(records: DataFrame) -> DataFrame:
-        return records.where(F.col("id").isNotNull()).selectExpr(
-            f"{YEAR} AS crime_year", "primary_type AS crime_type", "arrest AS is_arrest"
-        )
+    cases, year = home.table(CASES), F.col("year").try_cast("int")
+    is_bad = F.col("year").isNotNull() & year.isNull()
 
     def store(batch: Batch) -> None:
-        before = sharing_keys(cases.read_or_empty(batch.rows.schema), batch.rows, ["case_number"])
+        known = current_rows_for(cases, batch.rows.select("case_number"), batch.rows.schema.toDDL())
+        before = materialize(known, "cases-before") if cases.snapshot() else known
         after = greatest_row(before.unionByName(batch.rows), ["case_number"], _RECENCY)
-        totals = restate_type_mart(mart.read_or_empty(_TOTALS), counted(before), counted(after))
-        batch.replace(mart, totals)
+        after = materialize(after, "cases-after")
+
+        def restate(name: str, counts: Column, kind: str) -> None:
+            left, entered = (
+                records.where(F.col("id").isNotNull() & counts)
+                .select(year, kind, "arrest")
+                .toDF("crime_year", "crime_type", "is_arrest")
+                for records in (before, after)
+            )
+            totals = home.table(name)
+            batch.replace(totals, restate_type_mart(totals.read_or_empty(_TOTALS), left, entered))
+
+        side_by_side(
+            home.spark,
+            partial(restate, TYPE_MART, ~is_bad, "primary_type"),
+            partial(restate, BAD_YEARS, is_bad, "year"),
+        )
         batch.replace_keys(cases, after, ["case_number"])
 
     records = changes.where(F.col("case_number").isNotNull())
@@ -53,6 +69,13 @@ def keep_type_mart(changes: DataFrame, home: StreamHome) -> StreamingQuery:
     )
 
 
+def type_mart(home: StreamHome) -> DataFrame:
+    """The totals of `keep_type_mart`, refused while a case's current year is no integer."""
+    if bad := home.read(BAD_YEARS).first():
+        raise ValueError(f'the year is not an integer: "{bad.crime_type}"')
+    return home.read(TYPE_MART)
+
+
 def open_cases(raw: DataFrame) -> DataFrame:
     """The stored cases without an arrest, with their latest version and earliest day."""
     return (
@@ -90,7 +113,7 @@ def watch_for_arrests(changes: DataFrame, raw: DataFrame, home: StreamHome) -> S
                 F.datediff(reported_at.cast("date"), "first_day").alias("days_to_report"),
             )
         )
-        known = sharing_keys(alerts.read_or_empty(reports.schema), batch.rows, ["case_number"])
+        known = current_rows_for(alerts, batch.rows.select("case_number"), reports.schema.toDDL())
         earliest = (
             known.unionByName(reports)
             .groupBy("case_number", "stored_updated_on")
@@ -106,14 +129,14 @@ def stream_latest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per case from the change stream."""
     home = StreamHome(spark, fresh_folder(spark, "latest-cases"))
     keep_latest_cases(stream_changes(spark, data_dir), home).awaitTermination()
-    return home.table(CASES).read()
+    return home.read(CASES)
 
 
 def stream_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals by year and offense type, in which each case counts once, as it now is."""
     home = StreamHome(spark, fresh_folder(spark, "live-type-mart"))
     keep_type_mart(stream_changes(spark, data_dir), home).awaitTermination()
-    return home.table(TYPE_MART).read()
+    return type_mart(home)
 
 
 def stream_arrest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +144,4 @@ def stream_arrest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     home = StreamHome(spark, fresh_folder(spark, "arrest-alerts"))
     changes = stream_changes(spark, data_dir)
     watch_for_arrests(changes, read_raw(spark, data_dir), home).awaitTermination()
-    return home.table(ALERTS).read()
+    return home.read(ALERTS)

@@ -1,27 +1,27 @@
-"""Merging the feed chunk by chunk, so that a stopped load resumes where it was."""
+"""Merging the feed chunk by chunk, so that a stopped load resumes where it was.
+
+A stream types what lands and stores it once, split by delivery day. Each day's new parts are then
+one chunk. The raw table's commit of a chunk also records how many parts of that day it now holds.
+"""
 
 import logging
-from datetime import date
+from collections import defaultdict
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.times import day_literal
-from blotter.operators.bounded import collect_at_most
+from blotter.operators.skew import salted_join
 from blotter.plans.loading.merging import BY_CHANGE_ID, merge, set_apart
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
-from blotter.schemas import RECORD_FIELDS
-from blotter.sources.dataset import MAX_DAYS, stream_changes
-from blotter.storage.scratch import fresh_folder
-from blotter.storage.table import Table
+from blotter.sources.dataset import stream_changes
+from blotter.storage.scratch import fresh_folder, materialize_counted, scratch_scope
+from blotter.storage.table import Snapshot, Table, split_of
 from blotter.streaming.batches import Batch, StreamHome
+from blotter.streaming.ingest import digest_of, record_identity
 
 log = logging.getLogger(__name__)
 
-
-class LoadPaused(Exception):
-    """Ends a micro-batch uncommitted, so that the next start is offered its chunks again."""
+DELIVERIES = "deliveries"
 
 
 def merge_chunks(
@@ -29,51 +29,77 @@ def merge_chunks(
 ) -> int:
     """Merge a stream of typed changes into the raw table, and return the number of chunks merged.
 
-    The records of one `batch_date`, which must land together, are a chunk. Chunks are merged oldest
-    first, each in a commit of its own that also records a fingerprint of its content. So a chunk is
-    not applied twice, whether a micro-batch is run again or the feed delivers it again; the merge
-    alone would not ensure that, since it inserts records without a case number every time.
+    The records of one `batch_date` are a chunk, and chunks are merged oldest first, each in a
+    commit of its own. If a day that was merged is delivered again, in whole or in part, only
+    records that it did not have before are merged; the merge alone would insert those without a
+    case number every time.
 
     With `max_chunks`, the load stops after that many and the next call goes on from there.
     """
-    n_merged, is_paused = 0, False
-
-    def merge_new_chunks(batch: Batch) -> None:
-        nonlocal n_merged, is_paused
-        chunks, done = _chunks(batch.rows), table.current().progress
-        pending = {name: day for name, day in chunks.items() if name not in done}
-        log.info("%d of %d chunks are still to be merged", len(pending), len(chunks))
-        if len(pending) == len(chunks) > 2:
-            # Once for a backlog: one rewrite of the other cases then serves all of its chunks.
-            set_apart(table, batch.rows.select(BY_CHANGE_ID.key))
-        for name, day in pending.items():
-            if n_merged == max_chunks:
-                is_paused = True
-                raise LoadPaused(f"stopping as asked, before the chunk of {day}")
-            chunk = batch.rows.where(F.col("batch_date") == day_literal(day)).drop("batch_date")
-            merge(table, chunk, BY_CHANGE_ID, progress={name: True})
-            n_merged += 1
-
-    try:
-        home.for_each_batch(changes, merge_new_chunks).awaitTermination()
-    except StreamingQueryException:
-        if not is_paused:
-            raise
+    deliveries, n_merged = home.table(DELIVERIES), 0
+
+    def merge_pending() -> None:
+        nonlocal n_merged
+        if landed := deliveries.snapshot():
+            allowed = None if max_chunks is None else max_chunks - n_merged
+            n_merged += _merge_days(landed, table, allowed)
+
+    def land(batch: Batch) -> None:
+        batch.append(deliveries, batch.rows, split_by=F.unix_date("batch_date"))
+        if home.every:
+            merge_pending()
+
+    # A backlog lands in full before any of it is merged, since its files may come in any order.
+    home.for_each_batch(changes, land, stored=False).awaitTermination()
+    merge_pending()
+    return n_merged
+
+
+def _merge_days(landed: Snapshot, table: Table, max_chunks: int | None) -> int:
+    by_day, done = defaultdict(list), table.current().progress
+    for part in sorted(landed.parts, key=split_of):
+        by_day[f"parts of day {split_of(part)}"].append(part)
+    pending = {day: new for day, parts in by_day.items() if (new := parts[done.get(day, 0) :])}
+    log.info("%d of %d chunks are still to be merged", len(pending), len(by_day))
+
+    if len(pending) > 2 and done.get("set apart for") != landed.number:
+        # Once for a backlog: one rewrite of the other cases then serves all of its chunks.
+        backlog = landed.read(part for parts in pending.values() for part in parts)
+        with scratch_scope():
+            set_apart(table, backlog.select(BY_CHANGE_ID.key), {"set apart for": landed.number})
+
+    n_merged = 0
+    for day, parts in pending.items():
+        if n_merged == max_chunks:
+            break
+        earlier = [part for part in by_day[day] if part not in parts]
+        with scratch_scope():
+            n_merged += _merge_chunk(landed, parts, earlier, table, {day: len(by_day[day])})
     return n_merged
 
 
-def _chunks(changes: DataFrame) -> dict[str, date]:
-    """The day of each chunk, oldest first, under a name that stands for its content."""
-    content = F.sum(F.xxhash64(*RECORD_FIELDS).cast("decimal(38,0)"))
-    days = collect_at_most(changes.groupBy("batch_date").agg(content), MAX_DAYS, "delivery days")
-    return {f"chunk {day} {fingerprint}": day for day, fingerprint in sorted(days)}
+def _merge_chunk(
+    landed: Snapshot, parts: list[str], earlier: list[str], table: Table, progress: dict
+) -> bool:
+    """Merge the records of `parts` that are not in `earlier` ones, and tell if there were any."""
+    chunk = landed.read(parts).drop("batch_date")
+    if earlier:
+        digest = digest_of(record_identity()).alias("digest")
+        applied = landed.read(earlier).select(digest).distinct()
+        new = salted_join(chunk.select("*", digest), applied, ["digest"], "left_anti")
+        chunk, n_new = materialize_counted(new.drop("digest"), "chunk")
+        if not n_new:
+            base = table.current()
+            table.commit(base, base.schema, base.parts, progress)
+            return False
+    merge(table, chunk, BY_CHANGE_ID, progress=progress)
+    return True
 
 
 def resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change stream into a copy of the raw table, with a stop after the first chunk."""
     table, home = copy_of_raw(spark, data_dir), StreamHome(spark, fresh_folder(spark, "chunks"))
-    # All that has landed is one micro-batch, so that a day in several files is still one chunk.
-    changes = stream_changes(spark, data_dir, bytes_per_batch=None)
+    changes = stream_changes(spark, data_dir)
     merge_chunks(changes, table, home, max_chunks=1)
     merge_chunks(changes, table, home)
     return stored_records(table)

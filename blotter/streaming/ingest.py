@@ -21,15 +21,23 @@ def arrival_salt(arrival: str) -> Column:
     return F.pmod(F.hash(arrival), F.lit(_SALTS)).alias("_salt")
 
 
+def record_identity() -> list[Column]:
+    """Text columns that are all equal exactly when two typed records are."""
+    return [exact_text(F.col(field.name), field.dataType) for field in RAW]
+
+
+def digest_of(identity: list[Column]) -> Column:
+    return F.unhex(F.sha2(F.to_json(F.array(*identity)), 256))
+
+
 def first_arrivals(stream: DataFrame, identity: list[Column], arrival: str) -> DataFrame:
     """The first row with each `identity`, a list of text columns, however late a repeat comes.
 
     The state holds only a SHA-256 digest for each. Streaming deduplication does not shrink its
     input before the shuffle, so a flood of repeats is first spread by its `arrival` number.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*identity)), 256))
     return (
-        stream.select("*", digest.alias("_digest"), arrival_salt(arrival))
+        stream.select("*", digest_of(identity).alias("_digest"), arrival_salt(arrival))
         .dropDuplicates(["_digest", "_salt"])
         .dropDuplicates(["_digest"])
         .drop("_digest", "_salt")
@@ -52,8 +60,7 @@ def ingest_pages(replies: DataFrame, home: StreamHome) -> StreamingQuery:
 
 def drop_replays(changes: DataFrame, home: StreamHome) -> StreamingQuery:
     """Append each distinct typed record to `RECORDS` when it is first seen."""
-    identity = [exact_text(F.col(field.name), field.dataType) for field in RAW]
-    new = first_arrivals(changes, identity, "change_id").select(*RAW.names)
+    new = first_arrivals(changes, record_identity(), "change_id").select(*RAW.names)
     return home.append_to(RECORDS, new)
 
 

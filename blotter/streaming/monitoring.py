@@ -56,4 +56,4 @@ def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the change stream, and return the report for each delivery day."""
     home = StreamHome(spark, fresh_folder(spark, "feed-checks"))
     keep_feed_report(stream_changes(spark, data_dir), home).awaitTermination()
-    return home.table(REPORT).read()
+    return home.read(REPORT)

@@ -125,7 +125,12 @@ def test_a_later_load_asks_only_for_what_changed(table):
 
 @pytest.mark.parametrize(
     ("trouble", "cause"),
-    [([500], "refused"), ([OSError()] * 5, "exhausted"), ([b'[{"id": "4'], "bad_body")],
+    [
+        ([500], "refused"),
+        ([OSError()] * 5, "exhausted"),
+        ([b'[{"id": "4'], "bad_body"),
+        ([b'[{"id": "\xff"}]'], "bad_body"),
+    ],
 )
 def test_a_pull_that_ends_early_loads_nothing(table, trouble, cause):
     with pytest.raises(PullFailed) as failure:
@@ -134,6 +139,20 @@ def test_a_pull_that_ends_early_loads_nothing(table, trouble, cause):
     assert table.snapshot() is None
 
 
+def test_a_retried_pull_asks_for_no_finished_wave_again_unless_that_is_stale(table):
+    def load(refused: list[int], **options) -> LoadReport:
+        source = StandIn(cases(range(9)), {offset: [500] for offset in refused})
+        return load_live(table, feed_of(source, max_readers=2, pages_per_task=1, **options))
+
+    with pytest.raises(PullFailed, match="page 3"):
+        load(refused=[6])
+    with pytest.raises(PullFailed, match="page 0"):
+        load(refused=[0, 2], resume_hours=0)
+    assert table.snapshot() is None
+    assert load(refused=[0, 2]).rows_processed == 9
+    assert_same_rows(table.read().select("id"), [(str(n),) for n in range(9)])
+
+
 def test_a_scan_reports_each_failed_pull_and_delivers_the_others(spark):
     page, end, broken = (200, '[{"id": 1}]'), (200, "[]"), (None, None)
     pulls = [

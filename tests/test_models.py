@@ -1,13 +1,18 @@
 """The models: hand-worked marts, publishing, and keeping stored models up to date."""
 
+import re
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from blotter.operators.upsert import upsert
-from blotter.plans.loading.repairs import from_archive
+from blotter.plans.loading.formats import from_archive
+from blotter.plans.loading.merging import merge
 from blotter.plans.models import maintenance, marts, publishing
 from blotter.plans.models.fact import fact
 from blotter.plans.models.staging import stage
@@ -16,7 +21,15 @@ from blotter.plans.quality.dictionary import data_dictionary
 from blotter.schemas import ARCHIVE, RAW
 from blotter.sources.dataset import read_raw, read_table
 from blotter.storage.table import split_of
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, records, sql_records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    plan_of,
+    records,
+    sql_records,
+)
 
 
 def staged(spark, counts: dict[tuple, int]):
@@ -94,6 +107,25 @@ def test_published_models_are_read_by_name_and_replaced_in_full(spark, awkward_d
     assert spark.catalog.getTable(view).tableType == "VIEW"
     assert warehouse.table(STAGING).snapshot() is None
 
+    one_year = warehouse.published()[FACT].where("crime_year = 2020")
+    assert re.search(r"PartitionFilters: .* = 2020", plan_of(one_year))
+    for name in warehouse.published():
+        assert all(c.description for c in spark.catalog.listColumns(warehouse.catalog_name(name)))
+
+
+def test_views_follow_a_merge_and_no_other_warehouse_takes_them(spark, empty_data, small_data):
+    live = warehouse_of(spark, empty_data, prefix="")
+    publishing.publish_models(live)
+    merge(live.table("incident_raw"), frame(spark, [{"id": "1"}], RAW))
+    assert spark.table(f"staging.{STAGING}").count() == 1
+
+    publishing.build_models(spark, small_data)
+    other = warehouse_of(spark, small_data, prefix="")
+    other.table("incident_raw").append(frame(spark, [{"id": "2"}], RAW))
+    with pytest.raises(ValueError, match="another warehouse"):
+        publishing.publish_models(other)
+    assert [live.published()[name].count() for name in (STAGING, FACT)] == [1, 0]
+
 
 @pytest.fixture
 def moved_case(spark):
@@ -115,6 +147,14 @@ def test_only_the_years_that_a_row_moved_between_are_rewritten(table, moved_case
     assert_same_rows(table.read(), fact(stage(merged.rows())))
 
 
+def test_a_refresh_reads_neither_other_years_nor_the_rows_that_stay(table, moved_case):
+    raw, merged = moved_case
+    maintenance.write_fact_by_year(table, raw)
+    (of_2019,) = (path for path in table.current().files if "=2019/" in path)
+    Path(urlsplit(of_2019).path).write_text("corrupted for the test")
+    assert maintenance.refresh_fact_years(table, replace(merged, kept=None)).count() == 2
+
+
 def test_an_updated_mart_equals_a_rebuilt_one(table, moved_case):
     raw, merged = moved_case
     table.replace(marts.by_type(stage(raw)))

@@ -14,6 +14,7 @@ from blotter.plans.models import marts
 from blotter.plans.models.staging import stage_epoch_nanos
 from blotter.plans.quality.records import cross_field_checks
 from blotter.plans.reports.repeats import repeat_block_intervals
+from blotter.plans.reports.trends import year_to_date
 from blotter.plans.spatial.areas import area_from_coordinates
 from blotter.sources import pages
 from blotter.sources.dataset import read_changes, read_raw, read_table
@@ -75,6 +76,16 @@ def test_a_merge_moves_neither_the_rows_that_stay_nor_overwritten_values(spark,
     assert {"case_number", "updated_on"} in columns_read(merged.added)
 
 
+def test_without_broadcasts_a_merge_reads_the_stored_values_once(spark, small_data, as_if_large):
+    merged = upsert(read_raw(spark, small_data), read_changes(spark, small_data), BY_CHANGE_ID)
+    scans = re.findall(r"incident_raw.*\n(?:.+\n)?ReadSchema: .*", plan_of(merged.rows()))
+    assert sorted("block:" in scan for scan in scans) == [False, True]
+
+
+def test_the_year_to_date_reads_no_earlier_year(spark, small_data):
+    assert "GreaterThanOrEqual(date,2024-01-01T00:00)" in plan_of(year_to_date(spark, small_data))
+
+
 def test_a_page_is_parsed_once_however_its_records_are_used(spark, small_data):
     decoded = pages.decode(read_table(spark, small_data, "feed_pages"), pages.ANY_RECORD)
     used = pages.records_as_sent(decoded.where("reason IS NULL")).where("id > '5'")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import collect_at_most
 from blotter.session import side_by_side
-from blotter.storage import catalog
+from blotter.storage import catalog, keyed
 from blotter.storage.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from blotter.storage.table import Table, split_of
 from tests.support import assert_same_rows, rows_of
@@ -84,6 +84,24 @@ def test_a_view_of_a_snapshot_passes_over_retired_files(spark, table):
     assert_same_rows(spark.sql(catalog.snapshot_query(snapshot)), spark.range(6))
 
 
+def test_what_only_earlier_states_read_is_listed_as_unused(spark, table):
+    (replaced,) = table.replace(spark.range(1)).parts
+    base = table.replace(spark.range(8, numPartitions=4))
+    retired = base.files_of(base.read_tagged().where("id = 7"))
+    table.commit(base, base.schema, base.parts_without(retired))
+    assert table.unused_paths() == sorted([replaced.rstrip("/"), *retired])
+    assert table.unused_paths(2) == [replaced.rstrip("/")] and table.unused_paths(3) == []
+
+
+def test_keyed_rows_are_joined_up_without_rewriting_a_large_part(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PARTS", 3)
+    for value, n_keys in enumerate([100, 3, 1, 2, 1, 1]):
+        keyed.put_rows(table, spark.range(n_keys).withColumn("value", F.lit(value)), ["id"], {})
+        assert table.progress("sizes")[0] == 100 and len(table.current().parts) <= 3
+    expected = [(0, 5), (1, 3), (2, 1), *((key, 0) for key in range(3, 100))]
+    assert_same_rows(keyed.current_rows(table), expected)
+
+
 def test_a_catalog_name_follows_the_table_but_never_takes_over_another(spark, table):
     for n_rows in (2, 3):
         catalog.name_table(table.replace(spark.range(n_rows)), "numbers", "Some numbers")

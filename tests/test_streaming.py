@@ -3,6 +3,7 @@
 import random
 from collections.abc import Callable
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.plans.loading.raw_table import copy_of_raw
 from blotter.sources.dataset import TABLES, read_raw, stream_changes, stream_table, table_path
-from blotter.storage.table import Table
+from blotter.storage.table import Table, split_of
 from blotter.streaming import activity, cases, chunks, ingest, monitoring
 from blotter.streaming.batches import Batch, StreamHome
 from tests import by_hand
@@ -41,7 +42,7 @@ def land(dataset: Path, name: str, rows: list[dict]) -> None:
     (folder / "_landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def crash_after_first_commit(run: Callable[[], object]) -> None:
+def crash_after_first_commit(run: Callable[[], object], failure=StreamingQueryException) -> None:
     """Let the job die when it has published a table but not yet moved its checkpoint."""
     commit = Table.commit
 
@@ -51,7 +52,7 @@ def crash_after_first_commit(run: Callable[[], object]) -> None:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "commit", commit_and_crash)
-        with pytest.raises(StreamingQueryException, match="crashed for the test"):
+        with pytest.raises(failure, match="crashed for the test"):
             run()
 
 
@@ -82,7 +83,7 @@ def test_jobs_on_the_change_stream(spark, awkward_data, tmp_path, home, statemen
 
     run_in_three_parts(start, awkward_data, tmp_path, "feed_changes")
     assert home.table(result).progress("batch") == 2
-    assert_matches_sql(home.table(result).read(), awkward_data, statement)
+    assert_matches_sql(home.read(result), awkward_data, statement)
 
 
 def test_late_reports_extend_and_bridge_episodes(spark, awkward_data, tmp_path, home):
@@ -99,7 +100,7 @@ def test_each_case_keeps_its_earliest_alert(spark, awkward_data, tmp_path, home)
         return cases.watch_for_arrests(stream_changes(spark, tmp_path), raw, home)
 
     run_in_three_parts(start, awkward_data, tmp_path, "feed_changes")
-    assert_matches_sql(home.table(cases.ALERTS).read(), awkward_data, "stream_arrest_updates")
+    assert_matches_sql(home.read(cases.ALERTS), awkward_data, "stream_arrest_updates")
 
 
 def test_pages_load_once_and_every_bad_reply_is_quarantined(spark, awkward_data, tmp_path, home):
@@ -127,6 +128,32 @@ def test_a_running_job_takes_files_as_they_land(spark, awkward_data, tmp_path):
     assert_matches_sql(home.table(ingest.RECORDS).read(), awkward_data, "stream_drop_replays")
 
 
+def test_a_days_write_holds_only_its_changes_and_keeps_all_earlier_files(spark, tmp_path, home):
+    earlier = set()
+    for day in range(1, 8):
+        changed = range(day * 10, day * 10 + 15)
+        land(tmp_path, "feed_changes", [{"change_id": day, "case_number": str(n)} for n in changed])
+        cases.keep_latest_cases(stream_changes(spark, tmp_path), home).awaitTermination()
+        state = home.table(cases.CASES).current()
+        assert earlier < set(state.files) and state.read(set(state.files) - earlier).count() == 15
+        earlier = set(state.files)
+    expected = [(str(n), min(n // 10, 7)) for n in range(10, 85)]
+    assert_same_rows(home.read(cases.CASES).select("case_number", "change_id"), expected)
+
+
+def test_a_bad_year_is_refused_only_until_its_correction_has_landed(spark, tmp_path, home):
+    def deliver(change_id: int, year: str) -> None:
+        record = {"change_id": change_id, "id": "1", "case_number": "A", "year": year}
+        land(tmp_path, "feed_changes", [record])
+        cases.keep_type_mart(stream_changes(spark, tmp_path), home).awaitTermination()
+
+    deliver(0, "n/a")
+    with pytest.raises(ValueError, match='not an integer: "n/a"'):
+        cases.type_mart(home)
+    deliver(1, "2024")
+    assert_same_rows(cases.type_mart(home), [(2024, None, 1, 0, 0.0)])
+
+
 def test_a_table_ahead_of_its_checkpoint_is_refused(spark, table):
     Batch(spark.range(1), number=5).append(table, spark.range(1))
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
@@ -156,7 +183,14 @@ def test_no_chunk_is_merged_twice_after_a_crash_or_when_it_comes_again(
 
     land(tmp_path, "feed_changes", second + first)
     crash_after_first_commit(run)
+    assert_same_rows(table.read(), states[0])
+    crash_after_first_commit(run, RuntimeError)
     assert_same_rows(table.read(), states[1])
+
+    # A restart reads no applied chunk again, so damage to one goes unnoticed.
+    landed = home.table(chunks.DELIVERIES).current()
+    for path in landed.read([min(landed.parts, key=split_of)]).inputFiles():
+        Path(urlsplit(path).path).write_text("corrupted for the test")
     assert run(max_chunks=0) == 0 and run() == 1
     assert_same_rows(table.read(), states[2])
 
@@ -164,3 +198,11 @@ def test_no_chunk_is_merged_twice_after_a_crash_or_when_it_comes_again(
     land(tmp_path, "feed_changes", again + third)
     assert run() == 1
     assert_same_rows(table.read(), states[3])
+
+    keyless = [record for record in third if record["case_number"] is None]
+    for redelivery in (third + third, keyless[:1]):
+        land(tmp_path, "feed_changes", redelivery)
+        assert run() == 0
+    assert_same_rows(table.read(), states[3])
+    land(tmp_path, "feed_changes", [keyless[0], keyless[0] | {"ward": "new"}])
+    assert run() == 1 and table.read().count() == len(states[3]) + 1
