@@ -14,6 +14,7 @@ The passages that are still first there meet in a second sort, dealt out by all
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from blotter.llm.anchors import find_anchors, gram_hashes
 from blotter.llm.batches import flat_bytes, or_empty, portions, starts_run
 from blotter.llm.documents import boxed, ordering_id, text_hash, unboxed_with_text
-from blotter.llm.hashing import bucket_of, scramble
+from blotter.llm.hashing import bucket_of
 from blotter.llm.suffix_runs import Run, Strings, merge, sort_keys
 from blotter.operators.skew import salted_join, shuffle_partitions
-from blotter.storage.scratch import materialize, materialize_counted, materialize_with
+from blotter.storage.scratch import materialize_counted, materialize_step, materialize_with
 
 MIN_BYTES = 100
 
@@ -43,11 +45,10 @@ _PORTION_BYTES = 16 << 20
 # A suffix's place is four numbers: its document's id and tie, and then these two.
 _POSITION, _IS_SPLIT = 2, 3
 
-# What tasks send on: either a `run`, or the span from `start` to `end` that a document loses.
-_MESSAGE = pa.schema(
-    {"bucket": pa.int32(), "run": pa.binary()}
-    | dict.fromkeys([*_DOCUMENT, "start", "end"], pa.int64())
-)
+# What tasks send on, compressed: either a `run`, or `spans` that documents lose.
+_MESSAGE = pa.schema({"bucket": pa.int32(), "run": pa.binary(), "spans": pa.binary()})
+_ANCHOR = ["position", "bucket", "is_split"]
+_SPAN = [*_DOCUMENT, "start", "end"]
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,10 @@ def _with_removed(docs: DataFrame, sorting: Sorting) -> DataFrame:
     # Every anchor carries this column, and a constant takes no room in a shuffle.
     rows = boxed(docs, id=ordering_id(), tie=text_hash() if ids_repeat else F.lit(0).cast("long"))
     data = or_empty("row.text").cast("binary").alias("bytes")
-    spans = _find_spans(rows.select(*_DOCUMENT, data), sorting)
-    removed = materialize(_longest_spans(spans), "removed")
+    texts = rows.select(*_DOCUMENT, data)
+    removed = materialize_step(
+        docs.sparkSession, lambda: _longest_spans(_find_spans(texts, sorting)), "removed"
+    )
     nothing = F.array().cast(removed.schema["removed"].dataType)
     joined = rows.join(removed.hint("merge"), _DOCUMENT, "left")
     return joined.select("row", data, F.coalesce("removed", nothing).alias("removed"))
@@ -120,26 +123,38 @@ def _find_spans(texts: DataFrame, sorting: Sorting) -> DataFrame:
     def buckets_for(n_suffixes: int) -> int:
         return n_tasks * max(math.ceil(n_suffixes / sorting.bucket_size / n_tasks), 1)
 
-    anchors, n_anchors = materialize_counted(_recurring_anchors(texts, sorting), "anchors")
-    crowds, n_crowded = materialize_with(_crowds(anchors, sorting), "crowds", F.sum("total"))
-    part = F.pmod(F.xxhash64(*_DOCUMENT, "position"), F.col("n_parts"))
-    bucket = F.pmod(F.xxhash64("hash", part), buckets_for(n_anchors))
-    wanted = F.struct("position", bucket.alias("bucket"), part.isNotNull().alias("is_split"))
-    by_document = (
-        salted_join(anchors, crowds.drop("total"), ["hash"], "left")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(wanted).alias("anchors"))
-    )
+    def deal_anchors() -> DataFrame:
+        nonlocal n_crowded
+        anchors, n_anchors = materialize_counted(_recurring_anchors(texts, sorting), "anchors")
+        crowds, n_crowded = materialize_with(_crowds(anchors, sorting), "crowds", F.sum("total"))
+        part = F.pmod(F.xxhash64(*_DOCUMENT, "position"), F.col("n_parts"))
+        bucket = F.pmod(F.xxhash64("hash", part), buckets_for(n_anchors)).cast("int")
+        wanted = F.struct("position", bucket.alias("bucket"), part.isNotNull().alias("is_split"))
+        return (
+            salted_join(anchors, crowds.drop("total"), ["hash"], "left")
+            .groupBy(*_DOCUMENT)
+            .agg(F.collect_list(wanted).alias("anchors"))
+            .select(*_DOCUMENT, *(f"anchors.{name}" for name in _ANCHOR))
+        )
+
+    n_crowded = 0
+    by_document = materialize_step(texts.sparkSession, deal_anchors, "suffixes")
     schema = from_arrow_schema(_MESSAGE)
     messages = texts.join(by_document.hint("merge"), _DOCUMENT).mapInArrow(
         partial(_sort_texts, sorting=sorting), schema
     )
     n_next = buckets_for((n_crowded or 0) * (sorting.reach + 1))
     merge_buckets = partial(_merge_buckets, sorting=sorting, n_next=n_next)
-    for _ in range(2 if n_crowded else 1):
-        exchanged = messages.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
-        messages = exchanged.mapInArrow(merge_buckets, schema)
-    return messages
+
+    def exchanged(sent: DataFrame) -> DataFrame:
+        return sent.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
+
+    if n_crowded:
+        messages = exchanged(messages).mapInArrow(merge_buckets, schema)
+    return exchanged(messages).mapInArrow(
+        lambda batches: _read_spans(merge_buckets(batches)),
+        ", ".join(f"{name} long" for name in _SPAN),
+    )
 
 
 def _recurring_anchors(texts: DataFrame, sorting: Sorting) -> DataFrame:
@@ -221,10 +236,11 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], sorting: Sorting) -> Iterat
 def _sort_texts(batches: Iterator[pa.RecordBatch], sorting: Sorting) -> Iterator[pa.RecordBatch]:
     for texts in _text_portions(batches):
         data, bounds = flat_bytes(texts["bytes"])
-        owners, anchors = pc.list_parent_indices(texts["anchors"]), texts["anchors"].flatten()
-        for first in range(0, len(anchors), sorting.bucket_size):
-            rows = owners.slice(first, sorting.bucket_size).to_numpy()
-            positions, buckets, is_split = map(np.asarray, anchors[first:][: len(rows)].flatten())
+        anchors = [pc.list_parent_indices(texts["position"])]
+        anchors += [texts[name].flatten() for name in _ANCHOR]
+        for first in range(0, len(anchors[0]), sorting.bucket_size):
+            some = (np.asarray(column.slice(first, sorting.bucket_size)) for column in anchors)
+            rows, positions, buckets, is_split = some
             starts = bounds[rows] + positions
             ahead = np.minimum(bounds[rows + 1] - starts, sorting.length)
             behind = np.minimum(positions, sorting.reach)
@@ -257,10 +273,24 @@ def _send_runs(
 
 
 def _send_spans(places: np.ndarray, behind: np.ndarray, ahead: np.ndarray) -> pa.RecordBatch:
+    """One message, for any bucket. Spans of a document that run into each other are joined."""
     ids, ties, positions, _ = places.T
-    anywhere = bucket_of(scramble((ids ^ ties).view(np.uint64)), 31)
-    starts, ends = positions - behind, positions + ahead
-    return _messages(bucket=anywhere, id=ids, tie=ties, start=starts, end=ends)
+    spans = np.stack([ids, ties, positions - behind, positions + ahead])
+    ids, ties, starts, ends = spans[:, np.lexsort(spans[::-1])]
+    is_first = starts_run(ids, ties)
+    is_first[1:] |= starts[1:] > ends[:-1]
+    firsts = np.flatnonzero(is_first)
+    lengths = np.maximum.reduceat(ends, firsts) - starts[firsts]
+    columns = np.array([np.diff(ids[firsts], prepend=0), ties[firsts], starts[firsts], lengths])
+    packed = zstandard.compress(columns.astype("<i8").tobytes())
+    return _messages(bucket=[zlib.crc32(packed) >> 1], spans=[packed])
+
+
+def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packed in (packed for batch in batches for packed in batch["spans"]):
+        columns = np.frombuffer(zstandard.decompress(packed.as_py()), "<i8")
+        id_steps, ties, starts, lengths = np.split(columns, len(_SPAN))
+        yield pa.record_batch([np.cumsum(id_steps), ties, starts, starts + lengths], _SPAN)
 
 
 def _messages(**given: np.ndarray | list) -> pa.RecordBatch:

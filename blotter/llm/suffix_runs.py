@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 from blotter.llm.batches import bounds_of
 
@@ -72,10 +73,11 @@ class Run(NamedTuple):
         shape = np.array([*self.places.shape, self.before.rows.shape[1]], "<i8")
         lengths = np.array([self.shared, self.tail_lengths, self.before.lengths], "<i2")
         arrays = shape, self.places.T.astype("<i8"), lengths, self.before.rows
-        return b"".join([*(array.tobytes() for array in arrays), self.tails])
+        return zstandard.compress(b"".join([*(array.tobytes() for array in arrays), self.tails]))
 
     @staticmethod
-    def from_bytes(data: bytes) -> "Run":
+    def from_bytes(packed: bytes) -> "Run":
+        data = zstandard.decompress(packed)
         n, n_numbers, width = np.frombuffer(data, "<i8", 3).tolist()
         starts = bounds_of([24, 8 * n * n_numbers, 6 * n, n * width]).tolist()
         places = np.frombuffer(data, "<i8", n * n_numbers, starts[1]).reshape(n_numbers, n).T

@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 Its result is stored as Parquet, so a failure repeats no more than one stage's work.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.llm.credentials import common_words, redact_secrets
@@ -11,8 +13,7 @@ from blotter.llm.queries import pack_for_training, read_corpus, training_labels
 from blotter.llm.repeats import remove_repeated_passages
 from blotter.llm.simhash import drop_near_duplicates
 from blotter.llm.toxicity import drop_toxic, fit_toxicity
-from blotter.storage.files import read_parquet
-from blotter.storage.scratch import scratch_folder, scratch_scope
+from blotter.storage.scratch import materialize_step
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the dataset's documents, and return the last one's result."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder, mode="append")
-        docs = read_parquet(spark, result.schema, folder)
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
