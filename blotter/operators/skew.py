@@ -6,11 +6,13 @@ is not so for the commonest join here: rows against an aggregate of the same key
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import side_by_side
+
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -59,6 +61,13 @@ class HotKeys:
         return ordinary(self.rows.where(~is_hot)).unionByName(heavy(self.rows.where(is_hot)))
 
 
+def hot_keys_of(*tables: DataFrame, keys: Sequence[str]) -> list[HotKeys]:
+    """The `HotKeys` of several tables, searched for side by side."""
+    found = [HotKeys(rows, keys) for rows in tables]
+    side_by_side(tables[0].sparkSession, *(partial(bool, hot) for hot in found))
+    return found
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

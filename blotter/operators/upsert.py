@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ranking import greatest_row
-from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.skew import HotKeys, hot_keys_of, salted_join
 from blotter.storage.scratch import materialize
 
 NEWER, IS_INSERT = "_newer", "_is_insert"
@@ -71,9 +71,9 @@ class Merged:
 def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule = MergeRule()) -> Merged:
     """Merge `batch` into `stored`. Both are read more than once, so they should be stored."""
     require_mergeable(stored, batch, rule)
-    hot = HotKeys(stored, [rule.key])
+    hot, hot_in_batch = hot_keys_of(stored, batch, keys=[rule.key])
     matches = compare_versions(stored, batch, rule, hot).groupBy(rule.key).agg(newer_version())
-    return apply_matches(stored, batch, materialize(matches, "matches"), rule, hot)
+    return apply_matches(stored, batch, materialize(matches, "matches"), rule, hot, hot_in_batch)
 
 
 def compare_versions(
@@ -91,7 +91,12 @@ def newer_version() -> Column:
 
 
 def apply_matches(
-    stored: DataFrame, batch: DataFrame, matches: DataFrame, rule: MergeRule, hot: HotKeys
+    stored: DataFrame,
+    batch: DataFrame,
+    matches: DataFrame,
+    rule: MergeRule,
+    hot: HotKeys,
+    hot_in_batch: HotKeys,
 ) -> Merged:
     """Carry out a merge, given for each key on both sides the `NEWER` version, if there is one.
 
@@ -104,7 +109,6 @@ def apply_matches(
     is_outdated = (version < newer).eqNullSafe(True)
     kept, removed = compared.where(~is_outdated).to(schema), compared.where(is_outdated).to(schema)
 
-    hot_in_batch = HotKeys(batch, [key])
     contenders = salted_join(batch, matches, hot_in_batch).where(version == newer).drop(NEWER)
     winners = greatest_row(contenders, [key], rule.precedence(batch))
     uncarried = [name for name in schema.names if name not in batch.columns]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell, is_located
-from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.skew import salted_join
 from blotter.plans.learning.evaluation import report_scores
 from blotter.plans.models.staging import read_incidents
 from blotter.storage.scratch import materialize, materialize_with
@@ -81,7 +81,8 @@ def train(incidents: DataFrame) -> WardModel:
 
 def predict(model: WardModel, incidents: DataFrame) -> DataFrame:
     """Add `predicted_ward`, and the `nearest_ward` of the baseline, from the coordinates alone."""
-    in_cells = incidents.select("*", *grid_cell(_CELLS_PER_DEGREE))
+    places = _nearest_wards(model, incidents.select(*_AXES).distinct())
+    in_cells = places.select("*", *grid_cell(_CELLS_PER_DEGREE))
     # A square has at most 32 by 32 cells, so this join cannot be skewed.
     voted = (
         _in_squares(in_cells.select(*_CELL).distinct())
@@ -89,9 +90,7 @@ def predict(model: WardModel, incidents: DataFrame) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.min_by("ward", "across").alias("voted"))
     )
-    nearest = _nearest_wards(model, incidents.select(*_AXES).distinct())
-    judged = salted_join(in_cells, voted, _CELL, "left")
-    judged = salted_join(judged, nearest, HotKeys(incidents, _AXES), "left")
+    judged = salted_join(incidents, salted_join(in_cells, voted, _CELL, "left"), _AXES, "left")
     predicted = F.coalesce("voted", "nearest_ward").alias("predicted_ward")
     return judged.select(*incidents.columns, predicted, "nearest_ward")
 

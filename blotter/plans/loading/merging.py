@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators import upsert
 from blotter.operators.normalize import plain_names
-from blotter.operators.skew import HotKeys, salted_join
+from blotter.operators.skew import HotKeys, hot_keys_of, salted_join
 from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.session import side_by_side
@@ -71,8 +71,8 @@ def merge(
         if n_keys:
             raise MergeConflict(conflicts, n_keys)
 
-    # The only pass over the whole table reads two columns, and finds both the keys and the files.
-    hot = HotKeys(stored, [rule.key])
+    hot, hot_in_batch = hot_keys_of(stored, batch, keys=[rule.key])
+    # One pass over two columns of the table finds both the keys and the files.
     found = (
         upsert.compare_versions(stored, batch, rule, hot)
         .groupingSets([[rule.key], [FILE_TAG]], rule.key, FILE_TAG)
@@ -82,7 +82,7 @@ def merge(
     matches, tags = materialize_with(found, "matches", outdated_tags)
     outdated = base.files_tagged(tags)
     touched = plain_names(base.read(outdated), [], rule.arrival)
-    merged = upsert.apply_matches(touched, batch, matches.drop(FILE_TAG), rule, hot)
+    merged = upsert.apply_matches(touched, batch, matches.drop(FILE_TAG), rule, hot, hot_in_batch)
 
     written = Observation()
     added = merged.added.observe(
