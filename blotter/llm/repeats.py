@@ -53,11 +53,14 @@ _SPAN = [*_DOCUMENT, "start", "end"]
 
 @dataclass(frozen=True)
 class Sorting:
-    """The passage length, and two numbers of suffixes that change only the cost."""
+    """The passage length, and two numbers that change only the cost.
+
+    Suffixes that begin alike are split if they would fill over `crowd_share` of an average bucket.
+    """
 
     length: int = MIN_BYTES
     bucket_size: int = 100_000
-    crowd_size: int = 1000
+    crowd_share: float = 0.25
 
     def __post_init__(self) -> None:
         if not 8 <= self.length <= 10_000:
@@ -126,9 +129,11 @@ def _find_spans(texts: DataFrame, sorting: Sorting) -> DataFrame:
     def deal_anchors() -> DataFrame:
         nonlocal n_crowded
         anchors, n_anchors = materialize_counted(_recurring_anchors(texts, sorting), "anchors")
-        crowds, n_crowded = materialize_with(_crowds(anchors, sorting), "crowds", F.sum("total"))
+        n_buckets = buckets_for(n_anchors)
+        crowds = _crowds(anchors, sorting.crowd_share * n_anchors / n_buckets)
+        crowds, n_crowded = materialize_with(crowds, "crowds", F.sum("total"))
         part = F.pmod(F.xxhash64(*_DOCUMENT, "position"), F.col("n_parts"))
-        bucket = F.pmod(F.xxhash64("hash", part), buckets_for(n_anchors)).cast("int")
+        bucket = F.pmod(F.xxhash64("hash", part), n_buckets).cast("int")
         wanted = F.struct("position", bucket.alias("bucket"), part.isNotNull().alias("is_split"))
         return (
             salted_join(anchors, crowds.drop("total"), ["hash"], "left")
@@ -171,13 +176,13 @@ def _recurring_anchors(texts: DataFrame, sorting: Sorting) -> DataFrame:
     return counted.where(F.col("total") != 1).drop("n")
 
 
-def _crowds(anchors: DataFrame, sorting: Sorting) -> DataFrame:
-    """Each `hash` with too many anchors, and into how many parts they go.
+def _crowds(anchors: DataFrame, most: float) -> DataFrame:
+    """Each `hash` with more than `most` anchors, and into how many parts they go.
 
     Both a part and the number of parts stay below about the root of a very large `total`.
     """
-    crowded = anchors.where(F.col("total") > sorting.crowd_size).select("hash", "total").distinct()
-    part_size = F.greatest(F.lit(sorting.crowd_size), F.sqrt("total"))
+    crowded = anchors.where(F.col("total") > most).select("hash", "total").distinct()
+    part_size = F.greatest(F.lit(most), F.sqrt("total"))
     return crowded.withColumn("n_parts", F.ceil(F.col("total") / part_size))
 
 

@@ -58,7 +58,9 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
 
 
 @pytest.mark.parametrize(
-    "sorting", [Sorting(), Sorting(100, 150, 3), Sorting(20, 500, 10), Sorting(8, 999, 2)], ids=str
+    "sorting",
+    [Sorting(crowd_share=99), Sorting(100, 150, 0.02), Sorting(20, 500, 0.03), Sorting(8, 999, 0)],
+    ids=str,
 )
 def test_patchworks_equal_brute_force(spark, as_if_large, sorting):
     chance = random.Random(sorting.length)
