@@ -6,6 +6,7 @@ context is one if it is hard to guess; that leaves placeholders like `changeme`
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from blotter.llm.batches import or_empty, per_text, per_worker, portions
 from blotter.llm.documents import boxed, unboxed_with_text
 from blotter.llm.guessing import Guesser
+from blotter.storage.scratch import materialize, scratch_scope
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "password")
@@ -124,9 +126,15 @@ def redact_secrets(
 def common_words(docs: DataFrame, n_words: int = 20_000) -> list[str]:
     """The most frequent words of 3 to 20 letters in all texts, for an attacker's dictionary."""
     texts = docs.select(F.make_valid_utf8(or_empty("text")).alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").sum("n")
-    commonest = counts.orderBy(F.desc("sum(n)"), "word").limit(n_words)
-    return [row.word for row in commonest.collect()]
+    counted = texts.mapInArrow(_count_words, "word string, n long")
+    with scratch_scope():
+        counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+        # Without a floor, every task would send its own commonest words.
+        by_count = counts.groupBy("n").count().orderBy(F.desc("n")).take(n_words)
+        reached = accumulate(n_such for _, n_such in by_count)
+        floor = next((row.n for row, total in zip(by_count, reached) if total >= n_words), 0)
+        commonest = counts.where(F.col("n") >= floor).orderBy(F.desc("n"), "word")
+        return [row.word for row in commonest.take(n_words)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
