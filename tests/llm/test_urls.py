@@ -8,7 +8,7 @@ from tests.llm.corpus import assert_matches_sql, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
-def judge(spark, pages, rules, **options):
+def decide(spark, pages, rules, **options):
     pages = with_clashing_columns(rows_of(spark, "page_id long, url string", *pages))
     rules = rows_of(spark, "verdict string, host string, path string", *rules)
     return judge_urls(pages, rules, **options).drop("url")
@@ -29,7 +29,7 @@ def test_verdicts_by_hand(spark, any_size):
         f"http://{deep}{long}": (deep, long, "net/fr/", "block"),
     }
     pages = [*enumerate(cases), (None, None), (3, None), *[(3, "://net/es/\n")] * 10_001]
-    assert_same_rows(judge(spark, pages, URL_RULES), [(n, *cases[url]) for n, url in pages])
+    assert_same_rows(decide(spark, pages, URL_RULES), [(n, *cases[url]) for n, url in pages])
 
 
 @pytest.mark.parametrize("prefix_bytes", [1, 8])
@@ -52,16 +52,16 @@ def test_many_rules_equal_brute_force_however_hashes_collide(spark, prefix_bytes
         *_, verdict, rule = max(fitting, default=("block", None))
         expected.append((page_id, host, path, rule, verdict))
     pages = [(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(places)]
-    found = judge(spark, pages, rules, default="block", prefix_bytes=prefix_bytes)
+    found = decide(spark, pages, rules, default="block", prefix_bytes=prefix_bytes)
     assert_same_rows(found, expected)
 
 
 def test_odd_rules_no_rules_and_no_pages(spark):
     odd = [("block", "B", None), ("block", None, "/"), (None, "a.b", "/"), ("maybe", "a.b", "/")]
     page = [(1, "http://a.b/")]
-    assert_same_rows(judge(spark, page, odd), [(1, "a.b", "/", "b", "block")])
-    assert_same_rows(judge(spark, page, []), [(1, "a.b", "/", None, "allow")])
-    assert_same_rows(judge(spark, [], odd), [])
+    assert_same_rows(decide(spark, page, odd), [(1, "a.b", "/", "b", "block")])
+    assert_same_rows(decide(spark, page, []), [(1, "a.b", "/", None, "allow")])
+    assert_same_rows(decide(spark, [], odd), [])
 
 
 def test_the_dataset_matches_sql_and_its_pages_are_not_read(spark, typical_data):
