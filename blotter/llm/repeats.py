@@ -152,7 +152,8 @@ def _find_spans(texts: DataFrame, sorting: Sorting) -> DataFrame:
     merge_buckets = partial(_merge_buckets, sorting=sorting, n_next=n_next)
 
     def exchanged(sent: DataFrame) -> DataFrame:
-        return sent.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
+        # With its input in a fixed order, a task that is run again sends the same messages.
+        return sent.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket", "run")
 
     if n_crowded:
         messages = exchanged(messages).mapInArrow(merge_buckets, schema)
@@ -165,9 +166,10 @@ def _find_spans(texts: DataFrame, sorting: Sorting) -> DataFrame:
 def _recurring_anchors(texts: DataFrame, sorting: Sorting) -> DataFrame:
     """The anchors whose hash is not unique. The first with a hash in a portion speaks for the rest.
 
-    Only it goes to be counted, so a hash that is in most documents still makes a small group.
+    Only it goes to be counted, so a hash that is in most documents still makes a small group. The
+    texts are sorted so that a task that is run again picks the same ones.
     """
-    anchors = texts.mapInArrow(
+    anchors = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(
         partial(_list_anchors, sorting=sorting), "hash long, id long, tie long, position int, n int"
     )
     is_spoken_for = F.col("n") == 0

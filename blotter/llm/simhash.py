@@ -148,7 +148,8 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
         .fillna({"n_slices": 1})
         .withColumn("slice", F.pmod(F.hash("fingerprint"), F.col("n_slices")))
         .groupBy("shard", "n_slices", "ones", "slice")
-        .agg(F.collect_list("fingerprint").alias("tile"))
+        # Sorted, so that a task that is run again reports the same forest.
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("tile"))
     )
 
 
