@@ -23,6 +23,8 @@ def per_value(
         for batch in batches:
             for rows in portions(batch, portion):
                 yield compute(batch[rows])
+            # Workers are reused, and what Arrow's allocator keeps would burden the next job.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, result_type)(values)
 

@@ -16,7 +16,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import bounds_of, cut_bytes, flat_bytes, per_text, per_value, per_worker
+from blotter.llm.batches import (
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    per_text,
+    per_value,
+    per_worker,
+    struct_of,
+)
 from blotter.llm.vocabularies import read_vocabulary
 from blotter.llm.wordwise import PORTION_BYTES, WordCache
 
@@ -44,6 +52,17 @@ class BytePairCodec:
         present = F.coalesce(ids.cast("array<int>"), F.array().cast("array<int>"))
         return per_value(lambda lists: _decode(lists, tokens()), present, "binary")
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and their `decoded` bytes. It takes one worker, not two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder().encode(texts)
+            return struct_of(ids=ids, decoded=_decode(ids, tokens()))
+
+        both = "struct<ids array<int>, decoded binary>"
+        return per_text(there_and_back, text, both, PORTION_BYTES)
+
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """For each row, `doc_id` and `ids`. Ids may be null or repeated; other columns are ignored."""

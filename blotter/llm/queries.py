@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import or_empty
-from blotter.llm.byte_pairs import BytePairCodec, encode_documents
+from blotter.llm.byte_pairs import BytePairCodec
 from blotter.llm.credentials import PATTERN_KINDS, common_words, find_secrets
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import fit_quality, judge_quality
@@ -123,13 +123,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
-    codec = BytePairCodec(spark, "byte_bpe_50k.tiktoken")
-    ids = F.col("ids")
-    return encode_documents(read_corpus(spark, data_dir), codec).select(
+    coded = BytePairCodec(spark, "byte_bpe_50k.tiktoken").round_trip(F.col("text"))
+    docs, ids = read_corpus(spark, data_dir).withColumn("coded", coded), F.col("coded.ids")
+    return docs.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
