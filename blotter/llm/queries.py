@@ -29,17 +29,23 @@ URL_RULES = [
 CONTEXT_TOKENS = 4096
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_pattern(table_path(data_dir, name)))
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small to give every core a task is dealt out to them."""
+    docs, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(n_cores, "doc_id") if docs.rdd.getNumPartitions() < n_cores else docs
+
+
 def is_held_out() -> Column:
     """A fifth of the ids, whose labels no model sees."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is a multiple of 20, the 20 with the highest inner product."""
-    embeddings = read_corpus(spark, data_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
@@ -105,7 +111,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow or block each page."""
     rules = local_frame(spark, URL_RULES, "verdict string, host string, path string")
-    return judge_urls(read_corpus(spark, data_dir, "pages"), rules).drop("url")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
