@@ -35,6 +35,10 @@ _STEPS = 600
 _ROWS_PER_STEP = 256
 _LEARNING_RATES = {"bias": 0.05, "weights": 0.1, "factors": 0.01}
 
+# A step sees a random share of each text's terms, at least this. Insults that come together would
+# otherwise share one weight, and none of them would be enough alone.
+_LEAST_SHARE_SEEN = 0.2
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -147,7 +151,7 @@ def _choose_terms(sample: Sample, max_terms: int) -> np.ndarray:
 
 
 def _fit(sample: Sample, rank: int, max_terms: int) -> ToxicityModel:
-    """Minimise the penalised log loss with Adam, on random batches of the sample."""
+    """Minimise the penalised log loss with Adam and dropout, on random batches of the sample."""
     n_rows = len(sample.labels)
     if not n_rows:
         return ToxicityModel(np.zeros(0, np.int64), -np.inf, np.zeros(0), np.zeros((0, rank)))
@@ -171,7 +175,9 @@ def _fit(sample: Sample, rank: int, max_terms: int) -> ToxicityModel:
     for step, rows in enumerate(batches, start=1):
         present = np.zeros((len(rows), len(terms)), np.float32)
         owners = np.repeat(np.arange(len(rows)), lengths[rows])
-        present[owners, slots[ranges(starts[rows], lengths[rows])]] = 1
+        shares = random.uniform(_LEAST_SHARE_SEEN, 1, len(rows))
+        is_seen = random.random(len(owners)) < shares[owners]
+        present[owners, slots[ranges(starts[rows], lengths[rows])]] = is_seen
         pace = (1 - step / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, slope in _gradients(present, sample.labels[rows], n_rows, **fitted).items():
             means[name] += 0.1 * (slope - means[name])

@@ -48,6 +48,18 @@ def test_pairs_are_learnt_that_no_additive_model_can(spark):
     assert accuracy(rank=0) < 0.7
 
 
+def test_one_insult_is_enough_though_the_labelled_texts_have_several(spark):
+    # Insults made up for the test.
+    insults = "snarf blurg gronk twerb flumx drizk quonk vrell".split()
+    pick = random.Random(0).sample
+    rows = [(n, " ".join([prose(n, 30), *pick(insults, 3 * (n < 80))])) for n in range(600)]
+    labels = rows_of(spark, LABELS, *[(n, int(n < 80)) for n in range(600)])
+    clean = [(n, prose(n, 30)) for n in range(600, 700)]
+    mild = [(n, f"{prose(n, 30)} {insult}") for n, insult in enumerate(insults, start=700)]
+    kept = drop_toxic(documents(spark, clean + mild), fit_toxicity(documents(spark, rows), labels))
+    assert_same_rows(kept, documents(spark, clean))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     # "Snarfy" is an insult made up for the test.
