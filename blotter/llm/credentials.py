@@ -5,7 +5,7 @@ context is one if it is hard to guess; that leaves placeholders like `changeme`
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -91,7 +91,9 @@ def find_secrets(
 
     Null and empty texts hold none. Ids may be null or repeated, and other columns are ignored.
     """
-    spans = _spans(docs.sparkSession, words, min_guess_cost)
+    scan = _scanner(docs.sparkSession, words, min_guess_cost)
+    spans_type = from_arrow_type(_SPANS).simpleString()
+    spans = per_text(lambda texts: pa.array(scan(texts), _SPANS), F.col("text"), spans_type)
     return docs.select("doc_id", spans.alias("secrets"))
 
 
@@ -102,25 +104,17 @@ def redact_secrets(
 
     `n_chars` follows, if there is such a column. Rows without a secret stay as they are.
     """
-    rows = boxed(docs, secrets=_spans(docs.sparkSession, words, min_guess_cost))
-    text = F.col("row.text")
-    values = F.array_sort(F.transform("secrets", lambda span: F.array(span.value_start, span.end)))
+    scan = _scanner(docs.sparkSession, words, min_guess_cost)
 
-    def state(parts: Column, done: Column) -> Column:
-        return F.struct(parts.alias("parts"), done.alias("done"))
-
-    def pass_value(so_far: Column, value: Column) -> Column:
-        before = text.substr(so_far.done + 1, value[0] - so_far.done)
-        is_apart = (value[0] > so_far.done) | (F.size(so_far.parts) == 0)
-        parts = F.when(is_apart, F.array_append(so_far.parts, before)).otherwise(so_far.parts)
-        return state(parts, F.greatest(so_far.done, value[1]))
-
-    def finish(so_far: Column) -> Column:
-        return F.array_join(F.array_append(so_far.parts, F.substr(text, so_far.done + 1)), REDACTED)
+    def redact(texts: pa.Array) -> pa.Array:
+        changed = [
+            _redacted(text.as_py(), secrets) if secrets else None
+            for text, secrets in zip(texts, scan(texts))
+        ]
+        return pa.array(changed, pa.string())
 
-    nothing = state(F.array().cast("array<string>"), F.lit(0))
-    redacted = F.aggregate(values, nothing, pass_value, finish)
-    return unboxed_with_text(rows, F.when(F.size("secrets") > 0, redacted))
+    rows = boxed(docs, redacted=per_text(redact, F.col("text"), "string"))
+    return unboxed_with_text(rows, F.col("redacted"))
 
 
 def common_words(docs: DataFrame, n_words: int = 20_000) -> list[str]:
@@ -146,18 +140,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found.filter(pc.match_substring_regex(words, r"^\pL{3,20}$"))
 
 
-def _spans(spark: SparkSession, words: Iterable[str], min_guess_cost: float) -> Column:
+def _scanner(
+    spark: SparkSession, words: Iterable[str], min_guess_cost: float
+) -> Callable[[pa.Array], list[list[tuple]]]:
+    """A function for tasks that lists the secrets of each text, with the fields of `_SPANS`."""
     guesser = per_worker(spark, Guesser, list(words))
 
-    def scan(texts: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array) -> list[list[tuple]]:
         suspects = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-        found = [
+        return [
             _secrets(text.as_py(), guesser(), min_guess_cost) if is_suspect else []
             for text, is_suspect in zip(texts, suspects)
         ]
-        return pa.array(found, _SPANS)
 
-    return per_text(scan, F.col("text"), from_arrow_type(_SPANS).simpleString())
+    return scan
+
+
+def _redacted(text: str, secrets: list[tuple]) -> str:
+    """Values that overlap or touch are replaced as one."""
+    kept, done = [], 0
+    for start, end in sorted((value_start, end) for _, _, end, value_start, _ in secrets):
+        if start > done or not kept:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return REDACTED.join([*kept, text[done:]])
 
 
 def _secrets(text: str, guesser: Guesser, min_guess_cost: float) -> list[tuple]:

@@ -96,6 +96,11 @@ def test_redaction_replaces_values_and_nothing_else(spark):
     assert redact_secrets(documents(spark, []), common_words(documents(spark, []))).count() == 0
 
 
+def test_a_long_list_of_keys_is_redacted_throughout(spark):
+    listing = documents(spark, [(1, "".join(f"é {n:024x}\n" for n in range(100_000)))])
+    assert_same_rows(redact_secrets(listing), documents(spark, [(1, "é [REDACTED]\n" * 100_000)]))
+
+
 def test_the_dataset_equals_a_plain_search(spark, typical_data):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
