@@ -15,7 +15,7 @@ The passages that are still first there meet in a second sort, dealt out by all
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -98,8 +98,8 @@ def remove_repeated_passages(docs: DataFrame, sorting: Sorting = Sorting()) -> D
     A character that a span covers only in part stays. A row that loses all of its text is dropped.
     """
     data = F.col("bytes")
-    starts = F.transform("removed.start", lambda at: _between_characters(data, at, 1))
-    ends = F.transform("removed.end", lambda at: _between_characters(data, at, -1))
+    starts = _between_characters(data, F.col("removed.start"), 1)
+    ends = _between_characters(data, F.col("removed.end"), -1)
     first = F.get("removed", 0)
     rows = _with_removed(docs, sorting).where(~(first.end - first.start).eqNullSafe(F.length(data)))
     return unboxed_with_text(rows, F.when(first.isNotNull(), _without(data, starts, ends)))
@@ -201,21 +201,32 @@ def _longest_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _read_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. A binary column named inside a loop is otherwise copied whole in every turn."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _without(data: Column, starts: Column, ends: Column) -> Column:
-    kept = F.zip_with(
-        F.array_prepend(ends, F.lit(0).cast("long")),
-        F.array_append(starts, F.length(data).cast("long")),
-        lambda start, end: F.substr(data, start + 1, end - start).cast("string"),
-    )
-    return F.array_join(kept, "")
+    def kept(data: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(ends, F.lit(0).cast("long")),
+            F.array_append(starts, F.length(data).cast("long")),
+            lambda start, end: F.substr(data, start + 1, end - start).cast("string"),
+        )
 
+    return F.array_join(_read_once(data, kept), "")
 
-def _between_characters(data: Column, at: Column, step: int) -> Column:
-    """The nearest place, going by `step`, whose byte does not continue a character."""
-    near = F.array(*(at + step * distance for distance in range(4)))
+
+def _between_characters(data: Column, places: Column, step: int) -> Column:
+    """For each place the nearest, going by `step`, whose byte does not continue a character."""
     inside = F.lit(b"\x80"), F.lit(b"\xbf")
-    clear = F.filter(near, lambda place: ~F.substr(data, place + 1, F.lit(1)).between(*inside))
-    return F.coalesce(F.get(clear, 0), at)
+
+    def nearest(data: Column, at: Column) -> Column:
+        near = F.array(*(at + step * distance for distance in range(4)))
+        clear = F.filter(near, lambda place: ~F.substr(data, place + 1, F.lit(1)).between(*inside))
+        return F.coalesce(F.get(clear, 0), at)
+
+    return _read_once(data, lambda data: F.transform(places, lambda at: nearest(data, at)))
 
 
 def _text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

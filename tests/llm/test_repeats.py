@@ -102,6 +102,14 @@ def test_cut_texts_stay_valid_and_emptied_rows_go(spark):
     assert_same_rows(cut, table(first, "©🧪 and ", None, ""))
 
 
+def test_a_long_log_loses_its_boilerplate_on_every_line(spark):
+    boilerplate = f" {prose(1, 30)} "
+    marks = [chr(0x4E00 + n) for n in range(20_000)]
+    docs = documents(spark, [(1, boilerplate), (2, boilerplate.join(mark * 3 for mark in marks))])
+    expected = [(1, boilerplate), (2, "".join(mark * 3 for mark in marks))]
+    assert_same_rows(remove_repeated_passages(docs), documents(spark, expected))
+
+
 def test_no_documents(spark):
     assert removal(documents(spark, [])) == []
 
