@@ -8,6 +8,7 @@ even one of megabytes takes time about in proportion to its length.
 
 import base64
 from array import array
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -28,10 +29,20 @@ from blotter.llm.batches import (
 from blotter.llm.vocabularies import read_vocabulary
 from blotter.llm.wordwise import PORTION_BYTES, WordCache
 
-# How GPT-2 and its kin split a text into the pre-tokens that are encoded separately. What is a
-# letter or number is decided by the Unicode version of the installed `regex`.
+# How GPT-2 and its kin split a text into the pre-tokens that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Code points that became letters or numbers after Unicode 16. The pattern treats them as signs, as
+# tiktoken does, although recent versions of `regex` know better.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 
 class BytePairCodec:
     """Column functions for a rank file, which has a base64 token and its rank on each line."""
@@ -121,7 +132,7 @@ class Encoder:
         self._ranks = ranks
         self._widths = {rank: len(token) for token, rank in ranks.items()}
         self._queue = RankQueue(max(self._widths) + 1)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _splitter()
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -191,6 +202,15 @@ class Encoder:
                 in_order[rank] = len(waiting)
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """Lists the matches of `SPLIT_PATTERN`, with the letters and numbers of Unicode 16."""
+    later = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+    # Ruling out ASCII first spares most characters the look at all those ranges.
+    excepted = rf"[\P{{ASCII}}&&[{later}]]"
+    pattern = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{excepted}]", SPLIT_PATTERN)
+    return regex.compile(pattern, regex.VERSION1).findall
+
+
 def _sure_cuts(data: np.ndarray) -> np.ndarray:
     """Where the pattern splits whatever surrounds it: before white space and a word's last mark."""
     is_space = (data == ord(" ")) | (data - ord("\t") < 5)

@@ -1,11 +1,11 @@
 import hashlib
 import os
 import random
-import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,9 +54,7 @@ def test_any_text(assert_like_the_library, texts):
 
 
 def test_every_assigned_character(assert_like_the_library):
-    # The two pattern engines know different Unicode versions, and so differ on the newest letters.
-    unassigned = ("Cn", "Cs")
-    characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in unassigned]
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}]", "".join(map(chr, range(0x40000))))
     assert_like_the_library([f"a{c}'s 1{c}'t{c}  {c}" for c in characters])
 
 
