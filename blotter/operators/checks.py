@@ -58,11 +58,11 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
 
 
-def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: its `check_no` in the list, what it checks, `failures` and `status`.
+def tally(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """For each `check_no` in the list, the `count` of each `value` that could count against it.
 
-    A scan serves many checks. Nulls are just counted; the other rules take only the values that
-    could count against them, and those of all tables meet in one aggregation.
+    A scan serves many checks. Nulls are just counted, under an empty value; the other values are
+    text, so that those of all tables meet in one aggregation.
     """
     by_table = defaultdict(list)
     for number, check in sorted(enumerate(checks), key=lambda entry: entry[1].column):
@@ -73,9 +73,13 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
         for at in range(0, len(own), _CHECKS_PER_SCAN)
     )
     suspects = reduce(DataFrame.union, scans)
+    return suspects.groupBy("check_no", "value").agg(F.sum("count").alias("count"))
+
+
+def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check: its `check_no` in the list, what it checks, `failures` and `status`."""
     found = (
-        suspects.groupBy("check_no", "value")
-        .agg(F.sum("count").alias("count"))
+        tally(tables, checks)
         .groupBy("check_no")
         .agg(
             F.sum("count").alias(NOT_NULL),
@@ -84,7 +88,7 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
         )
     )
     declared = local_frame(
-        suspects.sparkSession,
+        found.sparkSession,
         [(number, c.table, c.column, c.rule, c.severity) for number, c in enumerate(checks)],
         "check_no int, table_name string, column_name string, rule string, severity string",
     )

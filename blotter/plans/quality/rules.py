@@ -2,52 +2,69 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import checks
-from blotter.operators.bounded import collect_at_most, local_frame
-from blotter.operators.checks import ERROR, PASS, WARN, Check
+from blotter.operators.bounded import local_frame
+from blotter.operators.checks import ACCEPTED_VALUES, ERROR, NOT_NULL, PASS, UNIQUE, WARN, Check
 from blotter.sources.dataset import read_table
+from blotter.storage.scratch import materialize
 
 INVALID = "invalid"
 
-# Rules are written by hand, and each becomes a part of the query plan.
-MAX_RULES = 100_000
+_CHECK = ["table_name", "column_name", "rule_kind"]
+_NUMBERED_CHECK = "check_no int, table_name string, column_name string, rule_kind string"
 
 
-def _as_check(rule: Row, column_types: Mapping[str, Mapping[str, str]]) -> Check | None:
-    """The check that a rule asks for, or None if it names nothing that can be checked so."""
-    data_type = column_types.get(rule.table_name, {}).get(rule.column_name)
-    if data_type is None:
-        return None
-    if rule.rule_kind in (checks.NOT_NULL, checks.UNIQUE):
-        return Check(rule.table_name, rule.column_name, rule.rule_kind)
-    if rule.rule_kind != checks.ACCEPTED_VALUES or data_type not in ("string", "boolean"):
-        return None
-    accepted = sorted({value for value in rule.accepted or () if value is not None})
-    if data_type == "boolean":
-        accepted = [value == "true" for value in accepted if value in ("true", "false")]
-    return Check(rule.table_name, rule.column_name, rule.rule_kind, tuple(accepted))
+def _possible_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
+    return [
+        Check(table, column, kind)
+        for table, rows in tables.items()
+        for column, data_type in rows.dtypes
+        for kind in (NOT_NULL, UNIQUE, ACCEPTED_VALUES)
+        if kind != ACCEPTED_VALUES or data_type in ("string", "boolean")
+    ]
+
+
+def _asking_for(rules: DataFrame, listed: list[Check]) -> DataFrame:
+    """The rules that name a listed check, with its `check_no`. A column has at most three."""
+    rows = [(number, check.table, check.column, check.rule) for number, check in enumerate(listed)]
+    return rules.join(F.broadcast(local_frame(rules.sparkSession, rows, _NUMBERED_CHECK)), _CHECK)
+
+
+def _failures(rules: DataFrame, tables: Mapping[str, DataFrame], asked: list[Check]) -> DataFrame:
+    """Each valid `rule_id` with its `failures`: those of its check, less the values it accepts."""
+
+    def is_of_kind(kind: str) -> Column:
+        return F.col("check_no").isin([n for n, check in enumerate(asked) if check.rule == kind])
+
+    failing = checks.tally(tables, asked).where(~is_of_kind(UNIQUE) | (F.col("count") > 1))
+    failing, valid = materialize(failing, "failing-values"), _asking_for(rules, asked)
+    weight = F.when(is_of_kind(NOT_NULL), F.col("count")).otherwise(1)
+    by_check = failing.groupBy("check_no").agg(F.sum(weight).alias("n_found"))
+    excused = (
+        valid.where(is_of_kind(ACCEPTED_VALUES))
+        .select("rule_id", "check_no", F.explode(F.array_distinct("accepted")).alias("value"))
+        .join(failing, ["check_no", "value"], "left_semi")
+        .groupBy("rule_id")
+        .agg(F.count("*").alias("n_accepted"))
+    )
+    judged = valid.join(F.broadcast(by_check), "check_no", "left").join(excused, "rule_id", "left")
+    failures = F.zeroifnull("n_found") - F.zeroifnull("n_accepted")
+    return judged.select("rule_id", failures.alias("failures"))
 
 
 def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The failures and status of each rule. An invalid rule is reported and stops nothing.
 
-    Rules that ask for the same check share its evaluation.
+    Each checked column is tallied once and the rules are joined to the tallies, so neither the plan
+    nor the scans grow with the number of rules or the length of their lists.
     """
-    column_types = {name: dict(rows.dtypes) for name, rows in tables.items()}
-    check_numbers: dict[Check, int] = {}
-    valid = []
-    for rule in collect_at_most(rules, MAX_RULES, "rules"):
-        if check := _as_check(rule, column_types):
-            number = check_numbers.setdefault(check, len(check_numbers))
-            valid.append((rule.rule_id, number))
-
-    if valid:
-        results = checks.evaluate(tables, list(check_numbers)).select("check_no", "failures")
-        by_rule = local_frame(rules.sparkSession, valid, "rule_id bigint, check_no int")
-        judged = rules.join(by_rule.join(results, "check_no"), "rule_id", "left")
+    possible = _possible_checks(tables)
+    numbers = _asking_for(rules, possible).select("check_no").distinct().collect()
+    if asked := [possible[number] for (number,) in sorted(numbers)]:
+        judged = rules.join(_failures(rules, tables, asked), "rule_id", "left")
     else:
         judged = rules.withColumn("failures", F.lit(None).cast("long"))
 

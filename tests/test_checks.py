@@ -4,9 +4,10 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import checks
-from blotter.plans.quality import quarantine, spellings, suite
+from blotter.plans.quality import quarantine, rules, spellings, suite
 from blotter.sources.dataset import read_table, type_records
 from blotter.storage.table import Table
 from tests.support import assert_same_rows, rows_of, table_records
@@ -41,6 +42,22 @@ def test_a_misspelled_rule_or_severity_is_refused():
         checks.unique("months", "month", severity="warning")
 
 
+def test_any_number_of_declared_rules_is_answered(spark):
+    tables = {"wards": rows_of(spark, "ward string", ("7",), ("7",), ("8",), ("x",), (None,))}
+    own = F.col("id").cast("string")
+    declared = spark.range(100_001).select(
+        F.col("id").alias("rule_id"),
+        F.lit("wards").alias("table_name"),
+        F.lit("ward").alias("column_name"),
+        F.lit("accepted_values").alias("rule_kind"),
+        F.array(own, own, F.lit("8"), F.lit("x"), F.lit(None)).alias("accepted"),
+        F.lit("warn").alias("severity"),
+    )
+    report = rules.run_rules(declared, tables).groupBy("failures", "status")
+    found = report.agg(F.count("*"), F.min("rule_id"))
+    assert_same_rows(found, [(0, "pass", 1, 7), (1, "warn", 100_000, 0)])
+
+
 def test_the_suite_has_45_distinct_checks_of_which_three_only_warn():
     rules = Counter(check.rule for check in set(suite.SUITE))
     assert rules == {"not_null": 34, "unique": 4, "accepted_values": 7}
