@@ -34,7 +34,7 @@ from blotter.llm.hilbert import hilbert_keys
 from blotter.llm.vocabularies import read_vocabulary
 from blotter.llm.wordwise import PORTION_BYTES, WordCache
 from blotter.operators.skew import shuffle_partitions
-from blotter.storage.scratch import materialize
+from blotter.storage.scratch import materialize, materialize_with
 
 _ORDER = ("curve_key", "doc_id", "tie", "row_no")
 
@@ -47,6 +47,7 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 2048,
     dimensions: int = 6,
+    range_tokens: int = 1 << 25,
 ) -> DataFrame:
     """Cut the token ids of all documents, each followed by `end_id`, into pieces of sequences.
 
@@ -56,6 +57,8 @@ def pack_documents(
 
     A null or empty text is `end_id` alone. Every row is packed, also one with a null or repeated
     id. Documents on one point of the curve are ordered by id. Other columns are ignored.
+
+    A task sorts about `range_tokens` tokens at most, which changes the cost and not the result.
     """
     spark = docs.sparkSession
     definition = read_vocabulary(spark, tokenizer_file).decode()
@@ -69,7 +72,7 @@ def pack_documents(
     encoded = docs.select("doc_id", text_hash().alias("tie"), placed.alias("placed")).select(
         "doc_id", "tie", F.monotonically_increasing_id().alias("row_no"), "placed.*"
     )
-    ordered, tokens_before = _along_curve(materialize(encoded, "tokens"))
+    ordered, tokens_before = _along_curve(encoded, range_tokens)
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
     cut = partial(_cut_pieces, tokens_before=tokens_before, sequence_length=sequence_length)
@@ -162,26 +165,37 @@ def _plain_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data, (data[1:] == ord(" ")) | is_mark & (data[:-1] - ord("a") < 26)
 
 
-def _along_curve(encoded: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Sort into numbered ranges, and tell how many tokens lie before each.
+def _even_ranges(encoded: DataFrame, n_ranges: int, mean_tokens: int) -> DataFrame:
+    """One row that lists `ranges` of about equal `tokens`, each with its `first` place.
 
-    The ranges are settled on the narrow columns. So the ids are shuffled only once, and a task that
-    is run again gets the same rows.
+    Spark balances rows, and long documents are often neighbours. So a document takes part once for
+    each `mean_tokens` of its length, which at most doubles the rows.
     """
-    place = F.struct(*_ORDER)
-    found = (
-        encoded.select(*_ORDER, "doc_tokens")
-        .repartitionByRange(shuffle_partitions(encoded.sparkSession), *_ORDER)
+    remaining = F.explode(F.sequence("doc_tokens", F.lit(1), F.lit(-mean_tokens)))
+    tokens = F.sum(F.least("remaining", F.lit(mean_tokens)))
+    return (
+        encoded.select(*_ORDER, remaining.alias("remaining"))
+        .repartitionByRange(n_ranges, *_ORDER)
         .groupBy(F.spark_partition_id().alias("range_no"))
-        .agg(F.struct(F.min(place).alias("first"), F.sum("doc_tokens").alias("tokens")).alias("of"))
+        .agg(F.struct(F.min(F.struct(*_ORDER)).alias("first"), tokens.alias("tokens")).alias("of"))
         .agg(F.sort_array(F.collect_list("of")).alias("ranges"))
     )
-    # One row, with an entry for each shuffle partition at most.
-    found = materialize(found, "ranges")
+
+
+def _along_curve(encoded: DataFrame, range_tokens: int) -> tuple[DataFrame, list[int]]:
+    """Sort into numbered ranges, and tell how many tokens lie before each.
+
+    The ranges are settled on the narrow columns. So the ids are shuffled only once, and a task that
+    is run again gets the same rows.
+    """
+    totals = F.struct(F.zeroifnull(F.sum("doc_tokens")), F.ceil(F.avg("doc_tokens")))
+    encoded, (n_tokens, mean_tokens) = materialize_with(encoded, "tokens", totals)
+    n_ranges = max(math.ceil(n_tokens / range_tokens), shuffle_partitions(encoded.sparkSession))
+    found = materialize(_even_ranges(encoded, n_ranges, mean_tokens or 1), "ranges")
     sizes = found.select("ranges.tokens").first()[0]
     firsts = found.select("ranges.first").scalar()
 
-    dealt = encoded.withColumn("range_no", F.lit(0))
+    place, dealt = F.struct(*_ORDER), encoded.withColumn("range_no", F.lit(0))
     for bit in reversed(range(len(sizes).bit_length())):
         further = F.col("range_no") + (1 << bit)
         reached = F.when(F.get(firsts, further) <= place, further).otherwise(F.col("range_no"))

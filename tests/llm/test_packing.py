@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm.hilbert import hilbert_keys
 from blotter.llm.packing import pack_documents, sequences
 from blotter.llm.queries import packed_pieces
-from tests.llm.corpus import documents, ids_and_texts, odd_rows
+from tests.llm.corpus import documents, ids_and_texts, odd_rows, prose
 from tests.support import assert_same_rows, records
 
 WORD_BPE = "word_bpe_49k.json"
@@ -71,6 +72,14 @@ def test_similar_documents_become_neighbours_under_any_partitioning(spark, confi
     assert pack() == pieces
 
 
+def test_copies_of_a_long_document_are_spread_over_tasks(spark):
+    rows = [(n, prose(n, 3)) for n in range(1000)] + [(n, "ox " * 1000) for n in range(1000, 1060)]
+    pieces = pack_documents(documents(spark, rows), WORD_BPE, end_id=1, range_tokens=4000)
+    loads = pieces.groupBy(F.spark_partition_id()).agg(F.sum("length").alias("tokens")).collect()
+    assert max(load.tokens for load in loads) < 2 * 4000
+    assert_same_rows(pieces, pack_documents(documents(spark, rows), WORD_BPE, end_id=1))
+
+
 def test_no_documents(spark):
     assert sequences(pack_documents(documents(spark, []), WORD_BPE, end_id=1)).collect() == []
 
