@@ -8,6 +8,8 @@ A term is a lower-cased word or one of its stems, and its recurrence in a text i
 Each counts once however long the text is, so that an insult is not diluted by the pages around it.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +18,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import flat_bytes, lists_by_row, per_text, ranges, starts_run
+from blotter.llm.batches import (
+    PORTION_BYTES,
+    flat_bytes,
+    lists_by_row,
+    per_text,
+    ranges,
+    starts_run,
+)
 from blotter.llm.hashing import bucket_of, eight_bytes, find_words, hash_words
 from blotter.llm.training import Sample, draw_sample, prior_logit, sigmoid
 
 THRESHOLD = 0.5
 
 _HASH_BITS = 22
-_STEM_BYTES = (5, 7)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_BETWEEN_WORDS = re.compile(rb"[^0-9a-z\x80-\xff]|\Z")
+
+# A word's stems are what is left of it without an ending of so many bytes, if enough is left.
+_ENDING_BYTES = (1, 2, 3, 4)
+_SHORTEST_STEM = 4
 
 # A term gets parameters if it is among the commonest, which may matter only in pairs, or if its
 # likelihood-ratio statistic against the label is this high (p < 0.005).
@@ -93,9 +106,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `flat_bytes` in lower case, cut between words so that no text must be taken at once."""
+    (data, bounds), start = flat_bytes(pc.utf8_lower(texts)), 0
+    while start < len(data):
+        stop = _BETWEEN_WORDS.search(data, start + PORTION_BYTES).start()
+        yield data[start:stop], np.clip(bounds, start, stop) - start
+        start = stop
+
+
+def _words_and_stems(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash of every word and stem, repeats included."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
     in_word = _IN_WORD[data]
     # These lead bytes begin the Latin-1 signs and the general punctuation and symbols of Unicode.
     for lead, width in ((0xC2, 2), (0xE2, 3)):
@@ -103,9 +124,10 @@ def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows, starts, lengths = find_words(in_word, bounds)
     blocks = eight_bytes(data)
     terms = [(rows, hash_words(blocks, starts, lengths))]
-    for width in _STEM_BYTES:
-        longer = np.flatnonzero(lengths > width)
-        stems = hash_words(blocks, starts[longer], np.full(len(longer), width))
+    for ending in _ENDING_BYTES:
+        longer = np.flatnonzero(lengths - ending >= _SHORTEST_STEM)
+        # Inverted, so that a harmless word is not taken for the stem that is spelled like it.
+        stems = ~hash_words(blocks, starts[longer], lengths[longer] - ending)
         terms.append((rows[longer], stems))
     rows, hashes = map(np.concatenate, zip(*terms))
     return rows, bucket_of(hashes, _HASH_BITS)
@@ -113,10 +135,12 @@ def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash of each distinct term. The hash's last bit marks a recurrence."""
-    rows, hashes = _words_and_stems(texts)
-    pairs = np.sort(rows << _HASH_BITS | hashes & ~1)
-    pairs |= ~starts_run(pairs)
-    pairs = pairs[starts_run(pairs)]
+    pairs = np.zeros(0, np.int64)
+    for stretch in _stretches(texts):
+        rows, hashes = _words_and_stems(*stretch)
+        pairs = np.sort(np.concatenate([pairs, rows << _HASH_BITS | hashes]) & ~1)
+        pairs |= ~starts_run(pairs)
+        pairs = pairs[starts_run(pairs)]
     return pairs >> _HASH_BITS, pairs & (1 << _HASH_BITS) - 1
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import PORTION_BYTES
 from blotter.llm.queries import toxicity_scores
 from blotter.llm.toxicity import drop_toxic, fit_toxicity
 from blotter.llm.training import draw_sample
@@ -60,6 +61,21 @@ def test_one_insult_is_enough_though_the_labelled_texts_have_several(spark):
     assert_same_rows(kept, documents(spark, clean))
 
 
+def test_an_insult_is_known_with_a_new_ending_and_told_from_words_that_begin_alike(spark):
+    # Made up for the test: "blurgsnarf" is an insult, and "blurgsnoodle" and "blurgsnatchery" not.
+    def texts(ids: range, stems: list[str], endings: list[str]) -> list[tuple]:
+        pick = random.Random(0).choice
+        return [(n, f"{prose(n, 30)} {pick(stems)}{pick(endings)}") for n in ids]
+
+    harmless, seen, unseen = ["blurgsnoodle", "blurgsnatchery"], ["s", "ed", "ing", "er"], ["ly"]
+    rows = texts(range(60), ["blurgsnarf"], seen) + texts(range(60, 400), harmless, seen)
+    labels = rows_of(spark, LABELS, *[(n, int(n < 60)) for n in range(400)])
+    clean = texts(range(400, 420), harmless, unseen)
+    docs = documents(spark, clean + texts(range(420, 440), ["blurgsnarf"], unseen))
+    kept = drop_toxic(docs, fit_toxicity(documents(spark, rows), labels))
+    assert_same_rows(kept, documents(spark, clean))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     # "Snarfy" is an insult made up for the test.
@@ -76,6 +92,12 @@ def test_odd_rows_are_scored_and_clean_ones_stay_whole(spark, model):
     assert_same_rows(drop_toxic(docs, model), documents(spark, odd_rows()))
 
 
+def test_a_text_scores_the_same_wherever_it_is_cut_into_stretches(spark, model):
+    said = f"snarfy {prose(7, 40)} «hé» snarfy"
+    docs = documents(spark, [(0, said), *((n, " " * (PORTION_BYTES - n) + said) for n in (3, 99))])
+    assert len({score for _, score in scores(docs, model)}) == 1
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark, model):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     assert {score for _, score in scores(docs, fit_toxicity(docs, rows_of(spark, LABELS)))} == {0}
