@@ -6,6 +6,7 @@ margins become probabilities through a sigmoid that is fitted to rows which it h
 meaning when the model is fitted anew.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import flat_bytes, lists_by_row, per_text, starts_run, struct_of
+from blotter.llm.batches import bounds_of, flat_bytes, lists_by_row, per_text, starts_run, struct_of
 from blotter.llm.hashing import bucket_of, combine, eight_bytes, find_words, hash_words
 from blotter.llm.text_counts import COUNTS, IN_WORD, count_texts
 from blotter.llm.training import Sample, draw_sample, prior_logit, sigmoid
 
 _HASH_BITS = 18
 _CHARACTERS_PER_GRAM = 3
+_GRAMS_AT_ONCE = 1 << 16
 
 _EPOCHS = 8
 _LEARNING_RATE = 2.0
@@ -89,35 +91,38 @@ def judge_quality(
     )
 
 
-def _grams(rows: np.ndarray, items: np.ndarray, n: int) -> np.ndarray:
+def _grams(items: np.ndarray, bounds: np.ndarray, n: int) -> Iterator[np.ndarray]:
     """The text number and bucket, packed into one number, of every n items in a row."""
-    count = max(len(items) - n + 1, 0)
-    hashes = combine(*(items[shift : shift + count] for shift in range(n)))
-    packed = rows[:count] << _HASH_BITS | bucket_of(hashes, _HASH_BITS)
-    return packed[rows[:count] == rows[n - 1 :]]
+    for start in range(0, len(items) - n + 1, _GRAMS_AT_ONCE):
+        some = items[start : start + _GRAMS_AT_ONCE + n - 1].astype(np.uint64)
+        sizes = np.diff(np.clip(bounds, start, start + len(some)))
+        rows, count = np.repeat(np.arange(len(sizes)), sizes), len(some) - n + 1
+        hashes = combine(*(some[shift : shift + count] for shift in range(n)))
+        packed = rows[:count] << _HASH_BITS | bucket_of(hashes, _HASH_BITS)
+        yield packed[rows[:count] == rows[n - 1 :]]
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse vectors of length 1, as text number, bucket and the root of the bucket's share."""
+def _all_grams(texts: pa.Array) -> Iterator[np.ndarray]:
     data, bounds = flat_bytes(texts)
-    word_rows, starts, lengths = find_words(IN_WORD[data], bounds)
+    rows, starts, lengths = find_words(IN_WORD[data], bounds)
     words = hash_words(eight_bytes(data), starts, lengths)
-    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-    character_rows = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
+    for n in (1, 2):
+        yield from _grams(words, np.searchsorted(starts, bounds), n)
     # Pairs of equal words also share a bucket, so that stuttering is known whatever the word.
-    stutter_rows = word_rows[~starts_run(word_rows, words)]
-    grams = np.concatenate(
-        [
-            _grams(word_rows, words, 1),
-            _grams(word_rows, words, 2),
-            stutter_rows << _HASH_BITS,
-            _grams(character_rows, characters.astype(np.uint64), _CHARACTERS_PER_GRAM),
-        ]
-    )
-    grams.sort()
-    firsts = np.flatnonzero(starts_run(grams))
-    counts = np.diff(firsts, append=len(grams))
-    rows, buckets = np.divmod(grams[firsts], 1 << _HASH_BITS)
+    yield rows[~starts_run(rows, words)] << _HASH_BITS
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    yield from _grams(characters, bounds_of(pc.utf8_length(texts).to_numpy()), _CHARACTERS_PER_GRAM)
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse vectors of length 1, as text number, bucket and the root of the bucket's share."""
+    if len(texts) == 1:
+        # A very long text comes alone. Its grams are tallied as they come, and never all held.
+        tally = sum(np.bincount(some, minlength=1 << _HASH_BITS) for some in _all_grams(texts))
+        grams, counts = np.flatnonzero(tally), tally[tally > 0]
+    else:
+        grams, counts = np.unique(np.concatenate(list(_all_grams(texts))), return_counts=True)
+    rows, buckets = np.divmod(grams, 1 << _HASH_BITS)
     return rows, buckets, np.sqrt(counts / np.bincount(rows, counts)[rows])
 
 

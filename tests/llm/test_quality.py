@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -7,10 +8,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm.quality import fit_quality, judge_quality
+from blotter.llm.quality import QualityModel, fit_quality, judge_quality
 from blotter.llm.queries import quality_verdicts
 from blotter.llm.text_counts import COUNTS, count_texts
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, records, rows_of, table_records
 
 LABELS = "doc_id long, quality int"
@@ -33,6 +34,18 @@ def test_counts_equal_a_plain_count(texts):
     assert list(zip(*counted.values())) == list(map(plain_counts, texts))
 
 
+def test_a_long_text_is_scored_whole_in_little_memory_and_alike_in_any_batch():
+    model = QualityModel(np.random.default_rng(0).normal(size=1 << 18), 0.0)
+    long = prose(1, 20_000) * 30
+    texts = pa.array(["", "é", long, long + " kalo", "la la la"])
+    tracemalloc.start()
+    alone = [model.probabilities(texts[row : row + 1])[0] for row in range(len(texts))]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert alone == model.probabilities(texts).tolist() and len(set(alone)) == len(texts)
+    assert peak_bytes < 25 * len(long)
+
+
 def test_odd_rows_and_the_edges_of_the_base_rules(spark):
     def distinct(n: int) -> str:
         return " ".join(f"w{number}" for number in range(n))
