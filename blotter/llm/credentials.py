@@ -8,13 +8,14 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from blotter.llm.batches import or_empty, per_text, per_worker, portions
+from blotter.llm.batches import bounds_of, or_empty, per_text, per_worker, portions
 from blotter.llm.documents import boxed, unboxed_with_text
 from blotter.llm.guessing import Guesser
 from blotter.storage.scratch import materialize, scratch_scope
@@ -56,7 +57,7 @@ _DIGIT_OR_SIGN = re.compile(r"[0-9@#$%&*+_]\w|\w[0-9]")
 # A variable, template, call or look-up names a secret without holding it.
 _REFERENCE = re.compile(r"[$%]?[{(<\[]|\$[A-Z_]+$|[A-Za-z_.]+[(\[]")
 
-# Arrow's linear-time matcher rules out most texts before Python sees them.
+# No pattern crosses a line break, so Arrow's linear-time matcher rules out most lines for Python.
 _ANY_SIGN = "|".join(
     [pattern.pattern for pattern in _BY_FORM.values()]
     + [f"(?i:{pattern.pattern})" for pattern in (_ASSIGNMENT, *_CONTEXTS, _IN_PROSE)]
@@ -147,15 +148,27 @@ def _scanner(
     guesser = per_worker(spark, Guesser, list(words))
 
     def scan(texts: pa.Array) -> list[list[tuple]]:
-        suspects = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-        return [
-            _secrets(text.as_py(), guesser(), min_guess_cost) if is_suspect else []
-            for text, is_suspect in zip(texts, suspects)
-        ]
+        found = [[] for _ in texts]
+        for row, shift, line in _suspect_lines(texts):
+            found[row] += [
+                (kind, shift + start, shift + end, shift + value_start, cost)
+                for kind, start, end, value_start, cost in _secrets(line, guesser(), min_guess_cost)
+            ]
+        return found
 
     return scan
 
 
+def _suspect_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
+    """Each line that may hold a secret, after its text's number and the code points before it."""
+    by_text = pc.split_pattern(texts, "\n")
+    rows, lines = pc.list_parent_indices(by_text).to_numpy(), by_text.flatten()
+    suspects = pc.indices_nonzero(pc.match_substring_regex(lines, _ANY_SIGN)).to_numpy()
+    bounds = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    shifts = bounds[suspects] - bounds[np.searchsorted(rows, rows[suspects])]
+    return zip(rows[suspects].tolist(), shifts.tolist(), lines.take(suspects).to_pylist())
+
+
 def _redacted(text: str, secrets: list[tuple]) -> str:
     """Values that overlap or touch are replaced as one."""
     kept, done = [], 0

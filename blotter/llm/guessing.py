@@ -4,9 +4,11 @@ The model follows Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (US
 2016). Costs are decimal logarithms of numbers of guesses, so those of consecutive segments add up.
 """
 
+import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 from typing import NamedTuple
 
 # The commonest passwords and the words that placeholders are made of, most frequent first.
@@ -61,6 +63,14 @@ class Segment(NamedTuple):
     cost: float
 
 
+class _Split(NamedTuple):
+    """A prefix's segments, linked from the last back, and their cost with a join after each."""
+
+    cost: float = 0.0
+    last: Segment | None = None
+    before: "_Split | None" = None
+
+
 class Guesser:
     """An attacker who knows `COMMON_WORDS`, and after them some more words, commonest first."""
 
@@ -75,59 +85,64 @@ class Guesser:
         return sum(segment.cost for segment in segments) + JOINING_COST * len(segments[1:])
 
     def segments(self, value: str) -> list[Segment]:
-        """The cheapest split, found from left to right in time proportional to the length."""
-        # For each prefix: its least cost, counting a join after it, and its last segment then.
-        cheapest: list[tuple] = [(0.0, None)] + [(math.inf, None)] * len(value)
-
-        def offer(segment: Segment) -> None:
-            total = cheapest[segment.start][0] + segment.cost + JOINING_COST
-            if total < cheapest[segment.end][0]:
-                cheapest[segment.end] = total, segment
-
-        starting_at: dict[int, list[Segment]] = {}
-        for segment in self.matches(value):
-            starting_at.setdefault(segment.start, []).append(segment)
-        forced_from = 0
+        """The cheapest split, found from left to right in time proportional to the length.
+
+        Only splits that can still be continued are kept, so even a huge value takes little memory.
+        """
+        cheapest = {0: _Split()}
+
+        def offer(before: _Split, segment: Segment) -> None:
+            total = before.cost + segment.cost + JOINING_COST
+            if segment.end not in cheapest or total < cheapest[segment.end].cost:
+                cheapest[segment.end] = _Split(total, segment, before)
+
+        matches = self.matches(value)
+        match, forced_from, unforced = next(matches, None), 0, cheapest[0]
         for position in range(len(value)):
-            for segment in starting_at.get(position, ()):
-                offer(segment)
+            here = cheapest.pop(position)
+            while match and match.start == position:
+                offer(here, match)
+                match = next(matches, None)
             # Brute force costs the same for each character, so one best start serves every end.
-            forced = BRUTE_FORCE_COST * (position - forced_from)
-            if cheapest[position][0] < cheapest[forced_from][0] + forced:
-                forced_from, forced = position, 0
-            offer(Segment("brute force", forced_from, position + 1, forced + BRUTE_FORCE_COST))
-
-        found, end = [], len(value)
-        while end:
-            found.append(cheapest[end][1])
-            end = found[-1].start
+            if here.cost < unforced.cost + BRUTE_FORCE_COST * (position - forced_from):
+                forced_from, unforced = position, here
+            forced = BRUTE_FORCE_COST * (position + 1 - forced_from)
+            offer(unforced, Segment("brute force", forced_from, position + 1, forced))
+
+        found, split = [], cheapest[len(value)]
+        while split.last:
+            found.append(split.last)
+            split = split.before
         return found[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """The words, dates, repeats and keyboard walks in a value, which may overlap."""
-        yield from self._words(value)
-        yield from _dates(value)
-        yield from self._repeats(value)
-        yield from _walks(value)
-
-    def _words(self, value: str) -> Iterator[Segment]:
+        """The words, dates, repeats and keyboard walks in a value, by start. They may overlap."""
         lowered = "".join(character.lower()[0] for character in value)
-        for reading in dict.fromkeys([lowered, *map(lowered.translate, _LOOKALIKES)]):
-            for start in range(len(value)):
-                end = start + 1
-                while end <= len(value) and (word := reading[start:end]) in self._beginnings:
-                    if word in self._costs:
-                        cost = self._costs[word] + _disguise_cost(value[start:end], word)
-                        yield Segment("word", start, end, cost)
-                    end += 1
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for width in range(1, min(_LONGEST_REPEATED_UNIT, len(value) // 2) + 1):
-            for run in re.finditer(rf"(.{{{width}}})\1+", value, re.DOTALL):
-                unit = run[1]
-                if unit not in (unit + unit)[1:-1]:
-                    cost = self.cost(unit) + math.log10(len(run[0]) // width)
-                    yield Segment("repeat", *run.span(), cost)
+        readings = dict.fromkeys([lowered, *map(lowered.translate, _LOOKALIKES)])
+        widths = range(1, min(_LONGEST_REPEATED_UNIT, len(value) // 2) + 1)
+        return heapq.merge(
+            *(self._words(value, reading) for reading in readings),
+            _dates(value),
+            *(self._repeats(value, width) for width in widths),
+            _walks(value),
+            key=attrgetter("start"),
+        )
+
+    def _words(self, value: str, reading: str) -> Iterator[Segment]:
+        for start in range(len(value)):
+            end = start + 1
+            while end <= len(value) and (word := reading[start:end]) in self._beginnings:
+                if word in self._costs:
+                    cost = self._costs[word] + _disguise_cost(value[start:end], word)
+                    yield Segment("word", start, end, cost)
+                end += 1
+
+    def _repeats(self, value: str, width: int) -> Iterator[Segment]:
+        for run in re.finditer(rf"(.{{{width}}})\1+", value, re.DOTALL):
+            unit = run[1]
+            if unit not in (unit + unit)[1:-1]:
+                cost = self.cost(unit) + math.log10(len(run[0]) // width)
+                yield Segment("repeat", *run.span(), cost)
 
 
 def _disguise_cost(written: str, word: str) -> float:

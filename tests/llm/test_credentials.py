@@ -1,8 +1,11 @@
 """All keys and passwords here are made up for the tests."""
 
+import base64
 import hashlib
 import math
+import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -51,6 +54,16 @@ def test_no_split_is_cheaper(parts):
     assert math.isclose(GUESSER.cost(value), max(cheapest(0) - JOINING_COST, 0))
 
 
+def test_a_huge_value_is_split_whole_in_little_memory():
+    value = base64.b64encode(random.Random(0).randbytes(15_000)).decode()
+    tracemalloc.start()
+    segments = GUESSER.segments(value)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert "".join(value[segment.start : segment.end] for segment in segments) == value
+    assert peak_bytes < 100 * len(value)
+
+
 CASES = {
     f'é🧬 Token = "{HEX}"': [("assign", 3, 36), ("hex", 12, 36)],
     f"{HEX[:-1]} {ACCESS[:-1]} {ACCESS}": [("access", 44, 64)],
@@ -63,6 +76,7 @@ CASES = {
     "The password is Vq8zk2Lw9p.": [("password", 16, 26)],
     "The password is unquestionably long.": [],
     "pwd: changeme\npwd='qwerty1987'\npwd=xxxxxxxxxxxxxxxx\npwd=${VAULT_ZQ_PWD}": [],
+    f"é\n\n{ACCESS}\r\n🧬 token=\nabcdef {HEX}\n": [("access", 3, 23), ("hex", 41, 65)],
     "ka " * 100_000 + ACCESS: [("access", 300_000, 300_020)],
     "secret=" + "Zx9" * 20_000: [("assign", 0, 60_007)],
 }
