@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +27,9 @@ from blotter.storage import files
 
 FILE_TAG, SPLIT = "_file_tag", "split"
 
+# Later lists go into a subfolder for each so many, so that finding the last does not list them all.
+_SNAPSHOTS_PER_FOLDER = 200
+
 Split = Column | str | None
 
 # Notes that a job commits together with its rows, to know after a crash what it has done.
@@ -86,8 +90,7 @@ class Table:
 
     def snapshot(self) -> Snapshot | None:
         """The current state. Only a table that was never written gives None."""
-        numbers = self._snapshot_numbers()
-        return self._load(numbers[-1]) if numbers else None
+        return next(self._latest_first(), None)
 
     def current(self) -> Snapshot:
         """The current state of a table that must exist."""
@@ -173,8 +176,8 @@ class Table:
 
         They can be removed at a time when no job writes to the table or reads an older state.
         """
-        kept = self._snapshot_numbers()[-max(n_kept, 1) :]
-        used = {part.rstrip("/") for number in kept for part in self._load(number).parts}
+        kept = islice(self._latest_first(), max(n_kept, 1))
+        used = {part.rstrip("/") for snapshot in kept for part in snapshot.parts}
         partly_used = {part.rsplit("/", depth)[0] for part in used for depth in (1, 2)}
 
         def unused_in(folder: str) -> Iterator[str]:
@@ -185,17 +188,24 @@ class Table:
 
         return sorted(unused_in(f"{self.folder}/data"))
 
-    def _snapshot_numbers(self) -> list[int]:
-        names = files.names_in(self.spark, f"{self.folder}/_snapshots")
-        return sorted(int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name))
+    def _latest_first(self, within: str = "_snapshots") -> Iterator[Snapshot]:
+        folder = f"{self.folder}/{within}"
+        for name in sorted(files.names_in(self.spark, folder), reverse=True):
+            if name.isdigit():
+                yield from self._latest_first(f"{within}/{name}")
+            elif re.fullmatch(r"\d+\.json", name):
+                yield self._load(f"{folder}/{name}", int(name[:-5]))
 
-    def _load(self, number: int) -> Snapshot:
-        stored = json.loads(files.read_text(self.spark, self._snapshot_path(number)))
+    def _load(self, path: str, number: int) -> Snapshot:
+        stored = json.loads(files.read_text(self.spark, path))
         schema = StructType.fromJson(stored["schema"])
         return Snapshot(self.spark, number, schema, stored["parts"], stored["progress"])
 
     def _snapshot_path(self, number: int) -> str:
-        return f"{self.folder}/_snapshots/{number:010d}.json"
+        """A subfolder is named for the last number that it takes, and so sorts after all before."""
+        n_full = number // _SNAPSHOTS_PER_FOLDER
+        subfolder = f"{(n_full + 1) * _SNAPSHOTS_PER_FOLDER - 1:010d}/" if n_full else ""
+        return f"{self.folder}/_snapshots/{subfolder}{number:010d}.json"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

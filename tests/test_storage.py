@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import collect_at_most
 from blotter.session import side_by_side
-from blotter.storage import catalog, keyed
+from blotter.storage import catalog, files, keyed
 from blotter.storage.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from blotter.storage.table import Table, split_of
 from tests.support import assert_same_rows, rows_of
@@ -31,6 +31,24 @@ def test_earlier_states_stay_readable_and_notes_carry_over(spark, table):
     assert table.current().progress == {"run": "monday", "batch": 0}
 
 
+def test_the_current_state_is_found_without_listing_all_earlier_ones(spark, table, monkeypatch):
+    monkeypatch.setattr("blotter.storage.table._SNAPSHOTS_PER_FOLDER", 6)
+    snapshot = table.replace(spark.range(3))
+    for batch_no in range(42):
+        snapshot = table.commit(snapshot, snapshot.schema, snapshot.parts, {"batch": batch_no})
+        assert table.current() == snapshot
+
+    listed, names_in = [], files.names_in
+
+    def watched(*place) -> list[str]:
+        listed.extend(names := names_in(*place))
+        return names
+
+    monkeypatch.setattr(files, "names_in", watched)
+    assert table.progress("batch") == 41 and len(listed) < 20
+    assert table.unused_paths(n_kept=50) == []
+
+
 def test_a_failed_write_publishes_nothing(spark, table):
     before = table.replace(spark.range(3))
     with pytest.raises(PySparkException):
