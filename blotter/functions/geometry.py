@@ -44,22 +44,24 @@ def chord_metres(great_circle_metres: float) -> float:
     return 2 * EARTH_RADIUS_METRES * math.sin(great_circle_metres / (2 * EARTH_RADIUS_METRES))
 
 
-def nearest_centre(centres: Sequence[Position]) -> Column:
-    """The index of the centre nearest in degrees, the first of equally near ones; -1 if none.
+def nearest_centre(centres: Sequence[Position], first_number: int = 0) -> Column:
+    """The `square` of the distance in degrees to the nearest centre, and that centre's `number`.
+
+    Of equally near centres the first counts, and without any the number is -1.
 
     With some dozens of centres this is several times faster in NumPy than as a Spark expression,
     which is either interpreted or too long for the JVM to compile.
     """
     centres = list(centres)
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("struct<square double, number long>")
     def nearest(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
         y, x = (axis.to_numpy(zero_copy_only=False) for axis in (latitudes, longitudes))
-        best, least = np.full(len(y), -1, np.int32), np.full(len(y), np.inf)
-        for index, (latitude, longitude) in enumerate(centres):
+        best, least = np.full(len(y), -1, np.int64), np.full(len(y), np.inf)
+        for number, (latitude, longitude) in enumerate(centres, first_number):
             squares = (y - latitude) ** 2 + (x - longitude) ** 2
-            best[squares < least] = index
+            best[squares < least] = number
             least = np.minimum(least, squares)
-        return pa.array(best)
+        return pa.StructArray.from_arrays([least, best], ["square", "number"])
 
     return nearest("latitude", "longitude")

@@ -1,47 +1,65 @@
 """Moving one patrol centre per police district towards where incidents happen, by k-means."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import is_located, nearest_centre
-from blotter.operators.bounded import collect_at_most, local_frame
+from blotter.operators.numbering import OFFSET, Numbering
 from blotter.plans.models.staging import read_incidents
 from blotter.sources.dataset import read_table
 from blotter.storage.scratch import materialize
 
-MAX_CENTRES = 10_000
+_AXES = ("latitude", "longitude")
 
 
 def settle_centres(
-    incidents: DataFrame, police_beats: DataFrame, iterations: int = 10
+    incidents: DataFrame, police_beats: DataFrame, iterations: int = 10, block_size: int = 10_000
 ) -> DataFrame:
     """Start a centre at the mean of each listed district's incidents, and run k-means from there.
 
-    The incidents are read once, into counts by place. Each iteration is one aggregation of those
-    counts, of which only the centres come back. `n_incidents` is a centre's last load.
+    The incidents are read once, into counts by place, and each iteration is one aggregation of
+    those counts. `n_incidents` is a centre's last load. The centres stay in a table, from which the
+    tasks are sent `block_size` at a time; that changes the cost and not the result.
     """
     located = incidents.where(is_located()).withColumnRenamed("police_district", "district")
-    places = materialize(located.groupBy("latitude", "longitude", "district").count(), "places")
-    mean_position = [
-        (F.sum(F.col(axis) * F.col("count")) / F.sum("count")).alias(axis)
-        for axis in ("latitude", "longitude")
-    ]
-    districts = places.groupBy("district").agg(*mean_position)
-    listed = districts.join(police_beats, "district", "left_semi")
-    starts = sorted(collect_at_most(listed, MAX_CENTRES, "listed districts"))
-
-    centres = [(start.latitude, start.longitude) for start in starts]
-    loads = [0] * len(centres)
-    for _ in range(iterations if centres else 0):
-        assigned = places.groupBy(nearest_centre(centres).alias("centre"))
-        loads = [0] * len(centres)
-        for moved in assigned.agg(*mean_position, F.sum("count").alias("load")).collect():
-            centres[moved.centre] = (moved.latitude, moved.longitude)
-            loads[moved.centre] = moved.load
-    return local_frame(
-        incidents.sparkSession,
-        [(start.district, *centre, load) for start, centre, load in zip(starts, centres, loads)],
-        "district string, latitude double, longitude double, n_incidents bigint",
+    places = materialize(located.groupBy(*_AXES, "district").count(), "places")
+    districts = places.groupBy("district").agg(*(_mean(axis).alias(axis) for axis in _AXES))
+    listed = materialize(districts.join(police_beats, "district", "left_semi"), "districts")
+    numbering = Numbering(listed, ["district"])
+    centres = numbering.in_blocks(block_size).withColumn("n_incidents", F.lit(0).cast("long"))
+    for _ in range(iterations if numbering.n_rows else 0):
+        centres = materialize(centres, "centres")
+        centres = _moved(centres, _assigned(places, centres, numbering.n_rows, block_size))
+    return centres.select("district", *_AXES, "n_incidents")
+
+
+def _mean(axis: str) -> Column:
+    return F.sum(F.col(axis) * F.col("count")) / F.sum("count")
+
+
+def _assigned(places: DataFrame, centres: DataFrame, n_centres: int, block_size: int) -> DataFrame:
+    """Each place with the `OFFSET` of its nearest centre, the first of equally near ones."""
+    for first in range(0, n_centres, block_size):
+        block = centres.where(F.col(OFFSET).between(first, first + block_size - 1))
+        positions = [row[1:] for row in sorted(block.select(OFFSET, *_AXES).collect())]
+        nearest = nearest_centre(positions, first)
+        if first:
+            places, nearest = materialize(places, "places"), F.least("nearest", nearest)
+        places = places.withColumn("nearest", nearest)
+    return places.select(F.col("nearest.number").alias(OFFSET), *_AXES, "count")
+
+
+def _moved(centres: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each centre at the mean of its places. It is grouped with them as a row without a count."""
+    stays = {axis: F.max(F.when(F.isnull("count"), F.col(axis))) for axis in _AXES}
+    return (
+        centres.unionByName(assigned, allowMissingColumns=True)
+        .groupBy(OFFSET)
+        .agg(
+            F.max("district").alias("district"),
+            *(F.coalesce(_mean(axis), stays[axis]).alias(axis) for axis in _AXES),
+            F.zeroifnull(F.sum("count")).alias("n_incidents"),
+        )
     )
 
 

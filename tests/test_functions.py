@@ -118,7 +118,7 @@ def test_only_real_coordinates_are_located(apply):
 
 
 def test_the_first_of_equally_near_centres_is_nearest(apply):
-    nearest = geometry.nearest_centre([(0.0, 2.0), (0.0, 0.0), (0.0, 0.0)])
+    nearest = geometry.nearest_centre([(0.0, 2.0), (0.0, 0.0), (0.0, 0.0)]).number
     points = [(0.0, 1.0), (5.0, 0.9), (-1.0, 3.0)]
     assert apply(lambda *_: nearest, points, "latitude double, longitude double") == [0, 1, 0]
 

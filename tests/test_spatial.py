@@ -13,7 +13,7 @@ from blotter.operators import polygons
 from blotter.operators.components import connected_components
 from blotter.operators.proximity import neighbours
 from blotter.plans.spatial.areas import area_from_coordinates
-from blotter.plans.spatial.centres import patrol_centres
+from blotter.plans.spatial.centres import patrol_centres, settle_centres
 from blotter.plans.spatial.emerging import emerging_cluster_scan, emerging_clusters
 from tests.support import (
     assert_matches_sql,
@@ -106,6 +106,23 @@ def test_patrol_centres_are_those_of_plain_k_means(spark, request, data):
     assert_same_rows(patrol_centres(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("block_size", [1, 10])
+def test_a_tie_goes_to_the_first_district_and_an_idle_centre_stays(spark, block_size):
+    places = [("10", 1.0), ("10", 3.0), ("9", 2.0), ("x", 8.0), ("unlisted", 9.0), (None, 10.0)]
+    rows = [{"id": "1", "district": name, "latitude": 1.0, "longitude": x} for name, x in places]
+    beats = rows_of(spark, "district string", *zip(["9", "9", "10", "x", "idle", None]))
+    centres = settle_centres(incidents_from(spark, rows), beats, 2, block_size)
+    assert_same_rows(centres, [("10", 1.0, 2.0, 3), ("9", 1.0, 2.0, 0), ("x", 1.0, 9.0, 3)])
+
+
+def test_more_districts_than_fit_into_a_block_all_get_their_centre(spark):
+    places = [(str(n), 1.0 + n // 128, 1.0 + n % 128) for n in range(10_001)]
+    rows = [{"id": name, "district": name, "latitude": y, "longitude": x} for name, y, x in places]
+    beats = rows_of(spark, "district string", *(place[:1] for place in places))
+    centres = settle_centres(incidents_from(spark, rows), beats, iterations=1)
+    assert_same_rows(centres, [(*place, 1) for place in places])
+
+
 LAST_DAY = at("2025-06-30")
 
 
