@@ -16,6 +16,7 @@ from blotter.plans.loading.formats import in_format_of, spread_unlisted
 from blotter.plans.loading.merging import BY_CHANGE_ID, merge
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.schemas import ARCHIVE, RECORD_FIELDS
+from blotter.session import small_arrow_batches
 from blotter.sources import live
 from blotter.sources.dataset import read_table, table_path, type_records
 from blotter.sources.pages import (
@@ -140,7 +141,8 @@ def load_pages(
 
     def extract(cursor: str | None) -> DataFrame:
         decode = decode_with_unlisted if keep_unlisted else decode_incidents
-        decoded = materialize(decode(replies), "pages")
+        with small_arrow_batches(replies.sparkSession):
+            decoded = materialize(decode(replies), "pages")
         if not progress or any(rejects.progress(name) != progress[name] for name in progress):
             # Replies are numbered and page files are named, and one table takes both.
             named = decoded.withColumn("reply_id", F.col("reply_id").cast("string"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schemas import RECORD_FIELDS
+from blotter.session import small_arrow_batches
 from blotter.sources import pulls
 from blotter.sources.dataset import read_table
 from blotter.sources.fetching import Fetch, Wait, fetch_replies
@@ -36,8 +37,9 @@ def scan(
     """Fetch the requested pages of any number of pulls. Pages, not pulls, are dealt to readers."""
     # Stored on both sides of the fetch, so that the cap on readers holds for nothing else.
     fetched = fetch_replies(materialize(requests, "requests"), fetch, max_readers, wait)
-    replies = materialize(fetched, "replies")
-    decoded = materialize(decode_incidents(replies, fields), "pages")
+    with small_arrow_batches(requests.sparkSession):
+        replies = materialize(fetched, "replies")
+        decoded = materialize(decode_incidents(replies, fields), "pages")
     ends = materialize(pulls.pull_ends(pulls.page_results(decoded)), "pull-ends")
     failures = ends.where(F.col("outcome") != pulls.COMPLETE).select(
         "pull_id", F.col("end_page").alias("page_no"), F.col("outcome").alias("cause")

@@ -1,8 +1,9 @@
 """Creating a Spark session, and running independent actions on it side by side."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -18,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Leave `master` to spark-submit on a cluster."""
@@ -32,6 +35,23 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the actions within the block hand rows to Python about 4 MB at a time.
+
+    Rows as long as a page fill Spark's usual 64 MB, which a worker then holds several times over.
+    """
+    previous = spark.conf.get(_ARROW_BATCH_BYTES, None)
+    spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+        else:
+            spark.conf.set(_ARROW_BATCH_BYTES, previous)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RETRY_WAITS = (1, 2, 4, 8)
 MAX_ATTEMPTS = len(RETRY_WAITS) + 1
 
-_CHARACTERS_PER_BATCH = 8 << 20
+_CHARACTERS_PER_BATCH = 2 << 20
 
 # Makes one attempt, counted from 0, at the page of a request row. Returns the `http_status`,
 # `fault` and `body` that it got, or None when no reply will ever come.
@@ -70,6 +70,7 @@ def fetch_replies(
     """Fetch the page of each request (`pull_id`, `page_no`, ...) with at most `max_readers` tasks.
 
     Returns one row per attempt. Store the result before using it twice, or it is fetched twice.
+    If the requests are long, store it within `small_arrow_batches`.
     """
     arrow_schema = to_arrow_schema(REPLIES)
 

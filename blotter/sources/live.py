@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import small_arrow_batches
 from blotter.sources import pulls
 from blotter.sources.fetching import Wait, fetch_replies
 from blotter.storage.files import read_parquet
@@ -104,7 +105,7 @@ def pull(
     while not state["is_complete"]:
         first_page = state["next_page"]
         replies = fetch_replies(_wave(spark, feed, first_page), fetch, feed.max_readers, feed.wait)
-        with scratch_scope():
+        with scratch_scope(), small_arrow_batches(spark):
             # Landed first, so that the cap on readers does not also cap the parsing.
             decoded = decode(materialize(replies, "replies"))
             parts = landing.write(decoded)

@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,14 +18,25 @@ _TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|([\[{])|([\]}])|(-?[0-9][-+.eE0-9
 # A record's values lie within the page's array and the record's object.
 _VALUE_DEPTH = 2
 
+_CHARACTERS_PER_BATCH = 2 << 20
+
 
 def with_values_quoted(page: Column) -> Column:
     """A well-formed page, with each number and nested value made a string of its own text."""
 
-    def of_batch(pages: pa.Array) -> pa.Array:
-        return pa.array([text and _quote_values(text) for text in pages.to_pylist()], pa.string())
-
-    return F.arrow_udf(of_batch, "string")(page)
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            held, size = [], 0
+            for text in (value.as_py() for value in pages):
+                held.append(text and _quote_values(text))
+                size += len(text or "")
+                if size >= _CHARACTERS_PER_BATCH:
+                    yield pa.array(held, pa.string())
+                    held, size = [], 0
+            if held:
+                yield pa.array(held, pa.string())
+
+    return F.arrow_udf(of_batches, "string")(page)
 
 
 def _quote_values(page: str) -> str:

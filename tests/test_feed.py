@@ -1,5 +1,6 @@
 """Reading the paged feed. A stand-in answers the requests, so no server runs."""
 
+import gc
 import io
 import json
 import sys
@@ -9,9 +10,11 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.request import Request
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from blotter.plans.loading import scanning
 from blotter.plans.loading.loader import LoadReport, load_live
 from blotter.plans.loading.scanning import replay
 from blotter.schemas import REPLIES
@@ -173,3 +176,22 @@ def test_a_scan_reports_each_failed_pull_and_delivers_the_others(spark):
     assert_same_rows(scan.records, [(0, 0, 1, "1")])
     causes = [(1, 1, "refused"), (2, 1, "exhausted"), (3, 1, "missing"), (4, 0, "bad_body")]
     assert_same_rows(scan.failures, causes)
+
+
+@pytest.mark.parametrize("chosen", [None, "128m"])
+def test_a_reader_holds_only_a_few_long_requests_at_a_time(spark, configure, chosen):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: chosen} if chosen else {})
+    requests = spark.range(31, numPartitions=1).selectExpr(
+        "0 AS pull_id", "int(id) AS page_no", "repeat('x', 1000000) AS padding"
+    )
+
+    def tell_bytes_held(request: dict, _attempt: int) -> dict:
+        held = max(found.nbytes for found in gc.get_objects() if type(found) is pa.RecordBatch)
+        page = [{"id": held}] if request["page_no"] < 30 else []
+        return {"http_status": 200, "body": json.dumps(page)}
+
+    told = scanning.scan(requests, tell_bytes_held, print, 1, ["id"]).records.collect()
+    assert sorted(row.page_no for row in told) == list(range(30))
+    assert max(int(row.id) for row in told) < 6_000_000
+    assert spark.conf.get(setting, None) == chosen

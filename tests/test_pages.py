@@ -58,6 +58,14 @@ def test_nested_values_and_oddly_written_keys_keep_their_text(spark):
         assert_same_rows(typed.select("ward", "arrest", "latitude"), expected)
 
 
+def test_long_pages_keep_their_own_values_when_quoted_in_portions(spark):
+    values = [f"{n}.50" if n % 3 else str(n + 1) for n in range(12)]
+    bodies = [f'[{{"ward": {value}, "block": "{"x" * 800_000}"}}]' for value in values]
+    decoded = pages.decode_incidents(frame(spark, replies_with(*bodies), REPLIES).coalesce(1))
+    sent = pages.records_as_sent(decoded, "page_no")
+    assert_same_rows(sent.select("page_no", "ward"), enumerate(values))
+
+
 def test_noise_keys_may_be_any_number(spark):
     record = {f":@computed_region_{number}": "1" for number in range(10_001)} | {"ward": "2"}
     assert records(open_records(frame(spark, replies_with([record]), REPLIES))) == [{"WARD": "2"}]
