@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.text import exact_text, quoted
 from blotter.operators.bounded import local_frame
+from blotter.operators.frequencies import value_counts
 from blotter.sources.dataset import read_raw, read_table
 from blotter.sources.pages import OPEN_RECORD, decode, keys_and_values, last_value
 
@@ -56,13 +56,9 @@ def json_types_sent(replies: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Nulls and exact distinct values of every column; for text also the longest and commonest.
 
-    All columns are counted by value in one pass, so a dominant value costs no more than a rare one.
+    The rows are read more than once, so they should be stored.
     """
-    fields = rows.schema.fields
-    values = F.array(*(exact_text(F.col(quoted(f.name)), f.dataType) for f in fields))
-    cells = rows.select(F.posexplode(values).alias("position", "value"))
-    counted = cells.groupBy("position", "value").count()
-
+    fields, counted = rows.schema.fields, value_counts(rows)
     value, count = F.col("value"), F.col("count")
     text_positions = [n for n, f in enumerate(fields) if f.dataType.typeName() == "string"]
     is_text = F.col("position").isin(text_positions) & value.isNotNull()
