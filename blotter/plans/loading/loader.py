@@ -163,13 +163,14 @@ def load_live(
 ) -> LoadReport:
     """`load` straight from the feed, which is sent the cursor and returns only what changed.
 
-    Until they are loaded, the pages wait in a table beside this one, from which a retry resumes.
+    Until they are loaded, the records wait in a table beside this one, from which a retry resumes.
     """
     landing = Table(table.spark, table.folder + LANDING_SUFFIX)
 
     def extract(cursor: str | None) -> DataFrame:
         decode = decode_with_unlisted if keep_unlisted else decode_incidents
-        return _page_records(live.pull(feed, cursor, landing, decode), cursor)
+        records = changes_since(live.pull(feed, cursor, landing, decode), cursor)
+        return spread_unlisted(records) if keep_unlisted else records
 
     options = {"full": full, "keep_unlisted": keep_unlisted, "progress": progress}
     report = load(table, extract, BY_PLACE_IN_PAGES, **options)

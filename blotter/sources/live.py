@@ -16,9 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.schemas import REPLIES
 from blotter.session import small_arrow_batches
 from blotter.sources import pulls
 from blotter.sources.fetching import Wait, fetch_replies
+from blotter.sources.pages import replies_by_record
 from blotter.storage.files import read_parquet
 from blotter.storage.scratch import materialize, scratch_scope
 from blotter.storage.table import Table
@@ -30,6 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_SIZE = 20_000
 PAGE_ORDER = ("case_number", "id")
 
+# How a pull is landed. One that was begun in another layout is not resumed.
+_LAYOUT = "by record"
+
 
 class PullFailed(RuntimeError):
     """The feed stopped before its last page, so the records fetched so far must not be loaded."""
@@ -86,7 +91,7 @@ class Feed:
 def pull(
     feed: Feed, since: str | None, landing: Table, decode: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Fetch all records changed since a cursor, store the decoded replies and return them.
+    """Fetch and store all records changed since a cursor: typed, with `reply_id` and `record_no`.
 
     The feed does not tell its length, so pages are fetched in waves until one wave holds the end.
     Each finished wave is committed to `landing`, and a retry of the same pull goes on after it.
@@ -98,7 +103,7 @@ def pull(
         return feed.attempt(request["page_no"], since)
 
     spark, wave_size = landing.spark, feed.max_readers * feed.pages_per_task
-    asked, now = [feed.url, feed.page_size, since, decode.__name__], time.time()
+    asked, now = [feed.url, feed.page_size, since, decode.__name__, _LAYOUT], time.time()
     state = landing.progress("pull")
     if not state or state["asked"] != asked or now - state["begun"] > 3600 * feed.resume_hours:
         state = {"asked": asked, "begun": now, "next_page": 0, "is_complete": False}
@@ -106,18 +111,22 @@ def pull(
         first_page = state["next_page"]
         replies = fetch_replies(_wave(spark, feed, first_page), fetch, feed.max_readers, feed.wait)
         with scratch_scope(), small_arrow_batches(spark):
-            # Landed first, so that the cap on readers does not also cap the parsing.
-            decoded = decode(materialize(replies, "replies"))
-            parts = landing.write(decoded)
-        pages = pulls.page_results(read_parquet(spark, decoded.schema, *parts))
+            # Landed first, a reply to a file, so that the cap on readers does not cap the parsing.
+            rows = replies_by_record(decode(materialize(replies, "replies", maxRecordsPerFile=1)))
+            parts = landing.write(rows)
+        landed = read_parquet(spark, rows.schema, *parts)
+        one_per_reply = landed.where(F.col("record_no").isNull() | (F.col("record_no") == 1))
+        pages = pulls.page_results(one_per_reply, F.col("n_records"))
         (end,) = pulls.pull_ends(pages, first_page).collect()
         state |= {"next_page": end.end_page, "is_complete": end.outcome == pulls.COMPLETE}
         if not state["is_complete"] and end.end_page < first_page + wave_size:
             raise PullFailed(end.end_page, end.outcome)
         base = landing.snapshot()
         earlier = base.parts if first_page else []
-        landing.commit(base, decoded.schema, earlier + parts, {"pull": state})
-    return landing.read().where(F.col("page_no") <= state["next_page"])
+        landing.commit(base, rows.schema, earlier + parts, {"pull": state})
+    is_delivered = F.col("record_no").isNotNull() & (F.col("page_no") <= state["next_page"])
+    about_reply = {*REPLIES.names, "reason", "n_records"} - {"reply_id"}
+    return landing.read().where(is_delivered).drop(*about_reply)
 
 
 def forget_pull(landing: Table) -> None:

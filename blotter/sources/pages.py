@@ -32,8 +32,14 @@ _STRICT_JSON = {
 UNLISTED = "unlisted"
 
 # Read as text, a nested value and a number such as 1.50, 1e3 or -0 come out respelled. These are
-# what they can look like afterwards, at the start of a line.
-_RESPELLED = r'\n(?:[\[{]|0\n|-?\d++\.\d|"?-?Infinity)'
+# what all but -0 can look like afterwards, at the start of a line.
+_RESPELLED = r'\n(?:[\[{]|-?\d++\.\d|"?-?Infinity)'
+
+# A string or a plain 0 can look the same, so the body must show such a value too: nested or a
+# fraction after any key but a coordinate's, or -0.
+_NO_COORDINATE = "".join(rf'(?<![^\\]"{name}")' for name in COORDINATE_FIELDS)
+_NESTED_OR_FRACTION = rf'"(?=\s*+:\s*+(?:[\[{{]|-?\d++[.eE])){_NO_COORDINATE}'
+_MINUS_ZERO = r"-0\s*+[,}]"
 
 # No body can know this, and so none can pass off a part of itself as the end of the envelope.
 _SEAL = uuid.uuid4().hex
@@ -55,7 +61,8 @@ def decode_incidents(replies: DataFrame, fields: Sequence[str] = RECORD_FIELDS)
     """
 
     def texts(record: Column) -> Column:
-        return F.array(*(record[name] for name in fields if name not in COORDINATE_FIELDS))
+        values = (record[name] for name in fields if name not in COORDINATE_FIELDS)
+        return F.array(*values).cast("array<string>")
 
     return _decode_as_written(replies, StructType([PAGE_RECORD[name] for name in fields]), texts)
 
@@ -93,9 +100,15 @@ def _decode_as_written(
     def may_be_respelled(record: Column) -> Column:
         return F.concat_ws("\n", F.lit(""), texts(record), F.lit("")).rlike(_RESPELLED)
 
-    doubtful_body = F.when(F.exists("records", may_be_respelled), F.col("body"))
-    parsed = _with_records(replies, _parse(F.col("body"), record_type))
-    quoted = parsed.withColumn("_quoted", with_values_quoted(doubtful_body))
+    def has_zero(record: Column) -> Column:
+        return F.array_contains(texts(record), "0")
+
+    body, looks_respelled = F.col("body"), F.exists("records", may_be_respelled)
+    is_doubtful = F.when(
+        body.rlike(_MINUS_ZERO), looks_respelled | F.exists("records", has_zero)
+    ).otherwise(looks_respelled & body.rlike(_NESTED_OR_FRACTION))
+    parsed = _with_records(replies, _parse(body, record_type))
+    quoted = parsed.withColumn("_quoted", with_values_quoted(F.when(is_doubtful, body)))
     records = F.coalesce(_parse(F.col("_quoted"), record_type), "records")
     return _judge(_with_records(quoted, records).drop("_quoted"))
 
@@ -152,6 +165,19 @@ def typed_records(decoded: DataFrame, *keep: str) -> DataFrame:
     return type_records(records_as_sent(decoded, *keep))
 
 
+def replies_by_record(decoded: DataFrame) -> DataFrame:
+    """`typed_records`, each with all columns of its reply and the `n_records` of that.
+
+    A reply without records keeps one row, whose `record_no` is null.
+    """
+    # Counted before the records are taken apart, so that none of them carries the whole page.
+    counted = decoded.withColumn("n_records", F.array_size("records"))
+    keep = counted.drop("records").columns
+    exploded = counted.select(*keep, F.posexplode_outer("records").alias("_index", "_record"))
+    record_no = (F.col("_index") + 1).alias("record_no")
+    return type_records(exploded.select(*keep, record_no, "_record.*"))
+
+
 def keys_and_values(decoded: DataFrame, *keep: str) -> DataFrame:
     """One row per `OPEN_RECORD`, with the arrays of its `keys` and `values`, last first."""
 

@@ -1,6 +1,6 @@
 """Judging pulls. A pull reads pages 0, 1, 2 and so on, and is complete at the first empty one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
@@ -16,12 +16,14 @@ def first_attempts(replies: DataFrame) -> DataFrame:
     return numbered.where(F.col("_attempt") <= MAX_ATTEMPTS).drop("_attempt")
 
 
-def page_results(decoded: DataFrame) -> DataFrame:
+def page_results(decoded: DataFrame, size: Column | None = None) -> DataFrame:
     """One row per requested page: `n_records`, `broken_transfers` and how it ends the pull.
 
-    `ending` is null for a page that delivered records, so that the pull goes on.
+    `ending` is null for a page that delivered records, so that the pull goes on. `size` is a
+    reply's number of records, if not that of its `records`.
     """
-    n_records = F.coalesce(F.array_size("records"), F.lit(0)).alias("n_records")
+    size = F.array_size("records") if size is None else size
+    n_records = F.coalesce(size, F.lit(0)).alias("n_records")
     answered = F.col("http_status").isNotNull().alias("answered")
     attempts = first_attempts(
         decoded.select("pull_id", "page_no", "reply_id", answered, "reason", n_records)

@@ -48,14 +48,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **write_options: Any) -> DataFrame:
     """Compute `rows` once into a `scratch_folder`, and read them from there.
 
     This cuts lineage, outlives any executor, and tells the planner the true size of the result,
     which decides whether a later join may broadcast it.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, mode="append")
+    rows.write.options(**write_options).parquet(folder, mode="append")
     return files.read_parquet(rows.sparkSession, rows.schema, folder)
 
 

@@ -17,9 +17,11 @@ from pyspark import cloudpickle
 from blotter.plans.loading import scanning
 from blotter.plans.loading.loader import LoadReport, load_live
 from blotter.plans.loading.scanning import replay
-from blotter.schemas import REPLIES
+from blotter.schemas import RECORD_FIELDS, REPLIES
+from blotter.sources import live
 from blotter.sources.fetching import attempts_at, fetch_replies, read_pages
 from blotter.sources.live import Feed, PullFailed
+from blotter.sources.pages import decode_incidents
 from tests.support import assert_same_rows, frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,6 +120,25 @@ def test_each_record_is_loaded_once_by_any_number_of_readers(table, max_readers,
     assert_same_rows(table.read().select("id"), [(str(n),) for n in range(7)])
 
 
+def test_the_pages_of_one_reader_are_parsed_by_several_tasks(table):
+    n_tasks = []
+
+    def decode(replies):
+        n_tasks.append(replies.selectExpr("spark_partition_id()").distinct().count())
+        return decode_incidents(replies)
+
+    pulled = live.pull(feed_of(StandIn(cases(range(7))), max_readers=1), None, table, decode)
+    assert n_tasks[0] >= min(2, table.spark.sparkContext.defaultParallelism)
+    assert_same_rows(pulled.select("id", "record_no"), [(str(n), n % 2 + 1) for n in range(7)])
+
+
+def test_a_live_load_keeps_unlisted_fields_that_are_named_like_those_of_a_reply(table):
+    sent = [record | {"reason": "late", "page_no": 1.5} for record in cases(range(3))]
+    load_live(table, feed_of(StandIn(sent)), keep_unlisted=True)
+    assert table.read().columns == [*map(str.upper, RECORD_FIELDS), "PAGE_NO", "REASON"]
+    assert_same_rows(table.read().select("page_no", "reason"), [("1.5", "late")] * 3)
+
+
 def test_a_later_load_asks_only_for_what_changed(table):
     load_live(table, feed_of(StandIn(cases(range(6), day=1) + cases(range(6, 7), day=2))))
     now = cases(range(5), day=1) + cases(range(6, 7), day=2) + cases(range(5, 8, 2), day=3)

@@ -1,5 +1,8 @@
 """Decoding replies. The bodies are made up, and many are corrupted on purpose."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from blotter.operators.normalize import drop_noise
 from blotter.plans.loading.open_schema import open_records
 from blotter.plans.quality.profiling import fields_sent, json_types_sent
@@ -66,6 +69,27 @@ def test_long_pages_keep_their_own_values_when_quoted_in_portions(spark):
     assert_same_rows(sent.select("page_no", "ward"), enumerate(values))
 
 
+@pytest.mark.parametrize("decode", [pages.decode_incidents, pages.decode_with_unlisted])
+def test_a_value_that_only_looks_respelled_costs_no_second_parse(spark, monkeypatch, decode):
+    def marked(page):
+        return F.when(page.isNotNull(), '[{"ward": "parsed again"}]')
+
+    monkeypatch.setattr(pages, "with_values_quoted", marked)
+    once = ["0", '"0"', '"-0"', '"25.0"', '"[none]"', '"{none}"', '"Infinity"']
+    twice = ["-0", "-0 ", "25.00", "1E999", "[ ]", "{ }"]
+    bodies = [f'[{{"latitude": 1.5, "ward": {value}, "longitude":-0.5}}]' for value in once + twice]
+    sent = pages.records_as_sent(decode(frame(spark, replies_with(*bodies), REPLIES)), "page_no")
+    expected = [value.strip('"') for value in once] + ["parsed again"] * len(twice)
+    assert_same_rows(sent.select("page_no", "ward"), enumerate(expected))
+
+
+def test_a_key_that_ends_like_a_coordinate_keeps_its_number_as_written(spark):
+    bodies = ['[{"old_latitude": 1.50}]', '[{"old \\"latitude": 1.50}]']
+    decoded = pages.decode_with_unlisted(frame(spark, replies_with(*bodies), REPLIES))
+    values = pages.records_as_sent(decoded).selectExpr("unlisted.values[0]")
+    assert_same_rows(values, [("1.50",)] * 2)
+
+
 def test_noise_keys_may_be_any_number(spark):
     record = {f":@computed_region_{number}": "1" for number in range(10_001)} | {"ward": "2"}
     assert records(open_records(frame(spark, replies_with([record]), REPLIES))) == [{"WARD": "2"}]
