Read only the backlog's cases for each chunk of resumable_load

Symptom: resumable_load read the whole raw table twice for every chunk, and shuffled its wide rows twice to set the backlog's cases apart.
Evidence: With 1.6 million stored rows and 350,001 changes in seven chunks it read 35,903,215 rows; the event log shows two scans of 1.6 to 1.7 million rows per chunk, and two shuffles of 163 MB with the same rows.
Fix: set_apart splits the rows in one join and notes which parts hold none of the backlog's cases. Merges pass over those parts, also after a stop, until another delivery lands. File tags now include the folder, as the two halves share file names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 845 s, shuffle 3.65 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 4672 -> 3127 s, shuffle 48.11 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 15.18 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 917 -> 744 s, shuffle 3.62 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 2.60 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -1,30 +1,32 @@
 """Merging a batch into a stored table, rewriting only the files that hold overwritten rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from blotter.functions.text import quoted
 from blotter.operators import upsert
 from blotter.operators.normalize import plain_names
 from blotter.operators.skew import HotKeys, hot_keys_of, salted_join
 from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
-from blotter.session import side_by_side
+from blotter.session import side_by_side, unsorted_splits
 from blotter.sources.dataset import read_changes, read_raw
 from blotter.storage.catalog import WIDENED
 from blotter.storage.scratch import materialize, materialize_counted, materialize_with
-from blotter.storage.table import FILE_TAG, Progress, Table
+from blotter.storage.table import FILE_TAG, SPLIT, Progress, Table, split_of
 
 log = logging.getLogger(__name__)
 
 # Among delivered changes with equal version and id, the last to arrive wins.
 BY_CHANGE_ID = MergeRule(arrival=("change_id",))
 
+_UNRELATED = "parts unrelated to"
+
 
 class MergeConflict(RuntimeError):
     """A strict merge found competing records. `conflicts` lists their keys."""
@@ -50,6 +52,7 @@ def merge(
     *,
     strict: bool = False,
     new_columns: Sequence[str] = (),
+    unrelated: Collection[str] = (),
     progress: Progress | None = None,
 ) -> MergeCounts:
     """Merge a stored batch newer-wins, and publish the result in one step with `progress`.
@@ -57,13 +60,16 @@ def merge(
     A `strict` merge does not choose between records that are all newer than a stored row: it
     raises `MergeConflict` and leaves the table as it is. The table gains the `new_columns` as text,
     and any other column that it lacks is an error.
+
+    The table's `unrelated` parts are known to hold no key of the batch, and are not read.
     """
     base = table.current()
     if new_columns:
         gained = [StructField(name, StringType()) for name in new_columns]
         base = replace(base, schema=StructType([*base.schema, *gained]))
         progress = {**(progress or {}), WIDENED: True}
-    stored = plain_names(base.read_tagged(), [FILE_TAG], rule.arrival)
+    searched = replace(base, parts=sorted(set(base.parts).difference(unrelated)))
+    stored = plain_names(searched.read_tagged(), [FILE_TAG], rule.arrival)
     batch = plain_names(batch, rule.arrival, rule.arrival)
     upsert.require_mergeable(stored, batch, rule)
     if strict:
@@ -103,24 +109,35 @@ def merge(
     return counts
 
 
-def set_apart(table: Table, keys: DataFrame, progress: Progress | None = None) -> None:
+def set_apart(table: Table, keys: DataFrame, name: str = "") -> None:
     """Move the rows of some keys to files of their own, which changes no row.
 
-    Before a series of merges on those keys, this saves rewriting the other rows for each of them.
+    Before a series of merges on those keys, this saves reading and rewriting the other rows for
+    each of them. The commit notes where those lie under `name`, for `unrelated_parts`.
     """
     base, keys = table.current(), materialize(keys.distinct(), "keys")
     hot = HotKeys(base.read(), keys.columns)
     shared = base.files_of(salted_join(base.read_tagged(), keys, hot, "left_semi"))
-    if not shared:
-        return
-
-    def write(how: str) -> list[str]:
-        return table.write(salted_join(base.read(shared), keys, hot, how).to(base.schema))
-
-    theirs, others = side_by_side(
-        table.spark, partial(write, "left_semi"), partial(write, "left_anti")
-    )
-    table.commit(base, base.schema, base.parts_without(shared) + theirs + others, progress)
+    theirs, others = _write_apart(table, base.read(shared), keys, hot) if shared else ([], [])
+    unrelated = base.parts_without(shared) + others
+    table.commit(base, base.schema, unrelated + theirs, {_UNRELATED: {name: unrelated}})
+
+
+def unrelated_parts(table: Table, name: str) -> list[str] | None:
+    """The parts without any of the keys last set apart, or None if those had another name."""
+    return (table.progress(_UNRELATED) or {}).get(name)
+
+
+def _write_apart(table: Table, rows: DataFrame, keys: DataFrame, hot: HotKeys) -> list[list[str]]:
+    """Write the rows of some distinct keys and the other rows, and return the parts of each."""
+    if SPLIT in map(str.lower, rows.columns):
+        # A split write would take the place of a field of that name.
+        sides = (salted_join(rows, keys, hot, how) for how in ("left_semi", "left_anti"))
+        return [table.write(side.to(rows.schema)) for side in sides]
+    marked = salted_join(rows, keys.withColumn(SPLIT, F.lit(1)), hot, "left")
+    with unsorted_splits(table.spark, 2):
+        parts = table.write(marked.select(*map(quoted, rows.columns), SPLIT), F.zeroifnull(SPLIT))
+    return [[part for part in parts if split_of(part) == side] for side in (1, 0)]
 
 
 def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:

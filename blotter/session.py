@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
 }
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -52,6 +53,18 @@ def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_ARROW_BATCH_BYTES, previous)
 
 
+@contextmanager
+def unsorted_splits(spark: SparkSession, n_splits: int) -> Iterator[None]:
+    """Let a task that writes to a few folders keep a file open in each, and not sort its rows."""
+    previous = spark.conf.get(_OPEN_FILES)
+    # Spark falls back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, n_splits + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, previous)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -55,20 +55,28 @@ class Snapshot:
 
     def read_tagged(self) -> DataFrame:
         """All rows, with a tag of their file in `FILE_TAG`: much less to shuffle than its path."""
-        return self.read().selectExpr("*", f"crc32(_metadata.file_name) AS {FILE_TAG}")
+        # The files of a split write differ only in the name of their folder.
+        tag = "crc32(substring_index(_metadata.file_path, '/', -2))"
+        return self.read().selectExpr("*", f"{tag} AS {FILE_TAG}")
+
+    @cached_property
+    def _tags(self) -> dict[str, int]:
+        return {
+            files.from_uri(uri): zlib.crc32("/".join(uri.split("/")[-2:]).encode())
+            for uri in self.read().inputFiles()
+        }
 
     @cached_property
     def files(self) -> list[str]:
-        return sorted(map(files.from_uri, self.read().inputFiles()))
+        return sorted(self._tags)
 
     def files_tagged(self, tags: Iterable[int]) -> list[str]:
         """Files that together hold all rows with those tags."""
         wanted = set(tags)
-        tag_of = {path: zlib.crc32(files.split(path)[1].encode()) for path in self.files}
-        if not wanted.issubset(tag_of.values()):
+        if not wanted.issubset(self._tags.values()):
             # Spark escapes unusual characters in file names, so this could be any file.
             return self.files
-        return [path for path, tag in tag_of.items() if tag in wanted]
+        return [path for path in self.files if self._tags[path] in wanted]
 
     def files_of(self, tagged_rows: DataFrame) -> list[str]:
         """Files that together hold some rows of `read_tagged`."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
-from blotter.plans.loading.merging import BY_CHANGE_ID, merge, set_apart
+from blotter.plans.loading.merging import BY_CHANGE_ID, merge, set_apart, unrelated_parts
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.sources.dataset import stream_changes
 from blotter.storage.scratch import fresh_folder, materialize_counted, scratch_scope
@@ -61,25 +61,36 @@ def _merge_days(landed: Snapshot, table: Table, max_chunks: int | None) -> int:
         by_day[f"parts of day {split_of(part)}"].append(part)
     pending = {day: new for day, parts in by_day.items() if (new := parts[done.get(day, 0) :])}
     log.info("%d of %d chunks are still to be merged", len(pending), len(by_day))
+    if not pending:
+        return 0
 
-    if len(pending) > 2 and done.get("set apart for") != landed.number:
-        # Once for a backlog: one rewrite of the other cases then serves all of its chunks.
+    # A backlog is named for the last part that landed, since any later one may bring other cases.
+    name = landed.parts[-1]
+    if len(pending) > 2 and unrelated_parts(table, name) is None:
+        # Once for a backlog: none of its chunks then has to read or rewrite the other cases.
         backlog = landed.read(part for parts in pending.values() for part in parts)
         with scratch_scope():
-            set_apart(table, backlog.select(BY_CHANGE_ID.key), {"set apart for": landed.number})
+            set_apart(table, backlog.select(BY_CHANGE_ID.key), name)
+    unrelated = unrelated_parts(table, name) or []
 
     n_merged = 0
     for day, parts in pending.items():
         if n_merged == max_chunks:
             break
         earlier = [part for part in by_day[day] if part not in parts]
+        progress = {day: len(by_day[day])}
         with scratch_scope():
-            n_merged += _merge_chunk(landed, parts, earlier, table, {day: len(by_day[day])})
+            n_merged += _merge_chunk(landed, parts, earlier, table, unrelated, progress)
     return n_merged
 
 
 def _merge_chunk(
-    landed: Snapshot, parts: list[str], earlier: list[str], table: Table, progress: dict
+    landed: Snapshot,
+    parts: list[str],
+    earlier: list[str],
+    table: Table,
+    unrelated: list[str],
+    progress: dict,
 ) -> bool:
     """Merge the records of `parts` that are not in `earlier` ones, and tell if there were any."""
     chunk = landed.read(parts).drop("batch_date")
@@ -92,7 +103,7 @@ def _merge_chunk(
             base = table.current()
             table.commit(base, base.schema, base.parts, progress)
             return False
-    merge(table, chunk, BY_CHANGE_ID, progress=progress)
+    merge(table, chunk, BY_CHANGE_ID, unrelated=unrelated, progress=progress)
     return True
 
 

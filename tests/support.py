@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -101,6 +101,17 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all tasks read from files while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "nan" if math.isnan(value) else float(f"{value:.12g}")

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -19,6 +20,9 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    at,
+    frame,
+    rows_read,
     sql_records,
     table_records,
 )
@@ -206,3 +210,43 @@ def test_no_chunk_is_merged_twice_after_a_crash_or_when_it_comes_again(
     assert_same_rows(table.read(), states[3])
     land(tmp_path, "feed_changes", [keyless[0], keyless[0] | {"ward": "new"}])
     assert run() == 1 and table.read().count() == len(states[3]) + 1
+
+
+def store_cases(table: Table, n_cases: int) -> None:
+    rows = ({"case_number": str(n), "updated_on": at("2025-06-30")} for n in range(n_cases))
+    table.replace(frame(table.spark, rows, TABLES["incident_raw"]).coalesce(1))
+
+
+def revisions(days: range, *case_numbers: str | None) -> list[dict]:
+    """A new version of each case on each of those days of July."""
+    sent = [(date(2025, 7, day), case) for day in days for case in case_numbers]
+    return [
+        {"change_id": number, "batch_date": day, "case_number": case, "updated_on": str(day)}
+        for number, (day, case) in enumerate(sent)
+    ]
+
+
+def test_the_chunks_of_a_backlog_do_not_read_the_other_cases(spark, tmp_path, table, home):
+    def run(**options) -> None:
+        chunks.merge_chunks(stream_changes(spark, tmp_path), table, home, **options)
+
+    n_cases = 5000
+    store_cases(table, n_cases)
+    land(tmp_path, "feed_changes", revisions(range(1, 4), "7", "new", None))
+    # One pass each finds the hot keys, finds the files, and rewrites those.
+    assert n_cases < rows_read(spark, lambda: run(max_chunks=1)) < 4 * n_cases
+    assert rows_read(spark, run) < n_cases
+
+    changed = table.read().selectExpr("case_number", "day(updated_on) AS day").where("day < 30")
+    assert_same_rows(changed, [("7", 3), ("new", 3), (None, 1), (None, 2), (None, 3)])
+    assert table.read().count() == n_cases + 4
+
+
+def test_a_case_that_lands_during_a_stop_is_found_among_the_others(spark, tmp_path, table, home):
+    store_cases(table, 2)
+    land(tmp_path, "feed_changes", revisions(range(1, 4), "new"))
+    chunks.merge_chunks(stream_changes(spark, tmp_path), table, home, max_chunks=2)
+    land(tmp_path, "feed_changes", revisions(range(4, 5), "1"))
+    chunks.merge_chunks(stream_changes(spark, tmp_path), table, home)
+    days = table.read().selectExpr("case_number", "day(updated_on)")
+    assert_same_rows(days, [("0", 30), ("1", 4), ("new", 3)])

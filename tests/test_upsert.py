@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from blotter.operators.upsert import IS_INSERT, MergeRule, upsert
+from blotter.plans.loading import merging
 from blotter.plans.loading.merging import MergeConflict, MergeCounts, merge, set_apart
 from tests.support import assert_same_rows, rows_of
 
@@ -142,3 +143,17 @@ def test_after_setting_keys_apart_their_merges_leave_the_other_rows_alone(table,
     merge(table, batch, RULE)
     rewritten = set(apart.files) - set(table.current().files)
     assert_same_rows(apart.read(rewritten), [("newer", 1, "old")])
+
+
+@pytest.mark.parametrize("field", ["VALUE", "SPLIT", "x.y"])
+def test_a_merge_may_pass_over_the_parts_without_the_keys_set_apart(table, keyed, field, any_size):
+    names = ("KEY", "VERSION", field)
+    table.replace(keyed(*STORED).toDF(*names).coalesce(1))
+    set_apart(table, keyed(*BATCH).select("key"), "batch")
+    unrelated = merging.unrelated_parts(table, "batch")
+    assert_same_rows(table.current().read(unrelated), [("only stored", 1, "old"), (None, 1, "old")])
+    assert merging.unrelated_parts(table, "another batch") is None
+
+    counts = merge(table, keyed(*BATCH).toDF(*names), RULE, unrelated=unrelated)
+    assert counts == MergeCounts(len(BATCH), rows_inserted=4, rows_updated=6)
+    assert_same_rows(table.read(), EXPECTED)
