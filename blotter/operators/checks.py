@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import exact_text, quoted
@@ -13,6 +13,7 @@ from blotter.operators.bounded import local_frame
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 PASS, WARN, ERROR = "pass", "warn", "error"
+TALLIED = "rows_tallied"
 
 # With many more, the generated code of a scan gets too long for the JVM to compile.
 _CHECKS_PER_SCAN = 16
@@ -61,23 +62,26 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def tally(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """For each `check_no` in the list, the `count` of each `value` that could count against it.
 
-    A scan serves many checks. Nulls are just counted, under an empty value; the other values are
-    text, so that those of all tables meet in one aggregation.
+    A scan serves many checks of any rule. Nulls are counted under an empty value; the other values
+    are text, so that those of all tables meet in one aggregation.
     """
     by_table = defaultdict(list)
     for number, check in sorted(enumerate(checks), key=lambda entry: entry[1].column):
-        by_table[check.table, _nulls if check.rule == NOT_NULL else _suspects].append(number)
+        by_table[check.table].append(number)
     scans = (
-        scan(tables[name], {number: checks[number] for number in own[at : at + _CHECKS_PER_SCAN]})
-        for (name, scan), own in by_table.items()
+        _suspects(tables[name], {no: checks[no] for no in own[at : at + _CHECKS_PER_SCAN]})
+        for name, own in by_table.items()
         for at in range(0, len(own), _CHECKS_PER_SCAN)
     )
     suspects = reduce(DataFrame.union, scans)
-    return suspects.groupBy("check_no", "value").agg(F.sum("count").alias("count"))
+    return suspects.groupBy("check_no", "value").count()
 
 
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: its `check_no` in the list, what it checks, `failures` and `status`."""
+    """One row per check: its `check_no` in the list, what it checks, `failures` and `status`.
+
+    `TALLIED` is the number of rows in its `tally`.
+    """
     found = (
         tally(tables, checks)
         .groupBy("check_no")
@@ -85,6 +89,7 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
             F.sum("count").alias(NOT_NULL),
             F.count_if(F.col("count") > 1).alias(UNIQUE),
             F.count("*").alias(ACCEPTED_VALUES),
+            F.sum("count").alias(TALLIED),
         )
     )
     declared = local_frame(
@@ -98,27 +103,28 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
         *declared.columns,
         failures.alias("failures"),
         F.when(failures == 0, PASS).otherwise(F.col("severity")).alias("status"),
+        F.zeroifnull(TALLIED).alias(TALLIED),
     )
 
 
-def _nulls(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """For each numbered check, the `count` of null rows."""
-    counts = [F.count_if(F.col(quoted(check.column)).isNull()) for check in checks.values()]
-    by_number = F.map_from_arrays(F.lit(list(checks)), F.array(*counts))
-    counted = rows.agg(by_number.alias("counts")).select(F.explode("counts"))
-    return counted.toDF("check_no", "count").select("check_no", F.lit("").alias("value"), "count")
+def _nulls(value: Column) -> Column:
+    """An empty text in place of each null, and null in place of any value."""
+    return F.when(value.isNull(), "")
 
 
 def _suspects(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """For each numbered check, every value or every one that is not accepted."""
-    entries = []
-    for check in checks.values():
+    """For each numbered check, every null, every value, or every one that is not accepted."""
+
+    def entry(check: Check) -> Column:
         value = F.col(quoted(check.column))
+        if check.rule == NOT_NULL:
+            return _nulls(value)
         text = exact_text(value, rows.select(value).schema[0].dataType)
-        entries.append(F.when(~value.isin(*check.accepted), text) if check.accepted else text)
+        return F.when(~value.isin(*check.accepted), text) if check.accepted else text
+
     numbers = F.lit(list(checks))
     return (
-        rows.select(F.posexplode(F.array(*entries)).alias("position", "value"))
+        rows.select(F.posexplode(F.array(*map(entry, checks.values()))).alias("position", "value"))
         .where(F.col("value").isNotNull())
-        .select(F.get(numbers, "position").alias("check_no"), "value", F.lit(1).alias("count"))
+        .select(F.get(numbers, "position").alias("check_no"), "value")
     )

@@ -1,11 +1,23 @@
 """The 45 checks that the raw table and the models must pass after every build."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.bounded import collect_at_most
-from blotter.operators.checks import ERROR, PASS, WARN, accepted_values, evaluate, not_null, unique
+from blotter.operators.checks import (
+    ERROR,
+    NOT_NULL,
+    PASS,
+    TALLIED,
+    UNIQUE,
+    WARN,
+    accepted_values,
+    evaluate,
+    not_null,
+    unique,
+)
 from blotter.plans.models.marts import TOP_DISTRICTS, TOP_HOTSPOTS
 from blotter.plans.models.publishing import all_layers
 from blotter.plans.models.warehouse import FACT, RAW, STAGING
@@ -39,6 +51,9 @@ SUITE = (
     *unique("mart_year_over_year", "crime_year"),
 )
 
+# A table's key is checked for nulls and for repeats. Those two checks tally each row exactly once.
+KEYS = {c.table: c.column for c in SUITE if c.rule == UNIQUE and replace(c, rule=NOT_NULL) in SUITE}
+
 
 class ChecksFailed(RuntimeError):
     """At least one check ended in an error. `report` holds the results of all checks."""
@@ -62,9 +77,10 @@ def require_no_errors(report: DataFrame) -> DataFrame:
     return report
 
 
-def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
+def run_suite(tables: dict[str, DataFrame], *, keep_tallied: bool = False) -> DataFrame:
     """Run every check, whatever the others find, and grade each as pass, warn or error."""
-    return evaluate(tables, SUITE).drop("check_no")
+    results = evaluate(tables, SUITE).drop("check_no")
+    return results if keep_tallied else results.drop(TALLIED)
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:

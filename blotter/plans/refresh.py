@@ -5,17 +5,19 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.checks import TALLIED
 from blotter.operators.measuring import sums_by_table
 from blotter.plans.loading.loader import LoadReport, load_live, load_pages
 from blotter.plans.models import publishing
 from blotter.plans.models.warehouse import FACT, RAW, TRIAL_PREFIX, Warehouse, warehouse_of
 from blotter.plans.quality.dictionary import declare
-from blotter.plans.quality.suite import ChecksFailed, require_no_errors, run_suite
+from blotter.plans.quality.suite import KEYS, ChecksFailed, require_no_errors, run_suite
 from blotter.sources.dataset import read_table
 from blotter.sources.live import Feed
+from blotter.storage.scratch import materialize, scratch_scope
 from blotter.storage.table import Progress
 
 log = logging.getLogger(__name__)
@@ -41,11 +43,23 @@ def load_feed(
 
 
 def check_published(warehouse: Warehouse, progress: Progress | None = None) -> DataFrame:
-    """Run the suite on what readers see, keep the report with each table's size, and return it."""
+    """Run the suite on what readers see, keep the report with each table's size, and return it.
+
+    A table with a key is read only once: its size is the sum of what the checks of that tallied.
+    """
+
+    def size(rows: DataFrame) -> dict[str, Column]:
+        return {"table_rows": F.col(TALLIED) if TALLIED in rows.columns else F.lit(1)}
+
     tables = warehouse.published()
-    sizes = sums_by_table(tables, lambda _: {"table_rows": F.lit(1)})
-    report = run_suite(tables).join(sizes, "table_name")
-    return warehouse.table(CHECK_REPORT).replace(report, progress).read()
+    with scratch_scope():
+        results = materialize(run_suite(tables, keep_tallied=True), "check-results")
+        counted = {name: rows.select() for name, rows in tables.items()}
+        for name, key in KEYS.items():
+            is_of_key = (F.col("table_name") == name) & (F.col("column_name") == key)
+            counted[name] = results.where(is_of_key)
+        report = results.drop(TALLIED).join(sums_by_table(counted, size), "table_name")
+        return warehouse.table(CHECK_REPORT).replace(report, progress).read()
 
 
 def refresh(
