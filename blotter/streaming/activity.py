Drop replays before stream_district_windows multiplies them

Symptom: stream_district_windows wrote and read 44 MB of shuffle for 18 MB of changes.
Evidence: 32 MB of that were 2,376,542 rows of reports copied to their seven periods. The pass before it salted every record by arrival number, so it dropped only 4,488 of 343,994 records, though 150,979 repeat a case, district and day.
Fix: keep_district_windows takes the hot cases and salts only those, so a flood is still spread and all other repeats meet before the copy. The job finds them in one pass over the case numbers. Callers that pass none salt every record as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 598 s, shuffle 0.60 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1810 -> 1343 s, shuffle 3.39 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 664 -> 426 s, shuffle 0.60 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import MICROS_PER_HOUR, epoch_micros, floor_div
-from blotter.operators.skew import salted_join
-from blotter.sources.dataset import stream_changes
+from blotter.operators.skew import HotKeys, salted_join
+from blotter.sources.dataset import read_changes, stream_changes
 from blotter.storage.keyed import current_rows_for
 from blotter.storage.scratch import fresh_folder, materialize_with
 from blotter.storage.table import split_of
@@ -21,16 +21,24 @@ _EPISODE = "block string, first_at timestamp_ntz, last_at timestamp_ntz, n_cases
 _SLOTS_PER_PERIOD = 365
 
 
-def keep_district_windows(changes: DataFrame, home: StreamHome, days: int = 7) -> StreamingQuery:
-    """Keep in `WINDOWS` each district's distinct cases in the period that starts on each day."""
+def keep_district_windows(
+    changes: DataFrame, home: StreamHome, days: int = 7, hot: HotKeys | None = None
+) -> StreamingQuery:
+    """Keep in `WINDOWS` each district's distinct cases in the period that starts on each day.
+
+    Salted repeats of a report rarely meet before they are multiplied by the periods. So if the
+    `hot` cases are known, as in a backlog, only those are salted. They never change a count, and
+    may differ from one start to the next.
+    """
+    may_flood = F.lit(True) if hot is None else hot.matches()
     reports = changes.select(
         F.col("district").alias("police_district"),
         F.col("date").cast("date").alias("day"),
         "case_number",
-        arrival_salt("change_id"),
+        F.zeroifnull(F.when(may_flood, arrival_salt("change_id"))).alias("_salt"),
     )
     starts = F.sequence(F.date_sub("day", days - 1), "day")
-    # The salted pass thins out a flood of replays before it is multiplied by the periods.
+    # The first pass drops replays, or thins out a flood, before the periods multiply them.
     in_periods = reports.dropna().dropDuplicates().withColumn("window_start", F.explode(starts))
     counts = (
         in_periods.dropDuplicates(["police_district", "window_start", "case_number"])
@@ -116,7 +124,8 @@ def shared_episodes(home: StreamHome) -> DataFrame:
 def stream_district_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day case counts per district from the change stream."""
     home = StreamHome(spark, fresh_folder(spark, "district-windows"))
-    keep_district_windows(stream_changes(spark, data_dir), home).awaitTermination()
+    hot = HotKeys(read_changes(spark, data_dir), ["case_number"])
+    keep_district_windows(stream_changes(spark, data_dir), home, hot=hot).awaitTermination()
     return home.read(WINDOWS)
 
 

@@ -101,15 +101,26 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all tasks read from files while an action runs."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The scheduler's record of each stage that an action runs, in order."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all tasks read from files while an action runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many rows each shuffle moves while an action runs."""
+    written = (stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+    return [n_rows for n_rows in written if n_rows]
 
 
 def _comparable(value):

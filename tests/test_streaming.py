@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter.operators.skew import HOT_KEY_ROWS, HotKeys
 from blotter.plans.loading.raw_table import copy_of_raw
 from blotter.sources.dataset import TABLES, read_raw, stream_changes, stream_table, table_path
 from blotter.storage.table import Table, split_of
@@ -22,9 +23,12 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    rows_of,
     rows_read,
+    rows_shuffled,
     sql_records,
     table_records,
+    write_dataset,
 )
 
 
@@ -90,6 +94,42 @@ def test_jobs_on_the_change_stream(spark, awkward_data, tmp_path, home, statemen
     assert_matches_sql(home.read(result), awkward_data, statement)
 
 
+def reports_of(*case_numbers: str | None, **fields) -> list[dict]:
+    report = {"district": "007", "date": "2025-06-30"} | fields
+    return [report | {"change_id": n, "case_number": case} for n, case in enumerate(case_numbers)]
+
+
+@pytest.mark.parametrize(("n_flooding", "n_salts"), [(0, 0), (2000, 64)])
+def test_only_a_flood_of_replays_reaches_the_periods(
+    spark, tmp_path, configure, n_flooding, n_salts
+):
+    configure({HOT_KEY_ROWS: "100"})
+    sent = reports_of(*map(str, range(99)), "", None) + reports_of("1", date="bad")
+    sent = sent * 5 + reports_of("2", district=None) + reports_of("flood") * n_flooding
+    numbered = [record | {"change_id": number} for number, record in enumerate(sent)]
+    data, results = write_dataset(tmp_path, feed_changes=numbered), []
+
+    def run() -> None:
+        results.append(activity.stream_district_windows(spark, data))
+
+    *_, by_period, _by_window = rows_shuffled(spark, run)
+    assert by_period == 7 * (100 + n_salts)
+    assert_matches_sql(results[0], data, "stream_district_windows")
+
+
+def test_other_hot_cases_after_a_restart_change_no_count(spark, tmp_path, home, configure):
+    configure({HOT_KEY_ROWS: "1"})
+    none_hot, one_hot = (
+        HotKeys(rows_of(spark, "case_number string", *rows), ["case_number"])
+        for rows in ([], [("A",)])
+    )
+    for new_case, hot in zip("BCD", (none_hot, one_hot, None)):
+        land(tmp_path, "feed_changes", reports_of("A", "A", new_case))
+        changes = stream_changes(spark, tmp_path)
+        activity.keep_district_windows(changes, home, hot=hot).awaitTermination()
+    assert_same_rows(home.read(activity.WINDOWS).select("n_cases"), [(4,)] * 7)
+
+
 def test_late_reports_extend_and_bridge_episodes(spark, awkward_data, tmp_path, home):
     def start():
         return activity.keep_block_episodes(stream_changes(spark, tmp_path), home)
