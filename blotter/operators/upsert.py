@@ -19,7 +19,7 @@ from blotter.operators.ranking import greatest_row
 from blotter.operators.skew import HotKeys, hot_keys_of, salted_join
 from blotter.storage.scratch import materialize
 
-NEWER, IS_INSERT = "_newer", "_is_insert"
+NEWER, N_OUTDATED, IS_INSERT = "_newer", "_n_outdated", "_is_insert"
 
 
 @dataclass(frozen=True)
@@ -102,6 +102,9 @@ def apply_matches(
 
     The narrow matches alone decide which rows stay, so that those need not be shuffled to meet the
     batch. `stored` may leave out rows that are not overwritten.
+
+    A batch with all columns leaves nothing of an overwritten row. If the matches count those rows
+    in `N_OUTDATED`, the added ones are then made without reading `stored`, each key's in one task.
     """
     key, version, newer = rule.key, F.col(rule.version), F.col(NEWER)
     schema = stored.schema.toNullable()
@@ -112,7 +115,10 @@ def apply_matches(
     contenders = salted_join(batch, matches, hot_in_batch).where(version == newer).drop(NEWER)
     winners = greatest_row(contenders, [key], rule.precedence(batch))
     uncarried = [name for name in schema.names if name not in batch.columns]
-    updated = salted_join(removed.select(key, *uncarried), winners, hot)
+    if N_OUTDATED in matches.columns and not uncarried:
+        updated = winners.withColumn("_copy", F.explode(F.sequence(F.lit(1), N_OUTDATED)))
+    else:
+        updated = salted_join(removed.select(key, *uncarried), winners, hot)
     inserted = salted_join(batch, matches, hot_in_batch, "left_anti")
     added = updated.withColumn(IS_INSERT, F.lit(False)).unionByName(
         inserted.withColumn(IS_INSERT, F.lit(True)), allowMissingColumns=True

@@ -12,7 +12,7 @@ from blotter.functions.text import quoted
 from blotter.operators import upsert
 from blotter.operators.normalize import plain_names
 from blotter.operators.skew import HotKeys, hot_keys_of, salted_join
-from blotter.operators.upsert import IS_INSERT, NEWER, MergeRule
+from blotter.operators.upsert import IS_INSERT, N_OUTDATED, NEWER, MergeRule
 from blotter.plans.loading.raw_table import copy_of_raw, stored_records
 from blotter.session import side_by_side, unsorted_splits
 from blotter.sources.dataset import read_changes, read_raw
@@ -82,10 +82,17 @@ def merge(
     found = (
         upsert.compare_versions(stored, batch, rule, hot)
         .groupingSets([[rule.key], [FILE_TAG]], rule.key, FILE_TAG)
-        .agg(upsert.newer_version())
+        .agg(upsert.newer_version(), F.count(NEWER).alias(N_OUTDATED))
     )
-    outdated_tags = F.collect_set(F.when(F.col(NEWER).isNotNull(), F.col(FILE_TAG)))
-    matches, tags = materialize_with(found, "matches", outdated_tags)
+    is_outdated = F.col(NEWER).isNotNull()
+    summary = F.struct(
+        F.collect_set(F.when(is_outdated, F.col(FILE_TAG))),
+        F.bool_or(is_outdated & F.col(rule.key).isNotNull() & hot.matches()),
+    )
+    matches, (tags, overwrites_hot_key) = materialize_with(found, "matches", summary)
+    if overwrites_hot_key:
+        # Too many rows for one task to make from their count, so they are read and joined.
+        matches = matches.drop(N_OUTDATED)
     outdated = base.files_tagged(tags)
     touched = plain_names(base.read(outdated), [], rule.arrival)
     merged = upsert.apply_matches(touched, batch, matches.drop(FILE_TAG), rule, hot, hot_in_batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators.upsert import IS_INSERT, MergeRule, upsert
 from blotter.plans.loading import merging
 from blotter.plans.loading.merging import MergeConflict, MergeCounts, merge, set_apart
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_read
 
 RULE = MergeRule(key="key", version="version", tie_breakers=())
 COLUMNS = "key string, version int, value string"
@@ -133,6 +133,21 @@ def test_only_files_with_an_overwritten_row_are_rewritten(table, keyed):
     assert_same_rows(after.read(), expected)
 
 
+def test_a_merge_reads_the_files_that_it_rewrites_only_once_more(spark, table, keyed, any_size):
+    others = [(str(n) if n % 2 else None, 1, "old") for n in range(2000)]
+    table.replace(keyed(*STORED, *others).coalesce(1))
+    # One pass each finds the hot keys, compares the versions, and copies the rows that stay.
+    assert rows_read(spark, lambda: merge(table, keyed(*BATCH), RULE)) // len(others) == 3
+    assert_same_rows(table.read(), EXPECTED + others)
+
+
+def test_a_hot_key_is_overwritten_by_several_tasks(table, keyed, as_if_large):
+    table.replace(keyed(*[("hot", 1, "old")] * 800).repartition(8))
+    assert merge(table, keyed(("hot", 2, "new")), RULE).rows_updated == 800
+    assert_same_rows(table.read(), [("hot", 2, "new")] * 800)
+    assert table.read().select("_metadata.file_name").distinct().count() > 1
+
+
 def test_after_setting_keys_apart_their_merges_leave_the_other_rows_alone(table, keyed, any_size):
     table.replace(keyed(*STORED).coalesce(1))
     batch = keyed(("newer", 2, "new"), (None, 2, "new"))
