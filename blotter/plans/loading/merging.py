Keep resumable_load from broadcasting the stored cases

Symptom: With 16 million stored rows, the largest task of resumable_load had grown from 287 to 344 MB.
Evidence: The event log puts that in the version comparison, growing with each chunk as a broadcast of the stored side does.
Fix: A merge that passes over unrelated parts compares versions in a sort-merge join. The notes record the figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 845 s, shuffle 3.65 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 4672 -> 3127 s, shuffle 48.11 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 15.18 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 917 -> 744 s, shuffle 3.62 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 2.60 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -78,6 +78,9 @@ def merge(
             raise MergeConflict(conflicts, n_keys)
 
     hot, hot_in_batch = hot_keys_of(stored, batch, keys=[rule.key])
+    if unrelated:
+        # Spark underrates two columns of so few files, and would broadcast all their rows.
+        stored = stored.hint("merge")
     # One pass over two columns of the table finds both the keys and the files.
     found = (
         upsert.compare_versions(stored, batch, rule, hot)
